@@ -1,0 +1,29 @@
+"""Selections of staged games, and games as each team sees them."""
+
+from pyspark.sql import DataFrame
+
+
+def pairings(games: DataFrame) -> DataFrame:
+    """The games of which both teams are known, played or not."""
+    return games.dropna(subset=["home_team", "away_team"])
+
+
+def completed(games: DataFrame) -> DataFrame:
+    """The games of which both teams and both scores are known."""
+    return pairings(games).dropna(subset=["home_score", "away_score"])
+
+
+def ratable(games: DataFrame) -> DataFrame:
+    """The completed games that tell something about two different teams."""
+    return completed(games).where("home_team != away_team")
+
+
+def team_games(games: DataFrame) -> DataFrame:
+    """Two rows per game, one from each side."""
+    return games.selectExpr(
+        "season",
+        "week",
+        """stack(2, home_team, away_team, bigint(home_score), bigint(away_score),
+                    away_team, home_team, bigint(away_score), bigint(home_score))
+           AS (team, opponent, points_for, points_against)""",
+    )
