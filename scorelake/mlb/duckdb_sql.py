@@ -10,6 +10,7 @@ from scorelake.sources.duckdb_sql import (
     fraction,
     last_record,
     member,
+    not_nan,
     real,
     sums,
     tidy,
@@ -21,7 +22,7 @@ from scorelake.sources.duckdb_sql import (
 
 _READINGS = "release_speed release_spin_rate pfx_x pfx_z plate_x plate_z launch_speed launch_angle"
 BRONZE_PITCHES = f"""(
-    SELECT * REPLACE ({', '.join(f"nullif({name}, 'NaN') AS {name}" for name in _READINGS.split())}),
+    SELECT * REPLACE ({', '.join(f'{not_nan(name)} AS {name}' for name in _READINGS.split())}),
            year({day('game_date')})::INT AS season
     FROM mlb_statcast)"""
 

@@ -29,7 +29,7 @@ def batting_leaders(
         F.max_by("player_name", "stint").alias("player_name"),
         *totals("plate_appearances", "at_bats", "hits", "home_runs", "rbi"),
     )
-    qualified = F.col("plate_appearances") >= min_plate_appearances
+    qualified = (F.col("plate_appearances") >= min_plate_appearances) & (F.col("at_bats") > 0)
     categories = {
         "home_runs": F.col("home_runs"),
         "hits": F.col("hits"),

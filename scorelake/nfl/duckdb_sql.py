@@ -1,13 +1,13 @@
 """What the football jobs return, stated in DuckDB SQL for the tests."""
 
 from scorelake.plans.duckdb_sql import ingest_report, load_report, transform_report
-from scorelake.sources.duckdb_sql import RESULT, current, day, real, sums, tidy
+from scorelake.sources.duckdb_sql import RESULT, current, day, not_nan, real, sums, tidy
 
 _TABLES = {
-    "play_by_play": ("nfl_play_by_play", "game_id", "nullif(yards_gained, 'NaN')"),
+    "play_by_play": ("nfl_play_by_play", "game_id", not_nan("yards_gained")),
     "weekly_stats": ("nfl_weekly_stats", "player_id", "passing_yards"),
-    "rosters": ("nfl_rosters", "player_id", "nullif(weight, 'NaN')"),
-    "schedules": ("nfl_schedules", "game_id", "nullif(spread_line, 'NaN')"),
+    "rosters": ("nfl_rosters", "player_id", not_nan("weight")),
+    "schedules": ("nfl_schedules", "game_id", not_nan("spread_line")),
 }
 INGEST_REPORT_SQL = ingest_report(_TABLES, "null_measures")
 LOAD_REPORT_SQL = load_report(_TABLES)

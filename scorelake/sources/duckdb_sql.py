@@ -52,6 +52,11 @@ def real(number: str) -> str:
     return f"CASE WHEN isfinite({number}) THEN {number} END"
 
 
+def not_nan(number: str) -> str:
+    """A number other than NaN. DuckDB skips a ``nullif`` with NaN, trusting the file's range."""
+    return f"if(isnan({number}), NULL, {number})"
+
+
 def whole(text: str, sql_type: str) -> str:
     """Integer text."""
     return f"try_cast(regexp_extract({text}, '^-?[0-9]+$') AS {sql_type})"

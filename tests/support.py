@@ -23,9 +23,23 @@ def utc(iso_time: str) -> datetime:
     return datetime.fromisoformat(iso_time).replace(tzinfo=UTC)
 
 
+def landed_schema(dataset: str) -> pa.Schema:
+    """The schema in which a dataset's files are delivered."""
+    return pq.read_schema(f"{sample_dir('sf0.001')}/{dataset}.parquet")
+
+
+def team_list() -> list[dict]:
+    """Thirty made-up clubs from AAA on, in two leagues of three divisions."""
+    codes = [f"A{second}{third}" for second in "ABC" for third in "ABCDEFGHIJ"]
+    return [
+        {"abbrev": code, "name": f"{code} Club", "league": f"L{at % 2}", "division": f"D{at % 3}"}
+        for at, code in enumerate(codes)
+    ]
+
+
 def land(folder: Path, dataset: str, rows: list[dict], part: str = "part") -> str:
     """Add one file to a landing zone and return the zone. Columns left out are null."""
-    schema = pq.read_schema(f"{sample_dir('sf0.001')}/{dataset}.parquet")
+    schema = landed_schema(dataset)
     assert all(row.keys() <= set(schema.names) for row in rows)
     target = folder / f"{dataset}.parquet"
     target.mkdir(parents=True, exist_ok=True)
