@@ -1 +1 @@
-"""What spans all four sports: the daily schedule and the run of the whole platform."""
+"""What spans all four sports: the daily schedule and the run that rebuilds them all."""

@@ -1,10 +1,11 @@
-"""The run of the whole platform."""
+"""The run that rebuilds all four sports."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelake.cross_sport.schedule import DAILY_SCHEDULE, publish_daily_schedule
-from scorelake.lake import Lake
+from scorelake.cross_sport.schedule import build_daily_schedule
 from scorelake.mlb import runs as mlb
 from scorelake.nba import runs as nba
 from scorelake.nfl import runs as nfl
@@ -28,10 +29,13 @@ def refresh_all_sports(
     The sports run side by side, and one that fails holds back only the daily schedule. The
     result sums that schedule up by sport and calendar year.
     """
-    side_by_side(spark, lambda sport: _REBUILDS[sport](spark, landing_dir, settings=settings), _REBUILDS)
-    lake = Lake(spark, landing_dir, settings)
-    schedule = publish_daily_schedule(lake, [source.stored(lake) for source in DAILY_SCHEDULE.inputs])
-    return schedule.groupBy("sport", F.year("game_date").alias("calendar_year")).agg(
+
+    def rebuild(sport: str) -> None:
+        _REBUILDS[sport](spark, landing_dir, settings=settings)
+
+    side_by_side(spark, rebuild, _REBUILDS)
+    games = build_daily_schedule(spark, landing_dir, settings=replace(settings, from_stored=True))
+    return games.groupBy("sport", F.year("game_date").alias("calendar_year")).agg(
         F.count("*").alias("games"),
         F.count_distinct("game_date").alias("game_days"),
         F.min("game_date").alias("first_date"),

@@ -1,12 +1,7 @@
 """Every game of every sport in one table."""
 
-import logging
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from scorelake.errors import DataQualityError
 from scorelake.lake import Lake
 from scorelake.mlb import feeds as mlb_feeds
 from scorelake.mlb import marts as mlb_marts
@@ -15,12 +10,16 @@ from scorelake.nfl import staging as nfl_staging
 from scorelake.nhl import staging as nhl_staging
 from scorelake.operators.frames import labelled_union
 from scorelake.plans.definitions import Mart
-from scorelake.plans.transform import publish_table
+from scorelake.plans.transform import publish_mart
+from scorelake.quality.checks import absent_values
 from scorelake.settings import DEFAULTS, Settings
 
-_LOG = logging.getLogger(__name__)
-
-SPORTS = ("MLB", "NFL", "NBA", "NHL")
+SCHEDULES = {
+    "MLB": mlb_feeds.SCHEDULES,
+    "NFL": nfl_staging.SCHEDULES,
+    "NBA": nba_staging.SCHEDULES,
+    "NHL": nhl_staging.SCHEDULES,
+}
 _REQUIRED = ("game_date", "sport", "home_team", "away_team")
 
 
@@ -31,7 +30,7 @@ def daily_schedule(
     schedules = (mlb_marts.games(mlb_listings), nfl_games, nba_games, nhl_games)
     games = {
         sport: schedule.select("game_date", "home_team", "away_team", "result")
-        for sport, schedule in zip(SPORTS, schedules)
+        for sport, schedule in zip(SCHEDULES, schedules, strict=True)
     }
     return labelled_union(games, "sport").select(*_REQUIRED, "result").dropna(subset=_REQUIRED)
 
@@ -39,39 +38,24 @@ def daily_schedule(
 DAILY_SCHEDULE = Mart(
     name="fct_daily_schedule",
     build=daily_schedule,
-    inputs=[
-        mlb_feeds.SCHEDULES,
-        nfl_staging.SCHEDULES,
-        nba_staging.SCHEDULES,
-        nhl_staging.SCHEDULES,
-    ],
+    inputs=list(SCHEDULES.values()),
     not_null=_REQUIRED,
-    accepted={"sport": SPORTS},
+    accepted={"sport": list(SCHEDULES)},
 )
 
 
-def publish_daily_schedule(lake: Lake, schedules: Sequence[DataFrame]) -> DataFrame:
-    """Write and test the table, given the inputs of ``DAILY_SCHEDULE``.
-
-    Every sport with loaded data has to be in it. One whose source gives no game with a date and
-    both teams only draws a warning, so that it doesn't hold back the other three.
-    """
-    games = daily_schedule(*schedules)
-    stored = publish_table(lake, DAILY_SCHEDULE, games)
-    listed = {sport for (sport,) in stored.select("sport").distinct().collect()}
-    for sport, loaded in zip(SPORTS, schedules):
-        if sport in listed or loaded.isEmpty():
-            continue
-        if not games.where(F.col("sport") == sport).isEmpty():
-            raise DataQualityError(f"{DAILY_SCHEDULE.table} has none of the {sport} games.")
-        _LOG.warning("No loaded %s game has a readable date and both teams.", sport)
-    return stored
-
-
 def build_daily_schedule(
     spark: SparkSession, landing_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Build and test ``marts.fct_daily_schedule``: every game of all four sports once."""
+    """Build and test ``marts.fct_daily_schedule``: every game of all four sports once.
+
+    It answers "what is on today" without knowing how each league publishes its schedule. Every
+    sport with loaded data has to be in it; one whose games all lack a date or a team draws a
+    warning, so that it doesn't hold back the other three.
+    """
     lake = Lake(spark, landing_dir, settings)
-    schedules = [source.from_landing(lake.landing) for source in DAILY_SCHEDULE.inputs]
-    return publish_daily_schedule(lake, schedules)
+    schedule = publish_mart(lake, DAILY_SCHEDULE)
+    for sport in absent_values(schedule, "sport", list(SCHEDULES)):
+        if not SCHEDULES[sport].read(lake).isEmpty():
+            lake.warn(f"{sport} has loaded games, but none of them is in {DAILY_SCHEDULE.table}.")
+    return schedule

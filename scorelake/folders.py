@@ -1,7 +1,6 @@
 """Folders that every executor can reach."""
 
 import os
-import re
 import tempfile
 import uuid
 from urllib.parse import urlparse
@@ -18,17 +17,12 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return absolute(folder)
-    if not re.fullmatch(r"local(\[.*])?", context.master):
+    if not context.master.startswith("local"):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="scorelake-"))
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """An unused path in the shared folder, for results that live only as long as a job."""
-    return f"{shared_folder(spark)}/scorelake-scratch/{unique_name()}"
-
-
 def unique_name() -> str:
     """A random name that is valid in paths and at the end of SQL identifiers."""
     return uuid.uuid4().hex[:20]

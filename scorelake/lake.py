@@ -1,7 +1,12 @@
 """The places that a job reads from and writes to."""
 
+import logging
+from dataclasses import replace
+from functools import cached_property
+
 from pyspark.sql import SparkSession
 
+from scorelake.errors import DataQualityError
 from scorelake.folders import shared_folder
 from scorelake.settings import DEFAULTS, Settings
 from scorelake.sinks.iceberg import IcebergStore
@@ -10,26 +15,44 @@ from scorelake.sinks.store import PartitionedStore, Store
 from scorelake.sinks.warehouse import Warehouse
 from scorelake.sources.landing import Landing
 
+_LOG = logging.getLogger(__name__)
 
-class Lake:
-    """One run's view of the platform.
 
-    Attributes:
-        landing: The feeds as they were delivered.
-        warehouse: Staging views, marts, features, models and logs.
-        bronze: Season-partitioned copies of the feeds; the warehouse unless Iceberg is set up.
-        serving: The ``raw_<sport>`` schemas; the warehouse unless a database is set up.
-    """
+class Lake:
+    """The landing zone and the stores of one run, as its settings describe them."""
 
     def __init__(self, spark: SparkSession, landing_dir: str, settings: Settings = DEFAULTS):
         self.spark = spark
+        self.settings = settings
         self.run_time = settings.run_time
         self.landing = Landing(spark, landing_dir, settings.landing_format)
-        root = settings.warehouse_dir or f"{shared_folder(spark)}/scorelake"
-        self.warehouse = Warehouse(spark, root, settings.environment)
-        self.bronze: PartitionedStore = self.warehouse
-        self.serving: Store = self.warehouse
-        if settings.iceberg_catalog:
-            self.bronze = IcebergStore(spark, settings.iceberg_catalog, settings.environment)
-        if settings.jdbc_catalog:
-            self.serving = JdbcStore(spark, settings.jdbc_catalog, settings.environment)
+
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        """Staging views, marts, features, models and logs."""
+        root = self.settings.warehouse_dir or f"{shared_folder(self.spark)}/scorelake"
+        return Warehouse(self.spark, root, self.settings.environment)
+
+    @cached_property
+    def bronze(self) -> PartitionedStore:
+        """Season-partitioned copies of the feeds; the warehouse unless Iceberg is set up."""
+        if catalog := self.settings.iceberg_catalog:
+            return IcebergStore(self.spark, catalog, self.settings.environment)
+        return self.warehouse
+
+    @cached_property
+    def serving(self) -> Store:
+        """The ``raw_<sport>`` schemas; the warehouse unless a database is set up."""
+        if catalog := self.settings.jdbc_catalog:
+            return JdbcStore(self.spark, catalog, self.settings.environment)
+        return self.warehouse
+
+    def with_settings(self, **changes: object) -> "Lake":
+        """The same landing zone under changed settings."""
+        return Lake(self.spark, self.landing.folder, replace(self.settings, **changes))
+
+    def warn(self, finding: str) -> None:
+        """Report a finding that leaves the results usable. Only a strict run stops on it."""
+        if self.settings.strict:
+            raise DataQualityError(finding)
+        _LOG.warning(finding)

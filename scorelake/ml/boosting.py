@@ -1,5 +1,6 @@
-"""Gradient-boosted trees from MLlib, and the split that keeps the future out of training."""
+"""Gradient-boosted trees from MLlib."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,6 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+@dataclass(frozen=True)
+class Problem:
+    """What a model learns: the ``label`` of each ``key`` from ``features``, none of them null."""
+
+    key: Sequence[str]
+    features: Sequence[str]
+    label: str
+
+
 @dataclass(frozen=True)
 class Boosting:
     """Hyperparameters of a boosted-tree model.
@@ -26,20 +36,16 @@ class Boosting:
     min_leaf_share: float = 0.02
     seed: int = 7
 
-    def fit_regressor(self, examples: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
-        """A model of the numeric column ``label``."""
-        return self._fit(GBTRegressor, examples, features, label)
+    def fit_regressor(self, examples: DataFrame, problem: Problem) -> PipelineModel:
+        """A model of a numeric label."""
+        return self._fit(GBTRegressor, examples, problem)
 
-    def fit_classifier(self, examples: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
-        """A model of the boolean column ``label``."""
-        return self._fit(GBTClassifier, examples, features, label)
+    def fit_classifier(self, examples: DataFrame, problem: Problem) -> PipelineModel:
+        """A model of a boolean label."""
+        return self._fit(GBTClassifier, examples, problem)
 
     def _fit(
-        self,
-        learner: type[GBTRegressor | GBTClassifier],
-        examples: DataFrame,
-        features: Sequence[str],
-        label: str,
+        self, learner: type[GBTRegressor | GBTClassifier], examples: DataFrame, problem: Problem
     ) -> PipelineModel:
         trees = learner(
             maxDepth=self.max_depth,
@@ -48,32 +54,12 @@ class Boosting:
             minWeightFractionPerNode=self.min_leaf_share,
             seed=self.seed,
         )
-        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-        labelled = examples.select(*features, F.col(label).cast("double").alias("label"))
+        assembler = VectorAssembler(inputCols=list(problem.features), outputCol="features")
+        label = F.col(problem.label).cast("double").alias("label")
+        labelled = _in_fixed_layout(examples, problem.key).select(*problem.features, label)
         return Pipeline(stages=[assembler, trees]).fit(labelled)
 
 
-@dataclass(frozen=True)
-class Split:
-    """Training and test examples with their counts."""
-
-    train: DataFrame
-    test: DataFrame
-    train_rows: int
-    test_rows: int
-
-
-def split_by_last_season(examples: DataFrame) -> Split:
-    """Hold out the last season, as a model is used on a season that it has not seen."""
-    sizes = dict(examples.groupBy("season").count().collect())
-    last = max(sizes, default=0)
-    test_rows = sizes.pop(last, 0)
-    season = F.col("season")
-    return Split(
-        examples.where(season < last), examples.where(season == last), sum(sizes.values()), test_rows
-    )
-
-
 def predictions(model: PipelineModel, rows: DataFrame, column: str) -> DataFrame:
     """``rows`` with a regressor's prediction in ``column``."""
     return model.transform(rows).select(*rows.columns, F.col("prediction").alias(column))
@@ -83,3 +69,15 @@ def probabilities(model: PipelineModel, rows: DataFrame, column: str) -> DataFra
     """``rows`` with a classifier's probability of a true label in ``column``."""
     positive = vector_to_array(F.col("probability"))[1]
     return model.transform(rows).select(*rows.columns, positive.alias(column))
+
+
+def _in_fixed_layout(examples: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Spread examples evenly, in an order that depends on nothing but themselves.
+
+    MLlib picks its candidate splits from a sample of each partition, so otherwise the same
+    examples would give another model whenever their files changed. Training is hundreds of short
+    jobs; with the number of tasks growing as a square root, the cost of starting them and the
+    work in each stay in balance.
+    """
+    tasks = math.isqrt(examples.count() // 5_000) + 1
+    return examples.repartition(tasks, *key).sortWithinPartitions(*key)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scorelake.functions.aggregates import totals
 from scorelake.operators.cumulative import running_totals
-from scorelake.operators.frames import materialize
+from scorelake.operators.scratch import materialize
 
 
 def regression_metrics(

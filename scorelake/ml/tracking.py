@@ -1,5 +1,6 @@
 """Stored models and the log of all training runs."""
 
+import logging
 from dataclasses import asdict, dataclass
 from typing import Self
 
@@ -9,12 +10,15 @@ from pyspark.sql import functions as F
 
 from scorelake.folders import unique_name
 from scorelake.lake import Lake
-from scorelake.ml.boosting import Boosting, Split
+from scorelake.ml.boosting import Boosting
+from scorelake.ml.splits import Split
 from scorelake.sinks.journal import Journal
 
+_LOG = logging.getLogger(__name__)
+
 _RUN = """
     experiment STRING, run_id STRING, run_time STRING, model_path STRING,
-    params MAP<STRING, STRING>, train_rows BIGINT, test_rows BIGINT,
+    params MAP<STRING, STRING>, test_season INT, train_rows BIGINT, test_rows BIGINT,
     metrics MAP<STRING, DOUBLE>, quality STRING"""
 
 
@@ -51,6 +55,7 @@ class Experiment:
         """Store ``model`` and return the path for ``PipelineModel.load``."""
         path = f"{self._models}/{unique_name()}"
         model.save(path)
+        _LOG.info("Stored a model of %s at %s", self.name, path)
         return path
 
     def log_run(
@@ -60,8 +65,8 @@ class Experiment:
         run_id = unique_name()
         params = {name: str(value) for name, value in asdict(boosting).items()}
         identity = (self.name, run_id, self._run_time, self.save_model(model))
-        outcome = (split.train_rows, split.test_rows, evaluation.metrics, evaluation.quality)
-        self._log.add([(*identity, params, *outcome)])
+        examples = (split.season, split.train_rows, split.test_rows)
+        self._log.add([(*identity, params, *examples, evaluation.metrics, evaluation.quality)])
         return run_id
 
     def runs(self) -> DataFrame:

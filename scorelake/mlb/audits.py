@@ -14,7 +14,7 @@ from scorelake.mlb.leaderboards import (
     COUNTS_RECORDS,
     PITCHERS,
 )
-from scorelake.operators.frames import materialize
+from scorelake.operators.scratch import materialize
 from scorelake.settings import DEFAULTS, Settings
 
 _CSV_ENDPOINTS = (BATTERS.endpoint, PITCHERS.endpoint)

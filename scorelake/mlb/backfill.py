@@ -35,26 +35,26 @@ def backfill_statcast(
     """
     lake = Lake(spark, landing_dir, settings)
     pitches, source = feeds.STATCAST.fetch(lake.landing), feeds.STATCAST.source
-    progress = Progress(lake.warehouse, run_id)
+    progress = Progress(lake.warehouse, "mlb_backfill", run_id)
     progress.start(["backfill"])
 
-    seasons = sorted(season for (season,) in pitches.select("season").distinct().dropna().collect())
-    pending = [season for season in seasons if str(season) not in progress.finished]
-    for season in pending[:max_seasons]:
-        rows = feeds.between(pitches, f"{season}-01-01", f"{season}-12-31")
+    held = lake.bronze.partitions(table, "season") if lake.bronze.exists(table) else set()
+    done = {season for season in held if str(season) in progress.finished}
+    seasons = {season for (season,) in pitches.select("season").distinct().collect()} - {None}
+    for season in sorted(seasons - done)[:max_seasons]:
+        rows = pitches.where(feeds.played_between(f"{season}-01-01", f"{season}-12-31"))
         written = ingest(lake, rows, source, table, keep_other_seasons=True)
         progress.finish(str(season), written.row_count)
-    if max_seasons is None and _QUARANTINE_TASK not in progress.finished:
+
+    quarantined = _QUARANTINE_TASK in progress.finished and lake.bronze.exists(quarantine_table)
+    if max_seasons is None and not quarantined:
         undatable = as_bronze(pitches.where("season IS NULL"), source, lake.run_time)
-        progress.finish(_QUARANTINE_TASK, lake.bronze.replace(undatable, quarantine_table).row_count)
+        written = lake.bronze.replace(undatable, quarantine_table)
+        progress.finish(_QUARANTINE_TASK, written.row_count)
 
-    stored = [pitches.limit(0)]
-    if progress.finished.keys() - {_QUARANTINE_TASK}:
-        stored.append(lake.bronze.read(table))
-    if _QUARANTINE_TASK in progress.finished:
-        stored.append(lake.bronze.read(quarantine_table))
-    rows = union_all(part.select("season", "game_pk", "game_date") for part in stored)
-    return _summarise(rows, progress)
+    stored = map(lake.bronze.read, filter(lake.bronze.exists, [table, quarantine_table]))
+    parts = (part.select("season", "game_pk", "game_date") for part in [pitches.limit(0), *stored])
+    return _summarise(union_all(parts), progress)
 
 
 def _summarise(stored: DataFrame, progress: Progress) -> DataFrame:

@@ -1,0 +1,69 @@
+"""The baseball feeds straight from their sources, for teams without a landing process.
+
+``client`` names a module with the interface of the ``pybaseball`` package. It is imported on the
+executors only. Bronze and serving take whatever columns it delivers; staging needs the declared
+ones.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+from importlib import import_module
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import SparkSession
+
+from scorelake.mlb import feeds
+from scorelake.plans.definitions import Feed
+from scorelake.plans.ingest import Fetch
+from scorelake.sources.clients import fetch_frames
+
+# The codes under which the client knows the 30 major-league clubs.
+CLUB_CODES = tuple(
+    """
+    ARI ATL BAL BOS CHC CHW CIN CLE COL DET HOU KCR LAA LAD MIA
+    MIL MIN NYM NYY OAK PHI PIT SDP SEA SFG STL TBR TEX TOR WSN
+    """.split()
+)
+
+
+@dataclass(frozen=True)
+class _Request:
+    """One call of the client. The answer is tagged with what was asked for, which it leaves out."""
+
+    client: str
+    function: str
+    arguments: Sequence[object]
+    season: int
+    team: str | None = None
+
+    def __call__(self) -> pd.DataFrame:
+        answer = getattr(import_module(self.client), self.function)(*self.arguments)
+        if self.team:
+            answer = answer.assign(team=self.team)
+        return answer.assign(season=np.int32(self.season))
+
+
+def client_fetches(
+    spark: SparkSession,
+    client: str,
+    season: int,
+    first_day: str,
+    last_day: str,
+    teams: Sequence[str] = CLUB_CODES,
+) -> dict[Feed, Fetch]:
+    """How to get each feed: pitches day by day, schedules club by club and totals in one go."""
+    ask = partial(_Request, client)
+    requests = {
+        feeds.STATCAST: [
+            ask("statcast", [str(day), str(day)], day.year)
+            for day in pd.date_range(first_day, last_day).date
+        ],
+        feeds.BATTING: [ask("batting_stats_bref", [season], season)],
+        feeds.PITCHING: [ask("pitching_stats_bref", [season], season)],
+        feeds.SCHEDULES: [
+            ask("schedule_and_record", [season, team], season, team) for team in teams
+        ],
+    }
+    return {feed: partial(fetch_frames, spark, requests[feed], "season INT") for feed in requests}

@@ -14,7 +14,6 @@ from scorelake.sources.duckdb_sql import (
     real,
     sums,
     tidy,
-    union,
     whole,
 )
 
@@ -104,18 +103,19 @@ def _counts(group: str, integers: dict[str, str], rates: dict[str, str]) -> str:
     def stat(field: str, sql_type: str) -> str:
         return member("entry", f"'$.stat.{field}'", sql_type)
 
+    values = [f"{stat(field, 'INT')} AS {name}" for name, field in integers.items()]
+    values += [f"{fraction(stat(field, 'VARCHAR'))} AS {name}" for name, field in rates.items()]
     splits = f"""(
         SELECT '{group}' AS stat_group, {member('entry', "'$.player.id'", 'BIGINT')} AS player_id,
                season, {member('entry', "'$.player.fullName'", 'VARCHAR')} AS player_name,
-               {', '.join(f"{stat(field, 'INT')} AS {name}" for name, field in integers.items())},
-               {', '.join(f"{fraction(stat(of, 'VARCHAR'))} AS {name}" for name, of in rates.items())},
-               fetched_at, response_id, place
+               {', '.join(values)}, fetched_at, response_id, place
         FROM {entries(f'counts_{group}', '$.stats[*].splits[*]')})"""
     return f"SELECT * FROM {last_record(splits, 'player_id, season')} WHERE player_id IS NOT NULL"
 
 
-BATTER_LEADERBOARD_SQL = _leaderboard("batter", "xba xslg xwoba barrel_pct hard_hit_pct sprint_speed")
-PITCHER_LEADERBOARD_SQL = _leaderboard("pitcher", "xba xslg xwoba barrel_pct hard_hit_pct")
+_CONTACT = "xba xslg xwoba barrel_pct hard_hit_pct"
+BATTER_LEADERBOARD_SQL = _leaderboard("batter", f"{_CONTACT} sprint_speed")
+PITCHER_LEADERBOARD_SQL = _leaderboard("pitcher", _CONTACT)
 
 _CHOSEN = "xba xwoba barrel_pct sprint_speed"
 _LAST_GIVEN = "last({0} ORDER BY fetched_at, response_id, place) FILTER ({0} IS NOT NULL) AS {0}"

@@ -12,7 +12,7 @@ from scorelake.functions.aggregates import totals
 from scorelake.lake import Lake
 from scorelake.mlb import staging
 from scorelake.mlb.pitches import HITS, batted_balls
-from scorelake.operators.frames import materialize_measured
+from scorelake.operators.scratch import Scratch
 from scorelake.settings import DEFAULTS, Settings
 
 # From coarse to fine: a cell's size in degrees and mph. The first step ignores the speed.
@@ -29,8 +29,8 @@ def expected_hits(
     The model learns from the earlier seasons only; the result is empty unless they hold both
     hits and outs. ``squared_error`` sums the model's Brier score over the batter's balls.
     """
-    pitches = staging.STATCAST.from_landing(Lake(spark, landing_dir, settings).landing)
-    balls, seen = materialize_measured(
+    pitches = staging.STATCAST.read(Lake(spark, landing_dir, settings))
+    balls, seen = Scratch(spark).keep_measured(
         batted_balls(pitches)
         .where("pa_event IS NOT NULL")
         .select(
@@ -58,7 +58,7 @@ def with_hit_chance(balls: DataFrame, training: DataFrame) -> DataFrame:
     No ball is scored unless ``training`` has both outcomes.
     """
     finest = _corner(*_CELL_SIZES[-1])
-    grid, seen = materialize_measured(
+    grid, seen = Scratch(training.sparkSession).keep_measured(
         training.groupBy(finest.alias("cell"))
         .agg(F.count("*").alias("tries"), F.sum("hit").alias("successes"))
         .select("cell.*", "tries", "successes"),
@@ -89,4 +89,5 @@ def _corner(degrees: float, mph: float) -> Column:
         clamped = F.greatest(F.lit(lowest), F.least(reading, F.lit(highest)))
         return (F.floor(clamped / step) * step).alias(reading)
 
-    return F.struct(floored("launch_angle", -90, 90, degrees), floored("exit_speed_mph", 0, 130, mph))
+    angle, speed = floored("launch_angle", -90, 90, degrees), floored("exit_speed_mph", 0, 130, mph)
+    return F.struct(angle, speed)

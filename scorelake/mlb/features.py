@@ -7,6 +7,7 @@ from scorelake.lake import Lake
 from scorelake.mlb.marts import PITCHING_SEASONS, SEASON_KEY
 from scorelake.settings import DEFAULTS, Settings
 
+FEATURE_TABLE = "features.mlb_pitcher_seasons"
 LAGGED = ("strikeouts", "batters_faced", "walks", "games", "starts")
 
 
@@ -35,13 +36,17 @@ def lag_features(seasons: DataFrame) -> DataFrame:
     )
 
 
+def store_lag_features(lake: Lake, table: str = FEATURE_TABLE) -> DataFrame:
+    """Replace ``table`` with the features of the pitching season facts and return it."""
+    return lake.warehouse.store(lag_features(PITCHING_SEASONS.read(lake)), table)
+
+
 def build_lag_features(
     spark: SparkSession,
     landing_dir: str,
     *,
-    table: str = "features.mlb_pitcher_seasons",
+    table: str = FEATURE_TABLE,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Store the pitcher feature matrix: earlier seasons beside each season's strikeouts."""
-    lake = Lake(spark, landing_dir, settings)
-    return lake.warehouse.store(lag_features(PITCHING_SEASONS.from_landing(lake.landing)), table)
+    return store_lag_features(Lake(spark, landing_dir, settings), table)

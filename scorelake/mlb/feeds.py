@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.functions.cleaning import valid_date
@@ -55,18 +55,18 @@ SCHEDULES = Feed(
 ALL = (STATCAST, BATTING, PITCHING, SCHEDULES)
 
 
-def between(pitches: DataFrame, first_day: str, last_day: str) -> DataFrame:
-    """The pitches with a readable date from ``first_day`` through ``last_day``.
+def played_between(first_day: str, last_day: str) -> Column:
+    """Whether a pitch has a readable date from ``first_day`` through ``last_day``.
 
     ISO dates sort as text, so the range is put on the raw column, where it can skip files.
     """
     bounds = (date.fromisoformat(day).isoformat() for day in (first_day, last_day))
-    return pitches.where(F.col("game_date").between(*bounds) & F.col("season").isNotNull())
+    return F.col("game_date").between(*bounds) & F.col("season").isNotNull()
 
 
 def fetch_pitches(landing: Landing, first_day: str, last_day: str) -> DataFrame:
     """The landed pitches of a date range, both ends included."""
-    return between(STATCAST.fetch(landing), first_day, last_day)
+    return STATCAST.fetch(landing).where(played_between(first_day, last_day))
 
 
 def fetch_season(landing: Landing, feed: Feed, season: int) -> DataFrame:

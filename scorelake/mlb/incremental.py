@@ -1,4 +1,6 @@
-"""Keep current pitches and batting facts up to date without rebuilding them."""
+"""Keep pitches and batting facts up to date without rebuilding them."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,8 +8,10 @@ from pyspark.sql import functions as F
 from scorelake.lake import Lake
 from scorelake.mlb import feeds, staging
 from scorelake.mlb.marts import SEASON_KEY, batting_seasons
-from scorelake.operators.frames import materialize_measured, query
+from scorelake.operators.conform import union_drifting
+from scorelake.operators.frames import BROADCAST_ROW_LIMIT, query
 from scorelake.operators.lineage import as_bronze
+from scorelake.operators.scratch import Scratch
 from scorelake.settings import DEFAULTS, Settings
 from scorelake.sinks.journal import Journal
 from scorelake.sinks.merge import CurrentTable, shard_of
@@ -16,6 +20,69 @@ CURRENT_PITCHES = "mlb.statcast_current"
 CURRENT_BATTING = "marts.fct_mlb_batting_season_current"
 
 
+def reingest_days(
+    spark: SparkSession,
+    landing_dir: str,
+    *,
+    first_day: str,
+    last_day: str,
+    table: str = "mlb.statcast",
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Replace a date range in an existing bronze table of pitches and keep all other days.
+
+    Only seasons for which the range has landed pitches are rewritten, so an empty fetch changes
+    nothing. The result counts the rows of the range's seasons by the run that ingested them.
+    """
+    lake = Lake(spark, landing_dir, settings)
+    fetched = feeds.fetch_pitches(lake.landing, first_day, last_day)
+    seasons = [season for (season,) in fetched.select("season").distinct().collect()]
+    other_days = F.col("season").isin(seasons) & ~feeds.played_between(first_day, last_day)
+    kept = lake.bronze.read(table).where(other_days)
+    rows = union_drifting([kept, as_bronze(fetched, feeds.STATCAST.source, lake.run_time)])
+    lake.bronze.replace_partitions(rows, table, "season")
+
+    years = (date.fromisoformat(day).year for day in (first_day, last_day))
+    return (
+        lake.bronze.read(table)
+        .where(F.col("season").between(*years))
+        .groupBy("season", "ingested_at")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("game_date").cast("date").alias("first_date"),
+            F.max("game_date").cast("date").alias("last_date"),
+        )
+    )
+
+
+def merge_statcast(
+    spark: SparkSession,
+    landing_dir: str,
+    *,
+    table: str = CURRENT_PITCHES,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Merge the landed pitches into the table of current pitches, applying corrections.
+
+    An unknown pitch is inserted, a stored one is replaced only by a later fetch, and nothing is
+    deleted. The job may be stopped and repeated at will.
+    """
+    lake = Lake(spark, landing_dir, settings)
+    return merge_pitches(lake, feeds.STATCAST.fetch(lake.landing), table)
+
+
+def refresh_batting_seasons(
+    spark: SparkSession,
+    landing_dir: str,
+    *,
+    table: str = CURRENT_BATTING,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Recompute the batting facts of the player-seasons that were fetched since the last run."""
+    lake = Lake(spark, landing_dir, settings)
+    return apply_batting(lake, feeds.BATTING.read(lake), table)
+
+
 def merge_pitches(lake: Lake, pitches: DataFrame, table: str = CURRENT_PITCHES) -> DataFrame:
     """Upsert fetched ``pitches`` and return the table, with this run's ``action`` on each row.
 
@@ -45,40 +112,27 @@ def apply_batting(lake: Lake, batting: DataFrame, table: str = CURRENT_BATTING)
     arrived = batting
     if watermark is not None:
         arrived = batting.where(F.col("fetched_at") > F.timestamp_micros(F.lit(watermark)))
-    touched, seen = materialize_measured(
-        arrived.groupBy(*SEASON_KEY).agg(F.max("fetched_at").alias("fetched_at")),
-        seasons=F.collect_set("season"),
-        newest=F.max(F.unix_micros("fetched_at")),
-    )
-    if seen["seasons"] or not started:
-        affected = batting.where(F.col("season").isin(list(seen["seasons"]))).join(
-            touched, list(SEASON_KEY), "left_semi"
+    with Scratch(lake.spark) as scratch:
+        touched, seen = scratch.keep_measured(
+            arrived.groupBy(*SEASON_KEY).agg(F.max("fetched_at").alias("fetched_at")),
+            rows=F.count("*"),
+            seasons=F.collect_set("season"),
+            newest=F.max(F.unix_micros("fetched_at")),
         )
-        recomputed = batting_seasons(query(staging.select_batting, affected))
-        facts.merge(recomputed.join(touched, list(SEASON_KEY)), lake.run_time)
-        marks.add([(seen["newest"],)])
+        if seen["rows"] or not started:
+            nearby = batting.where(F.col("season").isin(list(seen["seasons"])))
+            facts.merge(_recompute(nearby, touched, seen["rows"]), lake.run_time)
+            marks.add([(seen["newest"],)])
     return facts.read_with_action(lake.run_time)
 
 
-def merge_statcast(
-    spark: SparkSession,
-    landing_dir: str,
-    *,
-    table: str = CURRENT_PITCHES,
-    settings: Settings = DEFAULTS,
-) -> DataFrame:
-    """Merge the landed pitches into the table of current pitches, applying corrections."""
-    lake = Lake(spark, landing_dir, settings)
-    return merge_pitches(lake, feeds.STATCAST.fetch(lake.landing), table)
-
+def _recompute(batting: DataFrame, touched: DataFrame, touched_rows: int) -> DataFrame:
+    """The facts of the ``touched`` player-seasons, with the time of their newest row.
 
-def refresh_batting_seasons(
-    spark: SparkSession,
-    landing_dir: str,
-    *,
-    table: str = CURRENT_BATTING,
-    settings: Settings = DEFAULTS,
-) -> DataFrame:
-    """Recompute the batting facts of the player-seasons that were fetched since the last run."""
-    lake = Lake(spark, landing_dir, settings)
-    return apply_batting(lake, feeds.BATTING.from_landing(lake.landing), table)
+    A few are picked out during the scan. Many are picked only after the aggregation, because a
+    shuffled join of raw rows would bring all copies of a record to one task.
+    """
+    key = list(SEASON_KEY)
+    if touched_rows <= BROADCAST_ROW_LIMIT:
+        batting = batting.join(F.broadcast(touched), key, "left_semi")
+    return batting_seasons(query(staging.select_batting, batting)).join(touched, key)

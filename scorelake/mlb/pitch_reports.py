@@ -13,8 +13,8 @@ from scorelake.lake import Lake
 from scorelake.mlb import feeds, staging
 from scorelake.mlb.pitches import FASTBALLS, SWINGS, batted_balls, plausible_speed
 from scorelake.operators.cumulative import running_totals
-from scorelake.operators.frames import materialize
 from scorelake.operators.ranking import latest
+from scorelake.operators.scratch import materialize
 from scorelake.settings import DEFAULTS, Settings
 
 _PERCENTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -28,7 +28,7 @@ def pitcher_arsenal(
     The median speed is exact. It is read off the counts per distinct speed, so a pitcher's
     readings are never gathered in one place.
     """
-    pitches = staging.STATCAST.from_landing(Lake(spark, landing_dir, settings).landing)
+    pitches = staging.STATCAST.read(Lake(spark, landing_dir, settings))
     group = ["pitcher", "season", "pitch_type"]
     per_speed = materialize(
         pitches.withColumnRenamed("pitcher_id", "pitcher")
@@ -81,7 +81,7 @@ def batted_ball_profile(
 
     A ball is hit hard from 95 mph. A barrel leaves at 98 mph or more, at 26 to 30 degrees.
     """
-    pitches = staging.STATCAST.from_landing(Lake(spark, landing_dir, settings).landing)
+    pitches = staging.STATCAST.read(Lake(spark, landing_dir, settings))
     barrel = "exit_speed_mph >= 98 AND launch_angle BETWEEN 26 AND 30"
     profiles = materialize(
         batted_balls(pitches)
@@ -110,8 +110,8 @@ def plate_appearances(
     spark: SparkSession, landing_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Roll pitches up to plate appearances, flagging those of which pitches were lost."""
-    landing = Lake(spark, landing_dir, settings).landing
-    pitches = latest(feeds.STATCAST.from_landing(landing), feeds.PITCH_KEY).withColumn(
+    lake = Lake(spark, landing_dir, settings)
+    pitches = latest(feeds.STATCAST.read(lake), feeds.PITCH_KEY).withColumn(
         "pitch_type", F.expr(f"coalesce({staging.KNOWN_PITCH_TYPE}, '?')")
     )
     in_order = "sort_array(collect_list(struct(pitch_number, pitch_type))).pitch_type"
@@ -135,7 +135,7 @@ def pitcher_workload(
     spark: SparkSession, landing_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Track each pitcher's days of work: rest, trailing pitch counts and fastball speed."""
-    pitches = staging.STATCAST.from_landing(Lake(spark, landing_dir, settings).landing)
+    pitches = staging.STATCAST.read(Lake(spark, landing_dir, settings))
     fastball_speed = F.when(F.col("pitch_type").isin(FASTBALLS), plausible_speed("speed_mph"))
     days = (
         pitches.dropna(subset=["pitcher_id", "game_date"])
@@ -151,7 +151,8 @@ def pitcher_workload(
     career = Window.partitionBy("pitcher").orderBy("day")
     week, four_weeks = career.rangeBetween(-6, 0), career.rangeBetween(-27, 0)
     previous = F.lag("game_date").over(career)
-    rest_days = F.when(F.year(previous) == F.year("game_date"), F.datediff("game_date", previous) - 1)
+    same_year = F.year(previous) == F.year("game_date")
+    rest_days = F.when(same_year, F.datediff("game_date", previous) - 1)
     return days.select(
         "pitcher",
         "game_date",
@@ -173,7 +174,7 @@ def run_expectancy(
 
     Innings from the ninth on are left out, because the end of the game can cut them short.
     """
-    landing = Lake(spark, landing_dir, settings).landing
+    lake = Lake(spark, landing_dir, settings)
     half_inning = ["game_pk", "inning", "inning_topbot"]
     state = F.expr(
         """struct(outs_when_up AS outs,
@@ -181,7 +182,7 @@ def run_expectancy(
                   bat_score)"""
     )
     states = (
-        latest(feeds.STATCAST.from_landing(landing), feeds.PITCH_KEY)
+        latest(feeds.STATCAST.read(lake), feeds.PITCH_KEY)
         .where("inning BETWEEN 1 AND 8 AND inning_topbot IS NOT NULL")
         .groupBy(*half_inning, "at_bat_number")
         .agg(F.min_by(state, "pitch_number").alias("state"), F.max("post_bat_score").alias("score"))
@@ -213,7 +214,7 @@ def speed_percentiles(
     Each task sketches its own rows, so only sketches are shuffled. A percentile's rank is off by
     at most the fraction ``rank_error``.
     """
-    pitches = staging.STATCAST.from_landing(Lake(spark, landing_dir, settings).landing)
+    pitches = staging.STATCAST.read(Lake(spark, landing_dir, settings))
     estimates = F.percentile_approx("speed_mph", list(_PERCENTILES.values()), int(1 / rank_error))
     return (
         pitches.where(F.col("season").isNotNull() & plausible_speed("speed_mph").isNotNull())
@@ -238,12 +239,13 @@ def distinct_matchups(
     sketches are exact up to their size, within about 1% beyond it by default, and independent
     of the order and repetition of rows. The overall row is the union of the seasons' sketches.
     """
-    pitches = feeds.STATCAST.from_landing(Lake(spark, landing_dir, settings).landing)
+    pitches = feeds.STATCAST.read(Lake(spark, landing_dir, settings))
+    both_known = F.col("pitcher").isNotNull() & F.col("batter").isNotNull()
     counted = {
         "games": F.col("game_pk"),
         "pitchers": F.col("pitcher"),
         "batters": F.col("batter"),
-        "matchups": F.expr("if(isnull(pitcher) OR isnull(batter), NULL, xxhash64(pitcher, batter))"),
+        "matchups": F.when(both_known, F.xxhash64("pitcher", "batter")),
     }
     sketches = [F.theta_sketch_agg(ids, sketch_size_log2).alias(n) for n, ids in counted.items()]
     estimates = [

@@ -1,4 +1,10 @@
-"""Baseball's scheduled runs: single ingests, the weekly refresh and the full rebuild."""
+"""Baseball's scheduled runs: single ingests, the weekly refresh and the full rebuild.
+
+An ingest keeps every selected row as it landed, repeats and older versions included, so that
+bronze can always explain a number downstream. It replaces the whole table or, with
+``keep_other_seasons``, only the seasons it has rows for. If no row is selected, the table stays
+as it was and no rows are returned.
+"""
 
 from collections.abc import Sequence
 from functools import partial
@@ -7,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorelake.lake import Lake
 from scorelake.mlb import feeds, marts, staging
+from scorelake.mlb.client import client_fetches
 from scorelake.mlb.teams import TEAMS, load_team_seed
 from scorelake.plans.definitions import Feed, Sport
 from scorelake.plans.ingest import Fetch, ingest_and_read
-from scorelake.plans.load import load_and_reload
-from scorelake.plans.refresh import rebuild, refresh, resume_refresh
+from scorelake.plans.load import load_feeds
+from scorelake.plans.refresh import Refresh, rebuild
 from scorelake.settings import DEFAULTS, Settings
+from scorelake.sources.landing import Landing
 
 # The season that runs cover by default, with its opening and closing day.
 SEASON = 2024
@@ -38,7 +46,11 @@ def ingest_statcast(
     keep_other_seasons: bool = False,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Ingest the pitches of a date range, both ends included, and return the bronze table."""
+    """Ingest the pitches of a date range, both ends included, and return the bronze table.
+
+    Pitches with an unreadable date fall in no range; the backfill quarantines them. To replace
+    some days and keep the rest of their season, use ``reingest_days``.
+    """
     lake = Lake(spark, landing_dir, settings)
     pitches = feeds.fetch_pitches(lake.landing, first_day, last_day)
     stored = ingest_and_read(lake, pitches, feeds.STATCAST.source, table, keep_other_seasons)
@@ -91,15 +103,15 @@ def ingest_schedules(
     return ingest_and_read(lake, listings, feeds.SCHEDULES.source, table, keep_other_seasons)
 
 
-def season_fetches(
-    season: int = SEASON, first_day: str = FIRST_DAY, last_day: str = LAST_DAY
+def landed_fetches(
+    landing: Landing, season: int = SEASON, first_day: str = FIRST_DAY, last_day: str = LAST_DAY
 ) -> dict[Feed, Fetch]:
-    """What the weekly run takes from each feed."""
+    """What the weekly run takes from each landed feed."""
     return {
-        feeds.STATCAST: partial(feeds.fetch_pitches, first_day=first_day, last_day=last_day),
-        feeds.BATTING: partial(feeds.fetch_season, feed=feeds.BATTING, season=season),
-        feeds.PITCHING: partial(feeds.fetch_season, feed=feeds.PITCHING, season=season),
-        feeds.SCHEDULES: partial(feeds.fetch_schedules, season=season),
+        feeds.STATCAST: partial(feeds.fetch_pitches, landing, first_day, last_day),
+        feeds.BATTING: partial(feeds.fetch_season, landing, feeds.BATTING, season),
+        feeds.PITCHING: partial(feeds.fetch_season, landing, feeds.PITCHING, season),
+        feeds.SCHEDULES: partial(feeds.fetch_schedules, landing, season),
     }
 
 
@@ -110,11 +122,19 @@ def weekly_refresh(
     season: int = SEASON,
     first_day: str = FIRST_DAY,
     last_day: str = LAST_DAY,
+    keep_other_seasons: bool = False,
+    client: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Run the four ingests side by side and then, if all succeeded, the serving load."""
+    """Run the four ingests of a season side by side and then, if all succeeded, the serving load.
+
+    The rows come from the landing zone or, given a ``client`` such as ``pybaseball``, straight
+    from the sources. A feed without rows is skipped in both stages. The result has a row per
+    stage and table.
+    """
     lake = Lake(spark, landing_dir, settings)
-    return refresh(lake, MLB, season_fetches(season, first_day, last_day))
+    fetches = _fetches(lake, client, season, first_day, last_day)
+    return Refresh(lake, MLB, fetches, keep_other_seasons).run()
 
 
 def resumable_refresh(
@@ -125,11 +145,18 @@ def resumable_refresh(
     season: int = SEASON,
     first_day: str = FIRST_DAY,
     last_day: str = LAST_DAY,
+    keep_other_seasons: bool = False,
+    client: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Run the weekly refresh so that a retry under the same ``run_id`` skips finished tasks."""
+    """Run the weekly refresh so that a retry under the same ``run_id`` skips finished tasks.
+
+    When one source is down, the other three need not be ingested again, and serving keeps last
+    week's tables until all four are in. The result has a row per task, over all attempts.
+    """
     lake = Lake(spark, landing_dir, settings)
-    return resume_refresh(lake, MLB, season_fetches(season, first_day, last_day), run_id)
+    fetches = _fetches(lake, client, season, first_day, last_day)
+    return Refresh(lake, MLB, fetches, keep_other_seasons).resume(run_id)
 
 
 def load_serving(
@@ -138,10 +165,15 @@ def load_serving(
     *,
     namespace: str = MLB.name,
     schema: str = MLB.schema,
+    reload: bool = True,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Serve all baseball seasons, and show by a second load that no row is duplicated."""
-    return load_and_reload(Lake(spark, landing_dir, settings), MLB.feeds, namespace, schema)
+    """Copy the four baseball bronze tables into the serving schema and reconcile the counts.
+
+    Each copy replaces its table, and a season whose counts differ fails the run. With ``reload``
+    a second load shows that no row gets duplicated. The result has a row per table and season.
+    """
+    return load_feeds(Lake(spark, landing_dir, settings), MLB.feeds, namespace, schema, reload)
 
 
 def rebuild_marts(
@@ -151,7 +183,19 @@ def rebuild_marts(
     teams_csv: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Serve all baseball seasons, then build and test the team list, staging views and marts."""
+    """Build and test the team list, four staging views and three marts on ``raw_mlb``.
+
+    Unless the run builds on stored layers, all seasons are ingested and served first. The result
+    has a row per model, with totals that have to agree between staging and marts.
+    """
     lake = Lake(spark, landing_dir, settings)
     load_team_seed(lake, teams_csv)
     return rebuild(lake, MLB)
+
+
+def _fetches(
+    lake: Lake, client: str | None, season: int, first_day: str, last_day: str
+) -> dict[Feed, Fetch]:
+    if client:
+        return client_fetches(lake.spark, client, season, first_day, last_day)
+    return landed_fetches(lake.landing, season, first_day, last_day)

@@ -24,7 +24,7 @@ def batting_leaders(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Rank each season's batters by home runs, hits, RBI and, if qualified, batting average."""
-    stints = staging.BATTING.from_landing(Lake(spark, landing_dir, settings).landing)
+    stints = staging.BATTING.read(Lake(spark, landing_dir, settings))
     seasons = stints.groupBy("season", "player_id").agg(
         F.max_by("player_name", "stint").alias("player_name"),
         *totals("plate_appearances", "at_bats", "hits", "home_runs", "rbi"),
@@ -51,7 +51,7 @@ def pitching_leaders(
 
     The all-time lists have a null season.
     """
-    stints = staging.PITCHING.from_landing(Lake(spark, landing_dir, settings).landing)
+    stints = staging.PITCHING.read(Lake(spark, landing_dir, settings))
     periods = stints.groupingSets(
         [["player_id", "season"], ["player_id"]], "player_id", "season"
     ).agg(*totals("strikeouts", "wins", "earned_runs"), total_outs())
@@ -71,18 +71,19 @@ def division_batting(
     A stint counts for the club it was played for. Clubs that are not on the team list are
     gathered under ``unknown``, so every level adds up to the season.
     """
-    landing = Lake(spark, landing_dir, settings).landing
-    clubs = broadcast_if_small(TEAMS.from_landing(landing))
+    lake = Lake(spark, landing_dir, settings)
+    clubs = broadcast_if_small(TEAMS.read(lake))
     stints = (
-        staging.BATTING.from_landing(landing)
+        staging.BATTING.read(lake)
         .join(clubs, F.col("team") == F.col("abbrev"), "left")
         .withColumn("team", F.col("abbrev"))
         .fillna("unknown", ["league", "division", "team"])
     )
     levels = ["season", "league", "division", "team"]
+    players = F.count_distinct("player_id").alias("players")
     return (
         stints.groupingSets([levels[:depth] for depth in (1, 2, 3, 4)], *levels)
-        .agg(F.count_distinct("player_id").alias("players"), *totals("at_bats", "hits", "home_runs"))
+        .agg(players, *totals("at_bats", "hits", "home_runs"))
         .selectExpr(
             """CASE WHEN team IS NOT NULL THEN 'team'
                     WHEN division IS NOT NULL THEN 'division'
@@ -96,9 +97,9 @@ def division_batting(
 
 def standings(spark: SparkSession, landing_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank the clubs of each division by the record in their own schedules."""
-    landing = Lake(spark, landing_dir, settings).landing
+    lake = Lake(spark, landing_dir, settings)
     records = (
-        staging.SCHEDULES.from_landing(landing)
+        staging.SCHEDULES.read(lake)
         .where("outcome IS NOT NULL")
         .groupBy("circuit_id", "season", "team")
         .agg(
@@ -109,7 +110,7 @@ def standings(spark: SparkSession, landing_dir: str, *, settings: Settings = DEF
         )
         .withColumn("win_pct", F.expr("coalesce(try_divide(wins, wins + losses), 0)"))
     )
-    clubs = TEAMS.from_landing(landing).selectExpr("abbrev AS team", "league", "division")
+    clubs = TEAMS.read(lake).selectExpr("abbrev AS team", "league", "division")
     division = Window.partitionBy("circuit_id", "season", "league", "division")
     lead = F.col("wins") - F.col("losses")
     return records.join(broadcast_if_small(clubs), "team").select(

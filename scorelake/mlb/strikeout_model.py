@@ -1,4 +1,8 @@
-"""Project a pitcher's strikeouts in a season from the seasons before it."""
+"""Project a pitcher's strikeouts in a season from the seasons before it.
+
+An example is a season that directly follows another of the same pitcher. Its label is that
+season's strikeouts, and all of its features come from earlier seasons.
+"""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -9,32 +13,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake.lake import Lake
-from scorelake.ml.boosting import Boosting, Split, predictions, split_by_last_season
+from scorelake.ml.boosting import Boosting, Problem, predictions
 from scorelake.ml.metrics import quality_tag, regression_metrics
+from scorelake.ml.splits import Split, last_season_split, season_splits
 from scorelake.ml.tracking import Evaluation, Experiment
-from scorelake.mlb.features import LAGGED, build_lag_features, lag_features
-from scorelake.mlb.marts import PITCHING_SEASONS
-from scorelake.operators.frames import materialize, materialize_measured, report_frame
+from scorelake.mlb.features import LAGGED, lag_features, store_lag_features
+from scorelake.mlb.marts import PITCHING_SEASONS, SEASON_KEY
+from scorelake.operators.frames import report_frame, union_all
+from scorelake.operators.scratch import Scratch
 from scorelake.plans.parallel import side_by_side
 from scorelake.settings import DEFAULTS, Settings
 
 EXPERIMENT = "mlb_strikeouts"
-FEATURES = [*(f"prev_{count}" for count in LAGGED), "prev_so_rate", "prior_seasons", "career_mean"]
+STRIKEOUTS = Problem(
+    key=SEASON_KEY,
+    features=[*(f"prev_{name}" for name in LAGGED), "prev_so_rate", "prior_seasons", "career_mean"],
+    label="strikeouts",
+)
 BOOSTING = Boosting(max_depth=3, trees=12)
 
 _HELD_OUT = """
     player_id BIGINT, season INT, actual_so BIGINT, predicted_so DOUBLE,
     rmse DOUBLE, mae DOUBLE, r2 DOUBLE, quality STRING"""
+_BACKTEST = "season INT, method STRING, examples BIGINT, rmse DOUBLE, mae DOUBLE, r2 DOUBLE"
 _PROJECTIONS = """
     player_id BIGINT, target_season INT, last_strikeouts BIGINT, projected_strikeouts DOUBLE"""
 
 
+class _Run(NamedTuple):
+    run_id: str
+    scored: DataFrame
+    evaluation: Evaluation
+
+
 def strikeout_baseline(
     spark: SparkSession, landing_dir: str, *, min_r2: float = 0.5, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Score, per season, the projection that a model has to beat: last season's total again."""
-    seasons = PITCHING_SEASONS.from_landing(Lake(spark, landing_dir, settings).landing)
-    examples = _examples(lag_features(seasons))
+    examples = _examples(lag_features(PITCHING_SEASONS.read(Lake(spark, landing_dir, settings))))
     measured = regression_metrics(examples, "strikeouts", "prev_strikeouts", by=["season"])
     return measured.select("*", quality_tag("r2", min_r2))
 
@@ -52,11 +68,11 @@ def run_strikeout_model(
     The result has a row per held-out pitcher, with the run's metrics and quality tag on each.
     It is empty if there is nothing to train on.
     """
-    experiment = Experiment(Lake(spark, landing_dir, settings), EXPERIMENT)
-    split = split_by_last_season(_examples(build_lag_features(spark, landing_dir, settings=settings)))
-    if not split.train_rows:
+    lake = Lake(spark, landing_dir, settings)
+    split = last_season_split(_examples(store_lag_features(lake)))
+    if split is None:
         return report_frame(spark, [], _HELD_OUT)
-    run = _train_and_log(experiment, split, boosting, min_r2)
+    run = _train_and_log(Experiment(lake, EXPERIMENT), split, boosting, min_r2)
     return run.evaluation.attach_to(run.scored)
 
 
@@ -71,15 +87,17 @@ def compare_strikeout_runs(
 ) -> DataFrame:
     """Train and log a model per depth and tree count, and read the runs back from the log.
 
-    The best run has the lowest test error; among equals, the simpler model wins.
+    All runs share one feature matrix and train side by side. The best has the lowest error on
+    the last season; among equals, the simpler model wins.
     """
-    experiment = Experiment(Lake(spark, landing_dir, settings), EXPERIMENT)
-    split = split_by_last_season(_examples(build_lag_features(spark, landing_dir, settings=settings)))
+    lake = Lake(spark, landing_dir, settings)
+    experiment = Experiment(lake, EXPERIMENT)
+    split = last_season_split(_examples(store_lag_features(lake)))
     grid = [replace(BOOSTING, max_depth=d, trees=n) for d in max_depths for n in tree_counts]
     trained = side_by_side(
         spark,
         lambda boosting: _train_and_log(experiment, split, boosting, min_r2).run_id,
-        grid if split.train_rows else [],
+        grid if split else [],
     )
     runs = (
         experiment.runs()
@@ -100,60 +118,86 @@ def compare_strikeout_runs(
     return runs.withColumn("is_best", F.col("run_id").isin(best)).drop("run_id")
 
 
-def project_strikeouts(
+def backtest_strikeout_model(
     spark: SparkSession,
     landing_dir: str,
     *,
     boosting: Boosting = BOOSTING,
-    table: str = "marts.mlb_strikeout_projections",
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Train on all seasons, store the model and project the coming season with that copy.
+    """Replay history: project each season with a model that knows only the seasons before it.
 
-    Every pitcher of the last season is given an empty row for the next one, so that the same
-    feature code serves training and scoring.
+    One held-out season can flatter a model. The result scores the ``model`` and the ``baseline``
+    of repeating last season on the same pitchers, in every season that has a past to learn from.
     """
-    lake = Lake(spark, landing_dir, settings)
-    seasons, seen = materialize_measured(
-        PITCHING_SEASONS.from_landing(lake.landing).select("player_id", "season", *LAGGED),
-        last=F.max("season"),
-    )
-    active = seasons.where(F.col("season") == F.lit(seen["last"]))
-    coming = active.selectExpr("player_id", "season + 1 AS season")
-    rows = materialize(_examples(lag_features(seasons.unionByName(coming, allowMissingColumns=True))))
-    played = rows.where("strikeouts IS NOT NULL")
-    if played.isEmpty():
-        return report_frame(spark, [], _PROJECTIONS)
-
-    model = boosting.fit_regressor(played, FEATURES, "strikeouts")
-    stored = PipelineModel.load(Experiment(lake, "mlb_strikeout_projection").save_model(model))
-    projections = _predict(stored, rows.where("strikeouts IS NULL")).selectExpr(
-        "player_id",
-        "season AS target_season",
-        "last_strikeouts",
-        "predicted_so AS projected_strikeouts",
+    splits = season_splits(_examples(store_lag_features(Lake(spark, landing_dir, settings))))
+    if not splits:
+        return report_frame(spark, [], _BACKTEST)
+
+    def project(split: Split) -> DataFrame:
+        return _predict(boosting.fit_regressor(split.train, STRIKEOUTS), split.test)
+
+    projections = union_all(side_by_side(spark, project, splits).values()).selectExpr(
+        "season",
+        "strikeouts",
+        "stack(2, 'model', predicted_so, 'baseline', double(prev_strikeouts)) AS (method, guess)",
     )
-    return lake.warehouse.store(projections, table)
+    return regression_metrics(projections, "strikeouts", "guess", by=["season", "method"])
 
 
-class _Run(NamedTuple):
-    run_id: str
-    scored: DataFrame
-    evaluation: Evaluation
+def project_strikeouts(
+    spark: SparkSession,
+    landing_dir: str,
+    *,
+    model_path: str | None = None,
+    boosting: Boosting = BOOSTING,
+    table: str = "marts.mlb_strikeout_projections",
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Project the coming season's strikeouts for every pitcher of the last one.
+
+    The projections come from the model stored at ``model_path``. Without one, a model is first
+    trained on all seasons and stored; if there is nothing to train on, the result is empty.
+    """
+    lake = Lake(spark, landing_dir, settings)
+    with Scratch(spark) as scratch:
+        seasons = _with_coming_season(PITCHING_SEASONS.read(lake), scratch)
+        rows = scratch.keep(_examples(lag_features(seasons)))
+        played, coming = rows.where("strikeouts IS NOT NULL"), rows.where("strikeouts IS NULL")
+        if model_path is None:
+            if played.isEmpty():
+                return report_frame(spark, [], _PROJECTIONS)
+            model = boosting.fit_regressor(played, STRIKEOUTS)
+            model_path = Experiment(lake, "mlb_strikeout_projection").save_model(model)
+        projections = _predict(PipelineModel.load(model_path), coming).selectExpr(
+            "player_id",
+            "season AS target_season",
+            "last_strikeouts",
+            "predicted_so AS projected_strikeouts",
+        )
+        return lake.warehouse.store(projections, table)
 
 
 def _train_and_log(experiment: Experiment, split: Split, boosting: Boosting, min_r2: float) -> _Run:
-    model = boosting.fit_regressor(split.train, FEATURES, "strikeouts")
+    model = boosting.fit_regressor(split.train, STRIKEOUTS)
     scored = _predict(model, split.test).selectExpr(
-        "player_id", "season", "strikeouts AS actual_so", "predicted_so"
+        *SEASON_KEY, "strikeouts AS actual_so", "predicted_so"
     )
     measured = regression_metrics(scored, "actual_so", "predicted_so")
     evaluation = Evaluation.of(measured, quality_tag("r2", min_r2))
     return _Run(experiment.log_run(model, boosting, split, evaluation), scored, evaluation)
 
 
+def _with_coming_season(seasons: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add a blank next season for each active pitcher, so one feature code serves both uses."""
+    counts = seasons.select(*SEASON_KEY, *LAGGED)
+    seasons, seen = scratch.keep_measured(counts, last=F.max("season"))
+    active = seasons.where(F.col("season") == F.lit(seen["last"]))
+    coming = active.selectExpr("player_id", "season + 1 AS season")
+    return seasons.unionByName(coming, allowMissingColumns=True)
+
+
 def _examples(features: DataFrame) -> DataFrame:
-    """The seasons that follow directly on another, with no null among the model's inputs."""
     return (
         features.where("prev_strikeouts IS NOT NULL")
         .fillna(0, ["prev_so_rate"])

@@ -1,40 +1,38 @@
 """The list of clubs with their leagues and divisions."""
 
-import re
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from scorelake.errors import DataQualityError
-from scorelake.folders import scratch_folder
+from scorelake.functions.cleaning import matches
 from scorelake.lake import Lake
 from scorelake.plans.definitions import Seed
 from scorelake.sources.schemas import LANDED_SCHEMAS
-from scorelake.sources.seeds import read_seed, write_seed
+from scorelake.sources.seeds import read_seed
 
 CLUB_COUNT = 30
 
 TEAMS = Seed(name="mlb_teams", key=["abbrev"], not_null=["name", "league", "division"])
 
 
-def checked_team_codes(teams: DataFrame) -> list[str]:
-    """The codes of a team list, which must be 30 different ones of three capitals each."""
-    codes = [code for (code,) in teams.select("abbrev").take(CLUB_COUNT + 1)]
-    sound = {code for code in codes if re.fullmatch("[A-Z]{3}", code or "")}
-    if not len(codes) == len(sound) == CLUB_COUNT:
-        raise DataQualityError(
-            f"The team list needs exactly {CLUB_COUNT} unique three-letter codes, but has {codes}."
+def check_team_list(lake: Lake, teams: DataFrame) -> None:
+    """Check for 30 rows with different codes of three capitals each.
+
+    A club that is missing only leaves its players without a league, so this is a warning.
+    """
+    well_formed = F.when(F.expr(matches("abbrev", "[A-Z]{3}")), F.col("abbrev"))
+    rows, codes = teams.agg(F.count("*"), F.count_distinct(well_formed)).first()
+    if not rows == codes == CLUB_COUNT:
+        lake.warn(
+            f"The team list has {rows} rows and {codes} unique three-letter codes, "
+            f"but should have {CLUB_COUNT} of each."
         )
-    return codes
 
 
 def load_team_seed(lake: Lake, teams_csv: str | None = None) -> None:
-    """Check the CSV team list and store it as a table.
-
-    Where nobody keeps such a file yet, one is exported from the landed team list.
-    """
+    """Check the team list and store it as a table. Without a CSV file, the landed list is used."""
     if teams_csv is None:
-        teams_csv = scratch_folder(lake.spark)
-        write_seed(TEAMS.from_landing(lake.landing), teams_csv)
-    teams = read_seed(lake.spark, teams_csv, LANDED_SCHEMAS[TEAMS.name])
-    checked_team_codes(teams)
-    lake.warehouse.replace(teams, TEAMS.table)
+        teams = TEAMS.from_landing(lake.landing)
+    else:
+        teams = read_seed(lake.spark, teams_csv, LANDED_SCHEMAS[TEAMS.name])
+    with lake.warehouse.replacing(teams, TEAMS.table) as written:
+        check_team_list(lake, written)

@@ -1,4 +1,4 @@
-"""Basketball marts: the player dimension and player seasons."""
+"""Basketball marts: the player dimension, player seasons and team seasons."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scorelake.functions.aggregates import total, totals
 from scorelake.lake import Lake
 from scorelake.nba import staging
+from scorelake.operators.games import team_records
 from scorelake.operators.players import player_dimension
 from scorelake.plans.definitions import Mart
 from scorelake.plans.transform import publish_mart
@@ -45,6 +46,13 @@ PLAYER_SEASONS = Mart(
     not_null=["games_played", "points"],
     control_total="points",
 )
+TEAM_SEASONS = Mart(
+    name="fct_nba_team_season",
+    build=team_records,
+    inputs=[staging.SCHEDULES],
+    key=["team", "season"],
+    not_null=["games", "points_for", "win_pct"],
+)
 
 
 def build_players(
@@ -59,3 +67,10 @@ def build_player_seasons(
 ) -> DataFrame:
     """Build and test ``marts.fct_nba_player_season``: totals, shooting and usage per season."""
     return publish_mart(Lake(spark, landing_dir, settings), PLAYER_SEASONS)
+
+
+def build_team_seasons(
+    spark: SparkSession, landing_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Build and test ``marts.fct_nba_team_season``: each team's record and points per season."""
+    return publish_mart(Lake(spark, landing_dir, settings), TEAM_SEASONS)

@@ -6,7 +6,7 @@ from scorelake.lake import Lake
 from scorelake.nba import feeds, marts, staging
 from scorelake.plans.definitions import Sport
 from scorelake.plans.ingest import ingest_feeds
-from scorelake.plans.load import load_and_reload
+from scorelake.plans.load import load_feeds
 from scorelake.plans.refresh import rebuild
 from scorelake.settings import DEFAULTS, Settings
 
@@ -36,14 +36,23 @@ def load_serving(
     *,
     namespace: str = NBA.name,
     schema: str = NBA.schema,
+    reload: bool = True,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Serve all basketball seasons, and show by a second load that no row is duplicated."""
-    return load_and_reload(Lake(spark, landing_dir, settings), NBA.feeds, namespace, schema)
+    """Copy the three basketball bronze tables into the serving schema and reconcile the counts.
+
+    Each copy replaces its table, and a season whose counts differ fails the run. With ``reload``
+    a second load shows that no row gets duplicated. The result has a row per table and season.
+    """
+    return load_feeds(Lake(spark, landing_dir, settings), NBA.feeds, namespace, schema, reload)
 
 
 def rebuild_marts(
     spark: SparkSession, landing_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Serve all basketball seasons, then build and test the staging views and marts."""
+    """Build and test basketball's three staging views and two marts on ``raw_nba``.
+
+    Unless the run builds on stored layers, all seasons are ingested and served first. The result
+    has a row per model, with totals that have to agree between staging and marts.
+    """
     return rebuild(Lake(spark, landing_dir, settings), NBA)

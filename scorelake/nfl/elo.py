@@ -13,13 +13,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelake.folders import scratch_folder
 from scorelake.functions.aggregates import total
 from scorelake.lake import Lake
 from scorelake.nfl import staging
-from scorelake.nfl.games import ratable
 from scorelake.operators.components import connected_components
-from scorelake.operators.frames import materialize, materialize_measured
+from scorelake.operators.games import ratable
+from scorelake.operators.scratch import Scratch
 from scorelake.settings import DEFAULTS, Settings
 
 START_RATING = 1500.0
@@ -31,8 +30,12 @@ _HISTORY = "team STRING, season INT, week INT, games INT, rating_before DOUBLE,
 def elo_ratings(
     spark: SparkSession, landing_dir: str, *, k_factor: float = 20, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Give each team's Elo rating before and after every week in which it played."""
-    games = staging.SCHEDULES.from_landing(Lake(spark, landing_dir, settings).landing)
+    """Give each team's Elo rating before and after every week in which it played.
+
+    Every team starts at 1500 and keeps its rating between seasons. A game moves up to
+    ``k_factor`` points from one side to the other, the more the less its result was expected.
+    """
+    games = staging.SCHEDULES.read(Lake(spark, landing_dir, settings))
     return rating_history(games, k_factor)
 
 
@@ -41,7 +44,8 @@ def rating_history(games: DataFrame, k_factor: float, games_per_task: int = 500_
 
     Leagues of up to ``games_per_task`` are packed by hash into tasks of about that size.
     """
-    results = materialize(
+    spark, scratch = games.sparkSession, Scratch(games.sparkSession)
+    results = scratch.keep(
         ratable(games).selectExpr(
             "season",
             "week",
@@ -50,27 +54,28 @@ def rating_history(games: DataFrame, k_factor: float, games_per_task: int = 500_
             "(signum(bigint(home_score) - away_score) + 1) / 2 AS outcome",
         )
     )
-    leagues = connected_components(results.select("home_team", "away_team"))
-    results = materialize(results.join(leagues.toDF("home_team", "league"), "home_team"))
-    sizes, counted = materialize_measured(
+    leagues = connected_components(results.select("home_team", "away_team"), scratch)
+    results = scratch.keep(results.join(leagues.toDF("home_team", "league"), "home_team"))
+    sizes, counted = scratch.keep_measured(
         results.groupBy("league").count(),
         games=total("count"),
         large=F.count_if(F.col("count") > games_per_task),
     )
 
     large = sizes.where(F.col("count") > games_per_task)
-    spark = games.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, counted["games"] // games_per_task + 1)
     history = (
         results.join(large, "league", "left_anti")
-        .withColumn("task", F.pmod(F.xxhash64("league"), F.lit(tasks)))
+        .withColumn("task", F.pmod(F.xxhash64("league"), F.lit(tasks)).cast("int"))
         .drop("league")
+        .repartitionById(tasks, "task")
         .groupBy("task")
         .applyInPandas(_replay_in_task(k_factor), _HISTORY)
     )
     if not counted["large"]:
         return history
-    return history.unionByName(_replay_by_joins(results.join(large, "league", "left_semi"), k_factor))
+    in_large_leagues = results.join(large, "league", "left_semi")
+    return history.unionByName(_replay_by_joins(in_large_leagues, k_factor, scratch.folder))
 
 
 def _replay_in_task(k_factor: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
@@ -103,10 +108,9 @@ def _replay_in_task(k_factor: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return replay
 
 
-def _replay_by_joins(results: DataFrame, k_factor: float) -> DataFrame:
+def _replay_by_joins(results: DataFrame, k_factor: float, folder: str) -> DataFrame:
     """Replay week by week. Each week's ratings are written, which also keeps the plan short."""
-    spark, folder = results.sparkSession, scratch_folder(results.sparkSession)
-    by_week = ["season", "week"]
+    spark, by_week = results.sparkSession, ["season", "week"]
     results.hint("rebalance", *by_week).write.parquet(f"{folder}/results", partitionBy=by_week)
     results = spark.read.schema(results.schema).parquet(f"{folder}/results")
 

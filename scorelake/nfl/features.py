@@ -1,13 +1,11 @@
 """What was known about both teams before a game. No feature sees the game's own week."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorelake.lake import Lake
-from scorelake.nfl import feeds, staging
-from scorelake.nfl.games import pairings, team_games
-from scorelake.nfl.marts import team_records
-from scorelake.operators.frames import materialize
+from scorelake.nfl import staging
+from scorelake.operators.games import pairings, team_games, team_records
 from scorelake.settings import DEFAULTS, Settings
 
 _HOME_WIN = "CASE result WHEN 'home_win' THEN true WHEN 'away_win' THEN false END AS home_win"
@@ -17,65 +15,64 @@ _PRIOR_GAMES = 6
 _CARRY_OVER = 0.6
 
 
-def team_outlook(games: DataFrame, team_seasons: DataFrame) -> DataFrame:
-    """For each team and week with a listed game: its form so far and its previous season.
+def team_form(games: DataFrame) -> DataFrame:
+    """For each team and week with a listed game: its games and mean margin in earlier weeks.
 
-    ``prev_yards`` is null unless ``team_seasons`` carries the offensive totals.
+    Games are summed up by week first, so a window holds one row per week of a season.
     """
     margin = F.col("points_for") - F.col("points_against")
-    earlier = (
-        Window.partitionBy("team", "season").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    form = (
-        team_games(pairings(games))
+    season = Window.partitionBy("team", "season").orderBy("week")
+    earlier = season.rowsBetween(Window.unboundedPreceding, -1)
+    games_before, margin_before = F.sum("games").over(earlier), F.sum("margin").over(earlier)
+    return (
+        team_games(pairings(games), "season", "week")
         .groupBy("team", "season", "week")
         .agg(F.count(margin).alias("games"), F.sum(margin).alias("margin"))
         .select(
             "team",
             "season",
             "week",
-            F.zeroifnull(F.sum("games").over(earlier)).alias("form_games"),
-            F.try_divide(F.sum("margin").over(earlier), F.sum("games").over(earlier)).alias(
-                "form_margin"
-            ),
+            F.zeroifnull(games_before).alias("form_games"),
+            F.try_divide(margin_before, games_before).alias("form_margin"),
         )
     )
-    has_offense = "passing_yards" in team_seasons.columns
-    previous = team_seasons.selectExpr(
-        "team",
-        "season + 1 AS season",
-        "win_pct AS prev_win_pct",
-        "(points_for - points_against) / games AS prev_margin",
-        f"{'(passing_yards + rushing_yards)' if has_offense else 'NULL'} / games AS prev_yards",
-    )
-    return form.join(previous, ["team", "season"], "left")
 
 
 def matchups(games: DataFrame, team_seasons: DataFrame) -> DataFrame:
-    """The games with both teams, and each side's :func:`team_outlook` as ``home`` and ``away``."""
+    """The games with both teams, and a struct ``home`` and ``away`` about each side.
+
+    A struct holds the side's :func:`team_form` and, as ``prev``, its row of ``team_seasons`` for
+    the season before, with the mean ``margin`` added.
+    """
     week = ["season", "week"]
-    outlook = team_outlook(games, team_seasons)
-    outlook = materialize(
-        outlook.select("team", *week, F.struct(outlook.drop("team", *week).columns).alias("side"))
+    previous = team_seasons.selectExpr(
+        "team",
+        "season + 1 AS season",
+        "struct(*, (points_for - points_against) / games AS margin) AS prev",
+    )
+    sides = (
+        team_form(games)
+        .join(previous, ["team", "season"], "left")
+        .select("team", *week, F.struct("form_games", "form_margin", "prev"))
     )
     return (
         pairings(games)
-        .join(outlook.toDF("home_team", *week, "home"), ["home_team", *week], "left")
-        .join(outlook.toDF("away_team", *week, "away"), ["away_team", *week], "left")
+        .join(sides.toDF("home_team", *week, "home"), ["home_team", *week], "left")
+        .join(sides.toDF("away_team", *week, "away"), ["away_team", *week], "left")
     )
 
 
 def game_features(games: DataFrame) -> DataFrame:
     """One row per game with both sides' previous season and current form; null where unknown."""
     return matchups(games, team_records(games)).selectExpr(
-        *feeds.GAME_KEY,
+        "game_id",
         "season",
         "week",
-        "home.prev_win_pct AS home_prev_win_pct",
-        "away.prev_win_pct AS away_prev_win_pct",
-        "home.prev_win_pct - away.prev_win_pct AS prev_win_pct_diff",
-        "home.prev_margin AS home_prev_margin",
-        "away.prev_margin AS away_prev_margin",
+        "home.prev.win_pct AS home_prev_win_pct",
+        "away.prev.win_pct AS away_prev_win_pct",
+        "home.prev.win_pct - away.prev.win_pct AS prev_win_pct_diff",
+        "home.prev.margin AS home_prev_margin",
+        "away.prev.margin AS away_prev_margin",
         "home.form_margin AS home_form_margin",
         "away.form_margin AS away_form_margin",
         _HOME_WIN,
@@ -85,30 +82,22 @@ def game_features(games: DataFrame) -> DataFrame:
 def home_advantages(games: DataFrame, team_seasons: DataFrame) -> DataFrame:
     """One row per game with the model's inputs: by how much the home side leads in each measure.
 
-    A team without history counts as average, so no input is null.
+    A team without history counts as average, so no input is null. ``prev_yards_lead`` is given
+    only if ``team_seasons`` has the offensive totals.
     """
-
-    def lead(measure: str) -> str:
-        return f"({measure.format(side='home')}) - ({measure.format(side='away')})"
-
-    prev_margin = "coalesce({side}.prev_margin, 0)"
-    strength = (
-        f"({_PRIOR_GAMES} * {_CARRY_OVER} * {prev_margin}"
-        " + {side}.form_games * coalesce({side}.form_margin, 0))"
-        f" / ({_PRIOR_GAMES} + {{side}}.form_games)"
-    )
-    return matchups(games, team_seasons).selectExpr(
-        *feeds.GAME_KEY,
-        "season",
-        "week",
-        "home_team",
-        "away_team",
-        "result",
-        f"{lead(strength)} AS strength_lead",
-        f"{lead(prev_margin)} AS prev_margin_lead",
-        f"{lead('coalesce({side}.prev_win_pct, 0.5)')} AS prev_win_pct_lead",
-        "coalesce(home.prev_yards - away.prev_yards, 0) AS prev_yards_lead",
-        _HOME_WIN,
+    measures = {
+        "strength_lead": _strength,
+        "prev_margin_lead": lambda side: F.zeroifnull(side.prev.margin),
+        "prev_win_pct_lead": lambda side: F.coalesce(side.prev.win_pct, F.lit(0.5)),
+    }
+    if "passing_yards" in team_seasons.columns:
+        measures["prev_yards_lead"] = _yards_per_game
+    leads = [
+        F.zeroifnull(measure(F.col("home")) - measure(F.col("away"))).alias(name)
+        for name, measure in measures.items()
+    ]
+    return matchups(games, team_seasons).select(
+        "game_id", "season", "week", "home_team", "away_team", "result", *leads, F.expr(_HOME_WIN)
     )
 
 
@@ -119,6 +108,20 @@ def build_game_features(
     table: str = "features.nfl_games",
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Store each game's features: both teams' previous-season strength and current form."""
+    """Store each game's features: both teams' previous-season strength and current form.
+
+    Games that have not been played get their row too, with a null ``home_win``, as do ties.
+    """
     lake = Lake(spark, landing_dir, settings)
-    return lake.warehouse.store(game_features(staging.SCHEDULES.from_landing(lake.landing)), table)
+    return lake.warehouse.store(game_features(staging.SCHEDULES.read(lake)), table)
+
+
+def _strength(side: Column) -> Column:
+    """The margin to expect: last season's at first, and more and more this season's own."""
+    expected = _PRIOR_GAMES * _CARRY_OVER * F.zeroifnull(side.prev.margin)
+    shown = side.form_games * F.zeroifnull(side.form_margin)
+    return (expected + shown) / (_PRIOR_GAMES + side.form_games)
+
+
+def _yards_per_game(side: Column) -> Column:
+    return (side.prev.passing_yards + side.prev.rushing_yards) / side.prev.games

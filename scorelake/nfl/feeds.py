@@ -8,9 +8,8 @@ PLAYER_WEEK_KEY = ("player_id", "season", "week")
 
 
 def _feed(name: str, id_column: str) -> Feed:
-    return Feed(
-        sport="nfl", name=name, landed=f"nfl_{name}", source=f"nflreadpy.{name}", id_column=id_column
-    )
+    source = f"nflreadpy.{name}"
+    return Feed(sport="nfl", name=name, landed=f"nfl_{name}", source=source, id_column=id_column)
 
 
 PLAY_BY_PLAY = _feed("play_by_play", "game_id")

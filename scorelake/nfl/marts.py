@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from scorelake.functions.aggregates import last_known, totals
 from scorelake.lake import Lake
 from scorelake.nfl import feeds, staging
-from scorelake.nfl.games import completed, team_games
+from scorelake.operators.games import team_records
 from scorelake.plans.definitions import Mart
 from scorelake.plans.transform import publish_mart
 from scorelake.settings import DEFAULTS, Settings
 
 _ATTRIBUTES = ("player_name", "position", "team", "birth_date", "roster_status")
 _OFFENSE = ("passing_yards", "rushing_yards", "interceptions")
-_WEEKLY_COUNTS = ("passing_yards", "rushing_yards", "receiving_yards", "receptions", "interceptions")
+_YARDS = ("passing_yards", "rushing_yards", "receiving_yards")
+_WEEKLY_COUNTS = (*_YARDS, "receptions", "interceptions")
 
 
 def players(rosters: DataFrame) -> DataFrame:
@@ -26,24 +27,8 @@ def players(rosters: DataFrame) -> DataFrame:
     )
 
 
-def team_records(games: DataFrame) -> DataFrame:
-    """The record and points of each team and season with a completed game. A tie is half a win."""
-    return (
-        team_games(completed(games))
-        .groupBy("team", "season")
-        .agg(
-            F.count("*").alias("games"),
-            F.expr("count_if(points_for > points_against) AS wins"),
-            F.expr("count_if(points_for < points_against) AS losses"),
-            F.expr("count_if(points_for = points_against) AS ties"),
-            *totals("points_for", "points_against"),
-        )
-        .withColumn("win_pct", F.expr("(wins + ties / 2) / games"))
-    )
-
-
 def team_seasons(games: DataFrame, weekly_stats: DataFrame) -> DataFrame:
-    """:func:`team_records` with the offensive totals of each team's players."""
+    """Each team's record in a season, with the offensive totals of its players."""
     offense = weekly_stats.groupBy("team", "season").agg(*totals(*_OFFENSE))
     return team_records(games).join(offense, ["team", "season"], "left").fillna(0, list(_OFFENSE))
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from scorelake.lake import Lake
 from scorelake.nfl import staging
-from scorelake.nfl.games import ratable, team_games
-from scorelake.operators.frames import materialize, materialize_measured
+from scorelake.operators.games import ratable, team_games
+from scorelake.operators.scratch import Scratch, materialize
 from scorelake.settings import DEFAULTS, Settings
 
 AVERAGE_RATING = 100
@@ -28,22 +28,30 @@ def team_ratings(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Rate each team and season; a rating of 103 beats an average team by about three points."""
-    games = staging.SCHEDULES.from_landing(Lake(spark, landing_dir, settings).landing)
+    games = staging.SCHEDULES.read(Lake(spark, landing_dir, settings))
     return rate_by_margin(games, tolerance)
 
 
 def rate_by_margin(games: DataFrame, tolerance: float) -> DataFrame:
-    """The ratings that follow from staged ``games``, each within ``tolerance`` of the exact one.
+    """The ratings that follow from staged ``games``, each within ``tolerance`` of the exact one."""
+    with Scratch(games.sparkSession) as scratch:
+        meetings = scratch.keep(
+            team_games(ratable(games), "season")
+            .groupBy("season", "team", "opponent")
+            .agg(F.count("*").alias("games"), F.expr("sum(points_for - points_against) AS margin"))
+        )
+        teams = _solve(meetings, tolerance, scratch)
+        rating = (F.col("strength") + AVERAGE_RATING).alias("rating")
+        return materialize(teams.select("team", "season", "games", "margin", rating))
+
+
+def _solve(meetings: DataFrame, tolerance: float, scratch: Scratch) -> DataFrame:
+    """Each team and season with its ``strength``.
 
     This is the single-reduction form of preconditioned conjugate gradients (Chronopoulos and
-    Gear, 1989). As the matrix is diagonally dominant by two, no rating is off by more than half
+    Gear, 1989). As the matrix is diagonally dominant by two, no strength is off by more than half
     the largest residual, which gives a proven point to stop.
     """
-    meetings = materialize(
-        team_games(ratable(games))
-        .groupBy("season", "team", "opponent")
-        .agg(F.count("*").alias("games"), F.expr("sum(points_for - points_against) AS margin"))
-    )
     teams = (
         meetings.groupBy("team", "season")
         .agg(F.sum("games").alias("games"), F.sum("margin").alias("margin"))
@@ -53,15 +61,14 @@ def rate_by_margin(games: DataFrame, tolerance: float) -> DataFrame:
     )
     previous_norm = stride = None
     for _ in range(_MAX_STEPS):
-        teams, sums = materialize_measured(
+        teams, sums = scratch.keep_measured(
             _with_correction(teams, meetings),
             norm=F.sum(F.col("residual") * F.col("correction")),
             curvature=F.sum(F.col("correction") * F.col("correction_effect")),
             worst=F.zeroifnull(F.max(F.abs("residual"))),
         )
         if sums["worst"] / _EXTRA_GAMES <= tolerance:
-            rating = (F.col("strength") + AVERAGE_RATING).alias("rating")
-            return teams.select("team", "season", "games", "margin", rating)
+            return teams
         norm = sums["norm"]
         momentum = norm / previous_norm if previous_norm else 0.0
         stride = norm / (sums["curvature"] - (momentum * norm / stride if stride else 0.0))

@@ -14,8 +14,8 @@ def drive_summary(
     spark: SparkSession, landing_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Roll plays up to drives: who had the ball, from where, for how long and to what end."""
-    landing = Lake(spark, landing_dir, settings).landing
-    plays = query(staging.select_plays, feeds.PLAY_BY_PLAY.from_landing(landing))
+    lake = Lake(spark, landing_dir, settings)
+    plays = query(staging.select_plays, feeds.PLAY_BY_PLAY.read(lake))
     from_scrimmage = F.col("play_type").isin("pass", "run")
     outcome = """
         CASE WHEN any(is_touchdown) THEN 'touchdown'
@@ -46,14 +46,13 @@ def player_team_history(
     A spell ends, exclusively, where the next one starts; a missing snapshot doesn't end it. The
     windows span one player's roster weeks and share a single shuffle.
     """
-    rosters = staging.ROSTERS.from_landing(Lake(spark, landing_dir, settings).landing)
+    rosters = staging.ROSTERS.read(Lake(spark, landing_dir, settings))
     career = Window.partitionBy("player_id").orderBy("season", "week")
-    onwards = career.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    whole_career = career.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    snapshots_left = F.count("*").over(whole_career) - F.row_number().over(career) + 1
     arrivals = (
         rosters.where("team IS NOT NULL")
-        .withColumns(
-            {"came_from": F.lag("team").over(career), "snapshots_left": F.count("*").over(onwards)}
-        )
+        .withColumns({"came_from": F.lag("team").over(career), "snapshots_left": snapshots_left})
         .where("came_from IS DISTINCT FROM team")
     )
     later_snapshots = F.lead("snapshots_left", default=0).over(career)

@@ -32,13 +32,18 @@ def select_plays(play_by_play: str) -> str:
 
 
 def select_plays_with_defense(play_by_play: str, schedules: str) -> str:
-    """:func:`select_plays` with the week and the defending club, where the game is scheduled."""
+    """:func:`select_plays` with the week and the defending club, where the game is scheduled.
+
+    The games come partitioned by the join key. Without the hint Spark would build on that, and
+    could then no longer split the plays of an outsized game over several tasks.
+    """
     return f"""
         SELECT game_id, play_id, play.season, week, drive, quarter, offense,
                {opponent('offense')} AS defense, down, yards_to_go, yards_to_goal, play_type,
                yards_gained, is_touchdown, is_turnover, player_id, played_at
         FROM ({select_plays(play_by_play)}) play
-        LEFT JOIN ({select_games(schedules)}) game USING (game_id)"""
+        LEFT JOIN (SELECT /*+ REBALANCE */ * FROM ({select_games(schedules)})) game
+        USING (game_id)"""
 
 
 def select_player_weeks(weekly_stats: str) -> str:

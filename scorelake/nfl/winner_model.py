@@ -1,19 +1,26 @@
-"""A boosted-tree classifier for whether the home side wins."""
+"""A boosted-tree classifier for whether the home side wins.
+
+It learns from decided games. The betting line is never among its inputs, so that the line stays
+a fair yardstick.
+"""
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake.lake import Lake
-from scorelake.ml.boosting import Boosting, probabilities, split_by_last_season
+from scorelake.ml.boosting import Boosting, Problem, probabilities
 from scorelake.ml.metrics import classification_metrics, quality_tag
+from scorelake.ml.splits import last_season_split
 from scorelake.ml.tracking import Evaluation, Experiment
-from scorelake.nfl import marts, staging
+from scorelake.nfl import feeds, marts, staging
 from scorelake.nfl.features import home_advantages
-from scorelake.operators.frames import materialize, report_frame
+from scorelake.operators.frames import report_frame
+from scorelake.operators.games import team_records
+from scorelake.operators.scratch import Scratch
 from scorelake.settings import DEFAULTS, Settings
 
-FEATURES = ["strength_lead", "prev_margin_lead", "prev_win_pct_lead", "prev_yards_lead"]
+EXPERIMENT = "nfl_winner"
 BOOSTING = Boosting(max_depth=3, trees=10)
 
 _HELD_OUT = """
@@ -38,20 +45,21 @@ def run_winner_model(
     is empty if the earlier seasons lack home wins or away wins.
     """
     lake = Lake(spark, landing_dir, settings)
-    games = staging.SCHEDULES.from_landing(lake.landing)
-    features = home_advantages(games, marts.TEAM_SEASONS.from_landing(lake.landing))
+    features = home_advantages(staging.SCHEDULES.read(lake), marts.TEAM_SEASONS.read(lake))
     examples = lake.warehouse.store(features, "features.nfl_winner").dropna(subset="home_win")
-    split = split_by_last_season(examples)
-    model = _train(split.train, boosting)
-    if model is None:
+    split = last_season_split(examples)
+    if split is None or not _has_both_outcomes(split.train):
         return report_frame(spark, [], _HELD_OUT)
 
-    scored = probabilities(model, split.test, "home_win_prob").selectExpr(
-        "game_id", "season", "home_win", "home_win_prob", "home_win_prob >= 0.5 AS predicted_home_win"
+    model = _train(split.train, boosting)
+    scored = (
+        probabilities(model, split.test, "home_win_prob")
+        .select("game_id", "season", "home_win", "home_win_prob")
+        .withColumn("predicted_home_win", F.col("home_win_prob") >= 0.5)
     )
     measured = classification_metrics(scored, "home_win", "home_win_prob", "predicted_home_win")
     evaluation = Evaluation.of(measured, quality_tag("auc", min_auc))
-    Experiment(lake, "nfl_winner").log_run(model, boosting, split, evaluation)
+    Experiment(lake, EXPERIMENT).log_run(model, boosting, split, evaluation)
     return evaluation.attach_to(scored)
 
 
@@ -59,33 +67,43 @@ def predict_open_games(
     spark: SparkSession,
     landing_dir: str,
     *,
+    model_path: str | None = None,
     boosting: Boosting = BOOSTING,
     table: str = "marts.nfl_game_predictions",
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Train on all decided games, store the model and predict the open games with that copy."""
+    """Predict the winner of every game that has no result yet, from the schedule alone.
+
+    The predictions come from the model that an earlier run of this job stored at ``model_path``.
+    Without one, a model is first trained on all decided games and stored; unless these hold both
+    home and away wins, the result is empty.
+    """
     lake = Lake(spark, landing_dir, settings)
-    games = staging.SCHEDULES.from_landing(lake.landing)
-    features = materialize(home_advantages(games, marts.team_records(games)))
-    model = _train(features.dropna(subset="home_win"), boosting)
-    if model is None:
-        return report_frame(spark, [], _PREDICTIONS)
-
-    stored = PipelineModel.load(Experiment(lake, "nfl_open_games").save_model(model))
-    predictions = probabilities(stored, features.where("result IS NULL"), "home_win_prob").selectExpr(
-        "game_id",
-        "season",
-        "week",
-        "home_team",
-        "away_team",
-        "home_win_prob",
-        "if(home_win_prob >= 0.5, home_team, away_team) AS predicted_winner",
-    )
-    return lake.warehouse.store(predictions, table)
+    games = staging.SCHEDULES.read(lake)
+    with Scratch(spark) as scratch:
+        features = scratch.keep(home_advantages(games, team_records(games)))
+        decided, open_games = features.dropna(subset="home_win"), features.where("result IS NULL")
+        if model_path is None:
+            if not _has_both_outcomes(decided):
+                return report_frame(spark, [], _PREDICTIONS)
+            model_path = Experiment(lake, "nfl_open_games").save_model(_train(decided, boosting))
+        scored = probabilities(PipelineModel.load(model_path), open_games, "home_win_prob")
+        picks = scored.selectExpr(
+            "game_id",
+            "season",
+            "week",
+            "home_team",
+            "away_team",
+            "home_win_prob",
+            "if(home_win_prob >= 0.5, home_team, away_team) AS predicted_winner",
+        )
+        return lake.warehouse.store(picks, table)
+
+
+def _has_both_outcomes(examples: DataFrame) -> bool:
+    return bool(examples.agg(F.min("home_win") != F.max("home_win")).first()[0])
 
 
-def _train(examples: DataFrame, boosting: Boosting) -> PipelineModel | None:
-    """The fitted model, or None unless both outcomes occur."""
-    if not examples.agg(F.min("home_win") != F.max("home_win")).first()[0]:
-        return None
-    return boosting.fit_classifier(examples, FEATURES, "home_win")
+def _train(examples: DataFrame, boosting: Boosting) -> PipelineModel:
+    leads = [column for column in examples.columns if column.endswith("_lead")]
+    return boosting.fit_classifier(examples, Problem(feeds.GAME_KEY, leads, "home_win"))

@@ -1,6 +1,6 @@
 """What the hockey jobs return, stated in DuckDB SQL for the tests."""
 
-from scorelake.operators.duckdb_sql import player_dimension
+from scorelake.operators.duckdb_sql import player_dimension, team_records
 from scorelake.plans.duckdb_sql import ingest_report, load_report, transform_report
 from scorelake.sources.duckdb_sql import (
     clock,
@@ -81,3 +81,5 @@ TRANSFORM_REPORT_SQL = transform_report(
         ("marts", "fct_nhl_player_season", PLAYER_SEASONS_SQL, "goals"),
     ]
 )
+
+TEAM_SEASONS_SQL = team_records(STAGED_GAMES_SQL)

@@ -5,10 +5,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorelake.operators.frames import materialize, materialize_measured
+from scorelake.operators.scratch import Scratch
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """``node`` and ``component`` for both ends of a two-column list of edges.
 
     In each pass every node merges into the neighbour, or stays the node, with the smallest
@@ -18,9 +18,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.toDF("one", "other")
     merges = []
     for number in count():
-        merge = materialize(_choose_leaders(edges, seed=number))
+        merge = scratch.keep(_choose_leaders(edges, seed=number))
         merges.append(merge)
-        edges, left = materialize_measured(_contract(edges, merge), edges=F.count("*"))
+        edges, left = scratch.keep_measured(_merged_edges(edges, merge), edges=F.count("*"))
         if not left["edges"]:
             break
 
@@ -41,7 +41,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _merged_edges(edges: DataFrame, merge: DataFrame) -> DataFrame:
     return (
         edges.join(merge.toDF("one", "a"), "one")
         .join(merge.toDF("other", "b"), "other")

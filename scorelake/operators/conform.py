@@ -34,7 +34,7 @@ def conform(rows: DataFrame) -> DataFrame:
     Nested values become compact JSON, NaN becomes null, small integers widen to int, bytes
     become hex digits and exotic types become text. Everything else stays as it is.
     """
-    return rows.selectExpr(*(f"{_flat(field)} AS {quoted(field.name)}" for field in rows.schema))
+    return _flatten(rows, keep=_PORTABLE)
 
 
 def select_nested(relation: str, schema: T.StructType) -> str:
@@ -51,7 +51,7 @@ def select_nested(relation: str, schema: T.StructType) -> str:
 
 def union_drifting(batches: Sequence[DataFrame]) -> DataFrame:
     """All rows of batches whose columns differ in presence, order and type."""
-    flat = [conform(batch) for batch in batches]
+    flat = [_flatten(batch, keep=(*_PORTABLE, T.NullType)) for batch in batches]
     schema = common_schema(batch.schema for batch in flat)
     return union_all(align(batch, schema) for batch in flat)
 
@@ -87,10 +87,17 @@ def align(rows: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
-def _flat(field: T.StructField) -> str:
-    column, kind = quoted(field.name), field.dataType
-    if isinstance(kind, _PORTABLE):
-        return column
+def _flatten(rows: DataFrame, keep: tuple[type[T.DataType], ...]) -> DataFrame:
+    columns = [(quoted(field.name), field.dataType) for field in rows.schema]
+    return rows.selectExpr(
+        *(
+            column if isinstance(kind, keep) else f"{_flat(column, kind)} AS {column}"
+            for column, kind in columns
+        )
+    )
+
+
+def _flat(column: str, kind: T.DataType) -> str:
     if isinstance(kind, _FLOATING):
         return f"if(isnan({column}), NULL, {column})"
     if isinstance(kind, _NESTED):
@@ -103,6 +110,7 @@ def _flat(field: T.StructField) -> str:
 
 
 def _common_type(kinds: Sequence[T.DataType]) -> T.DataType:
+    kinds = [kind for kind in kinds if not isinstance(kind, T.NullType)] or [T.StringType()]
     if len(set(kinds)) == 1:
         return kinds[0]
     if all(isinstance(kind, T.IntegralType) for kind in kinds):

@@ -1,4 +1,4 @@
-"""DuckDB SQL for the player dimension that basketball and hockey share."""
+"""DuckDB SQL for the marts that basketball and hockey share."""
 
 
 def player_dimension(game_lines: str, season_stats: str) -> str:
@@ -16,3 +16,17 @@ def player_dimension(game_lines: str, season_stats: str) -> str:
                first("position" {newest}) FILTER (NOT played) AS "position",
                min(season) AS first_season, max(season) AS last_season
         FROM seen GROUP BY player_id"""
+
+
+def team_records(games: str) -> str:
+    """Each team's record per season, over the query of a staging view of games."""
+    return f"""
+        SELECT team, season, count(*) AS games, count(*) FILTER (scored > allowed) AS wins,
+               count(*) FILTER (scored < allowed) AS losses, games - wins - losses AS ties,
+               sum(scored)::BIGINT AS points_for, sum(allowed)::BIGINT AS points_against,
+               (games + wins - losses) / (2 * games) AS win_pct
+        FROM (SELECT season, unnest([home_team, away_team]) AS team,
+                     unnest([home_score, away_score]) AS scored,
+                     unnest([away_score, home_score]) AS allowed
+              FROM ({games}) WHERE result IS NOT NULL AND home_team || away_team IS NOT NULL)
+        GROUP BY team, season"""

@@ -2,17 +2,17 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
-from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from scorelake.folders import scratch_folder, unique_name
+from scorelake.folders import unique_name
 
-BROADCAST_ROW_LIMIT = 10_000
+# Only keys and short lookup rows are ever broadcast, so this many stay within a few megabytes.
+BROADCAST_ROW_LIMIT = 100_000
 
 
 def query(select: Callable[..., str], *frames: DataFrame) -> DataFrame:
@@ -47,18 +47,4 @@ def report_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Dat
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark a lookup table for broadcast if it has at most ``max_rows``; else it is shuffled."""
-    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where the loss of an executor can't hurt."""
-    folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """:func:`materialize`, and the values of aggregates that are taken in the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return F.broadcast(lookup) if lookup.limit(max_rows + 1).count() <= max_rows else lookup

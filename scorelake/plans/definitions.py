@@ -1,10 +1,6 @@
-"""How a sport declares its feeds and models.
-
-Each declaration can be read in two ways. ``stored`` reads what the last load or transform left
-in the catalog. ``from_landing`` derives the same rows from the landed files in one lazy plan,
-which lets a single mart or report run without the layers before it.
-"""
+"""How a sport declares its feeds and models."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -25,12 +21,36 @@ def serving_schema(sport: str) -> str:
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
-class Feed:
+class Dataset(ABC):
+    """Rows that can be read from the catalog or derived afresh from the landed files.
+
+    The second way is one lazy plan, which lets a mart, a report or a model run on its own.
+    """
+
+    name: str
+
+    def __str__(self) -> str:
+        return self.name
+
+    def read(self, lake: Lake) -> DataFrame:
+        """The rows, in the way that the run's settings ask for."""
+        return self.stored(lake) if lake.settings.from_stored else self.from_landing(lake.landing)
+
+    @abstractmethod
+    def stored(self, lake: Lake) -> DataFrame:
+        """The rows as the last load or transform left them."""
+
+    @abstractmethod
+    def from_landing(self, landing: Landing) -> DataFrame:
+        """The rows as the landed files give them, without storing anything."""
+
+
+@dataclass(frozen=True, eq=False, kw_only=True)
+class Feed(Dataset):
     """The rows of one bronze table and of the serving table of the same name.
 
     Attributes:
         sport: The sport's bronze namespace.
-        name: The short name of both tables.
         landed: The landed dataset that the rows come from.
         source: The lineage label.
         id_column: The game or player id by which ingests and loads are summarised.
@@ -39,22 +59,17 @@ class Feed:
     """
 
     sport: str
-    name: str
     landed: str
     source: str
     id_column: str
     select: Callable[[str], str] = _select_all
     select_served: Callable[[str], str] = _select_all
 
-    def __str__(self) -> str:
-        return self.name
-
     def fetch(self, landing: Landing) -> DataFrame:
         """All rows, including columns that have not been declared yet."""
         return query(self.select, landing.read_all_columns(self.landed))
 
     def from_landing(self, landing: Landing) -> DataFrame:
-        """All rows, with their declared columns."""
         return query(self.select, landing.read(self.landed))
 
     def served(self, lake: Lake) -> str:
@@ -63,12 +78,11 @@ class Feed:
         return f"({self.select_served(relation)})"
 
     def stored(self, lake: Lake) -> DataFrame:
-        """The rows of the serving table."""
         return lake.spark.sql(self.served(lake))
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
-class Model:
+class Model(Dataset):
     """A named result and the tests it has to pass.
 
     Attributes:
@@ -78,7 +92,6 @@ class Model:
         control_total: A column whose sum is reported, for comparison between layers.
     """
 
-    name: str
     key: Sequence[str] = ()
     not_null: Sequence[str] = ()
     accepted: Mapping[str, Sequence[str]] = field(default_factory=dict)
@@ -86,16 +99,12 @@ class Model:
 
     layer = ""
 
-    def __str__(self) -> str:
-        return self.name
-
     @property
     def table(self) -> str:
         """The model's name in the warehouse, where each layer is a schema."""
         return f"{self.layer}.{self.name}"
 
     def stored(self, lake: Lake) -> DataFrame:
-        """The rows of the stored view or table."""
         return lake.warehouse.read(self.table)
 
 
@@ -106,7 +115,6 @@ class Seed(Model):
     layer = "seed"
 
     def from_landing(self, landing: Landing) -> DataFrame:
-        """The landed copy."""
         return landing.read(self.name)
 
 
@@ -120,7 +128,6 @@ class View(Model):
     layer = "staging"
 
     def from_landing(self, landing: Landing) -> DataFrame:
-        """The view's rows, without storing the view."""
         return query(self.select, *(feed.from_landing(landing) for feed in self.feeds))
 
 
@@ -129,17 +136,16 @@ class Mart(Model):
     """A dimension or fact table. ``build`` derives it, given one DataFrame per input."""
 
     build: Callable[..., DataFrame]
-    inputs: Sequence[Feed | Seed | View]
+    inputs: Sequence[Dataset]
 
     layer = "marts"
 
     def from_landing(self, landing: Landing) -> DataFrame:
-        """The mart's rows, without storing anything."""
         return self.build(*(source.from_landing(landing) for source in self.inputs))
 
-    def from_stored_inputs(self, lake: Lake) -> DataFrame:
-        """The mart's rows, derived from the stored layers before it."""
-        return self.build(*(source.stored(lake) for source in self.inputs))
+    def derive(self, lake: Lake) -> DataFrame:
+        """The rows that the mart should hold, given its inputs as they are now."""
+        return self.build(*(source.read(lake) for source in self.inputs))
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)

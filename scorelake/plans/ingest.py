@@ -1,5 +1,6 @@
 """Landed feeds to season-partitioned bronze tables."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +14,10 @@ from scorelake.plans.definitions import Feed
 from scorelake.plans.parallel import side_by_side
 from scorelake.quality.bronze import require_bronze_tables
 from scorelake.sinks.store import Written
-from scorelake.sources.landing import Landing
 
-Fetch = Callable[[Landing], DataFrame]
+_LOG = logging.getLogger(__name__)
+
+Fetch = Callable[[], DataFrame]
 
 
 def ingest(
@@ -28,8 +30,11 @@ def ingest(
     """
     bronze = as_bronze(rows, source, lake.run_time)
     if keep_other_seasons:
-        return lake.bronze.replace_partitions(bronze, table, "season")
-    return lake.bronze.replace(bronze, table, "season", skip_empty=True)
+        written = lake.bronze.replace_partitions(bronze, table, "season")
+    else:
+        written = lake.bronze.replace(bronze, table, "season", skip_empty=True)
+    _LOG.info("Ingest of %s: %s, %d rows", table, written.status, written.row_count)
+    return written
 
 
 def ingest_and_read(
@@ -52,7 +57,8 @@ def ingest_feeds(lake: Lake, namespace: str, watched: Mapping[Feed, str], gaps:
         written = ingest(lake, rows, feed.source, table)
         if not written.skipped:
             require_bronze_tables(lake.bronze, namespace, [feed.name])
-        return _read_back(lake, rows, table, written).groupBy("season").agg(
+        seasons = _read_back(lake, rows, table, written).groupBy("season")
+        return seasons.agg(
             F.count("*").alias("row_count"),
             F.count_distinct(feed.id_column).alias("distinct_ids"),
             F.count_if(F.isnull(watched[feed])).alias(gaps),

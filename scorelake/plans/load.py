@@ -1,5 +1,6 @@
 """Bronze tables to the serving schema."""
 
+import logging
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,7 +17,9 @@ from scorelake.plans.ingest import lineage_rows, mirror_feeds
 from scorelake.plans.parallel import side_by_side
 from scorelake.quality.reconcile import compare_counts
 
-_RELOAD_REPORT = """
+_LOG = logging.getLogger(__name__)
+
+_REPORT = """
     table_name STRING, season INT, bronze_rows BIGINT, serving_rows BIGINT, reloaded_rows BIGINT,
     lineage_rows BIGINT, distinct_ids BIGINT"""
 
@@ -44,13 +47,16 @@ def load_table(lake: Lake, source: str, target: str, tolerance: float = 0.0) ->
     seasons = compare_counts(bronze, served, tolerance).collect()
     if mismatches := [season.asDict() for season in seasons if not season.counts_match]:
         raise DataQualityError(f"{target} does not match {source}: {mismatches}")
+    _LOG.info("Load of %s: %d rows", target, sum(season.serving_rows for season in seasons))
     return Loaded(
         Counter({row.season: row.bronze_rows for row in seasons}),
         Counter({row.season: row.serving_rows for row in seasons}),
     )
 
 
-def load_tables(lake: Lake, tables: Sequence[str], namespace: str, schema: str) -> dict[str, Loaded]:
+def load_tables(
+    lake: Lake, tables: Sequence[str], namespace: str, schema: str
+) -> dict[str, Loaded]:
     """Load bronze ``tables`` of ``namespace`` side by side into serving ``schema``."""
 
     def load(table: str) -> Loaded:
@@ -59,32 +65,35 @@ def load_tables(lake: Lake, tables: Sequence[str], namespace: str, schema: str)
     return side_by_side(lake.spark, load, tables)
 
 
-def load_and_reload(lake: Lake, feeds: Sequence[Feed], namespace: str, schema: str) -> DataFrame:
-    """Rebuild bronze, load it twice and report each table's seasons.
+def load_feeds(
+    lake: Lake, feeds: Sequence[Feed], namespace: str, schema: str, reload: bool
+) -> DataFrame:
+    """Load the bronze tables of ``feeds`` side by side and report each table's seasons.
 
-    This is the acceptance run for a serving store: the second load shows that loading replaces
-    rows and never adds to them.
+    Unless the run builds on stored layers, bronze is rebuilt first. With ``reload`` every table
+    is loaded a second time, which shows that the store replaces rows and never adds to them.
     """
-    mirror_feeds(lake, feeds, namespace)
-    tables = [feed.name for feed in feeds]
-    first = load_tables(lake, tables, namespace, schema)
-    second = load_tables(lake, tables, namespace, schema)
-
-    def report(feed: Feed) -> list[tuple]:
-        seasons = lake.serving.read(f"{schema}.{feed.name}").groupBy("season")
+    if not lake.settings.from_stored:
+        mirror_feeds(lake, feeds, namespace)
+
+    def load_and_report(feed: Feed) -> list[tuple]:
+        source, target = f"{namespace}.{feed.name}", f"{schema}.{feed.name}"
+        first = load_table(lake, source, target)
+        second = load_table(lake, source, target) if reload else None
+        served = lake.serving.read(target).groupBy("season")
+        figures = served.agg(lineage_rows(), F.count_distinct(feed.id_column)).collect()
         return [
             (
                 feed.name,
                 season,
-                first[feed.name].bronze_rows[season],
-                first[feed.name].serving_rows[season],
-                second[feed.name].serving_rows[season],
-                *figures,
+                first.bronze_rows[season],
+                first.serving_rows[season],
+                second.serving_rows[season] if second else None,
+                with_lineage,
+                distinct_ids,
             )
-            for season, *figures in seasons.agg(
-                lineage_rows(), F.count_distinct(feed.id_column)
-            ).collect()
+            for season, with_lineage, distinct_ids in figures
         ]
 
-    reports = side_by_side(lake.spark, report, feeds).values()
-    return report_frame(lake.spark, [row for rows in reports for row in rows], _RELOAD_REPORT)
+    reports = side_by_side(lake.spark, load_and_report, feeds).values()
+    return report_frame(lake.spark, [row for rows in reports for row in rows], _REPORT)

@@ -1,5 +1,6 @@
 """A durable record of which tasks of a run are done."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -12,17 +13,20 @@ _EVENT = "task STRING, attempt INT, event STRING, row_count BIGINT"
 
 
 class Progress:
-    """Opens the next attempt of the run named ``run_id``, knowing only what is stored.
+    """Opens the next attempt of one run of ``job``, knowing only what earlier attempts stored.
 
     Attributes:
         attempt: The number of this attempt, from 1.
         finished: The row count of each task that this or an earlier attempt completed.
     """
 
-    def __init__(self, warehouse: Warehouse, run_id: str):
-        self._journal = Journal(warehouse.spark, warehouse.progress_folder(f"ops.{run_id}"), _EVENT)
-        events = self._journal.read().collect()
-        self.attempt: int = 1 + max((event.attempt for event in events), default=0)
+    def __init__(self, warehouse: Warehouse, job: str, run_id: str):
+        if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", run_id):
+            raise ValueError(f"The run id {run_id!r} cannot serve as the name of a folder.")
+        folder = f"{warehouse.folder(f'ops.{job}_runs')}/{run_id}"
+        self._journal = Journal(warehouse.spark, folder, _EVENT)
+        events = sorted(self._journal.read().collect(), key=lambda event: event.attempt)
+        self.attempt: int = events[-1].attempt + 1 if events else 1
         self.finished: dict[str, int] = {
             event.task: event.row_count for event in events if event.event == "finished"
         }
@@ -37,13 +41,14 @@ class Progress:
         self.finished[task] = row_count
 
     def tasks(self) -> DataFrame:
-        """Per task: its ``starts``, the attempt it ``finished_in`` and its ``row_count``."""
+        """Per task: its ``starts``, the attempt it last ``finished_in`` and its ``row_count``."""
+        finished_in = F.when(F.col("event") == "finished", F.col("attempt"))
         return (
             self._journal.read()
             .groupBy("task")
             .agg(
-                F.expr("int(count_if(event = 'started')) AS starts"),
-                F.expr("max(attempt) FILTER (WHERE event = 'finished') AS finished_in"),
-                F.max("row_count").alias("row_count"),
+                F.count_if(F.col("event") == "started").cast("int").alias("starts"),
+                F.max(finished_in).alias("finished_in"),
+                F.max_by("row_count", finished_in).alias("row_count"),
             )
         )

@@ -1,6 +1,7 @@
 """Whole runs of one sport, from the landing zone onwards."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -15,56 +16,77 @@ from scorelake.plans.transform import transform
 from scorelake.sinks.store import SKIPPED, Written
 
 _REPORT = "stage STRING, table_name STRING, status STRING, row_count BIGINT"
+_LOAD_TASK = "load"
 
 
-def refresh(lake: Lake, sport: Sport, fetches: Mapping[Feed, Fetch]) -> DataFrame:
-    """Ingest ``fetches`` side by side and, only if all succeed, load what they wrote.
+@dataclass(frozen=True)
+class Refresh:
+    """A periodic run: ingests side by side and, only if all succeed, the load of what they wrote.
 
-    The result has one row per stage and table.
+    Attributes:
+        fetches: How to get the rows of each feed.
+        keep_other_seasons: Replace only the fetched seasons rather than whole tables.
     """
-    ingests = side_by_side(
-        lake.spark, lambda feed: _ingest(lake, sport, feed, fetches[feed]), fetches
-    )
-    tables = [feed.name for feed, written in ingests.items() if not written.skipped]
-    loads = load_tables(lake, tables, sport.name, sport.schema)
-
-    rows = []
-    for feed, ingested in ingests.items():
-        loaded = SKIPPED if ingested.skipped else Written(loads[feed.name].serving_rows.total())
-        rows.append(("ingest", feed.name, ingested.status, ingested.row_count))
-        rows.append(("load", feed.name, loaded.status, loaded.row_count))
-    return report_frame(lake.spark, rows, _REPORT)
-
-
-def resume_refresh(
-    lake: Lake, sport: Sport, fetches: Mapping[Feed, Fetch], run_id: str
-) -> DataFrame:
-    """:func:`refresh` as an attempt of run ``run_id`` that does only the unfinished tasks.
-
-    The result has one row per task, over all attempts.
-    """
-    progress = Progress(lake.warehouse, run_id)
-
-    def ingest_feed(feed: Feed) -> None:
-        progress.finish(feed.name, _ingest(lake, sport, feed, fetches[feed]).row_count)
 
-    if pending := [feed for feed in fetches if feed.name not in progress.finished]:
-        progress.start(feed.name for feed in pending)
-        side_by_side(lake.spark, ingest_feed, pending)
-    if "load" not in progress.finished:
-        progress.start(["load"])
-        tables = [feed.name for feed in fetches if progress.finished[feed.name]]
-        loads = load_tables(lake, tables, sport.name, sport.schema)
-        progress.finish("load", sum(load.serving_rows.total() for load in loads.values()))
-    return progress.tasks()
+    lake: Lake
+    sport: Sport
+    fetches: Mapping[Feed, Fetch]
+    keep_other_seasons: bool = False
+
+    def run(self) -> DataFrame:
+        """Do every task. The result has one row per stage and table."""
+        ingests = side_by_side(self.lake.spark, self._ingest, self.fetches)
+        loads = self._load([feed.name for feed, written in ingests.items() if not written.skipped])
+        rows = [
+            (stage, feed.name, written.status, written.row_count)
+            for feed, ingested in ingests.items()
+            for stage, written in (("ingest", ingested), ("load", loads.get(feed.name, SKIPPED)))
+        ]
+        return report_frame(self.lake.spark, rows, _REPORT)
+
+    def resume(self, run_id: str) -> DataFrame:
+        """Do the tasks that earlier attempts of ``run_id`` left unfinished.
+
+        A finished task is done again only if its table has gone missing since. The result has
+        one row per task, over all attempts.
+        """
+        progress = Progress(self.lake.warehouse, f"{self.sport}_refresh", run_id)
+        finished = progress.finished
+
+        def is_ingested(feed: Feed) -> bool:
+            if feed.name not in finished:
+                return False
+            return finished[feed.name] == 0 or self.lake.bronze.exists(f"{self.sport}.{feed.name}")
+
+        def ingest_and_record(feed: Feed) -> None:
+            progress.finish(feed.name, self._ingest(feed).row_count)
+
+        if pending := [feed for feed in self.fetches if not is_ingested(feed)]:
+            progress.start(feed.name for feed in pending)
+            side_by_side(self.lake.spark, ingest_and_record, pending)
+
+        tables = [feed.name for feed in self.fetches if finished[feed.name]]
+        served = (self.lake.serving.exists(f"{self.sport.schema}.{table}") for table in tables)
+        if pending or _LOAD_TASK not in finished or not all(served):
+            progress.start([_LOAD_TASK])
+            progress.finish(_LOAD_TASK, sum(load.row_count for load in self._load(tables).values()))
+        return progress.tasks()
+
+    def _ingest(self, feed: Feed) -> Written:
+        rows, table = self.fetches[feed](), f"{self.sport}.{feed.name}"
+        return ingest(self.lake, rows, feed.source, table, self.keep_other_seasons)
+
+    def _load(self, tables: list[str]) -> dict[str, Written]:
+        loads = load_tables(self.lake, tables, self.sport.name, self.sport.schema)
+        return {table: Written(loaded.serving_rows.total()) for table, loaded in loads.items()}
 
 
 def rebuild(lake: Lake, sport: Sport) -> DataFrame:
-    """Take all seasons of a sport through bronze and serving to its tested marts."""
-    mirror_feeds(lake, sport.feeds, sport.name)
-    load_tables(lake, [feed.name for feed in sport.feeds], sport.name, sport.schema)
-    return transform(lake, sport)
+    """Build and test a sport's models from its serving schema.
 
-
-def _ingest(lake: Lake, sport: Sport, feed: Feed, fetch: Fetch) -> Written:
-    return ingest(lake, fetch(lake.landing), feed.source, f"{sport.name}.{feed.name}")
+    Unless the run builds on stored layers, all seasons first go through bronze into that schema.
+    """
+    if not lake.settings.from_stored:
+        mirror_feeds(lake, sport.feeds, sport.name)
+        load_tables(lake, [feed.name for feed in sport.feeds], sport.name, sport.schema)
+    return transform(lake, sport)

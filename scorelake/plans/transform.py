@@ -1,10 +1,12 @@
 """Serving schema to staging views and tested marts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from scorelake.lake import Lake
 from scorelake.operators.frames import labelled_union, report_frame
-from scorelake.plans.definitions import Mart, Model, Sport, View
+from scorelake.plans.definitions import Feed, Mart, Model, Sport, View
 from scorelake.plans.parallel import side_by_side
 from scorelake.quality.checks import freshness
 from scorelake.quality.model_tests import Outcome, require_passed, run_tests
@@ -14,26 +16,18 @@ _REPORT = "model STRING, layer STRING, row_count BIGINT, total BIGINT, failed_te
 
 
 def transform(lake: Lake, sport: Sport) -> DataFrame:
-    """Build a sport's staging views, then its marts, then test them all.
+    """Build a sport's staging views over its serving schema and then its marts, testing each.
 
     A step that fails stops the run. How fresh the sources were is left in table
     ``ops.<sport>_source_freshness``. The result has one row per model, with its row count and
     its control total.
     """
+    lake = lake.with_settings(from_stored=True)
     _report_freshness(lake, sport)
-
-    def create_view(view: View) -> None:
-        sources = (feed.served(lake) for feed in view.feeds)
-        lake.warehouse.create_view(view.table, view.select(*sources))
-
-    def write_mart(mart: Mart) -> None:
-        lake.warehouse.replace(mart.from_stored_inputs(lake), mart.table)
-
-    side_by_side(lake.spark, create_view, sport.views)
-    side_by_side(lake.spark, write_mart, sport.marts)
-    models = [*sport.seeds, *sport.views, *sport.marts]
-    outcomes = side_by_side(lake.spark, lambda model: _test(lake, model), models)
-    require_passed({model.name: outcome for model, outcome in outcomes.items()})
+    side_by_side(lake.spark, partial(_create_view, lake), sport.views)
+    inputs = [*sport.seeds, *sport.views]
+    outcomes = side_by_side(lake.spark, lambda model: _test(model, model.stored(lake)), inputs)
+    outcomes |= side_by_side(lake.spark, partial(_write_mart, lake), sport.marts)
     rows = [
         (model.name, model.layer, outcome.row_count, outcome.control_total, len(outcome.failures))
         for model, outcome in outcomes.items()
@@ -42,38 +36,51 @@ def transform(lake: Lake, sport: Sport) -> DataFrame:
 
 
 def publish_view(lake: Lake, view: View) -> DataFrame:
-    """Store one staging view directly over the landed files and return its rows."""
-    landing, sources = lake.landing, []
-    for feed in view.feeds:
-        table = f"landing.{feed.landed}"
-        lake.warehouse.register(
-            table,
-            LANDED_SCHEMAS[feed.landed],
-            landing.path(feed.landed),
-            file_format=landing.file_format,
-            options=landing.options,
-        )
-        sources.append(f"({feed.select(lake.warehouse.name(table))})")
-    lake.warehouse.create_view(view.table, view.select(*sources))
+    """Store one staging view and return its rows.
+
+    The view reads the landed files or, in a run that builds on stored layers, the serving schema.
+    """
+    _create_view(lake, view)
     return view.stored(lake)
 
 
 def publish_mart(lake: Lake, mart: Mart) -> DataFrame:
-    """Build one mart directly from the landed files, test it and return its rows."""
-    return publish_table(lake, mart, mart.from_landing(lake.landing))
+    """Build, test and store one mart, and return it as read back."""
+    _write_mart(lake, mart)
+    return mart.stored(lake)
 
 
-def publish_table(lake: Lake, model: Model, rows: DataFrame) -> DataFrame:
-    """Replace the model's table with ``rows``, test it and return it as read back."""
-    lake.warehouse.replace(rows, model.table)
-    require_passed({model.name: _test(lake, model)})
-    return model.stored(lake)
+def _create_view(lake: Lake, view: View) -> None:
+    sources = [
+        feed.served(lake) if lake.settings.from_stored else _landed(lake, feed)
+        for feed in view.feeds
+    ]
+    lake.warehouse.create_view(view.table, view.select(*sources))
 
 
-def _test(lake: Lake, model: Model) -> Outcome:
-    return run_tests(
-        model.stored(lake), model.key, model.not_null, model.accepted, model.control_total
+def _landed(lake: Lake, feed: Feed) -> str:
+    """A feed as a subquery over its landed files, which need a table name for that."""
+    landing, table = lake.landing, f"landing.{feed.landed}"
+    lake.warehouse.register(
+        table,
+        LANDED_SCHEMAS[feed.landed],
+        landing.path(feed.landed),
+        file_format=landing.file_format,
+        options=landing.options,
     )
+    return f"({feed.select(lake.warehouse.name(table))})"
+
+
+def _write_mart(lake: Lake, mart: Mart) -> Outcome:
+    """The new rows are tested before they are published, so readers never see a faulty mart."""
+    with lake.warehouse.replacing(mart.derive(lake), mart.table) as written:
+        return _test(mart, written)
+
+
+def _test(model: Model, rows: DataFrame) -> Outcome:
+    outcome = run_tests(rows, model.key, model.not_null, model.accepted, model.control_total)
+    require_passed(model.name, outcome)
+    return outcome
 
 
 def _report_freshness(lake: Lake, sport: Sport) -> None:

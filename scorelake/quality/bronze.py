@@ -24,7 +24,9 @@ class _Finding(NamedTuple):
     passed: bool = False
 
 
-def check_bronze_tables(store: PartitionedStore, namespace: str, tables: Sequence[str]) -> DataFrame:
+def check_bronze_tables(
+    store: PartitionedStore, namespace: str, tables: Sequence[str]
+) -> DataFrame:
     """One row per expected table, judged from the catalog and the stored data alone."""
     return report_frame(store.spark, [_inspect(store, namespace, name) for name in tables], _REPORT)
 

@@ -4,7 +4,7 @@ from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorelake.functions.aggregates import total
@@ -56,6 +56,53 @@ def key_profile(rows: DataFrame, key: Sequence[str], version: str = "fetched_at"
     ).withColumn("passed", F.col("duplicate_keys") == 0)
 
 
+def corrected_columns(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per column outside ``key``: in how many records a later fetch changed it.
+
+    A record's first and last version are compared, and ``max_delay_days`` is the longest time
+    between two that differ. Records with one version are ruled out from their keys alone.
+    """
+    compared = [column for column in rows.columns if column not in (*key, "fetched_at")]
+    outer_versions = (
+        rows.groupBy(*key)
+        .agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
+        .where("first < last")
+        .selectExpr(*key, "explode(array(first, last)) AS fetched_at")
+    )
+    version = F.struct("fetched_at", *compared)
+    changed = [
+        (~F.col("first")[column].eqNullSafe(F.col("last")[column])).alias(column)
+        for column in compared
+    ]
+    delay = F.expr(f"{_hours_between('first.fetched_at', 'last.fetched_at')} DIV 24 AS delay")
+    return (
+        rows.join(outer_versions, [*key, "fetched_at"], "left_semi")
+        .groupBy(*key)
+        .agg(F.min(version).alias("first"), F.max(version).alias("last"))
+        .select(delay, *changed)
+        .unpivot("delay", compared, "column_name", "changed")
+        .groupBy("column_name")
+        .agg(
+            F.count("*").alias("refetched_keys"),
+            F.count_if("changed").alias("corrected_keys"),
+            F.max(F.when(F.col("changed"), F.col("delay"))).alias("max_delay_days"),
+        )
+    )
+
+
+def season_volumes(rows: DataFrame, by: str, min_ratio: float, max_ratio: float) -> DataFrame:
+    """Per group and season: whether the row count is plausible beside the group's median one."""
+    ratio = F.col("row_count") / F.col("median_rows")
+    status = F.when(ratio < min_ratio, "low").when(ratio > max_ratio, "high").otherwise("ok")
+    return (
+        rows.groupBy(by, "season")
+        .agg(F.count("*").alias("row_count"))
+        .where("season IS NOT NULL")
+        .withColumn("median_rows", F.median("row_count").over(Window.partitionBy(by)))
+        .withColumn("status", status)
+    )
+
+
 def unaccepted_values(rows: DataFrame, accepted: Mapping[str, Collection]) -> DataFrame:
     """One row per column and non-null value outside the column's accepted set.
 
@@ -77,6 +124,27 @@ def unaccepted_values(rows: DataFrame, accepted: Mapping[str, Collection]) -> Da
     )
 
 
+def unlisted_values(rows: DataFrame, columns: Sequence[str], listed: DataFrame) -> DataFrame:
+    """:func:`unaccepted_values` for text columns whose accepted set is the one column of a table.
+
+    Values are counted before they are looked up, so a frequent one reaches the join as one row.
+    """
+    return (
+        rows.unpivot([], list(columns), "column_name", "bad_value")
+        .where("bad_value IS NOT NULL")
+        .groupBy("column_name", "bad_value")
+        .agg(F.count("*").alias("failing_rows"))
+        .join(listed.toDF("bad_value"), "bad_value", "left_anti")
+        .select("column_name", "bad_value", "failing_rows")
+    )
+
+
+def absent_values(rows: DataFrame, column: str, expected: Sequence) -> list:
+    """Those of a few ``expected`` values that no row has in ``column``."""
+    found = rows.select(column).where(F.col(column).isin(*expected)).distinct().collect()
+    return [value for value in expected if (value,) not in found]
+
+
 def freshness(
     rows: DataFrame,
     as_of: str,

@@ -1,5 +1,6 @@
 """What the feed profiles return, stated in DuckDB SQL for the tests."""
 
+from scorelake.mlb.duckdb_sql import BRONZE_PITCHES
 from scorelake.nba import duckdb_sql as nba
 from scorelake.nfl import duckdb_sql as nfl
 from scorelake.nhl import duckdb_sql as nhl
@@ -45,6 +46,42 @@ _KEYED = """
     nhl_game_stats"""
 KEY_UNIQUENESS_SQL = union([_key_profile(table) for table in _KEYED.split()])
 
+
+def _corrections(table: str) -> str:
+    key = DATASETS_WITH_VERSIONS[table]
+    keyed = " AND ".join(f"{column} IS NOT NULL" for column in key.split(", "))
+    others = f"COLUMNS(* EXCLUDE ({key}, fetched_at))"
+    return f"""
+        WITH cells AS (
+            FROM (SELECT {key}, fetched_at, {others}::VARCHAR FROM {table} WHERE {keyed})
+            UNPIVOT INCLUDE NULLS (cell FOR column_name IN ({others}))),
+        records AS (
+            SELECT column_name,
+                   first(same ORDER BY fetched_at) IS DISTINCT FROM last(same ORDER BY fetched_at)
+                       AS changed,
+                   (max(epoch_us(fetched_at)) - min(epoch_us(fetched_at))) // 86400000000 AS days
+            FROM (SELECT *, if(cell = '-0.0', '0.0', cell) AS same FROM cells)
+            GROUP BY {key}, column_name HAVING count(DISTINCT fetched_at) > 1)
+        SELECT '{table}' AS table_name, column_name, count(*) AS refetched_keys,
+               count(*) FILTER (changed) AS corrected_keys,
+               max(days) FILTER (changed) AS max_delay_days
+        FROM records GROUP BY column_name"""
+
+
+FEED_CORRECTIONS_SQL = union([_corrections(table) for table in _KEYED.split()])
+
+_WITH_SEASONS = {name: name for name in DATASETS_WITH_VERSIONS} | {"mlb_statcast": BRONZE_PITCHES}
+FEED_VOLUMES_SQL = union(
+    [
+        f"""SELECT '{table}' AS table_name, season, count(*) AS row_count,
+                   median(count(*)) OVER () AS median_rows,
+                   CASE WHEN 2 * row_count < median_rows THEN 'low'
+                        WHEN row_count > 2 * median_rows THEN 'high' ELSE 'ok' END AS status
+            FROM {rows} WHERE season IS NOT NULL GROUP BY season"""
+        for table, rows in _WITH_SEASONS.items()
+    ]
+)
+
 _CLUBS = "SELECT abbrev FROM mlb_teams"
 UNKNOWN_CODES_SQL = union(
     [
@@ -102,3 +139,19 @@ GAME_COVERAGE_SQL = union(
         ]
     ]
 )
+
+BOX_SCORE_GAPS_SQL = union(
+    [
+        f"""SELECT '{sport}' AS sport, game.game_id, team, game.season,
+                   {side}_score::BIGINT AS final_score,
+                   coalesce(sum({scored}), 0)::BIGINT AS summed_score, count(*) AS players
+            FROM ({games}) game JOIN ({lines}) line USING (game_id)
+            WHERE team = {side}_team AND result IS NOT NULL AND home_team || away_team IS NOT NULL
+            GROUP BY ALL HAVING summed_score != final_score"""
+        for sport, games, lines, scored in [
+            ("NBA", nba.STAGED_GAMES_SQL, nba.STAGED_GAME_LOGS_SQL, "points"),
+            ("NHL", nhl.STAGED_GAMES_SQL, nhl.STAGED_GAME_LINES_SQL, "goals"),
+        ]
+        for side in ("home", "away")
+    ]
+)

@@ -5,10 +5,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelake.functions.aggregates import totals
+from scorelake.functions.aggregates import total, totals
 from scorelake.lake import Lake
 from scorelake.mlb import feeds as mlb
-from scorelake.mlb.teams import checked_team_codes
+from scorelake.mlb.teams import TEAMS, check_team_list
 from scorelake.nba import feeds as nba
 from scorelake.nba import staging as nba_staging
 from scorelake.nfl import feeds as nfl
@@ -16,7 +16,16 @@ from scorelake.nfl import staging as nfl_staging
 from scorelake.nhl import feeds as nhl
 from scorelake.nhl import staging as nhl_staging
 from scorelake.operators.frames import labelled_union, report_frame
-from scorelake.quality.checks import freshness, key_profile, null_counts, unaccepted_values
+from scorelake.operators.games import completed, team_games
+from scorelake.quality.checks import (
+    corrected_columns,
+    freshness,
+    key_profile,
+    null_counts,
+    season_volumes,
+    unaccepted_values,
+    unlisted_values,
+)
 from scorelake.settings import DEFAULTS, Settings
 
 REQUIRED_COLUMNS = {
@@ -56,12 +65,20 @@ SCHEDULES_AND_DETAIL = {
     "NBA": (nba_staging.SCHEDULES, nba.GAME_LOGS),
     "NHL": (nhl_staging.SCHEDULES, nhl.GAME_STATS),
 }
+SCHEDULES_AND_SCORERS = {
+    "NBA": (nba_staging.SCHEDULES, nba_staging.GAME_LOGS, "points"),
+    "NHL": (nhl_staging.SCHEDULES, nhl_staging.GAME_STATS, "goals"),
+}
 
 
 def missing_values(
     spark: SparkSession, landing_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Count the nulls and NaNs in each id, date, team and key metric column of the feeds."""
+    """Count the nulls and NaNs in each id, date, team and key metric column of the feeds.
+
+    All landed rows count, repeats and older versions included. Each feed is scanned once, and a
+    column that fails is reported without stopping the others.
+    """
     landing = Lake(spark, landing_dir, settings).landing
     reports = {
         dataset: null_counts(landing.read(dataset), columns)
@@ -73,22 +90,66 @@ def missing_values(
 def key_uniqueness(
     spark: SparkSession, landing_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Profile each feed's natural key, telling repeated deliveries from corrections."""
+    """Profile each feed's natural key, telling repeated deliveries from corrections.
+
+    Both are expected, and staging resolves both; a jump in either points at a faulty fetcher.
+    """
     landing = Lake(spark, landing_dir, settings).landing
     reports = {name: key_profile(landing.read(name), key) for name, key in NATURAL_KEYS.items()}
     return labelled_union(reports, "table_name")
 
 
-def unknown_codes(
+def feed_corrections(
     spark: SparkSession, landing_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """List the values outside each coded column's set, including clubs not on the team list."""
+    """Show which columns of each feed get corrected after the first fetch, and how much later.
+
+    That tells how far back a periodic fetch has to reach, and which figures to treat as
+    provisional. A feed of which no record was fetched again gives no rows.
+    """
+    landing = Lake(spark, landing_dir, settings).landing
+    reports = {
+        dataset: corrected_columns(landing.read(dataset), key)
+        for dataset, key in NATURAL_KEYS.items()
+    }
+    return labelled_union(reports, "table_name")
+
+
+def feed_volumes(
+    spark: SparkSession,
+    landing_dir: str,
+    *,
+    min_ratio: float = 0.5,
+    max_ratio: float = 2.0,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Flag the seasons in which a feed has far fewer or far more rows than in its median season.
+
+    A fetch that was cut short or ran several times passes every row-level check, but not this.
+    """
     landing = Lake(spark, landing_dir, settings).landing
-    clubs = checked_team_codes(landing.read("mlb_teams"))
-    accepted = ACCEPTED_CODES | {
-        dataset: dict.fromkeys(columns, clubs) for dataset, columns in CLUB_COLUMNS.items()
+    seasons = {feed.landed: feed.from_landing(landing).select("season") for feed in ROW_FEEDS}
+    return season_volumes(labelled_union(seasons, "table_name"), "table_name", min_ratio, max_ratio)
+
+
+def unknown_codes(
+    spark: SparkSession, landing_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """List the values outside each coded column's set, including clubs not on the team list.
+
+    The comparison is exact, so padded and lower-case codes show up; nulls never do. A new code
+    in this list is the first sign that a source has changed its vocabulary.
+    """
+    lake = Lake(spark, landing_dir, settings)
+    teams = TEAMS.from_landing(lake.landing)
+    check_team_list(lake, teams)
+    reports = {
+        dataset: unaccepted_values(lake.landing.read(dataset), accepted)
+        for dataset, accepted in ACCEPTED_CODES.items()
+    } | {
+        dataset: unlisted_values(lake.landing.read(dataset), columns, teams.select("abbrev"))
+        for dataset, columns in CLUB_COLUMNS.items()
     }
-    reports = {name: unaccepted_values(landing.read(name), sets) for name, sets in accepted.items()}
     return labelled_union(reports, "table_name")
 
 
@@ -131,23 +192,47 @@ def game_coverage(
     """
     landing = Lake(spark, landing_dir, settings).landing
     seasons = sorted(set(seasons))
-    findings = labelled_union(
-        {
-            sport: _game_findings(games.from_landing(landing), detail.from_landing(landing), seasons)
-            for sport, (games, detail) in SCHEDULES_AND_DETAIL.items()
-        },
-        "sport",
-    )
+    findings = {
+        sport: _game_findings(games.from_landing(landing), detail.from_landing(landing), seasons)
+        for sport, (games, detail) in SCHEDULES_AND_DETAIL.items()
+    }
     expected = [(sport, season) for sport in SCHEDULES_AND_DETAIL for season in seasons]
     return (
         report_frame(spark, expected, "sport STRING, season INT")
-        .unionByName(findings, allowMissingColumns=True)
+        .unionByName(labelled_union(findings, "sport"), allowMissingColumns=True)
         .groupBy("sport", "season")
         .agg(*totals("scheduled", "finished", "finished_without_detail", "unscheduled_games"))
         .withColumn("covered", F.col("scheduled") > 0)
     )
 
 
+def box_score_totals(
+    spark: SparkSession, landing_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Find the basketball and hockey teams whose players' scores don't add up to the final score.
+
+    Schedules and box scores come from different endpoints, so each checks the other: a gap means
+    lost player lines or a correction that reached only one. Teams without any line in a finished
+    game are left to :func:`game_coverage`.
+    """
+    lake = Lake(spark, landing_dir, settings)
+    gaps = {
+        sport: _score_gaps(games.read(lake), lines.read(lake), scored)
+        for sport, (games, lines, scored) in SCHEDULES_AND_SCORERS.items()
+    }
+    return labelled_union(gaps, "sport")
+
+
+def _score_gaps(games: DataFrame, lines: DataFrame, scored: str) -> DataFrame:
+    listed = team_games(completed(games), "game_id", "season").selectExpr(
+        "game_id", "team", "season", "points_for AS final_score"
+    )
+    summed = lines.groupBy("game_id", "team").agg(
+        total(scored).alias("summed_score"), F.count("*").alias("players")
+    )
+    return listed.join(summed, ["game_id", "team"]).where("final_score != summed_score")
+
+
 def _game_findings(games: DataFrame, detail: DataFrame, seasons: list[int]) -> DataFrame:
     """A row of 0/1 flags per scheduled game, and per season with detail of an unscheduled one."""
     expected = F.col("season").isin(seasons)

@@ -43,7 +43,7 @@ def run_tests(
     return Outcome(row_count, summed, {test: count for test, count in found.items() if count})
 
 
-def require_passed(outcomes: Mapping[str, Outcome]) -> None:
-    """Raise one error that lists every failed test of every model."""
-    if failed := {model: found.failures for model, found in outcomes.items() if found.failures}:
-        raise DataQualityError(f"Failed tests and their row counts: {failed}")
+def require_passed(model: str, outcome: Outcome) -> None:
+    """Raise an error that lists every test that ``model`` failed."""
+    if outcome.failures:
+        raise DataQualityError(f"{model} failed tests, with so many rows: {outcome.failures}")

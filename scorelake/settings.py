@@ -1,4 +1,4 @@
-"""Where a run keeps its tables and which moment it stamps on them."""
+"""Where a run keeps its tables, what it builds on and which moment it stamps on them."""
 
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -9,7 +9,7 @@ def utc_now() -> str:
     return datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%S.%f")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class Settings:
     """Options that every job shares.
 
@@ -19,6 +19,9 @@ class Settings:
         warehouse_dir: Shared folder for tables, models and logs. By default it lies in the
             folder named by ``spark.checkpoint.dir``.
         environment: Suffix for every namespace, so that ``ci`` writes ``mlb_ci.batting``.
+        from_stored: Build on the layers that earlier runs stored, as scheduled runs do.
+            Otherwise a job derives all it needs from the landed files and so runs on its own.
+        strict: Stop on findings that would otherwise be logged as warnings.
         landing_format: File format of the landed feeds: parquet, json or csv.
         iceberg_catalog: An Iceberg catalog of the session that holds the bronze tables.
         jdbc_catalog: A JDBC catalog of the session that holds the serving schemas.
@@ -27,10 +30,16 @@ class Settings:
     run_time: str = field(default_factory=utc_now)
     warehouse_dir: str | None = None
     environment: str | None = None
+    from_stored: bool = False
+    strict: bool = False
     landing_format: str = "parquet"
     iceberg_catalog: str | None = None
     jdbc_catalog: str | None = None
 
+    def __post_init__(self) -> None:
+        if datetime.fromisoformat(self.run_time).tzinfo:
+            raise ValueError(f"The run time {self.run_time} must be in UTC, without an offset.")
+
 
 # A job called without settings runs as of the close of 2024, so its output can be reproduced.
 DEFAULTS = Settings(run_time="2025-01-01T00:00:00")

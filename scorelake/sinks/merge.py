@@ -1,5 +1,6 @@
 """Upserts into partitioned Parquet tables, safe to stop and to repeat."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -7,13 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.operators.conform import union_drifting
-from scorelake.operators.frames import materialize_measured
+from scorelake.operators.frames import BROADCAST_ROW_LIMIT
 from scorelake.operators.ranking import FETCH_ORDER, latest
+from scorelake.operators.scratch import Scratch
 from scorelake.sinks.store import in_partitions
 from scorelake.sinks.warehouse import Warehouse
 
+_LOG = logging.getLogger(__name__)
 
-def shard_of(id_column: str, ids_per_block: int = 4096, shards: int = 1024) -> Column:
+
+def shard_of(id_column: str, ids_per_block: int = 4096, shards: int = 256) -> Column:
     """A partition number for a rising id.
 
     Neighbouring ids share a shard, so a fetch of recent games rewrites few partitions, while
@@ -56,22 +60,19 @@ class CurrentTable:
         """
         newest = latest(incoming, self.key, self.version).withColumn("merged_at", F.lit(run_time))
         if not self.warehouse.exists(self.table):
-            rows = self._clustered(newest.withColumn("merge_action", F.lit("inserted")))
-            written = self.warehouse.replace(rows, self.table, self.partition_by)
-            partitions = self.warehouse.partitions(self.table, self.partition_by)
-            return Merged(written.row_count, 0, partitions)
+            return self._create(newest)
 
         reached = {value for (value,) in incoming.select(self.partition_by).distinct().collect()}
-        changes, tally = materialize_measured(
-            self._clustered(self._changes(newest, self.read(reached))),
-            inserted=F.count_if(F.col("merge_action") == "inserted"),
-            updated=F.count_if(F.col("merge_action") == "updated"),
-            partitions=F.collect_set(self.partition_by),
-        )
-        if tally["partitions"]:
-            kept = self.read(set(tally["partitions"])).join(changes, list(self.key), "left_anti")
-            merged = union_drifting([changes, kept])
-            self.warehouse.replace_partitions(merged, self.table, self.partition_by)
+        with Scratch(self.warehouse.spark) as scratch:
+            changes, tally = scratch.keep_measured(
+                self._changes(newest, self.read(reached)),
+                inserted=F.count_if(F.col("merge_action") == "inserted"),
+                updated=F.count_if(F.col("merge_action") == "updated"),
+                partitions=F.collect_set(self.partition_by),
+            )
+            if tally["partitions"]:
+                self._rewrite(set(tally["partitions"]), changes, tally["updated"])
+        _LOG.info("%s: %d inserted, %d updated", self.table, tally["inserted"], tally["updated"])
         return Merged(tally["inserted"], tally["updated"], reached)
 
     def read(self, partitions: set[int | None] | None = None) -> DataFrame:
@@ -87,16 +88,31 @@ class CurrentTable:
         rows = self.read().withColumn("action", action.otherwise("unchanged"))
         return rows.drop("merged_at", "merge_action")
 
+    def _create(self, newest: DataFrame) -> Merged:
+        rows = self._clustered(newest.withColumn("merge_action", F.lit("inserted")))
+        row_count = self.warehouse.replace(rows, self.table, self.partition_by).row_count
+        return Merged(row_count, 0, self.warehouse.partitions(self.table, self.partition_by))
+
     def _changes(self, newest: DataFrame, stored: DataFrame) -> DataFrame:
-        version = F.struct(*self.version)
-        held = F.col("held_version")
+        version, held = F.struct(*self.version), F.col("held")
         return (
-            newest.join(stored.select(*self.key, version.alias("held_version")), [*self.key], "left")
+            newest.join(stored.select(*self.key, version.alias("held")), list(self.key), "left")
             .where(held.isNull() | (version > held))
             .withColumn("merge_action", F.when(held.isNull(), "inserted").otherwise("updated"))
-            .drop("held_version")
+            .drop("held")
         )
 
+    def _rewrite(self, partitions: set[int | None], changes: DataFrame, updated: int) -> None:
+        """With few updates, as is usual, the other rows go from file to file without a shuffle."""
+        stored, key = self.read(partitions), list(self.key)
+        outdated = changes.where("merge_action = 'updated'").select(key)
+        if updated <= BROADCAST_ROW_LIMIT:
+            kept = stored.join(F.broadcast(outdated), key, "left_anti")
+        else:
+            kept = self._clustered(stored.join(outdated, key, "left_anti"))
+        merged = union_drifting([self._clustered(changes), kept])
+        self.warehouse.replace_partitions(merged, self.table, self.partition_by)
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Bring a partition's rows together for few, large files; Spark splits a hot one."""
         return rows.hint("rebalance", self.partition_by)

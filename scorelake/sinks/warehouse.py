@@ -45,15 +45,15 @@ class Warehouse(PartitionedStore):
         namespace, short_name = split_name(table)
         return f"{self._namespace_folder(namespace)}/{short_name}"
 
-    def progress_folder(self, name: str) -> str:
-        """A folder for records of which work has reached the tables.
+    def progress_folder(self, table: str) -> str:
+        """A folder for the offsets or watermarks that tell which input has reached ``table``.
 
-        Such records must not outlive the catalog, or a new application would skip work whose
-        tables it cannot see. Without a metastore they are therefore kept per application.
+        They must not outlive the catalog, or a new application would skip input whose table it
+        cannot see. Without a metastore they are therefore kept per application.
         """
         if self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-            return f"{self.folder(name)}/{self.spark.sparkContext.applicationId}"
-        return f"{self.folder(name)}/progress"
+            return f"{self.folder(table)}_progress/{self.spark.sparkContext.applicationId}"
+        return f"{self.folder(table)}_progress/metastore"
 
     def create_namespace(self, namespace: str) -> None:
         self.spark.sql(
@@ -112,9 +112,16 @@ class Warehouse(PartitionedStore):
         files = self._write(rows, table, partition_by)
         if skip_empty and not files.row_count:
             return SKIPPED
-        self.register(table, _nullable_ddl(rows.schema), files.folder, partition_by=partition_by)
+        self._publish(files, table, rows.schema, partition_by)
         return Written(files.row_count)
 
+    @contextmanager
+    def replacing(self, rows: DataFrame, table: str) -> Iterator[DataFrame]:
+        """Write ``rows`` for the block to inspect; they replace ``table`` unless it raises."""
+        files = self._write(rows, table, partition_by=None)
+        yield self.spark.read.schema(rows.schema).parquet(files.folder)
+        self._publish(files, table, rows.schema, partition_by=None)
+
     def replace_partitions(
         self, rows: DataFrame, table: str, partition_by: str, emptied: Collection[int] = ()
     ) -> Written:
@@ -131,20 +138,10 @@ class Warehouse(PartitionedStore):
             return self._retype(rows, table, partition_by, emptied, schema)
 
         files = self._write(align(rows, schema), table, partition_by)
-        alter = f"ALTER TABLE {self.name(table)}"
         added = StructType([field for field in schema if field.name not in stored.columns])
         if added and files.row_count:
-            self.spark.sql(f"{alter} ADD COLUMNS ({_nullable_ddl(added)})")
-        held = self.partitions(table, partition_by)
-        for value in files.partitions | held.intersection(emptied):
-            partition = f"PARTITION ({partition_by} = {literal(value)})"
-            path = f"{files.folder}/{partition_by}={_NULL_PARTITION if value is None else value}"
-            if value not in files.partitions:
-                self.spark.sql(f"{alter} DROP {partition}")
-            elif value in held:
-                self.spark.sql(f"{alter} {partition} SET LOCATION {literal(path)}")
-            else:
-                self.spark.sql(f"{alter} ADD {partition} LOCATION {literal(path)}")
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD COLUMNS ({_nullable_ddl(added)})")
+        self._swap_partitions(files, table, partition_by, emptied)
         return Written(files.row_count) if files.row_count or emptied else SKIPPED
 
     def append(self, rows: DataFrame, table: str, partition_by: str | None = None) -> None:
@@ -156,14 +153,25 @@ class Warehouse(PartitionedStore):
         self.spark.catalog.refreshTable(self.name(table))
 
     def partitions(self, table: str, column: str) -> set[int | None]:
-        name = self.name(table)
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0]
-        if json.loads(described).get("partition_columns") != [column]:
+        if self._describe(table).get("partition_columns") != [column]:
             return set()
-        listed = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
         values = (row.partition.removeprefix(f"{column}=") for row in listed)
         return {None if value == _NULL_PARTITION else int(value) for value in values}
 
+    def unused_files(self, table: str) -> list[str]:
+        """The files in the folder of ``table`` that it doesn't read: old and unpublished versions.
+
+        Nothing here deletes them, as only the operator knows how long readers and writers run.
+        """
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        stored = reader.load(self.folder(table)).inputFiles()
+        return sorted(set(stored) - set(self.read(table).inputFiles()))
+
+    def _describe(self, table: str) -> dict:
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)} AS JSON")
+        return json.loads(described.first()[0])
+
     def _namespace_folder(self, namespace: str) -> str:
         return f"{self.root}/{identifier(namespace)}{self._suffix}"
 
@@ -179,6 +187,37 @@ class Warehouse(PartitionedStore):
         partitions = frozenset(value for (value,) in seen.get("partitions", ()))
         return _Files(folder, seen["row_count"], partitions)
 
+    def _publish(
+        self, files: _Files, table: str, schema: StructType, partition_by: str | None
+    ) -> None:
+        """Point ``table`` at ``files``, in a single statement if its definition stays the same."""
+        columns = _nullable_ddl(schema)
+        if not partition_by and self._is_plain_table(table, columns):
+            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {literal(files.folder)}")
+        else:
+            self.register(table, columns, files.folder, partition_by=partition_by)
+
+    def _is_plain_table(self, table: str, columns: str) -> bool:
+        if not self.exists(table) or _nullable_ddl(self.read(table).schema) != columns:
+            return False
+        described = self._describe(table)
+        kind = (described["type"], described.get("provider"))
+        return kind == ("EXTERNAL", "parquet") and not described.get("partition_columns")
+
+    def _swap_partitions(
+        self, files: _Files, table: str, partition_by: str, emptied: Collection[int]
+    ) -> None:
+        alter, held = f"ALTER TABLE {self.name(table)}", self.partitions(table, partition_by)
+        for value in files.partitions | held.intersection(emptied):
+            partition = f"PARTITION ({partition_by} = {literal(value)})"
+            path = f"{files.folder}/{partition_by}={_NULL_PARTITION if value is None else value}"
+            if value not in files.partitions:
+                self.spark.sql(f"{alter} DROP {partition}")
+            elif value in held:
+                self.spark.sql(f"{alter} {partition} SET LOCATION {literal(path)}")
+            else:
+                self.spark.sql(f"{alter} ADD {partition} LOCATION {literal(path)}")
+
     def _retype(
         self,
         rows: DataFrame,

@@ -1,0 +1,83 @@
+"""Fetch through client libraries that answer with pandas frames, several requests at a time.
+
+Such a client decides the columns and types of each answer anew, so no schema can be declared
+beforehand. The executors therefore store every answer as text beside a description of its
+columns. Once all are in, Spark types each layout and unites them.
+"""
+
+import json
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scorelake.operators.conform import union_drifting
+from scorelake.operators.frames import report_frame
+from scorelake.operators.scratch import materialize
+
+Request = Callable[[], pd.DataFrame]
+
+
+def fetch_frames(
+    spark: SparkSession, requests: Sequence[Request], known_columns: str, connections: int = 8
+) -> DataFrame:
+    """All rows that ``requests`` answer with. An empty answer adds nothing; an error fails the job.
+
+    The requests run once, when this is called, in at most ``connections`` tasks so as not to
+    overrun the source. A task holds one answer at a time, so keep them small: a day or a club
+    rather than a decade. The result has ``known_columns`` even if no answer does.
+    """
+
+    def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for number in batch["id"]:
+                frame = requests[number]()
+                if not frame.empty:
+                    yield _as_text(frame)
+
+    numbers = spark.range(len(requests), numPartitions=connections)
+    answers = materialize(numbers.mapInPandas(answer, "layout STRING, fields ARRAY<STRING>"))
+    layouts = sorted(layout for (layout,) in answers.select("layout").distinct().collect())
+    typed = [_typed(answers, layout) for layout in layouts]
+    return union_drifting([*typed, report_frame(spark, [], known_columns)])
+
+
+def sql_type(column: pd.Series) -> str:
+    """The Spark type that holds every value of the column's dtype; text for all unknown ones.
+
+    A column of nothing but untyped gaps is void, and takes the type it has in other answers.
+    """
+    dtype = column.dtype
+    if dtype.kind == "b":
+        return "BOOLEAN"
+    if dtype.kind in "iu":
+        bits = 8 * dtype.itemsize + (dtype.kind == "u")
+        return "INT" if bits <= 32 else "BIGINT" if bits <= 64 else "DECIMAL(20, 0)"
+    if dtype.kind == "f":
+        return "FLOAT" if dtype.itemsize <= 4 else "DOUBLE"
+    if dtype.kind == "M":
+        return "TIMESTAMP" if column.dt.tz else "TIMESTAMP_NTZ"
+    return "STRING" if column.notna().any() else "VOID"
+
+
+def _as_text(frame: pd.DataFrame) -> pd.DataFrame:
+    layout = json.dumps([(str(name), sql_type(column)) for name, column in frame.items()])
+    fields = frame.astype(object).map(_text).where(frame.notna(), None)
+    return pd.DataFrame({"layout": layout, "fields": fields.to_numpy().tolist()})
+
+
+def _text(value: object) -> str:
+    if isinstance(value, np.ndarray):
+        value = value.tolist()
+    if isinstance(value, list | tuple | dict):
+        return json.dumps(value, separators=(",", ":"), ensure_ascii=False, default=str)
+    return str(value)
+
+
+def _typed(answers: DataFrame, layout: str) -> DataFrame:
+    columns = enumerate(json.loads(layout))
+    return answers.where(F.col("layout") == layout).select(
+        *(F.col("fields")[at].cast(kind).alias(name) for at, (name, kind) in columns)
+    )

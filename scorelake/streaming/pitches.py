@@ -1,6 +1,6 @@
 """Streams over the pitch feed: bronze ingest and live pitching lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake.lake import Lake
@@ -9,6 +9,7 @@ from scorelake.mlb.pitches import HITS, plausible_speed
 from scorelake.operators.frames import labelled_union, query
 from scorelake.operators.lineage import as_bronze
 from scorelake.operators.ranking import latest
+from scorelake.plans.parallel import side_by_side
 from scorelake.settings import DEFAULTS, Settings
 from scorelake.sinks.merge import CurrentTable, shard_of
 from scorelake.sinks.store import PartitionedStore, in_partitions
@@ -35,8 +36,9 @@ def stream_statcast(
 
     def write_batch(batch: DataFrame, batch_time: str) -> None:
         rows = as_bronze(batch, STATCAST.source, batch_time)
-        _append_unseen(lake.bronze, rows.where("season IS NOT NULL"), table)
-        _append_unseen(lake.bronze, rows.where("season IS NULL"), quarantine_table)
+        undatable = F.isnull("season")
+        parts = {table: rows.where(~undatable), quarantine_table: rows.where(undatable)}
+        side_by_side(spark, lambda name: _append_unseen(lake.bronze, parts[name], name), parts)
 
     run_stream(lake, pitches, table, write_batch, every)
     stored = {"bronze": lake.bronze.read(table), "quarantine": lake.bronze.read(quarantine_table)}
@@ -54,8 +56,8 @@ def stream_game_lines(
     """Keep each pitcher's line for each game current as pitches and corrections arrive.
 
     A correction can take a pitch away from a pitcher, so lines cannot be added up as they come.
-    The current pitches are kept in a narrow side table, and the lines of every game that a batch
-    mentions are recomputed from it.
+    The current pitches are kept in a narrow side table, and the lines of every shard of games that
+    a batch reaches are recomputed from it.
     """
     lake = Lake(spark, landing_dir, settings)
     current = CurrentTable(lake.warehouse, f"{table}_pitches", PITCH_KEY, "shard")
@@ -65,21 +67,18 @@ def stream_game_lines(
 
     def write_batch(batch: DataFrame, batch_time: str) -> None:
         shards = current.merge(batch, batch_time).partitions
-        if not lake.warehouse.exists(table):
+        if lake.warehouse.exists(table):
+            lines = game_lines(current.read(shards))
+            lake.warehouse.replace_partitions(lines, table, "shard", emptied=shards)
+        else:
             lake.warehouse.replace(game_lines(current.read()), table, "shard")
-            return
-        games = batch.select("game_pk").distinct()
-        fresh = game_lines(current.read(shards).join(games, "game_pk", "left_semi"))
-        stored = lake.warehouse.read(table).where(in_partitions("shard", shards))
-        lines = fresh.unionByName(stored.join(games, "game_pk", "left_anti"))
-        lake.warehouse.replace_partitions(lines, table, "shard", emptied=shards)
 
     run_stream(lake, pitches, table, write_batch, every)
     return lake.warehouse.read(table).drop("shard")
 
 
 def game_lines(pitches: DataFrame) -> DataFrame:
-    """One row per game and pitcher of the current ``pitches``."""
+    """One row per game and pitcher of the current ``pitches``, laid out by shard."""
     event = F.col("pa_event")
     return (
         pitches.where("pitcher IS NOT NULL")
@@ -92,24 +91,34 @@ def game_lines(pitches: DataFrame) -> DataFrame:
             F.count_if(event.isin(HITS)).alias("hits"),
             F.max(plausible_speed("release_speed")).alias("max_speed"),
         )
+        .hint("rebalance", "shard")
     )
 
 
 def _append_unseen(store: PartitionedStore, rows: DataFrame, table: str) -> None:
-    """Append the deliveries that ``table`` lacks.
-
-    A repeat is an exact copy, so it can only be in the batch's own seasons and range of games;
-    no more than the keys of those are read.
-    """
+    """Append the deliveries that ``table`` lacks."""
     unseen = latest(rows, _DELIVERY_KEY)
     if store.exists(table):
-        seasons, first_game, last_game = rows.agg(
-            F.collect_set("season"), F.min("game_pk"), F.max("game_pk")
-        ).first()
-        if first_game is None:
+        nearby = _span_of(rows)
+        if nearby is None:
             return
-        nearby = in_partitions("season", [*seasons, None]) & F.col("game_pk").between(
-            first_game, last_game
-        )
         unseen = unseen.join(store.read(table).where(nearby), _DELIVERY_KEY, "left_anti")
     store.append(unseen, table, "season")
+
+
+def _span_of(rows: DataFrame) -> Column | None:
+    """A filter for the seasons, games and fetch times of ``rows``; None if there are no rows.
+
+    A repeat is an exact copy, so no stored row outside this span needs to be read.
+    """
+    fetched = F.unix_micros("fetched_at")
+    seasons, first_game, last_game, *fetch_times = rows.agg(
+        F.collect_set("season"), F.min("game_pk"), F.max("game_pk"), F.min(fetched), F.max(fetched)
+    ).first()
+    if first_game is None:
+        return None
+    return (
+        in_partitions("season", [*seasons, None])
+        & F.col("game_pk").between(first_game, last_game)
+        & F.col("fetched_at").between(*(F.timestamp_micros(F.lit(time)) for time in fetch_times))
+    )

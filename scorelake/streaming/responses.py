@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from scorelake.lake import Lake
 from scorelake.nba import feeds as nba
 from scorelake.nhl import feeds as nhl
-from scorelake.operators.frames import labelled_union, materialize, query
+from scorelake.operators.frames import labelled_union, query
+from scorelake.operators.scratch import Scratch
 from scorelake.settings import DEFAULTS, Settings
 from scorelake.sinks.merge import CurrentTable, shard_of
 from scorelake.sources.responses import RECORD_ORDER
@@ -22,7 +23,11 @@ def stream_schedules(
     every: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Upsert basketball and hockey games as their pages land, turning listings into results."""
+    """Upsert basketball and hockey games as their pages land, turning listings into results.
+
+    A game shows its last record by the time of the fetch, whatever the order in which pages
+    arrive, so a delayed pre-game listing never erases a score.
+    """
     lake = Lake(spark, landing_dir, settings)
     responses = lake.landing.stream("api_responses")
     listings = {
@@ -38,7 +43,8 @@ def stream_schedules(
 
     def write_batch(batch: DataFrame, batch_time: str) -> None:
         # A merge reads its input twice, and parsing is the costly part.
-        schedule.merge(materialize(batch), batch_time)
+        with Scratch(spark) as scratch:
+            schedule.merge(scratch.keep(batch), batch_time)
 
     run_stream(lake, games, table, write_batch, every)
     return schedule.read().select(games.drop(*RECORD_ORDER, "shard").columns)

@@ -71,8 +71,10 @@ CASES = [
     (nfl_marts.build_player_weeks, nfl_sql.PLAYER_WEEKS_SQL),
     (nba_marts.build_players, nba_sql.PLAYERS_SQL),
     (nba_marts.build_player_seasons, nba_sql.PLAYER_SEASONS_SQL),
+    (nba_marts.build_team_seasons, nba_sql.TEAM_SEASONS_SQL),
     (nhl_marts.build_players, nhl_sql.PLAYERS_SQL),
     (nhl_marts.build_player_seasons, nhl_sql.PLAYER_SEASONS_SQL),
+    (nhl_marts.build_team_seasons, nhl_sql.TEAM_SEASONS_SQL),
     (schedule.build_daily_schedule, cross_sport_sql.DAILY_SCHEDULE_SQL),
     (mlb_runs.weekly_refresh, mlb_sql.WEEKLY_REFRESH_SQL),
     (mlb_runs.rebuild_marts, mlb_sql.TRANSFORM_REPORT_SQL),
@@ -85,6 +87,9 @@ CASES = [
     (feed_quality.unknown_codes, quality_sql.UNKNOWN_CODES_SQL),
     (feed_quality.source_freshness, quality_sql.SOURCE_FRESHNESS_SQL),
     (feed_quality.game_coverage, quality_sql.GAME_COVERAGE_SQL),
+    (feed_quality.feed_volumes, quality_sql.FEED_VOLUMES_SQL),
+    (feed_quality.feed_corrections, quality_sql.FEED_CORRECTIONS_SQL),
+    (feed_quality.box_score_totals, quality_sql.BOX_SCORE_GAPS_SQL),
     (audits.audit_responses, mlb_sql.RESPONSE_AUDIT_SQL),
     (audits.audit_schedule_listings, mlb_sql.LISTING_PROBLEMS_SQL),
     (season_reports.batting_leaders, mlb_sql.BATTING_LEADERS_SQL),
