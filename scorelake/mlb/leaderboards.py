@@ -1,10 +1,9 @@
 """Expected-statistics leaderboards (CSV) and official counts (JSON) from landed responses."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake.functions.aggregates import last_known
@@ -14,12 +13,11 @@ from scorelake.functions.quoting import identifier
 from scorelake.lake import Lake
 from scorelake.operators.frames import labelled_union, query
 from scorelake.operators.ranking import latest
+from scorelake.operators.scratch import Scratch
 from scorelake.plans.ingest import ingest_and_read
 from scorelake.settings import DEFAULTS, Settings
 from scorelake.sources.responses import RECORD_ORDER, csv_records, json_records
 
-_LOG = logging.getLogger(__name__)
-
 CONTACT_METRICS = ("xba", "xslg", "xwoba", "barrel_pct", "hard_hit_pct")
 
 COUNTS_PAGE = """
@@ -183,17 +181,17 @@ def ingest_leaderboards_with_counts(
 def _ingest_board(
     lake: Lake, board: Leaderboard, min_plate_appearances: int | None, table: str
 ) -> DataFrame:
+    """Parse once, check that the source still delivers every column, and only then write."""
     rows = leaderboard(lake.landing.read("api_responses"), board)
     if min_plate_appearances is not None:
         rows = rows.where(F.col("pa") >= min_plate_appearances)
-    filled = Observation()
-    measured = rows.observe(filled, *(F.count(column).alias(column) for column in rows.columns))
-    stored = ingest_and_read(lake, measured, board.source, table)
-    if not filled.get["player_id"]:
-        _LOG.warning("No page of %s had a usable line; %s is unchanged.", board.endpoint, table)
-    elif never_given := [column for column, values in filled.get.items() if not values]:
-        _LOG.warning("No page of %s had the expected columns %s.", board.endpoint, never_given)
-    return stored
+    with Scratch(lake.spark) as scratch:
+        rows, filled = scratch.keep_measured(rows, **{name: F.count(name) for name in rows.columns})
+        if not filled["player_id"]:
+            lake.warn(f"No page of {board.endpoint} has a usable line; {table} stays as it is.")
+        elif never_given := [column for column, values in filled.items() if not values]:
+            lake.warn(f"No page of {board.endpoint} has the expected columns {never_given}.")
+        return ingest_and_read(lake, rows, board.source, table)
 
 
 def _lines(responses: DataFrame, endpoint: str, metrics: Sequence[str]) -> DataFrame:

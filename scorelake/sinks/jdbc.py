@@ -8,6 +8,8 @@ from scorelake.folders import unique_name
 from scorelake.functions.quoting import literal, quoted
 from scorelake.sinks.store import Store, Written, split_name
 
+_FOLD_TO_CAPITALS = ("jdbc:db2:", "jdbc:derby:", "jdbc:h2:")
+
 
 class JdbcStore(Store):
     """Executors write and read the database directly, over at most ``connections`` per table."""
@@ -24,6 +26,13 @@ class JdbcStore(Store):
         self.connections = connections
         self.batch_size = batch_size
 
+    def name(self, table: str) -> str:
+        """Spark renames without quotes, so a name must be in the case the database folds it to."""
+        url = self.spark.conf.get(f"spark.sql.catalog.{self.catalog}.url")
+        namespace, short_name = split_name(table)
+        folded = short_name.upper() if url.startswith(_FOLD_TO_CAPITALS) else short_name.lower()
+        return super().name(f"{namespace}.{folded}")
+
     def replace(self, rows: DataFrame, table: str) -> Written:
         """Fill a new table and swap it in.
 

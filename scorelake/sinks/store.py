@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ class Store(ABC):
         self.spark = spark
         self.catalog = identifier(catalog)
         self._suffix = f"_{identifier(environment)}" if environment else ""
+        self._creating = Lock()
 
     def namespace_name(self, namespace: str) -> str:
         """The full name of a namespace in this catalog and environment."""
@@ -56,8 +58,9 @@ class Store(ABC):
         return self.spark.table(self.name(table))
 
     def create_namespace(self, namespace: str) -> None:
-        """Create ``namespace`` if it is missing."""
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace_name(namespace)}")
+        """Create ``namespace`` if it is missing. Databases refuse to do so twice at once."""
+        with self._creating:
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace_name(namespace)}")
 
     @abstractmethod
     def replace(self, rows: DataFrame, table: str) -> Written:

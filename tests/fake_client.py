@@ -1,0 +1,24 @@
+"""A stand-in for the baseball client. Its players and figures are made up for the tests."""
+
+import pandas as pd
+
+
+def statcast(first_day: str, last_day: str) -> pd.DataFrame:
+    """One pitch for each day but Tuesdays."""
+    days = pd.date_range(first_day, last_day)
+    return pd.DataFrame({"game_date": days[days.day_name() != "Tuesday"], "release_speed": 91.5})
+
+
+def batting_stats_bref(season: int) -> pd.DataFrame:
+    """Two batters, one without a count."""
+    return pd.DataFrame({"Name": ["Éa", "Jo"], "HR": pd.array([season - 2000, None], "Int64")})
+
+
+def pitching_stats_bref(_season: int) -> pd.DataFrame:
+    """Nothing, not even columns."""
+    return pd.DataFrame()
+
+
+def schedule_and_record(_season: int, team: str) -> pd.DataFrame:
+    """One game. The attendance is a number, but text for one club."""
+    return pd.DataFrame({"W/L": ["W"], "Attendance": ["Unknown" if team == "SEA" else 12480]})

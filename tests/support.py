@@ -1,6 +1,9 @@
 """Helpers for comparing results and for building small landing zones."""
 
+import io
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -8,8 +11,10 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from scorelake.operators.frames import report_frame
 from scorelake.sources.schemas import LANDED_SCHEMAS
 
 
@@ -23,6 +28,11 @@ def utc(iso_time: str) -> datetime:
     return datetime.fromisoformat(iso_time).replace(tzinfo=UTC)
 
 
+def frame(spark: SparkSession, schema: str, *rows: tuple) -> DataFrame:
+    """A DataFrame of the given rows."""
+    return report_frame(spark, rows, schema)
+
+
 def landed_schema(dataset: str) -> pa.Schema:
     """The schema in which a dataset's files are delivered."""
     return pq.read_schema(f"{sample_dir('sf0.001')}/{dataset}.parquet")
@@ -75,11 +85,31 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert got == wanted or got == tuple(map(_tolerant, wanted)), f"{got} != {wanted}"
 
 
-def physical_plan(rows: DataFrame, capsys: pytest.CaptureFixture) -> str:
+def physical_plan(rows: DataFrame) -> str:
     """The text of ``rows.explain("formatted")``."""
-    capsys.readouterr()
-    rows.explain("formatted")
-    return capsys.readouterr().out
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+@contextmanager
+def session_config(spark: SparkSession, config: dict[str, object]) -> Iterator[None]:
+    """Change options of the shared session for the length of a block."""
+    before = {option: spark.conf.get(option) for option in config}
+    for option, value in config.items():
+        spark.conf.set(option, value)
+    try:
+        yield
+    finally:
+        for option, value in before.items():
+            spark.conf.set(option, value)
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """``rows`` and one more task, which fails as if its source had broken off."""
+    error = F.raise_error("source broke off").cast(rows.schema[0].dataType)
+    broken = rows.sparkSession.range(1, numPartitions=1).select(error.alias(rows.columns[0]))
+    return rows.unionByName(broken, allowMissingColumns=True)
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
