@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -23,6 +24,12 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def on_file_system(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``folder``, and the folder's path on it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def unique_name() -> str:
     """A random name that is valid in paths and at the end of SQL identifiers."""
     return uuid.uuid4().hex[:20]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 def total(value: str | Column) -> Column:
     """A sum in which missing values count as 0."""
-    return F.coalesce(F.sum(value), F.lit(0))
+    return F.zeroifnull(F.sum(value))
 
 
 def totals(*columns: str) -> list[Column]:
@@ -25,4 +25,6 @@ def first_known(column: str, *order: str) -> Column:
 
 
 def _place_if_known(column: str, order: tuple[str, ...]) -> Column:
-    return F.when(F.col(column).isNotNull(), F.struct(*order))
+    # A plain number, unlike a struct, lets Spark aggregate by hashing instead of by sorting.
+    place = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    return F.when(F.isnotnull(column), place)

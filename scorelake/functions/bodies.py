@@ -1,11 +1,11 @@
 """Readers for the CSV and JSON pages that web sources return."""
 
-# What schema_of_variant reports for the JSON values that each SQL type accepts.
+# For each SQL type, a test of what schema_of_variant reports for the JSON values it accepts.
 _JSON_KINDS = {
-    "STRING": "^STRING",
-    "INT": "^BIGINT",
-    "BIGINT": "^BIGINT",
-    "DOUBLE": "^(BIGINT|DECIMAL|DOUBLE)",
+    "STRING": "= 'STRING'",
+    "INT": "= 'BIGINT'",
+    "BIGINT": "= 'BIGINT'",
+    "DOUBLE": "RLIKE '^(BIGINT|DECIMAL|DOUBLE)'",
 }
 
 
@@ -43,7 +43,7 @@ def json_object(body: str, fields: str) -> str:
 def json_value(variant: str, sql_type: str) -> str:
     """A JSON scalar as ``sql_type``. One of another kind is null: ``"7"`` is no number."""
     return (
-        f"CASE WHEN schema_of_variant({variant}) RLIKE '{_JSON_KINDS[sql_type]}' "
+        f"CASE WHEN schema_of_variant({variant}) {_JSON_KINDS[sql_type]} "
         f"THEN try_cast({variant} AS {sql_type}) END"
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.functions.aggregates import totals
-from scorelake.operators.cumulative import running_totals
+from scorelake.operators.cumulative import banded_running_totals
 from scorelake.operators.scratch import materialize
 
 
@@ -37,7 +37,7 @@ def classification_metrics(
 
     The AUC is the share of (positive, negative) pairs that ``score`` orders rightly, with ties
     counting half. It is exact, yet no pairs are formed: the positives of each distinct score
-    are weighed by the negatives below it. See :func:`running_totals` for ``band_width``.
+    are weighed by the negatives below it. See :func:`banded_running_totals` for ``band_width``.
     """
     is_positive, called_positive = F.col(actual), F.col(predicted)
     per_score = materialize(
@@ -49,7 +49,7 @@ def classification_metrics(
         )
     )
     return (
-        running_totals(per_score, by, score, ["negatives"], band_width)
+        banded_running_totals(per_score, by, score, ["negatives"], band_width)
         .groupBy(*by)
         .agg(
             *totals("positives", "negatives", "true_positives", "false_positives"),

@@ -6,19 +6,14 @@ from pyspark.sql import functions as F
 from scorelake.functions.bodies import csv_header, csv_lines, json_object
 from scorelake.functions.quoting import literal
 from scorelake.lake import Lake
-from scorelake.mlb import feeds
-from scorelake.mlb.leaderboards import (
-    BATTERS,
-    CONTACT_METRICS,
-    COUNTS_PAGE,
-    COUNTS_RECORDS,
-    PITCHERS,
-)
+from scorelake.mlb import counts, feeds
+from scorelake.mlb.leaderboards import BATTERS, CONTACT_METRICS, PITCHERS
 from scorelake.operators.scratch import materialize
 from scorelake.settings import DEFAULTS, Settings
 
 _CSV_ENDPOINTS = (BATTERS.endpoint, PITCHERS.endpoint)
-_JSON_ENDPOINTS = ("counts_hitting", "counts_pitching")
+_JSON_ENDPOINTS = (counts.HITTING.endpoint, counts.PITCHING.endpoint)
+_JSON_OUTLINE = "stats ARRAY<STRUCT<splits ARRAY<VARIANT>>>"
 _EXPECTED_HEADER = f"array({', '.join(map(literal, ('pa', *CONTACT_METRICS)))})"
 _UNUSABLE = "verdict IN ('http_error', 'unparsable')"
 
@@ -34,13 +29,13 @@ def judge_responses(responses: DataFrame) -> DataFrame:
         {
             "header": F.when(answered & is_csv, F.expr(csv_header("body"))),
             "lines": F.when(answered & is_csv, F.expr(csv_lines("body"))),
-            "page": F.when(answered & ~is_csv, F.expr(json_object("body", COUNTS_PAGE))),
+            "page": F.when(answered & ~is_csv, F.expr(json_object("body", _JSON_OUTLINE))),
         }
     )
     records = f"""
         if(array_contains(header, 'player_id'),
            array_size(filter(lines, fields -> size(fields) = size(header))),
-           array_size({COUNTS_RECORDS}))"""
+           array_size({counts.ALL_SPLITS}))"""
     return parsed.withColumn("found", F.expr(records)).selectExpr(
         *responses.columns,
         f"""CASE WHEN http_status != 200 THEN 'http_error'
@@ -87,7 +82,11 @@ def audit_responses(
     quarantine_table: str = "quarantine.mlb_responses",
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Give each leaderboard and count response a verdict, and quarantine the unusable ones."""
+    """Give each leaderboard and count response a verdict, and quarantine the unusable ones.
+
+    The ingests skip what they cannot read; this job shows how much that is, and keeps the failed
+    and unparsable responses so that they can be fetched again.
+    """
     lake = Lake(spark, landing_dir, settings)
     judged = judge_responses(lake.landing.read("api_responses"))
     # One parse serves both outputs; only the bodies bound for the quarantine are kept.
@@ -99,6 +98,9 @@ def audit_responses(
 def audit_schedule_listings(
     spark: SparkSession, landing_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Find the games that only one club lists or whose two listings disagree."""
+    """Find the games that only one club lists or whose two listings disagree.
+
+    Standings use each club's own listings, so these games are why wins and losses don't balance.
+    """
     landing = Lake(spark, landing_dir, settings).landing
     return listing_problems(feeds.SCHEDULES.from_landing(landing))

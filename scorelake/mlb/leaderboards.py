@@ -1,4 +1,9 @@
-"""Expected-statistics leaderboards (CSV) and official counts (JSON) from landed responses."""
+"""Leaderboards of expected statistics, from CSV pages.
+
+An expected statistic, such as ``xba`` for the batting average, is what a player's contact usually
+earns, whatever the fielders made of it. Pages differ in the order and presence of their columns,
+so each is read by its own header. A figure that is absent or no plain number is null.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,40 +12,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake.functions.aggregates import last_known
-from scorelake.functions.bodies import json_value
 from scorelake.functions.cleaning import decimal, integer
 from scorelake.functions.quoting import identifier
 from scorelake.lake import Lake
-from scorelake.operators.frames import labelled_union, query
+from scorelake.mlb import counts
+from scorelake.mlb.marts import SEASON_KEY
+from scorelake.operators.frames import query
 from scorelake.operators.ranking import latest
 from scorelake.operators.scratch import Scratch
 from scorelake.plans.ingest import ingest_and_read
 from scorelake.settings import DEFAULTS, Settings
-from scorelake.sources.responses import RECORD_ORDER, csv_records, json_records
+from scorelake.sources.responses import RECORD_ORDER, csv_records
 
 CONTACT_METRICS = ("xba", "xslg", "xwoba", "barrel_pct", "hard_hit_pct")
-
-COUNTS_PAGE = """
-    stats ARRAY<STRUCT<splits ARRAY<STRUCT<
-        player STRUCT<id VARIANT, fullName VARIANT>,
-        stat STRUCT<atBats VARIANT, hits VARIANT, homeRuns VARIANT, rbi VARIANT,
-                    avg VARIANT, obp VARIANT, slg VARIANT,
-                    wins VARIANT, losses VARIANT, strikeOuts VARIANT, era VARIANT>>>>>"""
-COUNTS_RECORDS = "flatten(array_compact(page.stats.splits))"
-
-_PLAYER_SEASON = ("player_id", "season")
 _NAME_HEADER = "last_name, first_name"
 
 
 @dataclass(frozen=True)
 class Leaderboard:
-    """The expected statistics of one role, and the group of official counts that goes with it."""
+    """The expected statistics of one role."""
 
     role: str
     endpoint: str
     source: str
     metrics: Sequence[str]
-    stat_group: str
 
 
 BATTERS = Leaderboard(
@@ -48,21 +43,19 @@ BATTERS = Leaderboard(
     endpoint="expected_batter",
     source="baseball_savant.leaderboard.batter",
     metrics=(*CONTACT_METRICS, "sprint_speed"),
-    stat_group="hitting",
 )
 PITCHERS = Leaderboard(
     role="pitcher",
     endpoint="expected_pitcher",
     source="baseball_savant.leaderboard.pitcher",
     metrics=CONTACT_METRICS,
-    stat_group="pitching",
 )
 
 
 def leaderboard(responses: DataFrame, board: Leaderboard) -> DataFrame:
     """One row per player and season, from the last line that lists them."""
     lines = _lines(responses, board.endpoint, board.metrics)
-    return latest(lines, _PLAYER_SEASON, RECORD_ORDER).drop(*RECORD_ORDER)
+    return latest(lines, SEASON_KEY, RECORD_ORDER).drop(*RECORD_ORDER)
 
 
 def custom_leaderboard(responses: DataFrame, metrics: Sequence[str]) -> DataFrame:
@@ -72,7 +65,7 @@ def custom_leaderboard(responses: DataFrame, metrics: Sequence[str]) -> DataFram
     """
     return (
         _lines(responses, "custom_batter", metrics)
-        .groupBy(*_PLAYER_SEASON)
+        .groupBy(*SEASON_KEY)
         .agg(
             *(last_known(metric, *RECORD_ORDER) for metric in metrics),
             F.count("*").alias("line_count"),
@@ -80,36 +73,24 @@ def custom_leaderboard(responses: DataFrame, metrics: Sequence[str]) -> DataFram
     )
 
 
-def official_counts(responses: DataFrame) -> DataFrame:
-    """One row per stat group, player and season, from the last split that lists them."""
-    key = ("stat_group", *_PLAYER_SEASON)
-    splits = query(_select_splits, responses).where("player_id IS NOT NULL")
-    return latest(splits, key, RECORD_ORDER).drop(*RECORD_ORDER)
+def leaderboards_with_counts(responses: DataFrame) -> DataFrame:
+    """Every leaderboard row of both roles, beside the official counts where there are any.
 
+    Both sides come partitioned by player and season, so the joins add no shuffle.
+    """
 
-def leaderboards_with_counts(responses: DataFrame) -> DataFrame:
-    """Every leaderboard row of both roles, beside the official counts where there are any."""
-    expected = labelled_union(
-        {
-            board.role: leaderboard(responses, board).select(
-                F.lit(board.stat_group).alias("stat_group"), *_PLAYER_SEASON, "xba", "xwoba"
-            )
-            for board in (BATTERS, PITCHERS)
-        },
-        "role",
-    )
-    counts = official_counts(responses).withColumn("counted", F.lit(True))
-    return expected.join(counts, ["stat_group", *_PLAYER_SEASON], "left").selectExpr(
-        "role",
-        *_PLAYER_SEASON,
-        "xba",
-        "xwoba",
-        "counted IS NOT NULL AS has_counts",
-        "home_runs",
-        "batting_avg",
-        "strikeouts",
-        "era",
-    )
+    def with_counts(board: Leaderboard, group: counts.StatGroup, *figures: str) -> DataFrame:
+        official = counts.official_counts(responses, group)
+        return (
+            leaderboard(responses, board)
+            .join(official, list(SEASON_KEY), "left")
+            .withColumns({"role": F.lit(board.role), "has_counts": F.isnotnull("stat_group")})
+            .select("role", *SEASON_KEY, "xba", "xwoba", "has_counts", *figures)
+        )
+
+    batters = with_counts(BATTERS, counts.HITTING, "home_runs", "batting_avg")
+    pitchers = with_counts(PITCHERS, counts.PITCHING, "strikeouts", "era")
+    return batters.unionByName(pitchers, allowMissingColumns=True)
 
 
 def ingest_batter_leaderboard(
@@ -144,26 +125,16 @@ def ingest_custom_leaderboard(
     table: str = "mlb.leaderboard_custom",
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Ingest the chosen batter ``metrics`` from the custom leaderboard."""
+    """Ingest the chosen batter ``metrics`` from the custom leaderboard.
+
+    Each page carries its own selection of columns, so one player's metrics may come from several.
+    """
     lake = Lake(spark, landing_dir, settings)
     rows = custom_leaderboard(lake.landing.read("api_responses"), metrics)
     source = "baseball_savant.leaderboard.custom"
     return ingest_and_read(lake, rows, source, table).select(*rows.columns)
 
 
-def ingest_official_counts(
-    spark: SparkSession,
-    landing_dir: str,
-    *,
-    table: str = "mlb.official_counts",
-    settings: Settings = DEFAULTS,
-) -> DataFrame:
-    """Ingest the official hitting and pitching counts into one typed table."""
-    lake = Lake(spark, landing_dir, settings)
-    rows = official_counts(lake.landing.read("api_responses"))
-    return ingest_and_read(lake, rows, "mlb_stats_api.season", table).select(*rows.columns)
-
-
 def ingest_leaderboards_with_counts(
     spark: SparkSession,
     landing_dir: str,
@@ -174,7 +145,7 @@ def ingest_leaderboards_with_counts(
     """Ingest both leaderboards merged with the official counts: expected beside actual."""
     lake = Lake(spark, landing_dir, settings)
     rows = leaderboards_with_counts(lake.landing.read("api_responses"))
-    source = "baseball_savant.leaderboard+mlb_stats_api.season"
+    source = f"baseball_savant.leaderboard+{counts.SOURCE}"
     return ingest_and_read(lake, rows, source, table).select(*rows.columns)
 
 
@@ -206,42 +177,7 @@ def _lines(responses: DataFrame, endpoint: str, metrics: Sequence[str]) -> DataF
         **{metric: decimal(metric) for metric in metrics},
     }
     return (
-        query(lambda relation: csv_records(relation, [endpoint], columns), responses)
+        query(lambda relation: csv_records(relation, endpoint, columns), responses)
         .selectExpr(*(f"{value} AS {column}" for column, value in typed.items()), *RECORD_ORDER)
         .where("player_id IS NOT NULL")
     )
-
-
-def _select_splits(responses: str) -> str:
-    def count(group: str, field: str) -> str:
-        return f"if(shared = '{group}', {json_value(f'record.stat.{field}', 'INT')}, NULL)"
-
-    def rate(group: str, field: str) -> str:
-        text = json_value(f"record.stat.{field}", "STRING")
-        return f"if(shared = '{group}', {decimal(text)}, NULL)"
-
-    splits = json_records(
-        responses,
-        ["counts_hitting", "counts_pitching"],
-        COUNTS_PAGE,
-        COUNTS_RECORDS,
-        shared="replace(endpoint, 'counts_')",
-    )
-    return f"""
-        SELECT shared AS stat_group,
-               {json_value('record.player.id', 'BIGINT')} AS player_id,
-               season,
-               {json_value('record.player.fullName', 'STRING')} AS player_name,
-               {count('hitting', 'atBats')} AS at_bats,
-               {count('hitting', 'hits')} AS hits,
-               {count('hitting', 'homeRuns')} AS home_runs,
-               {count('hitting', 'rbi')} AS rbi,
-               {rate('hitting', 'avg')} AS batting_avg,
-               {rate('hitting', 'obp')} AS obp,
-               {rate('hitting', 'slg')} AS slg,
-               {count('pitching', 'wins')} AS wins,
-               {count('pitching', 'losses')} AS losses,
-               {count('pitching', 'strikeOuts')} AS strikeouts,
-               {rate('pitching', 'era')} AS era,
-               {', '.join(RECORD_ORDER)}
-        FROM {splits}"""

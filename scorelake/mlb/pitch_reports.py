@@ -12,11 +12,12 @@ from scorelake.functions.aggregates import last_known, totals
 from scorelake.lake import Lake
 from scorelake.mlb import feeds, staging
 from scorelake.mlb.pitches import FASTBALLS, SWINGS, batted_balls, plausible_speed
-from scorelake.operators.cumulative import running_totals
+from scorelake.operators.cumulative import banded_running_totals, running_totals
 from scorelake.operators.ranking import latest
 from scorelake.operators.scratch import materialize
 from scorelake.settings import DEFAULTS, Settings
 
+FEW_SPEEDS = 10_000
 _PERCENTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -25,37 +26,40 @@ def pitcher_arsenal(
 ) -> DataFrame:
     """Describe each pitcher's pitch mix per season: usage, speed, spin and whiff rate by type.
 
-    The median speed is exact. It is read off the counts per distinct speed, so a pitcher's
-    readings are never gathered in one place.
+    Unclassified pitches are listed as ``UN``, and implausible speeds are ignored. The median is
+    exact. It is read off the counts per distinct speed, so a pitcher's readings are never
+    gathered in one place.
     """
-    pitches = staging.STATCAST.read(Lake(spark, landing_dir, settings))
+    lake = Lake(spark, landing_dir, settings)
     group = ["pitcher", "season", "pitch_type"]
-    per_speed = materialize(
-        pitches.withColumnRenamed("pitcher_id", "pitcher")
+    per_speed = (
+        staging.STATCAST.read(lake)
+        .withColumnRenamed("pitcher_id", "pitcher")
         .dropna(subset=["pitcher", "season"])
         .fillna("UN", ["pitch_type"])
         .groupBy(*group, plausible_speed("speed_mph").alias("speed"))
         .agg(
             F.count("*").alias("pitches"),
-            F.count(plausible_speed("speed_mph")).alias("timed"),
             F.sum("spin_rpm").alias("spin"),
             F.count("spin_rpm").alias("spun"),
             F.count_if(F.col("pitch_result").isin(SWINGS)).alias("swings"),
             F.count_if(F.col("pitch_result") == "swinging_strike").alias("whiffs"),
         )
+        .withColumn("timed", F.expr("if(speed IS NULL, 0, pitches)"))
     )
+    if _has_few_speeds(feeds.STATCAST.read(lake)):
+        ranked = running_totals(per_speed, group, "speed", ["timed"])
+    else:
+        ranked = banded_running_totals(materialize(per_speed), group, "speed", ["timed"], 0.01)
+
     in_the_middle = "timed > 0 AND timed_overall / 2 BETWEEN timed_below AND timed_below + timed"
-    per_type = (
-        running_totals(per_speed, group, "speed", ["timed"], band_width=4)
-        .groupBy(*group)
-        .agg(
-            F.sum("pitches").alias("pitches"),
-            F.expr("try_divide(sum(speed * timed), sum(timed)) AS avg_speed"),
-            F.expr(f"avg(speed) FILTER (WHERE {in_the_middle}) AS median_speed"),
-            F.max("speed").alias("max_speed"),
-            F.expr("try_divide(sum(spin), sum(spun)) AS avg_spin"),
-            *totals("swings", "whiffs"),
-        )
+    per_type = ranked.groupBy(*group).agg(
+        F.sum("pitches").alias("pitches"),
+        F.expr("try_divide(sum(speed * timed), sum(timed)) AS avg_speed"),
+        F.expr(f"avg(speed) FILTER (WHERE {in_the_middle}) AS median_speed"),
+        F.max("speed").alias("max_speed"),
+        F.expr("try_divide(sum(spin), sum(spun)) AS avg_spin"),
+        *totals("swings", "whiffs"),
     )
     return per_type.selectExpr(
         *group,
@@ -97,7 +101,8 @@ def batted_ball_profile(
     qualifies = F.col("batted_balls") >= min_batted_balls
     qualified = profiles.where(qualifies)
     per_rate = qualified.groupBy("season", "hard_hit_rate").agg(F.count("*").alias("batters"))
-    ranks = running_totals(per_rate, ["season"], "hard_hit_rate", ["batters"], 0.001).selectExpr(
+    counted = banded_running_totals(per_rate, ["season"], "hard_hit_rate", ["batters"], 0.001)
+    ranks = counted.selectExpr(
         "season",
         "hard_hit_rate",
         "(batters_below + batters) / batters_overall AS hard_hit_percentile",
@@ -109,13 +114,21 @@ def batted_ball_profile(
 def plate_appearances(
     spark: SparkSession, landing_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Roll pitches up to plate appearances, flagging those of which pitches were lost."""
+    """Roll pitches up to plate appearances, flagging those of which pitches were lost.
+
+    The sequence of pitch types reads like ``FF-?-SL``, with ``?`` for an unclassified pitch. An
+    appearance is complete if its pitches are numbered from 1 without a gap and the last has an
+    outcome. Copies are dropped first, so nothing longer than the sequence itself is collected.
+    """
     lake = Lake(spark, landing_dir, settings)
     pitches = latest(feeds.STATCAST.read(lake), feeds.PITCH_KEY).withColumn(
         "pitch_type", F.expr(f"coalesce({staging.KNOWN_PITCH_TYPE}, '?')")
     )
     in_order = "sort_array(collect_list(struct(pitch_number, pitch_type))).pitch_type"
-    return pitches.groupBy("game_pk", "at_bat_number").agg(
+    appearance = ["game_pk", "at_bat_number"]
+    # By now the pitches of one appearance lie in different tasks, with nothing to combine early.
+    grouped = pitches.repartition(*appearance).groupBy(*appearance)
+    return grouped.agg(
         last_known("batter", "pitch_number"),
         last_known("pitcher", "pitch_number"),
         F.count("*").cast("int").alias("pitches"),
@@ -134,7 +147,11 @@ def plate_appearances(
 def pitcher_workload(
     spark: SparkSession, landing_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Track each pitcher's days of work: rest, trailing pitch counts and fastball speed."""
+    """Track each pitcher's days of work: rest, trailing pitch counts and fastball speed.
+
+    Rising counts with falling speed are the usual sign of fatigue. The trailing figures cover 7
+    and 28 calendar days up to and including the day; rest is not counted across a new year.
+    """
     pitches = staging.STATCAST.read(Lake(spark, landing_dir, settings))
     fastball_speed = F.when(F.col("pitch_type").isin(FASTBALLS), plausible_speed("speed_mph"))
     days = (
@@ -172,28 +189,28 @@ def run_expectancy(
 ) -> DataFrame:
     """Tabulate the runs still to come in a half-inning, for each state of outs and runners.
 
-    Innings from the ninth on are left out, because the end of the game can cut them short.
+    Each at-bat counts once, in the state at its first pitch; ``1-3`` means runners on first and
+    third. Innings from the ninth on are left out, because the end of the game can cut them short.
     """
     lake = Lake(spark, landing_dir, settings)
     half_inning = ["game_pk", "inning", "inning_topbot"]
-    state = F.expr(
-        """struct(outs_when_up AS outs,
-                  nvl2(on_1b, '1', '-') || nvl2(on_2b, '2', '-') || nvl2(on_3b, '3', '-') AS bases,
-                  bat_score)"""
-    )
+    state = {"outs": F.col("outs_when_up"), "bat_score": F.col("bat_score")}
+    state |= {base: F.isnotnull(base) for base in ("on_1b", "on_2b", "on_3b")}
+    at_first_pitch = [F.min_by(value, "pitch_number").alias(name) for name, value in state.items()]
     states = (
         latest(feeds.STATCAST.read(lake), feeds.PITCH_KEY)
         .where("inning BETWEEN 1 AND 8 AND inning_topbot IS NOT NULL")
         .groupBy(*half_inning, "at_bat_number")
-        .agg(F.min_by(state, "pitch_number").alias("state"), F.max("post_bat_score").alias("score"))
-        .groupBy(*half_inning, "state.outs", "state.bases", "state.bat_score")
+        .agg(*at_first_pitch, F.max("post_bat_score").alias("score"))
+        .groupBy(*half_inning, *state)
         .agg(F.count("*").alias("at_bats"), F.max("score").alias("score"))
     )
     final_score = F.max("score").over(Window.partitionBy(*half_inning))
+    bases = F.expr("if(on_1b, '1', '-') || if(on_2b, '2', '-') || if(on_3b, '3', '-') AS bases")
     return (
         states.withColumn("runs", final_score.cast("long") - F.col("bat_score"))
         .where("outs IN (0, 1, 2) AND runs IS NOT NULL")
-        .groupBy("outs", "bases")
+        .groupBy("outs", bases)
         .agg(
             F.sum("at_bats").alias("at_bats"),
             F.expr("sum(runs * at_bats) / sum(at_bats) AS expected_runs"),
@@ -259,3 +276,9 @@ def distinct_matchups(
         .rollup("season")
         .agg(F.sum("row_count").alias("row_count"), *estimates)
     )
+
+
+def _has_few_speeds(statcast: DataFrame) -> bool:
+    """Whether speeds take few values, as they do while trackers report tenths of a mile an hour."""
+    distinct = F.approx_count_distinct(plausible_speed("release_speed"))
+    return statcast.agg(distinct).first()[0] <= FEW_SPEEDS

@@ -23,7 +23,11 @@ def batting_leaders(
     min_plate_appearances: int = 502,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Rank each season's batters by home runs, hits, RBI and, if qualified, batting average."""
+    """Rank each season's batters by home runs, hits, RBI and, if qualified, batting average.
+
+    A traded player competes with the whole season's totals. Equal values are ordered by player
+    id, so places have no ties. The default for qualifying is 3.1 appearances in each of 162 games.
+    """
     stints = staging.BATTING.read(Lake(spark, landing_dir, settings))
     seasons = stints.groupBy("season", "player_id").agg(
         F.max_by("player_name", "stint").alias("player_name"),
@@ -49,7 +53,8 @@ def pitching_leaders(
 ) -> DataFrame:
     """Rank pitchers by strikeouts, wins and, if qualified, ERA, per season and for all time.
 
-    The all-time lists have a null season.
+    The all-time lists have a null season. To qualify takes ``min_outs``, by default an inning in
+    each of 162 games, and no stint with unreadable innings. Equal values are ordered by player id.
     """
     stints = staging.PITCHING.read(Lake(spark, landing_dir, settings))
     periods = stints.groupingSets(
@@ -96,7 +101,11 @@ def division_batting(
 
 
 def standings(spark: SparkSession, landing_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Rank the clubs of each division by the record in their own schedules."""
+    """Rank the clubs of each division by the record in their own schedules.
+
+    Ties count for neither side of ``win_pct``, and clubs that are level in it share a rank.
+    ``games_back`` is half the gap to the division's best difference of wins and losses.
+    """
     lake = Lake(spark, landing_dir, settings)
     records = (
         staging.SCHEDULES.read(lake)

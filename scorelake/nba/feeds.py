@@ -20,7 +20,7 @@ def select_stat_records(responses: str) -> str:
         return json_value(value_named(literal(header), "shared", "record"), sql_type)
 
     records = json_records(
-        responses, ["nba_player_stats"], _STATS_PAGE, "page.rowSet", shared="page.headers"
+        responses, "nba_player_stats", _STATS_PAGE, "page.rowSet", shared="page.headers"
     )
     return f"""
         SELECT {value('PLAYER_ID', 'BIGINT')} AS player_id,

@@ -11,7 +11,11 @@ from scorelake.settings import DEFAULTS, Settings
 def spread_baseline(
     spark: SparkSession, landing_dir: str, *, min_auc: float = 0.6, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Score, per season, how well the point spread picks the winner of decided games."""
+    """Score, per season, how well the point spread picks the winner of decided games.
+
+    A line above 0 picks the home side. A model that cannot match these figures knows less than
+    the betting market does.
+    """
     games = staging.SCHEDULES.read(Lake(spark, landing_dir, settings))
     picks = games.where("result != 'tie' AND spread_line IS NOT NULL").selectExpr(
         "season", "spread_line", "result = 'home_win' AS home_win", "spread_line > 0 AS favoured"

@@ -13,7 +13,11 @@ from scorelake.settings import DEFAULTS, Settings
 def drive_summary(
     spark: SparkSession, landing_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Roll plays up to drives: who had the ball, from where, for how long and to what end."""
+    """Roll plays up to drives: who had the ball, from where, for how long and to what end.
+
+    Only passes and runs count as plays and gain yards. A touchdown or else a turnover anywhere in
+    the drive is its outcome; otherwise a closing field goal or punt is, or ``other``.
+    """
     lake = Lake(spark, landing_dir, settings)
     plays = query(staging.select_plays, feeds.PLAY_BY_PLAY.read(lake))
     from_scrimmage = F.col("play_type").isin("pass", "run")

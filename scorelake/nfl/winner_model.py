@@ -57,8 +57,10 @@ def run_winner_model(
         .select("game_id", "season", "home_win", "home_win_prob")
         .withColumn("predicted_home_win", F.col("home_win_prob") >= 0.5)
     )
-    measured = classification_metrics(scored, "home_win", "home_win_prob", "predicted_home_win")
-    evaluation = Evaluation.of(measured, quality_tag("auc", min_auc))
+    measured = classification_metrics(
+        scored, "home_win", "home_win_prob", "predicted_home_win", by=["season"]
+    )
+    evaluation = Evaluation.of(measured.drop("season"), quality_tag("auc", min_auc))
     Experiment(lake, EXPERIMENT).log_run(model, boosting, split, evaluation)
     return evaluation.attach_to(scored)
 

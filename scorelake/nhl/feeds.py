@@ -27,7 +27,7 @@ def select_stat_records(responses: str) -> str:
                {json_value('record.age', 'INT')} AS age,
                {json_value('record.faceoffPct', 'DOUBLE')} AS faceoff_pct,
                {RECORD_ORIGIN}
-        FROM {json_records(responses, ['nhl_player_stats'], _STATS_PAGE, 'page.data')}"""
+        FROM {json_records(responses, 'nhl_player_stats', _STATS_PAGE, 'page.data')}"""
 
 
 def select_served_box_scores(served: str) -> str:

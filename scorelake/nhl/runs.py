@@ -33,7 +33,12 @@ def ingest(
     namespace: str = NHL.name,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Ingest the three hockey feeds as flat tables, and count the rows without an id."""
+    """Ingest the three hockey feeds as flat tables, and count the rows without an id.
+
+    Player stats and schedules get a row per entry of their JSON pages. All seasons are written
+    side by side, with repeats and older versions, and an empty feed is skipped. The result is
+    measured on the stored tables and has a row per table and season.
+    """
     ids = {feed: feed.id_column for feed in NHL.feeds}
     return ingest_feeds(Lake(spark, landing_dir, settings), namespace, ids, gaps="null_ids")
 

@@ -1,43 +1,46 @@
-"""Exact running totals over groups that are too large for one task."""
+"""Exact running totals, also over groups that are too large for one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
 def running_totals(
-    steps: DataFrame, by: Sequence[str], value: str, weights: Sequence[str], band_width: float
+    steps: DataFrame, by: Sequence[str], value: str, weights: Sequence[str]
 ) -> DataFrame:
     """Add ``<weight>_below`` and ``<weight>_overall`` for each weight column.
 
-    ``steps`` has one row per group and non-null ``value``. ``_below`` sums the weight over the
-    group's smaller values and ``_overall`` over all of them. Exact medians, percentile ranks and
-    the area under a ROC curve all follow from these two.
+    ``steps`` has one row per group and ``value``. ``_below`` sums the weight over the group's
+    smaller values and ``_overall`` over all of them. Exact medians, percentile ranks and the area
+    under a ROC curve all follow from these two.
+
+    A group is sorted in one task, so its distinct values must be known to be few.
+    """
+    group = Window.partitionBy(*by)
+    return steps.select(
+        "*",
+        *(_below(weight, group.orderBy(value)).alias(f"{weight}_below") for weight in weights),
+        *(F.sum(weight).over(group).alias(f"{weight}_overall") for weight in weights),
+    )
+
 
-    A plain window would sort a whole group in one task. Here the values are cut into bands of
-    ``band_width`` that are summed up independently, and only one total per band passes through
-    the group-wide window.
+def banded_running_totals(
+    steps: DataFrame, by: Sequence[str], value: str, weights: Sequence[str], band_width: float
+) -> DataFrame:
+    """:func:`running_totals` for any number of distinct values. ``steps`` is read twice.
+
+    The values are cut into bands of ``band_width`` that are summed up independently, and only one
+    total per band passes through the group-wide window.
     """
     banded = steps.withColumn("band", F.struct(*by, F.floor(F.col(value) / band_width).alias("at")))
+    per_band = banded.groupBy("band").agg(*(F.sum(weight).alias(weight) for weight in weights))
+    offsets = running_totals(per_band, [f"band.{column}" for column in by], "band.at", weights)
+
+    in_band = Window.partitionBy("band").orderBy(value)
+    below = {f"{name}_below": F.col(f"{name}_below") + _below(name, in_band) for name in weights}
+    return banded.join(offsets.drop(*weights), "band").withColumns(below).drop("band")
 
-    group = Window.partitionBy(*(f"band.{column}" for column in by))
-    earlier_bands = group.orderBy("band.at").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        banded.groupBy("band")
-        .agg(*(F.sum(weight).alias(weight) for weight in weights))
-        .select(
-            "band",
-            *(F.sum(weight).over(earlier_bands).alias(f"{weight}_below") for weight in weights),
-            *(F.sum(weight).over(group).alias(f"{weight}_overall") for weight in weights),
-        )
-    )
 
-    earlier = Window.partitionBy("band").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    return banded.join(offsets, "band").withColumns(
-        {
-            f"{weight}_below": F.zeroifnull(f"{weight}_below")
-            + F.zeroifnull(F.sum(weight).over(earlier))
-            for weight in weights
-        }
-    ).drop("band")
+def _below(weight: str, ordered: WindowSpec) -> Column:
+    return F.zeroifnull(F.sum(weight).over(ordered.rowsBetween(Window.unboundedPreceding, -1)))

@@ -9,7 +9,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from scorelake.folders import shared_folder, unique_name
+from scorelake.folders import on_file_system, shared_folder, unique_name
 
 
 class Scratch:
@@ -17,8 +17,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self.folder = f"{shared_folder(spark)}/scorelake-scratch/{unique_name()}"
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.folder)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files, self._path = on_file_system(spark, self.folder)
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 

@@ -68,6 +68,8 @@ def corrected_columns(rows: DataFrame, key: Sequence[str]) -> DataFrame:
         .agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
         .where("first < last")
         .selectExpr(*key, "explode(array(first, last)) AS fetched_at")
+        # Left partitioned by key, this side would keep Spark from splitting a hot key in the join.
+        .hint("rebalance")
     )
     version = F.struct("fetched_at", *compared)
     changed = [

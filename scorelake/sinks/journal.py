@@ -2,10 +2,9 @@
 
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from scorelake.folders import unique_name
+from scorelake.folders import on_file_system, unique_name
 from scorelake.operators.frames import report_frame
 
 
@@ -24,10 +23,7 @@ class Journal:
 
     def read(self) -> DataFrame:
         """Everything logged so far."""
-        try:
-            reader = self.spark.read.schema(self.schema)
-            return reader.parquet(self.folder, recursiveFileLookup=True)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
+        files, path = on_file_system(self.spark, self.folder)
+        if not files.exists(path):
             return report_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.folder, recursiveFileLookup=True)

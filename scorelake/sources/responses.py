@@ -4,7 +4,7 @@ Each page is parsed once, inside the task that scans it. Every record keeps the
 asked for and the columns of ``RECORD_ORDER``, which decide between versions of a record.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from scorelake.functions.bodies import csv_header, csv_lines, json_object, value_named
 from scorelake.functions.quoting import literal
@@ -13,7 +13,7 @@ RECORD_ORDER = ("fetched_at", "response_id", "place")
 RECORD_ORIGIN = ", ".join(("season", *RECORD_ORDER))
 
 
-def csv_records(responses: str, endpoints: Sequence[str], columns: Mapping[str, str]) -> str:
+def csv_records(responses: str, endpoint: str, columns: Mapping[str, str]) -> str:
     """A subquery of the lines that have as many fields as their page's header.
 
     ``columns`` maps output names to header names. Values are text, and null where the page
@@ -25,13 +25,13 @@ def csv_records(responses: str, endpoints: Sequence[str], columns: Mapping[str,
     )
     return f"""(
         SELECT {named}, {RECORD_ORIGIN}
-        FROM {_pages(responses, endpoints, f'{csv_header("body")} AS header, body')}
+        FROM {_pages(responses, endpoint, f'{csv_header("body")} AS header, body')}
         LATERAL VIEW posexplode({csv_lines('body')}) AS place, fields
         WHERE size(fields) = size(header))"""
 
 
 def json_records(
-    responses: str, endpoints: Sequence[str], schema: str, records: str, shared: str = "NULL"
+    responses: str, endpoint: str, schema: str, records: str, shared: str = "NULL"
 ) -> str:
     """A subquery with one ``record`` per list entry of each well-formed page.
 
@@ -39,7 +39,7 @@ def json_records(
     type can be told. ``records`` picks the list from the page, and ``shared`` a value that all
     of its records need.
     """
-    pages = _pages(responses, endpoints, f"{json_object('body', schema)} AS page")
+    pages = _pages(responses, endpoint, f"{json_object('body', schema)} AS page")
     # With an inner explode, Spark would add a filter for empty lists that parses the page again.
     return f"""(
         SELECT record, shared, {RECORD_ORIGIN}
@@ -48,8 +48,8 @@ def json_records(
         WHERE place IS NOT NULL)"""
 
 
-def _pages(responses: str, endpoints: Sequence[str], content: str) -> str:
+def _pages(responses: str, endpoint: str, content: str) -> str:
     return f"""(
-        SELECT response_id, endpoint, season, fetched_at, {content}
+        SELECT response_id, season, fetched_at, {content}
         FROM {responses}
-        WHERE endpoint IN ({', '.join(map(literal, endpoints))}) AND http_status = 200)"""
+        WHERE endpoint = {literal(endpoint)} AND http_status = 200)"""

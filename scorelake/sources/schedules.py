@@ -31,7 +31,7 @@ def select_listings(responses: str, endpoint: str) -> str:
                {json_value('record.homeTeam.score', 'INT')} AS home_score,
                {json_value('record.awayTeam.score', 'INT')} AS away_score,
                {RECORD_ORIGIN}
-        FROM {json_records(responses, [endpoint], _PAGE, 'page.games')}"""
+        FROM {json_records(responses, endpoint, _PAGE, 'page.games')}"""
 
 
 def select_games(listings: str) -> str:

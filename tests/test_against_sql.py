@@ -5,7 +5,14 @@ import pytest
 from scorelake.cross_sport import duckdb_sql as cross_sport_sql
 from scorelake.cross_sport import runs as all_runs
 from scorelake.cross_sport import schedule
-from scorelake.mlb import audits, leaderboards, pitch_reports, season_reports, strikeout_model
+from scorelake.mlb import (
+    audits,
+    counts,
+    leaderboards,
+    pitch_reports,
+    season_reports,
+    strikeout_model,
+)
 from scorelake.mlb import duckdb_sql as mlb_sql
 from scorelake.mlb import features as mlb_features
 from scorelake.mlb import marts as mlb_marts
@@ -38,7 +45,7 @@ CASES = [
     (leaderboards.ingest_batter_leaderboard, mlb_sql.BATTER_LEADERBOARD_SQL),
     (leaderboards.ingest_pitcher_leaderboard, mlb_sql.PITCHER_LEADERBOARD_SQL),
     (leaderboards.ingest_custom_leaderboard, mlb_sql.CUSTOM_LEADERBOARD_SQL),
-    (leaderboards.ingest_official_counts, mlb_sql.OFFICIAL_COUNTS_SQL),
+    (counts.ingest_official_counts, mlb_sql.OFFICIAL_COUNTS_SQL),
     (leaderboards.ingest_leaderboards_with_counts, mlb_sql.LEADERBOARDS_WITH_COUNTS_SQL),
     (nfl_runs.ingest, nfl_sql.INGEST_REPORT_SQL),
     (nba_runs.ingest, nba_sql.INGEST_REPORT_SQL),
@@ -114,3 +121,9 @@ NAMES = [f"{job.__module__.split('.')[1]}.{job.__name__}" for job, _ in CASES]
 @pytest.mark.parametrize(("job", "sql"), CASES, ids=NAMES)
 def test_job_matches_its_sql(spark, settings, zone, job, sql):
     assert_same_rows(job(spark, zone, settings=settings), duckdb_rows(sql, zone))
+
+
+def test_median_speeds_are_the_same_when_summed_in_bands(spark, zone, monkeypatch):
+    monkeypatch.setattr(pitch_reports, "FEW_SPEEDS", -1)
+    arsenal = pitch_reports.pitcher_arsenal(spark, zone)
+    assert_same_rows(arsenal, duckdb_rows(mlb_sql.ARSENAL_SQL, zone))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from scorelake.operators.components import connected_components
 from scorelake.operators.conform import conform, select_nested, union_drifting
-from scorelake.operators.cumulative import running_totals
+from scorelake.operators.cumulative import banded_running_totals, running_totals
 from scorelake.operators.frames import broadcast_if_small, query
 from scorelake.operators.ranking import latest, top
 from scorelake.operators.scratch import Scratch
@@ -97,9 +97,10 @@ def test_running_totals_do_not_depend_on_the_bands(spark, band_width):
     random = Random(3)
     steps = [(group, random.uniform(-9, 9), random.randrange(5)) for group in 40 * ["a", None]]
     rows = frame(spark, "club STRING, value DOUBLE, n BIGINT", *steps)
-    totals = running_totals(rows, ["club"], "value", ["n"], band_width).collect()
-    assert len(totals) == len(steps)
-    for row in totals:
+    totals = banded_running_totals(rows, ["club"], "value", ["n"], band_width)
+    assert_same_rows(totals, running_totals(rows, ["club"], "value", ["n"]))
+    assert totals.count() == len(steps)
+    for row in totals.collect():
         group = [(value, n) for club, value, n in steps if club == row.club]
         assert row.n_below == sum(n for value, n in group if value < row.value)
         assert row.n_overall == sum(n for _, n in group)

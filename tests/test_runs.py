@@ -89,7 +89,7 @@ def test_a_load_that_loses_rows_fails_beyond_its_tolerance(spark, lake, monkeypa
     assert (loaded.bronze_rows[2024], loaded.serving_rows[2024]) == (10, 9)
 
 
-def test_a_table_without_lineage_is_not_served(spark, lake):
+def test_a_table_without_lineage_fails_its_load(spark, lake):
     lake.bronze.replace(frame(spark, "id INT, season INT", (1, 2024)), "mlb.batting", "season")
     with pytest.raises(DataQualityError, match="ingested_at"):
         load_table(lake, "mlb.batting", "raw_mlb.batting")
