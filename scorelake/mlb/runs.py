@@ -120,8 +120,8 @@ def weekly_refresh(
     landing_dir: str,
     *,
     season: int = SEASON,
-    first_day: str = FIRST_DAY,
-    last_day: str = LAST_DAY,
+    first_day: str | None = None,
+    last_day: str | None = None,
     keep_other_seasons: bool = False,
     client: str | None = None,
     settings: Settings = DEFAULTS,
@@ -143,8 +143,8 @@ def resumable_refresh(
     *,
     run_id: str,
     season: int = SEASON,
-    first_day: str = FIRST_DAY,
-    last_day: str = LAST_DAY,
+    first_day: str | None = None,
+    last_day: str | None = None,
     keep_other_seasons: bool = False,
     client: str | None = None,
     settings: Settings = DEFAULTS,
@@ -194,8 +194,11 @@ def rebuild_marts(
 
 
 def _fetches(
-    lake: Lake, client: str | None, season: int, first_day: str, last_day: str
+    lake: Lake, client: str | None, season: int, first_day: str | None, last_day: str | None
 ) -> dict[Feed, Fetch]:
+    """Where a season's opening and closing day are not known, its whole year is fetched."""
+    first_day = first_day or (FIRST_DAY if season == SEASON else f"{season}-01-01")
+    last_day = last_day or (LAST_DAY if season == SEASON else f"{season}-12-31")
     if client:
         return client_fetches(lake.spark, client, season, first_day, last_day)
     return landed_fetches(lake.landing, season, first_day, last_day)

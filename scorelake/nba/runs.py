@@ -22,17 +22,18 @@ def ingest(
     spark: SparkSession,
     landing_dir: str,
     *,
+    season: int | None = None,
     namespace: str = NBA.name,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Ingest the three basketball feeds as flat tables, and count the rows without an id.
 
-    Player stats and schedules get a row per entry of their JSON pages. All seasons are written
-    side by side, with repeats and older versions, and an empty feed is skipped. The result is
-    measured on the stored tables and has a row per table and season.
+    Player stats and schedules get a row per entry of their JSON pages. The tables are replaced
+    side by side, whole or in one ``season``. Repeats and older versions stay, and an empty feed is
+    skipped. The result is measured on the stored tables and has a row per table and season.
     """
     ids = {feed: feed.id_column for feed in NBA.feeds}
-    return ingest_feeds(Lake(spark, landing_dir, settings), namespace, ids, gaps="null_ids")
+    return ingest_feeds(Lake(spark, landing_dir, settings), namespace, ids, "null_ids", season)
 
 
 def load_serving(

@@ -29,16 +29,18 @@ def ingest(
     spark: SparkSession,
     landing_dir: str,
     *,
+    season: int | None = None,
     namespace: str = NFL.name,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Ingest the four football feeds, and count the gaps in each one's main measure.
 
-    All seasons are written side by side, with repeats and older versions, and an empty feed is
-    skipped. The result is measured on the stored tables and has a row per table and season.
+    The tables are replaced side by side, whole or in one ``season``. Repeats and older versions
+    stay, and an empty feed is skipped. The result is measured on the stored tables and has a row
+    per table and season.
     """
     lake = Lake(spark, landing_dir, settings)
-    return ingest_feeds(lake, namespace, _MAIN_MEASURES, gaps="null_measures")
+    return ingest_feeds(lake, namespace, _MAIN_MEASURES, "null_measures", season)
 
 
 def load_serving(

@@ -45,19 +45,22 @@ def ingest_and_read(
     return _read_back(lake, rows, table, written)
 
 
-def ingest_feeds(lake: Lake, namespace: str, watched: Mapping[Feed, str], gaps: str) -> DataFrame:
-    """Ingest all seasons of the ``watched`` feeds side by side, check and summarise the tables.
+def ingest_feeds(
+    lake: Lake, namespace: str, watched: Mapping[Feed, str], gaps: str, season: int | None = None
+) -> DataFrame:
+    """Ingest the ``watched`` feeds side by side, whole or one ``season``, and check the tables.
 
-    The summary has a row per written table and season. Its column ``gaps`` counts the nulls in
+    The result has a row per written table and season. Its column ``gaps`` counts the nulls in
     the column that ``watched`` names for the feed.
     """
+    selected = F.lit(True) if season is None else F.col("season") == season
 
     def ingest_feed(feed: Feed) -> DataFrame:
-        rows, table = feed.fetch(lake.landing), f"{namespace}.{feed.name}"
-        written = ingest(lake, rows, feed.source, table)
+        rows, table = feed.fetch(lake.landing).where(selected), f"{namespace}.{feed.name}"
+        written = ingest(lake, rows, feed.source, table, keep_other_seasons=season is not None)
         if not written.skipped:
             require_bronze_tables(lake.bronze, namespace, [feed.name])
-        seasons = _read_back(lake, rows, table, written).groupBy("season")
+        seasons = _read_back(lake, rows, table, written).where(selected).groupBy("season")
         return seasons.agg(
             F.count("*").alias("row_count"),
             F.count_distinct(feed.id_column).alias("distinct_ids"),

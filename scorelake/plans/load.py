@@ -16,6 +16,8 @@ from scorelake.plans.definitions import Feed
 from scorelake.plans.ingest import lineage_rows, mirror_feeds
 from scorelake.plans.parallel import side_by_side
 from scorelake.quality.reconcile import compare_counts
+from scorelake.sinks.store import Store, in_partitions
+from scorelake.sinks.warehouse import Warehouse
 
 _LOG = logging.getLogger(__name__)
 
@@ -32,15 +34,26 @@ class Loaded:
     serving_rows: Counter[int | None]
 
 
-def load_table(lake: Lake, source: str, target: str, tolerance: float = 0.0) -> Loaded:
+def load_table(
+    lake: Lake, source: str, target: str, changed_only: bool = False, tolerance: float = 0.0
+) -> Loaded:
     """Replace serving table ``target`` with bronze table ``source``; the executors do the copy.
 
+    With ``changed_only``, seasons that have not been ingested since they were served stay as they
+    are. A database has no season partitions and always gets the whole table.
+
     Raises:
         DataQualityError: The copy lacks a lineage column, or a season's row count is off by
             more than the fraction ``tolerance``.
     """
     bronze = lake.bronze.read(source)
-    lake.serving.replace(bronze, target)
+    if changed_only and _has_season_partitions(lake.serving, target):
+        stale = _stale_seasons(bronze, lake.serving.read(target), lake.run_time)
+        rows = bronze.where(in_partitions("season", stale))
+        lake.serving.replace_partitions(rows, target, "season", emptied=stale)
+    else:
+        # Partitions cost a sort, which pays only where later loads can leave some of them alone.
+        lake.serving.replace(bronze, target, "season" if changed_only else None)
     served = lake.serving.read(target)
     if missing := missing_lineage(served):
         raise DataQualityError(f"{target} lacks the lineage columns {missing}.")
@@ -55,12 +68,12 @@ def load_table(lake: Lake, source: str, target: str, tolerance: float = 0.0) ->
 
 
 def load_tables(
-    lake: Lake, tables: Sequence[str], namespace: str, schema: str
+    lake: Lake, tables: Sequence[str], namespace: str, schema: str, changed_only: bool = False
 ) -> dict[str, Loaded]:
     """Load bronze ``tables`` of ``namespace`` side by side into serving ``schema``."""
 
     def load(table: str) -> Loaded:
-        return load_table(lake, f"{namespace}.{table}", f"{schema}.{table}")
+        return load_table(lake, f"{namespace}.{table}", f"{schema}.{table}", changed_only)
 
     return side_by_side(lake.spark, load, tables)
 
@@ -97,3 +110,17 @@ def load_feeds(
 
     reports = side_by_side(lake.spark, load_and_report, feeds).values()
     return report_frame(lake.spark, [row for rows in reports for row in rows], _REPORT)
+
+
+def _has_season_partitions(store: Store, table: str) -> bool:
+    in_warehouse = isinstance(store, Warehouse) and store.exists(table)
+    return in_warehouse and bool(store.partitions(table, "season"))
+
+
+def _stale_seasons(bronze: DataFrame, served: DataFrame, run_time: str) -> set[int | None]:
+    """The seasons that this run ingested, or whose rows per ingest differ between the tables."""
+    ours, theirs = (
+        set(rows.groupBy("season", "ingested_at").count().collect()) for rows in (bronze, served)
+    )
+    just_ingested = {ingest for ingest in ours if ingest.ingested_at == run_time}
+    return {ingest.season for ingest in (ours ^ theirs) | just_ingested}

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +13,19 @@ from scorelake.sinks.warehouse import Warehouse
 _EVENT = "task STRING, attempt INT, event STRING, row_count BIGINT"
 
 
+class Finished(NamedTuple):
+    """The attempt that completed a task, and how many rows the task wrote."""
+
+    attempt: int
+    row_count: int
+
+
 class Progress:
     """Opens the next attempt of one run of ``job``, knowing only what earlier attempts stored.
 
     Attributes:
         attempt: The number of this attempt, from 1.
-        finished: The row count of each task that this or an earlier attempt completed.
+        finished: When each task was last completed, in this or an earlier attempt.
     """
 
     def __init__(self, warehouse: Warehouse, job: str, run_id: str):
@@ -27,8 +35,10 @@ class Progress:
         self._journal = Journal(warehouse.spark, folder, _EVENT)
         events = sorted(self._journal.read().collect(), key=lambda event: event.attempt)
         self.attempt: int = events[-1].attempt + 1 if events else 1
-        self.finished: dict[str, int] = {
-            event.task: event.row_count for event in events if event.event == "finished"
+        self.finished = {
+            event.task: Finished(event.attempt, event.row_count)
+            for event in events
+            if event.event == "finished"
         }
 
     def start(self, tasks: Iterable[str]) -> None:
@@ -38,7 +48,7 @@ class Progress:
     def finish(self, task: str, row_count: int) -> None:
         """Note that ``task`` is done. Call this after its output is published, never before."""
         self._journal.add([(task, self.attempt, "finished", row_count)])
-        self.finished[task] = row_count
+        self.finished[task] = Finished(self.attempt, row_count)
 
     def tasks(self) -> DataFrame:
         """Per task: its ``starts``, the attempt it last ``finished_in`` and its ``row_count``."""

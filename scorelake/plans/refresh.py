@@ -25,7 +25,7 @@ class Refresh:
 
     Attributes:
         fetches: How to get the rows of each feed.
-        keep_other_seasons: Replace only the fetched seasons rather than whole tables.
+        keep_other_seasons: Ingest and load only the fetched seasons rather than whole tables.
     """
 
     lake: Lake
@@ -47,37 +47,43 @@ class Refresh:
     def resume(self, run_id: str) -> DataFrame:
         """Do the tasks that earlier attempts of ``run_id`` left unfinished.
 
-        A finished task is done again only if its table has gone missing since. The result has
-        one row per task, over all attempts.
+        A finished task is done again only if its table has gone missing or, for the load, if an
+        ingest was done after it. The result has one row per task, over all attempts.
         """
         progress = Progress(self.lake.warehouse, f"{self.sport}_refresh", run_id)
-        finished = progress.finished
-
-        def is_ingested(feed: Feed) -> bool:
-            if feed.name not in finished:
-                return False
-            return finished[feed.name] == 0 or self.lake.bronze.exists(f"{self.sport}.{feed.name}")
 
         def ingest_and_record(feed: Feed) -> None:
             progress.finish(feed.name, self._ingest(feed).row_count)
 
-        if pending := [feed for feed in self.fetches if not is_ingested(feed)]:
+        if pending := [feed for feed in self.fetches if not self._is_ingested(feed, progress)]:
             progress.start(feed.name for feed in pending)
             side_by_side(self.lake.spark, ingest_and_record, pending)
 
-        tables = [feed.name for feed in self.fetches if finished[feed.name]]
-        served = (self.lake.serving.exists(f"{self.sport.schema}.{table}") for table in tables)
-        if pending or _LOAD_TASK not in finished or not all(served):
+        tables = [feed.name for feed in self.fetches if progress.finished[feed.name].row_count]
+        if not self._is_loaded(tables, progress):
             progress.start([_LOAD_TASK])
             progress.finish(_LOAD_TASK, sum(load.row_count for load in self._load(tables).values()))
         return progress.tasks()
 
+    def _is_ingested(self, feed: Feed, progress: Progress) -> bool:
+        ingested = progress.finished.get(feed.name)
+        if ingested is None:
+            return False
+        return ingested.row_count == 0 or self.lake.bronze.exists(f"{self.sport}.{feed.name}")
+
+    def _is_loaded(self, tables: list[str], progress: Progress) -> bool:
+        loaded = progress.finished.get(_LOAD_TASK)
+        if loaded is None or loaded.attempt < max(progress.finished.values()).attempt:
+            return False
+        return all(self.lake.serving.exists(f"{self.sport.schema}.{table}") for table in tables)
+
     def _ingest(self, feed: Feed) -> Written:
         rows, table = self.fetches[feed](), f"{self.sport}.{feed.name}"
         return ingest(self.lake, rows, feed.source, table, self.keep_other_seasons)
 
     def _load(self, tables: list[str]) -> dict[str, Written]:
-        loads = load_tables(self.lake, tables, self.sport.name, self.sport.schema)
+        namespace, schema = self.sport.name, self.sport.schema
+        loads = load_tables(self.lake, tables, namespace, schema, self.keep_other_seasons)
         return {table: Written(loaded.serving_rows.total()) for table, loaded in loads.items()}
 
 

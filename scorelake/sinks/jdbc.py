@@ -33,7 +33,7 @@ class JdbcStore(Store):
         folded = short_name.upper() if url.startswith(_FOLD_TO_CAPITALS) else short_name.lower()
         return super().name(f"{namespace}.{folded}")
 
-    def replace(self, rows: DataFrame, table: str) -> Written:
+    def replace(self, rows: DataFrame, table: str, partition_by: str | None = None) -> Written:
         """Fill a new table and swap it in.
 
         Each task commits on its own, so one that is retried after its commit inserts its rows

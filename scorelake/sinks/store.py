@@ -25,6 +25,7 @@ class Written:
 
 
 SKIPPED = Written(0, skipped=True)
+_CREATING_NAMESPACE = Lock()
 
 
 class Store(ABC):
@@ -34,7 +35,6 @@ class Store(ABC):
         self.spark = spark
         self.catalog = identifier(catalog)
         self._suffix = f"_{identifier(environment)}" if environment else ""
-        self._creating = Lock()
 
     def namespace_name(self, namespace: str) -> str:
         """The full name of a namespace in this catalog and environment."""
@@ -59,12 +59,15 @@ class Store(ABC):
 
     def create_namespace(self, namespace: str) -> None:
         """Create ``namespace`` if it is missing. Databases refuse to do so twice at once."""
-        with self._creating:
+        with _CREATING_NAMESPACE:
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace_name(namespace)}")
 
     @abstractmethod
-    def replace(self, rows: DataFrame, table: str) -> Written:
-        """Create or replace ``table``. A write that fails leaves the earlier table in place."""
+    def replace(self, rows: DataFrame, table: str, partition_by: str | None = None) -> Written:
+        """Create or replace ``table``, with partitions if the store has any.
+
+        A write that fails leaves the earlier table in place.
+        """
 
     def store(self, rows: DataFrame, table: str) -> DataFrame:
         """Replace ``table`` with ``rows`` and return it as read back."""

@@ -2,6 +2,7 @@
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from scorelake.folders import absolute
 from scorelake.sources.schemas import LANDED_SCHEMAS
@@ -32,22 +33,17 @@ class Landing:
 
     def read(self, dataset: str) -> DataFrame:
         """The declared columns of ``dataset``."""
-        return self.spark.read.load(
-            self.path(dataset), self.file_format, LANDED_SCHEMAS[dataset], **self.options
-        )
+        return self._load(dataset, LANDED_SCHEMAS[dataset])
 
     def read_all_columns(self, dataset: str) -> DataFrame:
-        """``dataset`` with the schema of its files, so that a new column reaches bronze.
+        """The declared columns, followed by any others that the files have.
 
-        Text formats and folders without files have no schema of their own and get the declared one.
+        This way a column that a source adds reaches bronze before anybody has declared it.
         """
-        if self.file_format == "parquet":
-            try:
-                return self.spark.read.parquet(self.path(dataset), mergeSchema=True)
-            except AnalysisException as error:
-                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                    raise
-        return self.read(dataset)
+        declared = StructType.fromDDL(LANDED_SCHEMAS[dataset])
+        found = self._found_columns(dataset)
+        extra = [field for field in found if field.name.lower() not in declared.names]
+        return self._load(dataset, StructType([*declared, *extra]))
 
     def stream(self, dataset: str, max_bytes_per_batch: int = 256 * 1024**3) -> DataFrame:
         """The files that arrive in the folder of ``dataset`` or below it, as a stream.
@@ -64,3 +60,16 @@ class Landing:
             maxFileAge="36500d",
             **self.options,
         )
+
+    def _load(self, dataset: str, schema: StructType | str) -> DataFrame:
+        return self.spark.read.load(self.path(dataset), self.file_format, schema, **self.options)
+
+    def _found_columns(self, dataset: str) -> StructType:
+        """The columns that the files name themselves; none in text formats or empty folders."""
+        if self.file_format == "parquet":
+            try:
+                return self.spark.read.parquet(self.path(dataset), mergeSchema=True).schema
+            except AnalysisException as error:
+                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise
+        return StructType()

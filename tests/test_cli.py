@@ -1,5 +1,7 @@
 """The command line finds every job and hands it typed options."""
 
+from pathlib import Path
+
 import pytest
 
 from scorelake import cli
@@ -17,6 +19,11 @@ def test_every_job_has_a_help_page(capsys):
     assert jobs.keys() <= set(capsys.readouterr().out.split())
 
 
+def test_every_job_is_documented():
+    listed = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [job for job in cli.find_jobs() if f"`{job}`" not in listed] == []
+
+
 def test_a_job_runs_with_its_options_and_settings(spark, lake, tmp_path, settings):
     options = f"--teams AAB --table trial.games --environment {settings.environment}"
     output = ["--run-time", "2024-05-06T07:00:00", "--output", str(tmp_path / "result")]

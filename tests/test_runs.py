@@ -10,6 +10,7 @@ from scorelake.cross_sport.runs import refresh_all_sports
 from scorelake.errors import DataQualityError
 from scorelake.lake import Lake
 from scorelake.mlb import feeds, marts, runs, season_reports
+from scorelake.nhl import runs as nhl_runs
 from scorelake.plans.ingest import ingest
 from scorelake.plans.load import load_table
 from scorelake.plans.parallel import side_by_side
@@ -72,6 +73,40 @@ def test_an_ingest_replaces_the_table_or_its_season(spark, lake, tmp_path, setti
     assert lake.bronze.read("mlb.batting").count() == len(seasons)
 
 
+def test_one_season_of_a_sport_can_be_ingested_again(spark, lake, sample_zone, settings):
+    everything = nhl_runs.ingest(spark, sample_zone, settings=settings).toPandas()
+    later = replace(settings, run_time="2025-01-08T00:00:00")
+    again = nhl_runs.ingest(spark, sample_zone, season=2024, settings=later)
+    assert tuples(again) == sorted(everything.query("season == 2024").itertuples(index=False))
+    stamps = lake.bronze.read("nhl.schedules").select("season", "ingested_at").distinct()
+    unchanged = dict.fromkeys(everything.season, settings.run_time)
+    assert dict(tuples(stamps)) == unchanged | {2024: later.run_time}
+
+
+def test_a_weekly_run_that_keeps_other_seasons_does_not_copy_them(spark, lake, tmp_path, settings):
+    def refresh(season, run_time):
+        options = {"keep_other_seasons": True, "settings": replace(settings, run_time=run_time)}
+        runs.weekly_refresh(spark, str(tmp_path), season=season, **options)
+        return lake.serving.read("raw_mlb.batting")
+
+    land_baseball(tmp_path)
+    files_of_2023 = set(refresh(2023, "2023-11-01T00:00:00").inputFiles())
+    refresh(2024, "2024-11-01T00:00:00")
+    land(tmp_path, "mlb_batting", [stint(hr=21)])
+    served = refresh(2024, "2024-11-01T00:00:00")
+
+    assert tuples(served, "season", "hr") == [(2023, 10), (2024, 21)]
+    assert files_of_2023 < set(served.inputFiles())
+    assert lake.serving.partitions("raw_mlb.statcast", "season") == {2023, 2024}
+
+
+def test_a_load_of_changed_seasons_drops_those_that_bronze_lost(spark, lake):
+    for seasons in ([2023, 2024, None], [2024]):
+        ingest(lake, frame(spark, "season INT", *zip(seasons)), "trial", "mlb.batting")
+        load_table(lake, "mlb.batting", "raw_mlb.batting", changed_only=True)
+    assert tuples(lake.serving.read("raw_mlb.batting"), "season") == [(2024,)]
+
+
 def test_a_load_copies_every_value(spark, odd_zone, settings):
     lake = Lake(spark, odd_zone, settings)
     ingest(lake, feeds.STATCAST.fetch(lake.landing), "trial", "mlb.statcast")
@@ -82,7 +117,7 @@ def test_a_load_copies_every_value(spark, odd_zone, settings):
 def test_a_load_that_loses_rows_fails_beyond_its_tolerance(spark, lake, monkeypatch):
     ingest(lake, spark.range(10).selectExpr("id", "2024 AS season"), "trial", "mlb.batting")
     write = lake.serving.replace
-    monkeypatch.setattr(lake.serving, "replace", lambda rows, to: write(rows.where("id > 0"), to))
+    monkeypatch.setattr(lake.serving, "replace", lambda rows, *to: write(rows.where("id > 0"), *to))
     with pytest.raises(DataQualityError, match="does not match"):
         load_table(lake, "mlb.batting", "raw_mlb.batting")
     loaded = load_table(lake, "mlb.batting", "raw_mlb.batting", tolerance=0.1)

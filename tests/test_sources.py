@@ -41,6 +41,13 @@ def test_a_column_that_only_some_files_have_reaches_bronze(spark, lake, tmp_path
     assert tuples(stored, "player_id", "bat_speed") == [(1, None), (2, 71.5)]
 
 
+def test_a_fetch_time_without_a_zone_is_utc(spark, lake, tmp_path, settings):
+    naive = frame(spark, "season INT, fetched_at TIMESTAMP_NTZ", (2024, datetime(2024, 5, 5, 12)))
+    naive.write.parquet(lake.landing.path("mlb_batting"))
+    stored = runs.ingest_batting(spark, str(tmp_path), settings=settings)
+    assert tuples(stored, "fetched_at") == [(utc("2024-05-05T12:00:00"),)]
+
+
 def test_the_team_list_is_loaded_from_csv_under_its_own_header_only(lake, tmp_path):
     teams_csv = tmp_path / "teams.csv"
     teams_csv.write_text('abbrev,name,league,division\nAAA,"Éa, the ""A"" Club",North,East\n')
