@@ -1,6 +1,6 @@
 """Run any job from the command line or from a scheduler.
 
-A job is a public function whose first parameters are ``spark`` and ``landing_dir``. Its command
+A job is a function whose first parameters are ``spark`` and ``landing_dir``. Its command
 is its package and its name, its options are its keyword parameters and its help is its docstring,
 so a new job needs no change here.
 """

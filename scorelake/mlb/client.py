@@ -20,11 +20,10 @@ from scorelake.plans.ingest import Fetch
 from scorelake.sources.clients import fetch_frames
 
 # The codes under which the client knows the 30 major-league clubs.
-CLUB_CODES = tuple(
-    """
-    ARI ATL BAL BOS CHC CHW CIN CLE COL DET HOU KCR LAA LAD MIA
-    MIL MIN NYM NYY OAK PHI PIT SDP SEA SFG STL TBR TEX TOR WSN
-    """.split()
+CLUB_CODES = (
+    "ARI", "ATL", "BAL", "BOS", "CHC", "CHW", "CIN", "CLE", "COL", "DET",
+    "HOU", "KCR", "LAA", "LAD", "MIA", "MIL", "MIN", "NYM", "NYY", "OAK",
+    "PHI", "PIT", "SDP", "SEA", "SFG", "STL", "TBR", "TEX", "TOR", "WSN",
 )
 
 

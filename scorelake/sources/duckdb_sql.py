@@ -1,8 +1,7 @@
 """Pieces of DuckDB SQL that read the landed datasets.
 
 Each package has a module of this name, which states what its jobs return in plain SQL for a
-second engine. The tests compare the two; nothing imports these modules at run time, and they
-share no code with the Spark jobs.
+second engine. The tests compare the two; the jobs share no code with these modules.
 """
 
 DATASETS_WITH_VERSIONS = {

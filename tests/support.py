@@ -53,7 +53,9 @@ def land(folder: Path, dataset: str, rows: list[dict], part: str = "part") -> st
     assert all(row.keys() <= set(schema.names) for row in rows)
     target = folder / f"{dataset}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), target / f"{part}.parquet")
+    # Spark ignores names with a leading underscore, so a running stream never sees half a file.
+    pq.write_table(pa.Table.from_pylist(rows, schema), target / "_unfinished")
+    (target / "_unfinished").replace(target / f"{part}.parquet")
     return str(folder)
 
 

@@ -1,10 +1,14 @@
 """Every job that SQL can state returns what a second engine computes from the same files."""
 
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+
 import pytest
 
 from scorelake.cross_sport import duckdb_sql as cross_sport_sql
 from scorelake.cross_sport import runs as all_runs
 from scorelake.cross_sport import schedule
+from scorelake.folders import unique_name
 from scorelake.mlb import (
     audits,
     counts,
@@ -35,6 +39,7 @@ from scorelake.nhl import runs as nhl_runs
 from scorelake.nhl import staging as nhl_staging
 from scorelake.quality import duckdb_sql as quality_sql
 from scorelake.quality import feeds as feed_quality
+from scorelake.settings import DEFAULTS
 from tests.support import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -118,9 +123,26 @@ CASES = [
 NAMES = [f"{job.__module__.split('.')[1]}.{job.__name__}" for job, _ in CASES]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The future rows of each selected case. Small jobs mostly wait, so several run at a time."""
+
+    def run(job, zone):
+        return job(spark, zone, settings=replace(DEFAULTS, environment=unique_name())).toArrow()
+
+    selected = [test.callspec for test in request.session.items if "results" in test.fixturenames]
+    cases = [
+        (case.params["job"], request.getfixturevalue(f"{case.params['zone']}_zone"))
+        for case in selected
+    ]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("job", "sql"), CASES, ids=NAMES)
-def test_job_matches_its_sql(spark, settings, zone, job, sql):
-    assert_same_rows(job(spark, zone, settings=settings), duckdb_rows(sql, zone))
+def test_job_matches_its_sql(results, zone, job, sql):
+    assert_same_rows(results[job, zone].result(), duckdb_rows(sql, zone))
 
 
 def test_median_speeds_are_the_same_when_summed_in_bands(spark, zone, monkeypatch):

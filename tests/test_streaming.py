@@ -1,6 +1,8 @@
 """Streams end in the same tables whatever the order of deliveries, and survive a crash."""
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -105,3 +107,23 @@ def test_fetch_health_counts_late_responses_in_their_own_week(follow):
 def test_tables_exist_before_the_first_delivery(spark, tmp_path, settings, job):
     (tmp_path / f"{STREAMS[job]}.parquet").mkdir()
     assert job(spark, str(tmp_path), settings=settings).isEmpty()
+
+
+def test_a_stream_with_an_interval_follows_the_zone_until_stopped(spark, tmp_path, settings):
+    zone = land(tmp_path, "api_responses", [response("a", "{}")])
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(
+            responses.stream_fetch_health, spark, zone, every="1 second", settings=settings
+        )
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (stream,) = spark.streams.active
+        try:
+            stream.processAllAvailable()
+            land(tmp_path, "api_responses", [response("b", "{}")], part="later")
+            # The first wait can be ended by a look at the folder that was already under way.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+        finally:
+            stream.stop()
+    assert tuples(job.result(), "endpoint") == [("a",), ("b",)]
