@@ -79,5 +79,5 @@ def _in_fixed_layout(examples: DataFrame, key: Sequence[str]) -> DataFrame:
     jobs; with the number of tasks growing as a square root, the cost of starting them and the
     work in each stay in balance.
     """
-    tasks = math.isqrt(examples.count() // 5_000) + 1
+    tasks = 2 + math.isqrt(examples.count() // 2_000)
     return examples.repartition(tasks, *key).sortWithinPartitions(*key)

@@ -120,8 +120,9 @@ def apply_batting(lake: Lake, batting: DataFrame, table: str = CURRENT_BATTING)
             newest=F.max(F.unix_micros("fetched_at")),
         )
         if seen["rows"] or not started:
-            nearby = batting.where(F.col("season").isin(list(seen["seasons"])))
-            facts.merge(_recompute(nearby, touched, seen["rows"]), lake.run_time)
+            seasons = set(seen["seasons"])
+            nearby = batting.where(F.col("season").isin(seasons))
+            facts.merge(_recompute(nearby, touched, seen["rows"]), lake.run_time, seasons)
             marks.add([(seen["newest"],)])
     return facts.read_with_action(lake.run_time)
 

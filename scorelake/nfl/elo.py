@@ -6,8 +6,6 @@ are replayed in parallel, each within one task. Any larger league is replayed wi
 join per week, which is slower and gives the same numbers.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +15,7 @@ from scorelake.functions.aggregates import total
 from scorelake.lake import Lake
 from scorelake.nfl import staging
 from scorelake.operators.components import connected_components
+from scorelake.operators.frames import broadcast_if_small
 from scorelake.operators.games import ratable
 from scorelake.operators.scratch import Scratch
 from scorelake.settings import DEFAULTS, Settings
@@ -24,6 +23,7 @@ from scorelake.settings import DEFAULTS, Settings
 START_RATING = 1500.0
 # A lead of this many points means odds of ten to one.
 _TENFOLD_LEAD = 400
+_SIDES = ["home_team", "away_team"]
 _HISTORY = "team STRING, season INT, week INT, games INT, rating_before DOUBLE, rating_after DOUBLE"
 
 
@@ -45,46 +45,38 @@ def rating_history(games: DataFrame, k_factor: float, games_per_task: int = 500_
     Leagues of up to ``games_per_task`` are packed by hash into tasks of about that size.
     """
     spark, scratch = games.sparkSession, Scratch(games.sparkSession)
-    results = scratch.keep(
-        ratable(games).selectExpr(
-            "season",
-            "week",
-            "home_team",
-            "away_team",
-            "(signum(bigint(home_score) - away_score) + 1) / 2 AS outcome",
-        )
-    )
-    leagues = connected_components(results.select("home_team", "away_team"), scratch)
-    results = scratch.keep(results.join(leagues.toDF("home_team", "league"), "home_team"))
+    results = _results_by_league(games, scratch)
+    is_large = F.col("count") > games_per_task
     sizes, counted = scratch.keep_measured(
-        results.groupBy("league").count(),
-        games=total("count"),
-        large=F.count_if(F.col("count") > games_per_task),
+        results.groupBy("league").count(), games=total("count"), large=F.count_if(is_large)
     )
-
-    large = sizes.where(F.col("count") > games_per_task)
     tasks = max(spark.sparkContext.defaultParallelism, counted["games"] // games_per_task + 1)
-    history = (
-        results.join(large, "league", "left_anti")
-        .withColumn("task", F.pmod(F.xxhash64("league"), F.lit(tasks)).cast("int"))
-        .drop("league")
-        .repartitionById(tasks, "task")
-        .groupBy("task")
-        .applyInPandas(_replay_in_task(k_factor), _HISTORY)
-    )
     if not counted["large"]:
-        return history
-    in_large_leagues = results.join(large, "league", "left_semi")
-    return history.unionByName(_replay_by_joins(in_large_leagues, k_factor, scratch.folder))
+        return _replay_in_tasks(results, k_factor, tasks)
+
+    large = broadcast_if_small(sizes.where(is_large))
+    in_tasks = _replay_in_tasks(results.join(large, "league", "left_anti"), k_factor, tasks)
+    by_joins = _replay_by_joins(results.join(large, "league", "left_semi"), k_factor, scratch)
+    return in_tasks.unionByName(by_joins)
+
+
+def _results_by_league(games: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each game's ``league`` and its ``outcome`` for the home side: 1, 0.5 or 0."""
+    outcome = "(signum(bigint(home_score) - away_score) + 1) / 2 AS outcome"
+    results = scratch.keep(ratable(games).selectExpr("season", "week", *_SIDES, outcome))
+    leagues = connected_components(results.select(_SIDES), scratch)
+    return scratch.keep(results.join(leagues.toDF("home_team", "league"), "home_team"))
+
 
+def _replay_in_tasks(results: DataFrame, k_factor: float, tasks: int) -> DataFrame:
+    """Replay whole leagues in memory, each week as one step over arrays of all their games."""
 
-def _replay_in_task(k_factor: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    def replay(results: pd.DataFrame) -> pd.DataFrame:
-        sides, teams = pd.factorize(results[["home_team", "away_team"]].to_numpy().ravel())
-        sides, outcomes = sides.reshape(-1, 2), results["outcome"].to_numpy()
+    def replay(played: pd.DataFrame) -> pd.DataFrame:
+        sides, teams = pd.factorize(played[_SIDES].to_numpy().ravel())
+        sides, outcomes = sides.reshape(-1, 2), played["outcome"].to_numpy()
         ratings = np.full(len(teams), START_RATING)
         weeks = []
-        for (season, week), rows in sorted(results.groupby(["season", "week"]).indices.items()):
+        for (season, week), rows in sorted(played.groupby(["season", "week"]).indices.items()):
             home, away = sides[rows].T
             expected = 1 / (1 + 10 ** ((ratings[away] - ratings[home]) / _TENFOLD_LEAD))
             gains = k_factor * (outcomes[rows] - expected)
@@ -105,12 +97,14 @@ def _replay_in_task(k_factor: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
             )
         return pd.concat(weeks)
 
-    return replay
+    task = F.pmod(F.xxhash64("league"), F.lit(tasks)).cast("int")
+    packed = results.withColumn("task", task).drop("league").repartitionById(tasks, "task")
+    return packed.groupBy("task").applyInPandas(replay, _HISTORY)
 
 
-def _replay_by_joins(results: DataFrame, k_factor: float, folder: str) -> DataFrame:
+def _replay_by_joins(results: DataFrame, k_factor: float, scratch: Scratch) -> DataFrame:
     """Replay week by week. Each week's ratings are written, which also keeps the plan short."""
-    spark, by_week = results.sparkSession, ["season", "week"]
+    spark, folder, by_week = results.sparkSession, scratch.folder, ["season", "week"]
     results.hint("rebalance", *by_week).write.parquet(f"{folder}/results", partitionBy=by_week)
     results = spark.read.schema(results.schema).parquet(f"{folder}/results")
 

@@ -52,17 +52,19 @@ class CurrentTable:
     partition_by: str
     version: Sequence[str] = FETCH_ORDER
 
-    def merge(self, incoming: DataFrame, run_time: str) -> Merged:
+    def merge(self, incoming: DataFrame, run_time: str, reached: set[int] | None = None) -> Merged:
         """Insert unknown records and replace stored ones by strictly newer versions.
 
         Changes are found from the keys and versions of the partitions that ``incoming`` falls
-        into. Only partitions with a change are rewritten.
+        into. Unless those are given as ``reached``, finding them takes a pass of its own. Only
+        partitions with a change are rewritten.
         """
         newest = latest(incoming, self.key, self.version).withColumn("merged_at", F.lit(run_time))
         if not self.warehouse.exists(self.table):
             return self._create(newest)
 
-        reached = {value for (value,) in incoming.select(self.partition_by).distinct().collect()}
+        if reached is None:
+            reached = {row[0] for row in incoming.select(self.partition_by).distinct().collect()}
         with Scratch(self.warehouse.spark) as scratch:
             changes, tally = scratch.keep_measured(
                 self._changes(newest, self.read(reached)),

@@ -36,9 +36,9 @@ def stream_statcast(
 
     def write_batch(batch: DataFrame, batch_time: str) -> None:
         rows = as_bronze(batch, STATCAST.source, batch_time)
-        undatable = F.isnull("season")
+        undatable, span = F.isnull("season"), _span_of(batch)
         parts = {table: rows.where(~undatable), quarantine_table: rows.where(undatable)}
-        side_by_side(spark, lambda name: _append_unseen(lake.bronze, parts[name], name), parts)
+        side_by_side(spark, lambda to: _append_unseen(lake.bronze, parts[to], to, span), parts)
 
     run_stream(lake, pitches, table, write_batch, every)
     stored = {"bronze": lake.bronze.read(table), "quarantine": lake.bronze.read(quarantine_table)}
@@ -95,28 +95,23 @@ def game_lines(pitches: DataFrame) -> DataFrame:
     )
 
 
-def _append_unseen(store: PartitionedStore, rows: DataFrame, table: str) -> None:
-    """Append the deliveries that ``table`` lacks."""
+def _append_unseen(store: PartitionedStore, rows: DataFrame, table: str, span: Column) -> None:
+    """Append the deliveries that ``table`` lacks.
+
+    A repeat is an exact copy, so no stored row outside the ``span`` of ``rows`` needs to be read.
+    """
     unseen = latest(rows, _DELIVERY_KEY)
     if store.exists(table):
-        nearby = _span_of(rows)
-        if nearby is None:
-            return
-        unseen = unseen.join(store.read(table).where(nearby), _DELIVERY_KEY, "left_anti")
+        unseen = unseen.join(store.read(table).where(span), _DELIVERY_KEY, "left_anti")
     store.append(unseen, table, "season")
 
 
-def _span_of(rows: DataFrame) -> Column | None:
-    """A filter for the seasons, games and fetch times of ``rows``; None if there are no rows.
-
-    A repeat is an exact copy, so no stored row outside this span needs to be read.
-    """
+def _span_of(rows: DataFrame) -> Column:
+    """A filter for the games and fetch times of ``rows``, in their seasons or without one."""
     fetched = F.unix_micros("fetched_at")
     seasons, first_game, last_game, *fetch_times = rows.agg(
         F.collect_set("season"), F.min("game_pk"), F.max("game_pk"), F.min(fetched), F.max(fetched)
     ).first()
-    if first_game is None:
-        return None
     return (
         in_partitions("season", [*seasons, None])
         & F.col("game_pk").between(first_game, last_game)

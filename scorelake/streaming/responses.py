@@ -42,9 +42,10 @@ def stream_schedules(
     schedule = CurrentTable(lake.warehouse, table, ("sport", "game_id"), "shard", RECORD_ORDER)
 
     def write_batch(batch: DataFrame, batch_time: str) -> None:
-        # A merge reads its input twice, and parsing is the costly part.
+        # The shards of a batch are known only once its pages are parsed, which is the costly part.
         with Scratch(spark) as scratch:
-            schedule.merge(scratch.keep(batch), batch_time)
+            parsed, seen = scratch.keep_measured(batch, shards=F.collect_set("shard"))
+            schedule.merge(parsed, batch_time, set(seen["shards"]))
 
     run_stream(lake, games, table, write_batch, every)
     return schedule.read().select(games.drop(*RECORD_ORDER, "shard").columns)
