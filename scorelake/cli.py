@@ -24,7 +24,7 @@ from scorelake.settings import Settings
 
 Job = Callable[..., DataFrame]
 
-_SESSION_CONFIG = {
+SESSION_CONFIG = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has statistics, so filters on fetched_at skip files.
@@ -55,7 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("scorelake").setLevel(logging.INFO)
-    config = _SESSION_CONFIG | dict(override.split("=", 1) for override in overrides)
+    config = SESSION_CONFIG | dict(override.split("=", 1) for override in overrides)
     builder = SparkSession.builder.appName(f"scorelake {name}").config(map=config)
     spark = SparkSession.getActiveSession() or builder.getOrCreate()
     result = jobs[name](spark, settings=settings, **options)

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorelake.functions.quoting import utc_timestamp
 from scorelake.lake import Lake
 from scorelake.mlb import feeds, staging
 from scorelake.mlb.marts import SEASON_KEY, batting_seasons
@@ -59,16 +60,21 @@ def merge_statcast(
     spark: SparkSession,
     landing_dir: str,
     *,
+    fetched_since: str | None = None,
     table: str = CURRENT_PITCHES,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Merge the landed pitches into the table of current pitches, applying corrections.
 
     An unknown pitch is inserted, a stored one is replaced only by a later fetch, and nothing is
-    deleted. The job may be stopped and repeated at will.
+    deleted. The job may be stopped and repeated at will. ``fetched_since``, a UTC time, spares a
+    periodic run the files that earlier ones merged; an overlap does no harm.
     """
     lake = Lake(spark, landing_dir, settings)
-    return merge_pitches(lake, feeds.STATCAST.fetch(lake.landing), table)
+    pitches = feeds.STATCAST.fetch(lake.landing)
+    if fetched_since:
+        pitches = pitches.where(f"fetched_at >= {utc_timestamp(fetched_since)}")
+    return merge_pitches(lake, pitches, table)
 
 
 def refresh_batting_seasons(

@@ -48,3 +48,11 @@ def report_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Dat
 def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark a lookup table for broadcast if it has at most ``max_rows``; else it is shuffled."""
     return F.broadcast(lookup) if lookup.limit(max_rows + 1).count() <= max_rows else lookup
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join for shuffling.
+
+    Spark judges size from compressed files, and so takes millions of keys for a small table.
+    """
+    return rows.hint("merge")

@@ -60,17 +60,9 @@ def corrected_columns(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per column outside ``key``: in how many records a later fetch changed it.
 
     A record's first and last version are compared, and ``max_delay_days`` is the longest time
-    between two that differ. Records with one version are ruled out from their keys alone.
+    between two that differ. Rows with a null in the key are left out.
     """
     compared = [column for column in rows.columns if column not in (*key, "fetched_at")]
-    outer_versions = (
-        rows.groupBy(*key)
-        .agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
-        .where("first < last")
-        .selectExpr(*key, "explode(array(first, last)) AS fetched_at")
-        # Left partitioned by key, this side would keep Spark from splitting a hot key in the join.
-        .hint("rebalance")
-    )
     version = F.struct("fetched_at", *compared)
     changed = [
         (~F.col("first")[column].eqNullSafe(F.col("last")[column])).alias(column)
@@ -78,9 +70,10 @@ def corrected_columns(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     ]
     delay = F.expr(f"{_hours_between('first.fetched_at', 'last.fetched_at')} DIV 24 AS delay")
     return (
-        rows.join(outer_versions, [*key, "fetched_at"], "left_semi")
+        rows.dropna(subset=key)
         .groupBy(*key)
         .agg(F.min(version).alias("first"), F.max(version).alias("last"))
+        .where("first.fetched_at < last.fetched_at")
         .select(delay, *changed)
         .unpivot("delay", compared, "column_name", "changed")
         .groupBy("column_name")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.operators.conform import union_drifting
-from scorelake.operators.frames import BROADCAST_ROW_LIMIT
+from scorelake.operators.frames import BROADCAST_ROW_LIMIT, never_broadcast
 from scorelake.operators.ranking import FETCH_ORDER, latest
 from scorelake.operators.scratch import Scratch
 from scorelake.sinks.store import in_partitions
@@ -97,8 +97,9 @@ class CurrentTable:
 
     def _changes(self, newest: DataFrame, stored: DataFrame) -> DataFrame:
         version, held = F.struct(*self.version), F.col("held")
+        held_versions = never_broadcast(stored.select(*self.key, version.alias("held")))
         return (
-            newest.join(stored.select(*self.key, version.alias("held")), list(self.key), "left")
+            newest.join(held_versions, list(self.key), "left")
             .where(held.isNull() | (version > held))
             .withColumn("merge_action", F.when(held.isNull(), "inserted").otherwise("updated"))
             .drop("held")
@@ -111,7 +112,7 @@ class CurrentTable:
         if updated <= BROADCAST_ROW_LIMIT:
             kept = stored.join(F.broadcast(outdated), key, "left_anti")
         else:
-            kept = self._clustered(stored.join(outdated, key, "left_anti"))
+            kept = self._clustered(stored.join(never_broadcast(outdated), key, "left_anti"))
         merged = union_drifting([self._clustered(changes), kept])
         self.warehouse.replace_partitions(merged, self.table, self.partition_by)
 

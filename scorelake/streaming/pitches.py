@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scorelake.lake import Lake
 from scorelake.mlb.feeds import PITCH_KEY, STATCAST
 from scorelake.mlb.pitches import HITS, plausible_speed
-from scorelake.operators.frames import labelled_union, query
+from scorelake.operators.frames import labelled_union, never_broadcast, query
 from scorelake.operators.lineage import as_bronze
 from scorelake.operators.ranking import latest
 from scorelake.plans.parallel import side_by_side
@@ -102,7 +102,8 @@ def _append_unseen(store: PartitionedStore, rows: DataFrame, table: str, span: C
     """
     unseen = latest(rows, _DELIVERY_KEY)
     if store.exists(table):
-        unseen = unseen.join(store.read(table).where(span), _DELIVERY_KEY, "left_anti")
+        stored = never_broadcast(store.read(table).where(span))
+        unseen = unseen.join(stored, _DELIVERY_KEY, "left_anti")
     store.append(unseen, table, "season")
 
 

@@ -66,6 +66,13 @@ def test_a_correction_can_move_a_pitch_to_another_season(spark, tmp_path, settin
     ]
 
 
+def test_a_merge_can_skip_earlier_fetches(spark, tmp_path, settings):
+    zone = land(tmp_path, "mlb_statcast", [pitch(), pitch(game_pk=2, fetched_at=JUNE)])
+    since = JUNE.replace(tzinfo=None).isoformat()
+    merged = incremental.merge_statcast(spark, zone, fetched_since=since, settings=settings)
+    assert tuples(merged, "game_pk") == [(2,)]
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
 def test_increments_equal_a_rebuild(spark, tmp_path, settings, monkeypatch, broadcast_limit):
     def refresh(run_time):

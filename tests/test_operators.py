@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from scorelake.operators.components import connected_components
 from scorelake.operators.conform import conform, select_nested, union_drifting
 from scorelake.operators.cumulative import banded_running_totals, running_totals
-from scorelake.operators.frames import broadcast_if_small, query
+from scorelake.operators.frames import broadcast_if_small, never_broadcast, query
 from scorelake.operators.ranking import latest, top
 from scorelake.operators.scratch import Scratch
 from tests.support import assert_same_rows, frame, physical_plan, session_config, tuples, utc
@@ -126,6 +126,12 @@ def test_only_a_small_lookup_is_broadcast(spark):
         assert "Broadcast" not in plan(max_rows=4)
 
 
+def test_a_side_that_looks_small_can_be_kept_from_broadcast(spark):
+    assert "Broadcast" in physical_plan(spark.range(9).join(spark.range(5), "id"))
+    shuffled = spark.range(9).join(never_broadcast(spark.range(5)), "id")
+    assert "Broadcast" not in physical_plan(shuffled)
+
+
 def test_scratch_space_lies_in_the_shared_folder_and_removes_only_itself(spark):
     neighbour = Scratch(spark).keep(spark.range(2))
     with Scratch(spark) as scratch:
