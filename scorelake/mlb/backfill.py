@@ -1,5 +1,7 @@
 """Load the whole pitch history into bronze in steps that survive a stop."""
 
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ def backfill_statcast(
     *,
     run_id: str,
     max_seasons: int | None = None,
+    seasons_per_step: int = 1,
     table: str = "mlb.statcast",
     quarantine_table: str = "quarantine.mlb_statcast",
     settings: Settings = DEFAULTS,
@@ -31,6 +34,9 @@ def backfill_statcast(
     nothing is lost or doubled. ``max_seasons`` ends an attempt early, which spreads a long
     backfill over several quiet hours; the attempt without it completes the run.
 
+    A step reads only the files whose dates can fall into it. If every file holds dates of all
+    seasons, a larger ``seasons_per_step`` saves scans, at the price of redoing more after a stop.
+
     The result describes each season done so far and, with a null season, the quarantine.
     """
     lake = Lake(spark, landing_dir, settings)
@@ -40,11 +46,14 @@ def backfill_statcast(
 
     held = lake.bronze.partitions(table, "season") if lake.bronze.exists(table) else set()
     done = {season for season in held if str(season) in progress.finished}
-    seasons = {season for (season,) in pitches.select("season").distinct().collect()} - {None}
-    for season in sorted(seasons - done)[:max_seasons]:
-        rows = pitches.where(feeds.played_between(f"{season}-01-01", f"{season}-12-31"))
-        written = ingest(lake, rows, source, table, keep_other_seasons=True)
-        progress.finish(str(season), written.row_count)
+    sizes = dict(pitches.groupBy("season").count().collect())
+    pending = sorted(sizes.keys() - done - {None})[:max_seasons]
+    for seasons in batched(pending, seasons_per_step):
+        in_range = feeds.played_between(f"{seasons[0]}-01-01", f"{seasons[-1]}-12-31")
+        rows = pitches.where(in_range & F.col("season").isin(*seasons))
+        ingest(lake, rows, source, table, keep_other_seasons=True)
+        for season in seasons:
+            progress.finish(str(season), sizes[season])
 
     quarantined = _QUARANTINE_TASK in progress.finished and lake.bronze.exists(quarantine_table)
     if max_seasons is None and not quarantined:

@@ -4,6 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from scorelake.errors import DataQualityError
+from scorelake.folders import on_file_system
 from scorelake.lake import Lake
 from scorelake.operators.frames import report_frame
 from scorelake.settings import utc_now
@@ -22,6 +24,12 @@ def run_stream(
     Without ``every``, this returns once all files that have landed are processed. With an
     interval such as ``"5 minutes"``, it keeps looking for new ones until the query is stopped.
     """
+    checkpoint = lake.warehouse.progress_folder(table)
+    if not _is_stored(lake, table) and _has_finished_batches(lake, checkpoint):
+        raise DataQualityError(
+            f"{table} is gone, but {checkpoint} says that input has reached it. "
+            "Restore the table, or start afresh under another name."
+        )
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
         write_batch(batch, utc_now() if every else lake.run_time)
@@ -30,7 +38,7 @@ def run_stream(
     running = (
         stream.writeStream.foreachBatch(on_batch)
         .outputMode(output_mode)
-        .option("checkpointLocation", lake.warehouse.progress_folder(table))
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )
@@ -39,5 +47,14 @@ def run_stream(
     finally:
         running.stop()
     # Until the first file lands there is no batch, but readers already need the table.
-    if not (lake.warehouse.exists(table) or lake.bronze.exists(table)):
+    if not _is_stored(lake, table):
         on_batch(report_frame(lake.spark, [], stream.schema.toDDL()), 0)
+
+
+def _is_stored(lake: Lake, table: str) -> bool:
+    return lake.warehouse.exists(table) or lake.bronze.exists(table)
+
+
+def _has_finished_batches(lake: Lake, checkpoint: str) -> bool:
+    files, commits = on_file_system(lake.spark, f"{checkpoint}/commits/[0-9]*")
+    return bool(files.globStatus(commits))

@@ -8,6 +8,7 @@ import pytest
 
 from scorelake.cross_sport.schedule import build_daily_schedule
 from scorelake.errors import DataQualityError
+from scorelake.mlb import runs
 from scorelake.mlb.audits import audit_responses
 from scorelake.mlb.leaderboards import ingest_batter_leaderboard
 from scorelake.mlb.teams import check_team_list
@@ -16,7 +17,8 @@ from scorelake.quality import checks
 from scorelake.quality.bronze import check_bronze_tables, require_bronze_tables
 from scorelake.quality.model_tests import Outcome, run_tests
 from scorelake.quality.reconcile import compare_contents
-from tests.rows import JULY, JUNE, MAY, game, listing, response
+from scorelake.quality.stored import audit_bronze, audit_serving
+from tests.rows import JULY, JUNE, MAY, game, land_baseball, listing, response
 from tests.support import frame, land, team_list, tuples, utc
 
 CODES = [team["abbrev"] for team in team_list()]
@@ -128,6 +130,17 @@ def test_reconciling_finds_changes_that_keep_the_count(spark):
     ]
 
 
+def test_audits_find_a_sport_never_ingested_and_an_ingest_never_loaded(spark, tmp_path, settings):
+    zone = land_baseball(tmp_path)
+    runs.weekly_refresh(spark, zone, settings=settings)
+    runs.ingest_batting(spark, zone, season=2023, keep_other_seasons=True, settings=settings)
+
+    bronze = audit_bronze(spark, zone, sports=["mlb", "nba"], settings=settings)
+    assert tuples(bronze, "sport", "passed") == 4 * [("mlb", True)] + 3 * [("nba", False)]
+    stale = audit_serving(spark, zone, sports=["mlb"], settings=settings).where("!contents_match")
+    assert tuples(stale, "table_name", "season", "missing_rows") == [("batting", 2023, 1)]
+
+
 @pytest.mark.parametrize(
     "codes", [CODES[1:], [*CODES, "ZZZ"], [*CODES[1:], CODES[1]], [*CODES[1:], "Aa"]]
 )

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from scorelake.errors import DataQualityError
 from scorelake.streaming import pitches, responses, runner
 from tests.rows import JULY, JUNE, MAY, pitch, response
 from tests.support import land, tuples, utc
@@ -109,6 +110,14 @@ def test_tables_exist_before_the_first_delivery(spark, tmp_path, settings, job):
     assert job(spark, str(tmp_path), settings=settings).isEmpty()
 
 
+def test_a_stream_does_not_go_on_without_its_table(spark, lake, tmp_path, settings):
+    zone = land(tmp_path, "mlb_statcast", [pitch()])
+    pitches.stream_statcast(spark, zone, table="mlb.live", settings=settings)
+    spark.sql(f"DROP TABLE {lake.bronze.name('mlb.live')}")
+    with pytest.raises(DataQualityError, match="mlb.live is gone"):
+        pitches.stream_statcast(spark, zone, table="mlb.live", settings=settings)
+
+
 def test_a_stream_with_an_interval_follows_the_zone_until_stopped(spark, tmp_path, settings):
     zone = land(tmp_path, "api_responses", [response("a", "{}")])
     with ThreadPoolExecutor() as pool:
