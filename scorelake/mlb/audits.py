@@ -25,7 +25,8 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     ``missing_columns`` and ``ok``. A bad line has more or fewer fields than its header.
     """
     is_csv, answered = F.col("endpoint").isin(*_CSV_ENDPOINTS), F.col("http_status") == 200
-    parsed = responses.where(F.col("endpoint").isin(*_CSV_ENDPOINTS, *_JSON_ENDPOINTS)).withColumns(
+    pages = responses.where(F.col("endpoint").isin(*_CSV_ENDPOINTS, *_JSON_ENDPOINTS))
+    parsed = pages.hint("rebalance").withColumns(
         {
             "header": F.when(answered & is_csv, F.expr(csv_header("body"))),
             "lines": F.when(answered & is_csv, F.expr(csv_lines("body"))),

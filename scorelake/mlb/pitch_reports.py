@@ -17,6 +17,7 @@ from scorelake.operators.ranking import latest
 from scorelake.operators.scratch import materialize
 from scorelake.settings import DEFAULTS, Settings
 
+# Up to this many distinct speeds, one task may sort all those of a pitcher's pitch type.
 FEW_SPEEDS = 10_000
 _PERCENTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -50,7 +51,9 @@ def pitcher_arsenal(
     if _has_few_speeds(feeds.STATCAST.read(lake)):
         ranked = running_totals(per_speed, group, "speed", ["timed"])
     else:
-        ranked = banded_running_totals(materialize(per_speed), group, "speed", ["timed"], 0.01)
+        ranked = banded_running_totals(
+            materialize(per_speed), group, "speed", ["timed"], band_width=0.01
+        )
 
     in_the_middle = "timed > 0 AND timed_overall / 2 BETWEEN timed_below AND timed_below + timed"
     per_type = ranked.groupBy(*group).agg(
@@ -83,7 +86,9 @@ def batted_ball_profile(
 ) -> DataFrame:
     """Describe each batter's contact per season and rank the qualified by hard-hit rate.
 
-    A ball is hit hard from 95 mph. A barrel leaves at 98 mph or more, at 26 to 30 degrees.
+    A ball is hit hard from 95 mph. A barrel leaves at 98 mph or more, at 26 to 30 degrees. The
+    percentile is the share of the season's qualified batters whose rate is no higher; it is null
+    for a batter with fewer than ``min_batted_balls``.
     """
     pitches = staging.STATCAST.read(Lake(spark, landing_dir, settings))
     barrel = "exit_speed_mph >= 98 AND launch_angle BETWEEN 26 AND 30"
@@ -101,7 +106,9 @@ def batted_ball_profile(
     qualifies = F.col("batted_balls") >= min_batted_balls
     qualified = profiles.where(qualifies)
     per_rate = qualified.groupBy("season", "hard_hit_rate").agg(F.count("*").alias("batters"))
-    counted = banded_running_totals(per_rate, ["season"], "hard_hit_rate", ["batters"], 0.001)
+    counted = banded_running_totals(
+        per_rate, ["season"], "hard_hit_rate", ["batters"], band_width=0.001
+    )
     ranks = counted.selectExpr(
         "season",
         "hard_hit_rate",

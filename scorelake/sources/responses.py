@@ -1,7 +1,10 @@
 """SQL that unpacks landed web responses into one row per record.
 
-Each page is parsed once, inside the task that scans it. Every record keeps the season that was
-asked for and the columns of ``RECORD_ORDER``, which decide between versions of a record.
+Parsing a page costs far more than moving it, and the pages of one endpoint tend to lie in few
+files. They are therefore spread evenly over the tasks, and then each is parsed once.
+
+Every record keeps the season that was asked for and the columns of ``RECORD_ORDER``, which decide
+between versions of a record.
 """
 
 from collections.abc import Mapping
@@ -51,5 +54,5 @@ def json_records(
 def _pages(responses: str, endpoint: str, content: str) -> str:
     return f"""(
         SELECT response_id, season, fetched_at, {content}
-        FROM {responses}
-        WHERE endpoint = {literal(endpoint)} AND http_status = 200)"""
+        FROM (SELECT /*+ REBALANCE */ * FROM {responses}
+              WHERE endpoint = {literal(endpoint)} AND http_status = 200))"""
