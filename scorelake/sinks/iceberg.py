@@ -1,8 +1,11 @@
 """Bronze tables in an Apache Iceberg catalog, for sessions that have the Iceberg runtime."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
 
-from scorelake.sinks.store import SKIPPED, PartitionedStore, Written, split_name, write_counted
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from scorelake.sinks.store import SKIPPED, PartitionedStore, Written, split_name
 
 
 class IcebergStore(PartitionedStore):
@@ -20,7 +23,7 @@ class IcebergStore(PartitionedStore):
             writer = writer.tableProperty("write.spark.accept-any-schema", "true")
             (writer.partitionedBy(partition_by) if partition_by else writer).createOrReplace()
 
-        return write_counted(rows, write)
+        return _write_counted(rows, write)
 
     def replace_partitions(self, rows: DataFrame, table: str, partition_by: str) -> Written:
         if rows.isEmpty():
@@ -31,7 +34,7 @@ class IcebergStore(PartitionedStore):
         def write(counted: DataFrame) -> None:
             counted.writeTo(self.name(table)).option("mergeSchema", "true").overwritePartitions()
 
-        return write_counted(rows, write)
+        return _write_counted(rows, write)
 
     def append(self, rows: DataFrame, table: str, partition_by: str | None = None) -> None:
         if self.exists(table):
@@ -44,3 +47,10 @@ class IcebergStore(PartitionedStore):
         if "partition" not in listed.columns or listed.select("partition.*").columns != [column]:
             return set()
         return {value for (value,) in listed.select("partition.*").collect()}
+
+
+def _write_counted(rows: DataFrame, write: Callable[[DataFrame], None]) -> Written:
+    """Hand ``rows`` to ``write`` and count them as they pass."""
+    observation = Observation()
+    write(rows.observe(observation, F.count("*").alias("row_count")))
+    return Written(observation.get["row_count"])

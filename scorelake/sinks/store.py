@@ -1,11 +1,11 @@
 """What jobs need from a catalog of tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake.functions.quoting import identifier
@@ -110,10 +110,3 @@ def in_partitions(column: str, values: Collection[int | None]) -> Column:
     value = F.col(column)
     listed = value.isNotNull() & value.isin([known for known in values if known is not None])
     return listed | value.isNull() if None in values else listed
-
-
-def write_counted(rows: DataFrame, write: Callable[[DataFrame], None]) -> Written:
-    """Hand ``rows`` to ``write`` and count them as they pass."""
-    observation = Observation()
-    write(rows.observe(observation, F.count("*").alias("row_count")))
-    return Written(observation.get["row_count"])

@@ -62,7 +62,8 @@ def stream_fetch_health(
 ) -> DataFrame:
     """Keep weekly failure rates per endpoint, to notice when a source starts to block or fail.
 
-    The stream's state is one row per endpoint and week, whatever the volume of responses.
+    The stream's state is one row per endpoint and week, whatever the volume of responses. Start
+    it with a low ``spark.sql.shuffle.partitions``, since every batch commits a store for each.
     """
     lake = Lake(spark, landing_dir, settings)
     weeks = weekly_health(lake.landing.stream("api_responses"), alert_above)

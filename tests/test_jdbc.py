@@ -4,7 +4,9 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriterV2
 
+from scorelake.errors import DataQualityError
 from scorelake.lake import Lake
 from scorelake.nfl import feeds
 from scorelake.nhl import duckdb_sql, runs
@@ -39,6 +41,11 @@ def test_a_table_is_read_in_parallel_and_whole(spark, lake):
     assert_same_rows(served, ids)
 
 
+def test_tables_without_ids_to_cut_by_are_read_too(spark, lake):
+    for rows in (spark.range(0), spark.sql("SELECT 2024 AS season")):
+        assert_same_rows(lake.serving.store(rows, "raw_nfl.ids"), rows)
+
+
 def test_a_failed_load_leaves_the_earlier_table_and_nothing_else(spark, lake):
     lake.serving.replace(spark.range(2), "raw_nfl.ids")
     with pytest.raises(PySparkException, match="broke off"):
@@ -48,6 +55,15 @@ def test_a_failed_load_leaves_the_earlier_table_and_nothing_else(spark, lake):
     assert tuples(lake.serving.read("raw_nfl.ids")) == [(0,), (1,)]
 
 
+def test_rows_that_a_retried_task_inserted_twice_are_never_served(spark, lake, monkeypatch):
+    lake.serving.replace(spark.range(1), "raw_nfl.ids")
+    append = DataFrameWriterV2.append
+    monkeypatch.setattr(DataFrameWriterV2, "append", lambda rows: (append(rows), append(rows)))
+    with pytest.raises(DataQualityError, match="6 rows instead of 3"):
+        lake.serving.replace(spark.range(3), "raw_nfl.ids")
+    assert tuples(lake.serving.read("raw_nfl.ids")) == [(0,)]
+
+
 def test_marts_are_built_from_the_database(spark, settings):
     zone = sample_dir("sf0.001")
     report = runs.rebuild_marts(spark, zone, settings=settings)

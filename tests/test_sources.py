@@ -19,6 +19,7 @@ from scorelake.mlb.client import CLUB_CODES
 from scorelake.mlb.teams import CLUB_COUNT, TEAMS, load_team_seed
 from scorelake.sources.clients import fetch_frames
 from scorelake.sources.landing import Landing
+from scorelake.sources.seeds import read_seed, write_seed
 from tests.rows import stint
 from tests.support import assert_same_rows, duckdb_rows, frame, land, sample_dir, tuples, utc
 
@@ -58,6 +59,19 @@ def test_the_team_list_is_loaded_from_csv_under_its_own_header_only(lake, tmp_pa
     assert tuples(TEAMS.stored(lake)) == [("AAA", 'Éa, the "A" Club', "North", "East")]
 
 
+def test_a_seed_keeps_its_text_to_the_letter(spark, tmp_path):
+    schema = "code STRING, name STRING"
+    rows = frame(spark, schema, ("A", ' a "b",\nc '), ("B", ""), ("C", None))
+    write_seed(rows, str(tmp_path / "seed"))
+    assert_same_rows(read_seed(spark, str(tmp_path / "seed"), schema), rows)
+
+
+def test_a_folder_without_files_is_an_empty_fetch(spark, lake, tmp_path, settings):
+    (tmp_path / "mlb_batting.parquet").mkdir()
+    assert runs.ingest_batting(spark, str(tmp_path), settings=settings).isEmpty()
+    assert not lake.bronze.exists("mlb.batting")
+
+
 def test_answers_keep_their_types_values_and_gaps(spark):
     noon = datetime(2024, 4, 1, 12, 0, 0, 123456)
     columns = {
