@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake.errors import DataQualityError
-from scorelake.folders import unique_name
 from scorelake.functions.quoting import literal, quoted
-from scorelake.sinks.store import Store, Written, split_name
+from scorelake.sinks.store import Store, Written, spare_name, split_name
 
 _FOLD_TO_CAPITALS = ("jdbc:db2:", "jdbc:derby:", "jdbc:h2:")
 
@@ -39,21 +38,19 @@ class JdbcStore(Store):
         Each task commits on its own, so one that is retried after its commit inserts its rows
         twice. The new table therefore takes over only if it holds exactly the expected count.
         """
-        name = self.name(table)
-        incoming = f"{name}__{unique_name()}"
+        incoming = spare_name(table)
         self.create_namespace(split_name(table)[0])
-        rows.limit(0).writeTo(incoming).create()
+        rows.limit(0).writeTo(self.name(incoming)).create()
         try:
-            writer = rows.writeTo(incoming)
+            writer = rows.writeTo(self.name(incoming))
             writer.options(numPartitions=self.connections, batchsize=self.batch_size).append()
-            expected, arrived = rows.count(), self.spark.table(incoming).count()
+            expected, arrived = rows.count(), self.spark.table(self.name(incoming)).count()
             if arrived != expected:
                 raise DataQualityError(f"{table} received {arrived} rows instead of {expected}.")
+            self._swap_in(incoming, table)
         except Exception:
-            self.spark.sql(f"DROP TABLE {incoming}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(incoming)}")
             raise
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"ALTER TABLE {incoming} RENAME TO {name.partition('.')[2]}")
         return Written(arrived)
 
     def read(self, table: str) -> DataFrame:

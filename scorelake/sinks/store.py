@@ -8,6 +8,7 @@ from threading import Lock
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorelake.folders import unique_name
 from scorelake.functions.quoting import identifier
 
 
@@ -74,6 +75,24 @@ class Store(ABC):
         self.replace(rows, table)
         return self.read(table)
 
+    def _swap_in(self, incoming: str, table: str) -> None:
+        """Rename ``incoming`` to ``table``. The earlier table is dropped only if that works."""
+        if not self.exists(table):
+            self._rename(incoming, table)
+            return
+        outgoing = spare_name(table)
+        self._rename(table, outgoing)
+        try:
+            self._rename(incoming, table)
+        except BaseException:
+            self._rename(outgoing, table)
+            raise
+        self.spark.sql(f"DROP TABLE {self.name(outgoing)}")
+
+    def _rename(self, table: str, to: str) -> None:
+        within_catalog = self.name(to).removeprefix(f"{self.catalog}.")
+        self.spark.sql(f"ALTER TABLE {self.name(table)} RENAME TO {within_catalog}")
+
 
 class PartitionedStore(Store):
     """A store whose tables can be partitioned by an integer column."""
@@ -105,6 +124,11 @@ def split_name(table: str) -> tuple[str, str]:
     return identifier(namespace), identifier(short_name)
 
 
+def spare_name(table: str) -> str:
+    """An unused name beside ``table``, for a version on its way in or out."""
+    return f"{table}__{unique_name()}"
+
+
 def in_partitions(column: str, values: Collection[int | None]) -> Column:
     """Whether a row lies in one of the given partitions, of which null can be one."""
     value = F.col(column)

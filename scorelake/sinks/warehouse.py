@@ -18,7 +18,14 @@ from pyspark.sql.types import StructField, StructType
 from scorelake.folders import absolute, unique_name
 from scorelake.functions.quoting import identifier, literal
 from scorelake.operators.conform import align, common_schema
-from scorelake.sinks.store import SKIPPED, PartitionedStore, Written, in_partitions, split_name
+from scorelake.sinks.store import (
+    SKIPPED,
+    PartitionedStore,
+    Written,
+    in_partitions,
+    spare_name,
+    split_name,
+)
 
 # The name that Spark gives to the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -91,8 +98,7 @@ class Warehouse(PartitionedStore):
         The table is defined in full under a name of its own and only then takes over, so no
         reader sees it with some of its partitions missing.
         """
-        name = self.name(table)
-        incoming = f"{name}__{unique_name()}"
+        incoming = spare_name(table)
         clauses = [f"USING {file_format}", f"LOCATION {literal(location)}"]
         if partition_by:
             clauses.append(f"PARTITIONED BY ({identifier(partition_by)})")
@@ -100,11 +106,10 @@ class Warehouse(PartitionedStore):
             pairs = ", ".join(f"{key} {literal(value)}" for key, value in options.items())
             clauses.append(f"OPTIONS ({pairs})")
         self.create_namespace(split_name(table)[0])
-        self.spark.sql(f"CREATE TABLE {incoming} ({columns}) {' '.join(clauses)}")
+        self.spark.sql(f"CREATE TABLE {self.name(incoming)} ({columns}) {' '.join(clauses)}")
         if partition_by:
-            self.spark.sql(f"ALTER TABLE {incoming} RECOVER PARTITIONS")
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"ALTER TABLE {incoming} RENAME TO {name.partition('.')[2]}")
+            self.spark.sql(f"ALTER TABLE {self.name(incoming)} RECOVER PARTITIONS")
+        self._swap_in(incoming, table)
 
     def replace(
         self, rows: DataFrame, table: str, partition_by: str | None = None, skip_empty: bool = False

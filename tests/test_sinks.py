@@ -1,5 +1,7 @@
 """Tables are replaced and merged without ever being seen half-written."""
 
+from itertools import count
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -34,6 +36,18 @@ def files_of(warehouse, partition):
     return {name for name in warehouse.read(TABLE).inputFiles() if f"/{partition}/" in name}
 
 
+def stop_at_second(clause, spark, monkeypatch):
+    """Interrupt the second statement from now on that has ``clause``."""
+    run_sql, seen = spark.sql, count(1)
+
+    def run_or_stop(statement):
+        if clause in statement and next(seen) == 2:
+            raise KeyboardInterrupt
+        return run_sql(statement)
+
+    monkeypatch.setattr(spark, "sql", run_or_stop)
+
+
 @pytest.mark.parametrize("partition_by", [None, "season"])
 def test_a_failed_write_leaves_the_earlier_table(spark, warehouse, partition_by):
     warehouse.replace(frame(spark, SCORES, (1, 5, 2023)), TABLE, partition_by)
@@ -42,6 +56,13 @@ def test_a_failed_write_leaves_the_earlier_table(spark, warehouse, partition_by)
     assert tuples(warehouse.read(TABLE)) == [(1, 5, 2023)]
 
 
+def test_a_failed_swap_brings_the_earlier_table_back(spark, warehouse, two_seasons, monkeypatch):
+    stop_at_second("RENAME TO", spark, monkeypatch)
+    with pytest.raises(KeyboardInterrupt):
+        warehouse.replace(frame(spark, SCORES, (3, 7, 2024)), TABLE, "season")
+    assert tuples(warehouse.read(TABLE)) == two_seasons
+
+
 def test_a_table_can_be_replaced_from_its_own_rows(spark, warehouse):
     stored = warehouse.store(frame(spark, "id INT", (1,)), TABLE)
     stored = warehouse.store(stored.selectExpr("id + 1 AS id"), TABLE)
@@ -129,16 +150,7 @@ def test_a_merge_takes_only_newer_versions(spark, current, monkeypatch, broadcas
 
 def test_a_merge_stopped_between_partitions_is_completed_by_the_next(spark, current, monkeypatch):
     incoming = frame(spark, VERSIONS, (1, "new", 6, 0), (3, "new", 6, 1))
-    run_sql, swaps = spark.sql, []
-
-    def stop_at_second_swap(statement):
-        if "SET LOCATION" in statement:
-            swaps.append(statement)
-            if len(swaps) == 2:
-                raise KeyboardInterrupt
-        return run_sql(statement)
-
-    monkeypatch.setattr(spark, "sql", stop_at_second_swap)
+    stop_at_second("SET LOCATION", spark, monkeypatch)
     with pytest.raises(KeyboardInterrupt):
         current.merge(incoming, "tuesday")
     assert tuples(current.read(), "id") == [(1,), (2,), (3,)]
