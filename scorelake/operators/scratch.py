@@ -34,6 +34,13 @@ class Scratch:
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
+    def keep_files(self, rows: DataFrame, **options: object) -> list[str]:
+        """Compute ``rows`` now and return their Parquet files, for tasks that open them by name."""
+        path = f"{self.folder}/{unique_name()}"
+        rows.write.options(**options).parquet(path)
+        found = rows.sparkSession.read.schema(rows.schema).parquet(path).inputFiles()
+        return sorted(f"{path}/{file.rpartition('/')[2]}" for file in found)
+
     def keep_measured(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
         """:meth:`keep`, and the values of aggregates that are taken in the same pass."""
         observation = Observation()
