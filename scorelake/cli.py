@@ -24,6 +24,7 @@ from scorelake.settings import Settings
 
 Job = Callable[..., DataFrame]
 
+_JOB_PACKAGES = ("mlb", "nfl", "nba", "nhl", "cross_sport", "quality", "streaming")
 SESSION_CONFIG = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -37,11 +38,13 @@ SESSION_CONFIG = {
 def find_jobs() -> dict[str, Job]:
     """Every job of the library, under names such as ``mlb.weekly_refresh``."""
     jobs = {}
-    for found in pkgutil.walk_packages(scorelake.__path__, "scorelake."):
-        for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
-            leading = list(inspect.signature(function).parameters)[:2]
-            if function.__module__ == found.name and leading == ["spark", "landing_dir"]:
-                jobs[f"{found.name.split('.')[1]}.{name}"] = function
+    for package in _JOB_PACKAGES:
+        folders = import_module(f"scorelake.{package}").__path__
+        for found in pkgutil.iter_modules(folders, f"scorelake.{package}."):
+            for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
+                leading = list(inspect.signature(function).parameters)[:2]
+                if function.__module__ == found.name and leading == ["spark", "landing_dir"]:
+                    jobs[f"{package}.{name}"] = function
     return dict(sorted(jobs.items()))
 
 

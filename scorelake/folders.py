@@ -1,7 +1,6 @@
 """Folders that every executor can reach."""
 
 import os
-import tempfile
 import uuid
 from urllib.parse import urlparse
 
@@ -12,16 +11,19 @@ from pyspark.sql import SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may go without one; it gets a temporary folder.
+    Only a single-machine session may go without one; it uses Spark's warehouse folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return absolute(folder)
     if not context.master.startswith("local"):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="scorelake-"))
-    return context.getCheckpointDir()
+    return warehouse_folder(spark)
+
+
+def warehouse_folder(spark: SparkSession) -> str:
+    """The folder in which Spark keeps lasting tables."""
+    return absolute(spark.conf.get("spark.sql.warehouse.dir"))
 
 
 def on_file_system(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:

@@ -7,8 +7,8 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 
 from scorelake.errors import DataQualityError
-from scorelake.folders import shared_folder
-from scorelake.settings import DEFAULTS, Settings
+from scorelake.folders import warehouse_folder
+from scorelake.settings import DEFAULTS, Settings, default_run_time
 from scorelake.sinks.iceberg import IcebergStore
 from scorelake.sinks.jdbc import JdbcStore
 from scorelake.sinks.store import PartitionedStore, Store
@@ -23,14 +23,14 @@ class Lake:
 
     def __init__(self, spark: SparkSession, landing_dir: str, settings: Settings = DEFAULTS):
         self.spark = spark
-        self.settings = settings
-        self.run_time = settings.run_time
+        self.run_time = settings.run_time or default_run_time()
+        self.settings = replace(settings, run_time=self.run_time)
         self.landing = Landing(spark, landing_dir, settings.landing_format)
 
     @cached_property
     def warehouse(self) -> Warehouse:
         """Staging views, marts, features, models and logs."""
-        root = self.settings.warehouse_dir or f"{shared_folder(self.spark)}/scorelake"
+        root = self.settings.warehouse_dir or f"{warehouse_folder(self.spark)}/scorelake"
         return Warehouse(self.spark, root, self.settings.environment)
 
     @cached_property

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorelake.lake import Lake
 from scorelake.mlb import feeds, marts, staging
-from scorelake.mlb.client import client_fetches
 from scorelake.mlb.teams import TEAMS, load_team_seed
 from scorelake.plans.definitions import Feed, Sport
 from scorelake.plans.ingest import Fetch, ingest_and_read
@@ -104,9 +103,17 @@ def ingest_schedules(
 
 
 def landed_fetches(
-    landing: Landing, season: int = SEASON, first_day: str = FIRST_DAY, last_day: str = LAST_DAY
+    landing: Landing,
+    season: int = SEASON,
+    first_day: str | None = None,
+    last_day: str | None = None,
 ) -> dict[Feed, Fetch]:
-    """What the weekly run takes from each landed feed."""
+    """What the weekly run takes from each landed feed.
+
+    Where a season's opening and closing day are not known, its whole year is fetched.
+    """
+    first_day = first_day or (FIRST_DAY if season == SEASON else f"{season}-01-01")
+    last_day = last_day or (LAST_DAY if season == SEASON else f"{season}-12-31")
     return {
         feeds.STATCAST: partial(feeds.fetch_pitches, landing, first_day, last_day),
         feeds.BATTING: partial(feeds.fetch_season, landing, feeds.BATTING, season),
@@ -123,17 +130,14 @@ def weekly_refresh(
     first_day: str | None = None,
     last_day: str | None = None,
     keep_other_seasons: bool = False,
-    client: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Run the four ingests of a season side by side and then, if all succeeded, the serving load.
 
-    The rows come from the landing zone or, given a ``client`` such as ``pybaseball``, straight
-    from the sources. A feed without rows is skipped in both stages. The result has a row per
-    stage and table.
+    A feed without rows is skipped in both stages. The result has a row per stage and table.
     """
     lake = Lake(spark, landing_dir, settings)
-    fetches = _fetches(lake, client, season, first_day, last_day)
+    fetches = landed_fetches(lake.landing, season, first_day, last_day)
     return Refresh(lake, MLB, fetches, keep_other_seasons).run()
 
 
@@ -146,7 +150,6 @@ def resumable_refresh(
     first_day: str | None = None,
     last_day: str | None = None,
     keep_other_seasons: bool = False,
-    client: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Run the weekly refresh so that a retry under the same ``run_id`` skips finished tasks.
@@ -155,7 +158,7 @@ def resumable_refresh(
     week's tables until all four are in. The result has a row per task, over all attempts.
     """
     lake = Lake(spark, landing_dir, settings)
-    fetches = _fetches(lake, client, season, first_day, last_day)
+    fetches = landed_fetches(lake.landing, season, first_day, last_day)
     return Refresh(lake, MLB, fetches, keep_other_seasons).resume(run_id)
 
 
@@ -191,14 +194,3 @@ def rebuild_marts(
     lake = Lake(spark, landing_dir, settings)
     load_team_seed(lake, teams_csv)
     return rebuild(lake, MLB)
-
-
-def _fetches(
-    lake: Lake, client: str | None, season: int, first_day: str | None, last_day: str | None
-) -> dict[Feed, Fetch]:
-    """Where a season's opening and closing day are not known, its whole year is fetched."""
-    first_day = first_day or (FIRST_DAY if season == SEASON else f"{season}-01-01")
-    last_day = last_day or (LAST_DAY if season == SEASON else f"{season}-12-31")
-    if client:
-        return client_fetches(lake.spark, client, season, first_day, last_day)
-    return landed_fetches(lake.landing, season, first_day, last_day)

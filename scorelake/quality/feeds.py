@@ -165,17 +165,17 @@ def source_freshness(
 
     An endpoint that only answers with errors has loaded nothing and is reported as such.
     """
-    landing = Lake(spark, landing_dir, settings).landing
+    lake = Lake(spark, landing_dir, settings)
     limits = {"warn_after_hours": warn_after_hours, "error_after_hours": error_after_hours}
     feeds = {
-        feed.landed: freshness(landing.read(feed.landed), settings.run_time, **limits)
+        feed.landed: freshness(lake.landing.read(feed.landed), lake.run_time, **limits)
         for feed in ROW_FEEDS
     }
-    responses = landing.read("api_responses").selectExpr(
+    responses = lake.landing.read("api_responses").selectExpr(
         "'api_responses.' || endpoint AS source_name",
         "if(http_status = 200, fetched_at, NULL) AS fetched_at",
     )
-    endpoints = freshness(responses, settings.run_time, by=["source_name"], **limits)
+    endpoints = freshness(responses, lake.run_time, by=["source_name"], **limits)
     return labelled_union(feeds, "source_name").unionByName(endpoints)
 
 

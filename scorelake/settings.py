@@ -1,6 +1,7 @@
 """Where a run keeps its tables, what it builds on and which moment it stamps on them."""
 
-from dataclasses import dataclass, field
+import os
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 
@@ -9,25 +10,31 @@ def utc_now() -> str:
     return datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%S.%f")
 
 
+def default_run_time() -> str:
+    """Now, unless a scheduler names the time of its run in ``SCORELAKE_RUN_TIME``."""
+    return os.environ.get("SCORELAKE_RUN_TIME") or utc_now()
+
+
 @dataclass(frozen=True, kw_only=True)
 class Settings:
     """Options that every job shares.
 
     Attributes:
         run_time: The moment of the run in UTC, as ISO text without an offset. It becomes
-            ``ingested_at`` and is the time that freshness is measured against.
+            ``ingested_at`` and is the time that freshness is measured against. By default each
+            job takes :func:`default_run_time` when it starts.
         warehouse_dir: Shared folder for tables, models and logs. By default it lies in the
-            folder named by ``spark.checkpoint.dir``.
+            folder named by ``spark.sql.warehouse.dir``.
         environment: Suffix for every namespace, so that ``ci`` writes ``mlb_ci.batting``.
-        from_stored: Build on the layers that earlier runs stored, as scheduled runs do.
-            Otherwise a job derives all it needs from the landed files and so runs on its own.
+        from_stored: Build views, marts, reports and models on the layers that earlier runs
+            stored. Otherwise such a job derives all it needs from the landed files.
         strict: Stop on findings that would otherwise be logged as warnings.
         landing_format: File format of the landed feeds: parquet, json or csv.
         iceberg_catalog: An Iceberg catalog of the session that holds the bronze tables.
         jdbc_catalog: A JDBC catalog of the session that holds the serving schemas.
     """
 
-    run_time: str = field(default_factory=utc_now)
+    run_time: str | None = None
     warehouse_dir: str | None = None
     environment: str | None = None
     from_stored: bool = False
@@ -37,9 +44,8 @@ class Settings:
     jdbc_catalog: str | None = None
 
     def __post_init__(self) -> None:
-        if datetime.fromisoformat(self.run_time).tzinfo:
+        if self.run_time and datetime.fromisoformat(self.run_time).tzinfo:
             raise ValueError(f"The run time {self.run_time} must be in UTC, without an offset.")
 
 
-# A job called without settings runs as of the close of 2024, so its output can be reproduced.
-DEFAULTS = Settings(run_time="2025-01-01T00:00:00")
+DEFAULTS = Settings()

@@ -1,18 +1,16 @@
 """One Spark session for all tests, with separate tables for each, and shared landing zones."""
 
 from collections.abc import Iterator
-from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from scorelake.folders import unique_name
 from scorelake.lake import Lake
-from scorelake.settings import DEFAULTS, Settings
+from scorelake.settings import Settings
 from scorelake.sources.schemas import LANDED_SCHEMAS
 from tests.odd_feeds import land_odd_feeds
-from tests.support import land, sample_dir
+from tests.support import land, own_settings, sample_dir
 
 # On a few rows, compiling and bookkeeping take longer than the queries themselves.
 _MANY_SMALL_QUERIES = {
@@ -48,8 +46,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def settings() -> Settings:
-    """The default settings in an environment that no other test writes to."""
-    return replace(DEFAULTS, environment=unique_name())
+    """Settings with a fixed time, in an environment that no other test writes to."""
+    return own_settings()
 
 
 @pytest.fixture

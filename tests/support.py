@@ -14,7 +14,9 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorelake.folders import unique_name
 from scorelake.operators.frames import report_frame
+from scorelake.settings import Settings
 from scorelake.sources.schemas import LANDED_SCHEMAS
 
 
@@ -23,6 +25,11 @@ def sample_dir(scale: str = "sf0.01") -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def own_settings() -> Settings:
+    """Settings as of the close of 2024, in an environment that no other test writes to."""
+    return Settings(run_time="2025-01-01T00:00:00", environment=unique_name())
+
+
 def utc(iso_time: str) -> datetime:
     """A moment in UTC."""
     return datetime.fromisoformat(iso_time).replace(tzinfo=UTC)

@@ -1,14 +1,12 @@
 """Every job that SQL can state returns what a second engine computes from the same files."""
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
 
 import pytest
 
 from scorelake.cross_sport import duckdb_sql as cross_sport_sql
 from scorelake.cross_sport import runs as all_runs
 from scorelake.cross_sport import schedule
-from scorelake.folders import unique_name
 from scorelake.mlb import (
     audits,
     counts,
@@ -39,8 +37,7 @@ from scorelake.nhl import runs as nhl_runs
 from scorelake.nhl import staging as nhl_staging
 from scorelake.quality import duckdb_sql as quality_sql
 from scorelake.quality import feeds as feed_quality
-from scorelake.settings import DEFAULTS
-from tests.support import assert_same_rows, duckdb_rows
+from tests.support import assert_same_rows, duckdb_rows, own_settings
 
 CASES = [
     (mlb_runs.ingest_statcast, mlb_sql.STATCAST_INGEST_SQL),
@@ -128,7 +125,7 @@ def results(request, spark):
     """The future rows of each selected case. Small jobs mostly wait, so several run at a time."""
 
     def run(job, zone):
-        return job(spark, zone, settings=replace(DEFAULTS, environment=unique_name())).toArrow()
+        return job(spark, zone, settings=own_settings()).toArrow()
 
     selected = [test.callspec for test in request.session.items if "results" in test.fixturenames]
     cases = [

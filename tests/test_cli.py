@@ -5,8 +5,9 @@ from pathlib import Path
 import pytest
 
 from scorelake import cli
+from scorelake.lake import Lake
 from scorelake.ml.boosting import Boosting
-from scorelake.settings import Settings
+from scorelake.settings import Settings, utc_now
 from tests.rows import land_baseball
 from tests.support import tuples
 
@@ -38,16 +39,24 @@ def test_hyperparameters_override_the_jobs_own_and_the_run_time_is_now(spark, mo
 
     def train(spark, landing_dir, *, boosting: Boosting = Boosting(trees=5), settings):
         """Train nothing."""
-        seen.update(boosting=boosting, run_time=settings.run_time)
+        seen.update(boosting=boosting, run_time=Lake(spark, landing_dir, settings).run_time)
         return spark.range(1)
 
     monkeypatch.setattr(cli, "find_jobs", lambda: {"train": train})
-    before = Settings().run_time
+    monkeypatch.delenv("SCORELAKE_RUN_TIME", raising=False)
+    before = utc_now()
     cli.main(["train", "zone", "--boosting", '{"max_depth": 9}'])
     assert seen["boosting"] == Boosting(max_depth=9, trees=5)
     assert seen["run_time"] >= before
 
 
+def test_a_job_without_settings_runs_now_or_at_the_time_of_its_scheduler(spark, monkeypatch):
+    monkeypatch.delenv("SCORELAKE_RUN_TIME", raising=False)
+    assert utc_now() <= Lake(spark, "zone").run_time <= utc_now()
+    monkeypatch.setenv("SCORELAKE_RUN_TIME", "2024-05-06T07:00:00")
+    assert Lake(spark, "zone").run_time == "2024-05-06T07:00:00"
+
+
 def test_a_required_option_must_be_given(capsys):
     with pytest.raises(SystemExit, match="2"):
         cli.main(["mlb.backfill_statcast", "zone"])

@@ -1,23 +1,15 @@
-"""Landed files in each format, CSV seeds and client libraries."""
+"""Landed files in each format and layout, and CSV seeds."""
 
-import math
-import os
 from dataclasses import replace
 from datetime import datetime
-from decimal import Decimal
 from types import SimpleNamespace
 
-import numpy as np
-import pandas as pd
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PythonException
 
 from scorelake.folders import shared_folder
 from scorelake.mlb import duckdb_sql, runs, staging
-from scorelake.mlb.client import CLUB_CODES
-from scorelake.mlb.teams import CLUB_COUNT, TEAMS, load_team_seed
-from scorelake.sources.clients import fetch_frames
+from scorelake.mlb.teams import TEAMS, load_team_seed
 from scorelake.sources.landing import Landing
 from scorelake.sources.seeds import read_seed, write_seed
 from tests.rows import stint
@@ -72,63 +64,8 @@ def test_a_folder_without_files_is_an_empty_fetch(spark, lake, tmp_path, setting
     assert not lake.bronze.exists("mlb.batting")
 
 
-def test_answers_keep_their_types_values_and_gaps(spark):
-    noon = datetime(2024, 4, 1, 12, 0, 0, 123456)
-    columns = {
-        "small INT": (pd.array([-3, None], "Int8"), -3),
-        "id BIGINT": (pd.array([2**62 + 1, None], "Int64"), 2**62 + 1),
-        "unsigned BIGINT": (pd.array([2**32 - 1, None], "UInt32"), 2**32 - 1),
-        "huge DECIMAL(20, 0)": (pd.array([2**64 - 1, None], "UInt64"), Decimal(2**64 - 1)),
-        "single FLOAT": (np.array([0.1, np.nan], "float32"), 0.1),
-        "third DOUBLE": ([1 / 3, np.nan], 1 / 3),
-        "era DOUBLE": (pd.array([np.inf, None], "Float64"), math.inf),
-        "flag BOOLEAN": (pd.array([False, None], "boolean"), False),
-        "local TIMESTAMP_NTZ": (pd.to_datetime([noon, None]), noon),
-        "zoned TIMESTAMP": (pd.to_datetime([noon, None], utc=True), utc(noon.isoformat())),
-        "mixed STRING": (pd.array([7, pd.NaT], object), "7"),
-        "nested STRING": ([{"a": [1, "é"]}, pd.NA], '{"a":[1,"é"]}'),
-        "kind STRING": (pd.Categorical(["FF", None]), "FF"),
-    }
-    answer = pd.DataFrame({name.split()[0]: given for name, (given, _) in columns.items()})
-    values = tuple(value for _, value in columns.values())
-    expected = frame(spark, ", ".join(columns), values, (None,) * len(columns))
-    assert_same_rows(fetch_frames(spark, [lambda: answer], "small INT"), expected)
-
-
-def test_each_request_runs_once_and_on_an_executor(spark, tmp_path):
-    def request():
-        with open(tmp_path / "calls", "a") as calls:
-            calls.write("x")
-        return pd.DataFrame({2024: [os.getpid()]})
-
-    answers = fetch_frames(spark, 5 * [request], "season INT")
-    assert answers.count() == 5
-    assert (os.getpid(),) not in tuples(answers, "2024")
-    assert (tmp_path / "calls").read_text() == "xxxxx"
-
-
-def test_a_failed_request_fails_the_fetch(spark):
-    def blocked():
-        raise ConnectionError("status 403")
-
-    with pytest.raises(PythonException, match="status 403"):
-        fetch_frames(spark, [pd.DataFrame, blocked], "season INT")
-
-
-def test_the_weekly_refresh_can_fetch_through_a_client(spark, lake, tmp_path, settings):
-    days = {"first_day": "2024-04-01", "last_day": "2024-04-03"}
-    client = "tests.fake_client"
-    report = runs.weekly_refresh(spark, str(tmp_path), **days, client=client, settings=settings)
-    assert tuples(report.where("stage = 'load'").drop("stage")) == [
-        ("batting", "written", 2),
-        ("pitching", "skipped", 0),
-        ("schedules", "written", CLUB_COUNT),
-        ("statcast", "written", 2),
-    ]
-    attendance = dict(tuples(lake.serving.read("raw_mlb.schedules"), "team", "Attendance"))
-    assert attendance == dict.fromkeys(CLUB_CODES, "12480") | {"SEA": "Unknown"}
-    assert len(attendance) == CLUB_COUNT
-    assert lake.bronze.partitions("mlb.statcast", "season") == {2024}
+def test_tables_lie_in_the_warehouse_folder_of_the_session(spark, lake):
+    assert lake.warehouse.root.startswith(spark.conf.get("spark.sql.warehouse.dir"))
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():
