@@ -7,6 +7,10 @@ _JSON_KINDS = {
     "BIGINT": "= 'BIGINT'",
     "DOUBLE": "RLIKE '^(BIGINT|DECIMAL|DOUBLE)'",
 }
+# Options for from_json: standard JSON only, but without limits on its size.
+_STREAMING = """
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'maxStringLen', '2147483647', 'maxNumLen', '2147483647', 'maxNestingDepth', '2147483647'"""
 
 
 def csv_header(body: str) -> str:
@@ -34,9 +38,16 @@ def json_object(body: str, fields: str) -> str:
     A part of the wrong shape becomes null and leaves its neighbours intact. Spark's parser
     ignores whatever follows the first value, so the body is parsed as the head of a list
     whose second element must come out as it was put in.
+
+    That parser also refuses a sound page that is very large or repeats a key. Such a page is read
+    by the streaming parser, for which a part of the wrong shape is an error.
     """
-    wrapped = f"""try_parse_json('[' || {body} || ',{{"end_of_body":true}}]')"""
-    pair = f"try_cast({wrapped} AS ARRAY<STRUCT<{fields}, end_of_body BOOLEAN>>)"
+    wrapped = f"""'[' || {body} || ',{{"end_of_body":true}}]'"""
+    shape = f"ARRAY<STRUCT<{' '.join(fields.split())}, end_of_body BOOLEAN>>"
+    skimmed = f"from_json({wrapped}, 'ARRAY<STRUCT<end_of_body BOOLEAN>>', map({_STREAMING}))"
+    streamed = f"from_json({wrapped}, '{shape}', map({_STREAMING}, 'mode', 'FAILFAST'))"
+    pair = f"""coalesce(try_cast(try_parse_json({wrapped}) AS {shape}),
+                        if(get({skimmed}, 1).end_of_body, {streamed}, NULL))"""
     return f"transform(array({pair}), pair -> if(get(pair, 1).end_of_body, pair[0], NULL))[0]"
 
 

@@ -1,6 +1,5 @@
 """Gradient-boosted trees from MLlib."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,6 +11,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_EXAMPLES_PER_TASK = 100_000
+
 
 @dataclass(frozen=True)
 class Problem:
@@ -75,9 +76,7 @@ def _in_fixed_layout(examples: DataFrame, key: Sequence[str]) -> DataFrame:
     """Spread examples evenly, in an order that depends on nothing but themselves.
 
     MLlib picks its candidate splits from a sample of each partition, so otherwise the same
-    examples would give another model whenever their files changed. Training is hundreds of short
-    jobs; with the number of tasks growing as a square root, the cost of starting them and the
-    work in each stay in balance.
+    examples would give another model whenever their files changed.
     """
-    tasks = 2 + math.isqrt(examples.count() // 2_000)
+    tasks = 2 + examples.count() // _EXAMPLES_PER_TASK
     return examples.repartition(tasks, *key).sortWithinPartitions(*key)

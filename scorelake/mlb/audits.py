@@ -13,7 +13,7 @@ from scorelake.settings import DEFAULTS, Settings
 
 _CSV_ENDPOINTS = (BATTERS.endpoint, PITCHERS.endpoint)
 _JSON_ENDPOINTS = (counts.HITTING.endpoint, counts.PITCHING.endpoint)
-_JSON_OUTLINE = "stats ARRAY<STRUCT<splits ARRAY<VARIANT>>>"
+_JSON_OUTLINE = "stats ARRAY<STRUCT<splits ARRAY<STRUCT<player STRUCT<id VARIANT>>>>>"
 _EXPECTED_HEADER = f"array({', '.join(map(literal, ('pa', *CONTACT_METRICS)))})"
 _UNUSABLE = "verdict IN ('http_error', 'unparsable')"
 

@@ -17,8 +17,6 @@ from scorelake.operators.ranking import latest
 from scorelake.operators.scratch import materialize
 from scorelake.settings import DEFAULTS, Settings
 
-# Up to this many distinct speeds, one task may sort all those of a pitcher's pitch type.
-FEW_SPEEDS = 10_000
 _PERCENTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -48,12 +46,7 @@ def pitcher_arsenal(
         )
         .withColumn("timed", F.expr("if(speed IS NULL, 0, pitches)"))
     )
-    if _has_few_speeds(feeds.STATCAST.read(lake)):
-        ranked = running_totals(per_speed, group, "speed", ["timed"])
-    else:
-        ranked = banded_running_totals(
-            materialize(per_speed), group, "speed", ["timed"], band_width=0.01
-        )
+    ranked = banded_running_totals(materialize(per_speed), group, "speed", ["timed"], band_width=1)
 
     in_the_middle = "timed > 0 AND timed_overall / 2 BETWEEN timed_below AND timed_below + timed"
     per_type = ranked.groupBy(*group).agg(
@@ -283,9 +276,3 @@ def distinct_matchups(
         .rollup("season")
         .agg(F.sum("row_count").alias("row_count"), *estimates)
     )
-
-
-def _has_few_speeds(statcast: DataFrame) -> bool:
-    """Whether speeds take few values, as they do while trackers report tenths of a mile an hour."""
-    distinct = F.approx_count_distinct(plausible_speed("release_speed"))
-    return statcast.agg(distinct).first()[0] <= FEW_SPEEDS

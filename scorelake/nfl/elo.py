@@ -1,29 +1,21 @@
 """Elo ratings, carried from week to week through all seasons.
 
-Weeks have to be replayed in order, but teams that are not linked by any chain of games never
-affect each other. Such leagues are found first. Those with a counted, moderate number of games
-are replayed in parallel, each within one task. Any larger league is replayed with a distributed
-join per week, which is slower and gives the same numbers.
+Weeks have to be replayed in order, each as a distributed join. A team's new rating is filed under
+the next week in which it plays, so a week reads and writes only the ratings of its own teams.
 """
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorelake.functions.aggregates import total
 from scorelake.lake import Lake
 from scorelake.nfl import staging
-from scorelake.operators.components import connected_components
-from scorelake.operators.frames import broadcast_if_small
-from scorelake.operators.games import ratable
-from scorelake.operators.scratch import Scratch
+from scorelake.operators.games import ratable, team_games
+from scorelake.operators.scratch import Scratch, materialize
 from scorelake.settings import DEFAULTS, Settings
 
 START_RATING = 1500.0
 # A lead of this many points means odds of ten to one.
 _TENFOLD_LEAD = 400
-_SIDES = ["home_team", "away_team"]
 _HISTORY = "team STRING, season INT, week INT, games INT, rating_before DOUBLE, rating_after DOUBLE"
 
 
@@ -39,98 +31,62 @@ def elo_ratings(
     return rating_history(games, k_factor)
 
 
-def rating_history(games: DataFrame, k_factor: float, games_per_task: int = 500_000) -> DataFrame:
-    """The ratings that follow from staged ``games``; a week's games all use the week's start.
-
-    Leagues of up to ``games_per_task`` are packed by hash into tasks of about that size.
-    """
-    spark, scratch = games.sparkSession, Scratch(games.sparkSession)
-    results = _results_by_league(games, scratch)
-    is_large = F.col("count") > games_per_task
-    sizes, counted = scratch.keep_measured(
-        results.groupBy("league").count(), games=total("count"), large=F.count_if(is_large)
+def rating_history(games: DataFrame, k_factor: float) -> DataFrame:
+    """The ratings that follow from staged ``games``; a week's games all use the week's start."""
+    spark = games.sparkSession
+    with Scratch(spark) as scratch:
+        by_week, ratings = f"{scratch.folder}/meetings", f"{scratch.folder}/ratings"
+        meetings = scratch.keep(_meetings(games))
+        turns = scratch.keep(_turns(meetings))
+        meetings = meetings.join(turns, ["team", "season", "week"])
+        meetings.hint("rebalance", "turn").write.parquet(by_week, partitionBy="turn")
+        newcomers = turns.where("is_first").select(
+            "team", F.lit(START_RATING).alias("rating_after"), F.col("turn").alias("next_turn")
+        )
+        newcomers.write.parquet(ratings, partitionBy="next_turn")
+
+        for *_, turn in sorted(turns.select("season", "week", "turn").distinct().collect()):
+            played = spark.read.schema(meetings.schema).parquet(f"{by_week}/turn={turn}")
+            before = spark.read.schema(_HISTORY).parquet(f"{ratings}/next_turn={turn}")
+            _play_week(before, played, k_factor).write.parquet(ratings, "append", "next_turn")
+        history = spark.read.schema(_HISTORY).parquet(ratings, recursiveFileLookup=True)
+        return materialize(history.where("games > 0"))
+
+
+def _meetings(games: DataFrame) -> DataFrame:
+    """A team's games against each opponent in each week, and its wins, of which a tie is half."""
+    return (
+        team_games(ratable(games), "season", "week")
+        .groupBy("team", "season", "week", "opponent")
+        .agg(
+            F.count("*").alias("games"),
+            F.expr("sum(signum(points_for - points_against) + 1) / 2 AS wins"),
+        )
     )
-    tasks = max(spark.sparkContext.defaultParallelism, counted["games"] // games_per_task + 1)
-    if not counted["large"]:
-        return _replay_in_tasks(results, k_factor, tasks)
-
-    large = broadcast_if_small(sizes.where(is_large))
-    in_tasks = _replay_in_tasks(results.join(large, "league", "left_anti"), k_factor, tasks)
-    by_joins = _replay_by_joins(results.join(large, "league", "left_semi"), k_factor, scratch)
-    return in_tasks.unionByName(by_joins)
-
-
-def _results_by_league(games: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each game's ``league`` and its ``outcome`` for the home side: 1, 0.5 or 0."""
-    outcome = "(signum(bigint(home_score) - away_score) + 1) / 2 AS outcome"
-    results = scratch.keep(ratable(games).selectExpr("season", "week", *_SIDES, outcome))
-    leagues = connected_components(results.select(_SIDES), scratch)
-    return scratch.keep(results.join(leagues.toDF("home_team", "league"), "home_team"))
-
-
-def _replay_in_tasks(results: DataFrame, k_factor: float, tasks: int) -> DataFrame:
-    """Replay whole leagues in memory, each week as one step over arrays of all their games."""
-
-    def replay(played: pd.DataFrame) -> pd.DataFrame:
-        sides, teams = pd.factorize(played[_SIDES].to_numpy().ravel())
-        sides, outcomes = sides.reshape(-1, 2), played["outcome"].to_numpy()
-        ratings = np.full(len(teams), START_RATING)
-        weeks = []
-        for (season, week), rows in sorted(played.groupby(["season", "week"]).indices.items()):
-            home, away = sides[rows].T
-            expected = 1 / (1 + 10 ** ((ratings[away] - ratings[home]) / _TENFOLD_LEAD))
-            gains = k_factor * (outcomes[rows] - expected)
-            active, slots = np.unique(np.concatenate([home, away]), return_inverse=True)
-            before = ratings[active]
-            ratings[active] += np.bincount(slots, np.concatenate([gains, -gains]))
-            weeks.append(
-                pd.DataFrame(
-                    {
-                        "team": teams[active],
-                        "season": season,
-                        "week": week,
-                        "games": np.bincount(slots),
-                        "rating_before": before,
-                        "rating_after": ratings[active],
-                    }
-                )
-            )
-        return pd.concat(weeks)
-
-    task = F.pmod(F.xxhash64("league"), F.lit(tasks)).cast("int")
-    packed = results.withColumn("task", task).drop("league").repartitionById(tasks, "task")
-    return packed.groupBy("task").applyInPandas(replay, _HISTORY)
-
-
-def _replay_by_joins(results: DataFrame, k_factor: float, scratch: Scratch) -> DataFrame:
-    """Replay week by week. Each week's ratings are written, which also keeps the plan short."""
-    spark, folder, by_week = results.sparkSession, scratch.folder, ["season", "week"]
-    results.hint("rebalance", *by_week).write.parquet(f"{folder}/results", partitionBy=by_week)
-    results = spark.read.schema(results.schema).parquet(f"{folder}/results")
-
-    teams = results.selectExpr("explode(array(home_team, away_team)) AS team").distinct()
-    ratings = teams.withColumn("rating", F.lit(START_RATING))
-    for season, week in sorted(results.select(by_week).distinct().collect()):
-        played = results.where((F.col("season") == season) & (F.col("week") == week))
-        path = f"{folder}/ratings/season={season}/week={week}"
-        after_week = _play_week(ratings, played, k_factor)
-        after_week.write.parquet(path)
-        stored = spark.read.schema(after_week.schema).parquet(path)
-        ratings = stored.selectExpr("team", "rating_after AS rating")
-    history = spark.read.schema(_HISTORY).parquet(f"{folder}/ratings")
-    return history.where("games > 0")
-
-
-def _play_week(ratings: DataFrame, played: DataFrame, k_factor: float) -> DataFrame:
-    expected = 1 / (1 + F.pow(10.0, (F.col("away_rating") - F.col("home_rating")) / _TENFOLD_LEAD))
-    changes = (
-        played.join(ratings.toDF("home_team", "home_rating"), "home_team")
-        .join(ratings.toDF("away_team", "away_rating"), "away_team")
-        .withColumn("gain", k_factor * (F.col("outcome") - expected))
-        .selectExpr("stack(2, home_team, gain, away_team, -gain) AS (team, gain)")
-        .groupBy("team")
-        .agg(F.count("*").cast("int").alias("games"), F.sum("gain").alias("gain"))
+
+
+def _turns(meetings: DataFrame) -> DataFrame:
+    """The weeks in which each team plays, named as folders, each with the team's next one."""
+    in_order = Window.partitionBy("team").orderBy("season", "week")
+    turn = F.format_string("season%dweek%d", "season", "week")
+    weeks = meetings.select("team", "season", "week").distinct()
+    return weeks.select(
+        "*",
+        turn.alias("turn"),
+        F.lead(turn, default="none").over(in_order).alias("next_turn"),
+        (F.row_number().over(in_order) == 1).alias("is_first"),
     )
-    return ratings.join(changes, "team", "left").selectExpr(
-        "team", "games", "rating AS rating_before", "rating + coalesce(gain, 0) AS rating_after"
+
+
+def _play_week(before: DataFrame, played: DataFrame, k_factor: float) -> DataFrame:
+    expected = f"1 / (1 + pow(10, (opposing - rating_before) / {_TENFOLD_LEAD}))"
+    gain = k_factor * F.expr(f"sum(wins - games * {expected})")
+    return (
+        played.join(before.selectExpr("team AS opponent", "rating_after AS opposing"), "opponent")
+        .join(before.selectExpr("team", "rating_after AS rating_before"), "team")
+        .groupBy("team", "season", "week", "rating_before", "next_turn")
+        .agg(
+            F.expr("int(sum(games)) AS games"),
+            (F.col("rating_before") + gain).alias("rating_after"),
+        )
     )

@@ -140,9 +140,3 @@ def results(request, spark):
 @pytest.mark.parametrize(("job", "sql"), CASES, ids=NAMES)
 def test_job_matches_its_sql(results, zone, job, sql):
     assert_same_rows(results[job, zone].result(), duckdb_rows(sql, zone))
-
-
-def test_median_speeds_are_the_same_when_summed_in_bands(spark, zone, monkeypatch):
-    monkeypatch.setattr(pitch_reports, "FEW_SPEEDS", -1)
-    arsenal = pitch_reports.pitcher_arsenal(spark, zone)
-    assert_same_rows(arsenal, duckdb_rows(mlb_sql.ARSENAL_SQL, zone))

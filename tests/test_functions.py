@@ -86,6 +86,15 @@ def test_only_one_whole_json_object_is_a_page(spark):
     assert apply(spark, ids, [f" {whole}\n", *damaged]) == [[1], *len(damaged) * [None]]
 
 
+def test_a_sound_page_beyond_the_first_parser_gives_its_records_or_an_error(spark):
+    ids = bodies.json_object("value", "ids ARRAY<VARIANT>") + ".ids"
+    numbers = f"transform({ids}, id -> {bodies.json_value('id', 'INT')})"
+    sound = ['{"ids":[9],"ids":[1,"x"]}', '{"note":"' + "x" * 21_000_000 + '","ids":[2]}']
+    assert apply(spark, numbers, [*sound, "{'ids':[3]}"]) == [[1, None], [2], None]
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        apply(spark, numbers, ['{"a":1,"a":2,"ids":"no list"}'])
+
+
 @pytest.mark.parametrize(
     ("sql_type", "expected"),
     [

@@ -53,11 +53,11 @@ def test_elo_equals_a_replay_game_by_game(spark, zone, settings):
     assert_same_rows(elo_ratings(spark, zone, settings=settings), expected)
 
 
-def test_a_league_too_large_for_one_task_gets_the_same_elo(spark):
+def test_elo_ratings_wait_for_idle_teams_and_add_up_within_a_week(spark):
     large = [(2023, 10, "A", "B", 7, 3), (2023, 10, "C", "A", 0, 0), (2023, 2, "B", "C", 9, 3)]
     small = [(2023, 2, "X", "Y", 1, 2), (2024, 1, "X", "Y", 3, 2)]
     games = [*large, (2024, 1, "D", "A", 5, 1), *small]
-    history = rating_history(frame(spark, GAMES, *games), k_factor=20, games_per_task=2)
+    history = rating_history(frame(spark, GAMES, *games), k_factor=20)
     assert_same_rows(history, frame(spark, HISTORY, *elo_game_by_game(games)))
 
 
