@@ -82,16 +82,14 @@ def game_features(games: DataFrame) -> DataFrame:
 def home_advantages(games: DataFrame, team_seasons: DataFrame) -> DataFrame:
     """One row per game with the model's inputs: by how much the home side leads in each measure.
 
-    A team without history counts as average, so no input is null. ``prev_yards_lead`` is given
-    only if ``team_seasons`` has the offensive totals.
+    A team without history counts as average, so no input is null. All inputs follow from the
+    results alone, so any model of them can also score a bare schedule.
     """
     measures = {
         "strength_lead": _strength,
         "prev_margin_lead": lambda side: F.zeroifnull(side.prev.margin),
         "prev_win_pct_lead": lambda side: F.coalesce(side.prev.win_pct, F.lit(0.5)),
     }
-    if "passing_yards" in team_seasons.columns:
-        measures["prev_yards_lead"] = _yards_per_game
     leads = [
         F.zeroifnull(measure(F.col("home")) - measure(F.col("away"))).alias(name)
         for name, measure in measures.items()
@@ -121,7 +119,3 @@ def _strength(side: Column) -> Column:
     expected = _PRIOR_GAMES * _CARRY_OVER * F.zeroifnull(side.prev.margin)
     shown = side.form_games * F.zeroifnull(side.form_margin)
     return (expected + shown) / (_PRIOR_GAMES + side.form_games)
-
-
-def _yards_per_game(side: Column) -> Column:
-    return (side.prev.passing_yards + side.prev.rushing_yards) / side.prev.games

@@ -76,7 +76,7 @@ def predict_open_games(
 ) -> DataFrame:
     """Predict the winner of every game that has no result yet, from the schedule alone.
 
-    The predictions come from the model that an earlier run of this job stored at ``model_path``.
+    The predictions come from the model at ``model_path``, such as a run log names.
     Without one, a model is first trained on all decided games and stored; unless these hold both
     home and away wins, the result is empty.
     """

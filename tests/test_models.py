@@ -175,6 +175,14 @@ def test_a_stored_model_equals_the_trained_one(spark, sample_zone, settings, sav
     assert len(saved_models) == 1
 
 
+def test_the_logged_winner_model_predicts_open_games(spark, lake, sample_zone, settings):
+    winner_model.run_winner_model(spark, sample_zone, boosting=QUICK, settings=settings)
+    (logged,) = Experiment(lake, winner_model.EXPERIMENT).runs().collect()
+    options = {"model_path": logged.model_path, "settings": settings}
+    picks = winner_model.predict_open_games(spark, sample_zone, **options).toPandas()
+    assert picks.home_win_prob.between(0, 1).all() and picks.home_win_prob.nunique() > 1
+
+
 def test_the_winner_model_beats_last_seasons_wins(spark, lake, large_zone, settings):
     result = winner_model.run_winner_model(spark, large_zone, settings=settings).toPandas()
     games = duckdb_rows(nfl_sql.STAGED_GAMES_SQL, large_zone).to_pandas()
