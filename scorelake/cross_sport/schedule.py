@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scorelake.errors import DataQualityError
 from scorelake.lake import Lake
 from scorelake.mlb import feeds as mlb_feeds
 from scorelake.mlb import marts as mlb_marts
@@ -50,12 +51,13 @@ def build_daily_schedule(
     """Build and test ``marts.fct_daily_schedule``: every game of all four sports once.
 
     It answers "what is on today" without knowing how each league publishes its schedule. Every
-    sport with loaded data has to be in it; one whose games all lack a date or a team draws a
-    warning, so that it doesn't hold back the other three.
+    sport with loaded data has to be in it, or else the earlier table stays and the job fails.
     """
     lake = Lake(spark, landing_dir, settings)
-    schedule = publish_mart(lake, DAILY_SCHEDULE)
-    for sport in absent_values(schedule, "sport", list(SCHEDULES)):
-        if not SCHEDULES[sport].read(lake).isEmpty():
-            lake.warn(f"{sport} has loaded games, but none of them is in {DAILY_SCHEDULE.table}.")
-    return schedule
+
+    def require_loaded_sports(schedule: DataFrame) -> None:
+        for sport in absent_values(schedule, "sport", list(SCHEDULES)):
+            if not SCHEDULES[sport].read(lake).isEmpty():
+                raise DataQualityError(f"{sport} has loaded games, but none with date and teams.")
+
+    return publish_mart(lake, DAILY_SCHEDULE, require_loaded_sports)

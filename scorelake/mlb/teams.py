@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorelake.errors import DataQualityError
 from scorelake.functions.cleaning import matches
 from scorelake.lake import Lake
 from scorelake.plans.definitions import Seed
+from scorelake.quality.model_tests import require_passed, run_tests
 from scorelake.sources.schemas import LANDED_SCHEMAS
 from scorelake.sources.seeds import read_seed
 
@@ -14,25 +16,25 @@ CLUB_COUNT = 30
 TEAMS = Seed(name="mlb_teams", key=["abbrev"], not_null=["name", "league", "division"])
 
 
-def check_team_list(lake: Lake, teams: DataFrame) -> None:
-    """Check for 30 rows with different codes of three capitals each.
-
-    A club that is missing only leaves its players without a league, so this is a warning.
-    """
+def team_list_fault(teams: DataFrame) -> str | None:
+    """What keeps ``teams`` from being 30 rows with different codes of three capitals each."""
     well_formed = F.when(F.expr(matches("abbrev", "[A-Z]{3}")), F.col("abbrev"))
     rows, codes = teams.agg(F.count("*"), F.count_distinct(well_formed)).first()
-    if not rows == codes == CLUB_COUNT:
-        lake.warn(
-            f"The team list has {rows} rows and {codes} unique three-letter codes, "
-            f"but should have {CLUB_COUNT} of each."
-        )
+    if rows == codes == CLUB_COUNT:
+        return None
+    return (
+        f"The team list has {rows} rows and {codes} unique three-letter codes, "
+        f"but should have {CLUB_COUNT} of each."
+    )
 
 
 def load_team_seed(lake: Lake, teams_csv: str | None = None) -> None:
-    """Check the team list and store it as a table. Without a CSV file, the landed list is used."""
+    """Store the team list, unless it is faulty. Without a CSV file, the landed list is used."""
     if teams_csv is None:
         teams = TEAMS.from_landing(lake.landing)
     else:
         teams = read_seed(lake.spark, teams_csv, LANDED_SCHEMAS[TEAMS.name])
     with lake.warehouse.replacing(teams, TEAMS.table) as written:
-        check_team_list(lake, written)
+        if fault := team_list_fault(written):
+            raise DataQualityError(fault)
+        require_passed(TEAMS.name, run_tests(written, not_null=TEAMS.not_null))

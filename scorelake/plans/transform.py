@@ -1,11 +1,13 @@
 """Serving schema to staging views and tested marts."""
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from scorelake.lake import Lake
 from scorelake.operators.frames import labelled_union, report_frame
+from scorelake.operators.scratch import Scratch
 from scorelake.plans.definitions import Feed, Mart, Model, Sport, View
 from scorelake.plans.parallel import side_by_side
 from scorelake.quality.checks import freshness
@@ -15,19 +17,33 @@ from scorelake.sources.schemas import LANDED_SCHEMAS
 _REPORT = "model STRING, layer STRING, row_count BIGINT, total BIGINT, failed_tests BIGINT"
 
 
-def transform(lake: Lake, sport: Sport) -> DataFrame:
+def transform(lake: Lake, sport: Sport, more_marts: Sequence[Mart] = ()) -> DataFrame:
     """Build a sport's staging views over its serving schema and then its marts, testing each.
 
     A step that fails stops the run. How fresh the sources were is left in table
-    ``ops.<sport>_source_freshness``. The result has one row per model, with its row count and
-    its control total.
+    ``ops.<sport>_source_freshness``, and stale ones draw a warning. The result has one row per
+    model, with its row count and its control total.
     """
-    lake = lake.with_settings(from_stored=True)
+    lake, marts = lake.with_settings(from_stored=True), [*sport.marts, *more_marts]
     _report_freshness(lake, sport)
     side_by_side(lake.spark, partial(_create_view, lake), sport.views)
-    inputs = [*sport.seeds, *sport.views]
-    outcomes = side_by_side(lake.spark, lambda model: _test(model, model.stored(lake)), inputs)
-    outcomes |= side_by_side(lake.spark, partial(_write_mart, lake), sport.marts)
+    inputs = {source: source.stored(lake) for mart in marts for source in mart.inputs}
+
+    with Scratch(lake.spark) as scratch:
+
+        def test_input(model: Model) -> Outcome:
+            # A view that marts build on is resolved once, for its test and for all of them.
+            if model in inputs and isinstance(model, View):
+                inputs[model] = scratch.keep(inputs[model])
+            return _test(model, inputs[model] if model in inputs else model.stored(lake))
+
+        def write_mart(mart: Mart) -> Outcome:
+            built = mart.build(*map(inputs.get, mart.inputs))
+            with lake.warehouse.replacing(built, mart.table) as written:
+                return _test(mart, written)
+
+        outcomes = side_by_side(lake.spark, test_input, [*sport.seeds, *sport.views])
+        outcomes |= side_by_side(lake.spark, write_mart, marts)
     rows = [
         (model.name, model.layer, outcome.row_count, outcome.control_total, len(outcome.failures))
         for model, outcome in outcomes.items()
@@ -44,9 +60,15 @@ def publish_view(lake: Lake, view: View) -> DataFrame:
     return view.stored(lake)
 
 
-def publish_mart(lake: Lake, mart: Mart) -> DataFrame:
-    """Build, test and store one mart, and return it as read back."""
-    _write_mart(lake, mart)
+def publish_mart(lake: Lake, mart: Mart, *more_tests: Callable[[DataFrame], None]) -> DataFrame:
+    """Build, test and store one mart, and return it as read back.
+
+    The new rows are tested before they are published, so readers never see a faulty mart.
+    """
+    with lake.warehouse.replacing(mart.derive(lake), mart.table) as written:
+        _test(mart, written)
+        for test in more_tests:
+            test(written)
     return mart.stored(lake)
 
 
@@ -71,12 +93,6 @@ def _landed(lake: Lake, feed: Feed) -> str:
     return f"({feed.select(lake.warehouse.name(table))})"
 
 
-def _write_mart(lake: Lake, mart: Mart) -> Outcome:
-    """The new rows are tested before they are published, so readers never see a faulty mart."""
-    with lake.warehouse.replacing(mart.derive(lake), mart.table) as written:
-        return _test(mart, written)
-
-
 def _test(model: Model, rows: DataFrame) -> Outcome:
     outcome = run_tests(rows, model.key, model.not_null, model.accepted, model.control_total)
     require_passed(model.name, outcome)
@@ -88,4 +104,7 @@ def _report_freshness(lake: Lake, sport: Sport) -> None:
         f"{sport.schema}.{feed.name}": freshness(feed.stored(lake), lake.run_time)
         for feed in sport.feeds
     }
-    lake.warehouse.replace(labelled_union(ages, "source_name"), f"ops.{sport}_source_freshness")
+    table = f"ops.{sport}_source_freshness"
+    report = lake.warehouse.store(labelled_union(ages, "source_name"), table).collect()
+    if stale := {row.source_name: row.age_hours for row in report if row.status != "pass"}:
+        lake.warn(f"Some sources are stale, by so many hours: {stale}")

@@ -1,7 +1,9 @@
 """Checks that report on a DataFrame and leave the consequences to the caller."""
 
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
+from itertools import product
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +11,9 @@ from pyspark.sql import functions as F
 
 from scorelake.functions.aggregates import total
 from scorelake.functions.quoting import utc_timestamp
+from scorelake.operators.frames import broadcast_if_small, report_frame
+from scorelake.operators.ranking import latest
+from scorelake.operators.scratch import materialize
 
 _MICROSECONDS_PER_HOUR = 3_600_000_000
 
@@ -59,41 +64,57 @@ def key_profile(rows: DataFrame, key: Sequence[str], version: str = "fetched_at"
 def corrected_columns(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per column outside ``key``: in how many records a later fetch changed it.
 
-    A record's first and last version are compared, and ``max_delay_days`` is the longest time
-    between two that differ. Rows with a null in the key are left out.
+    Each version is compared with the one before, and ``max_delay_days`` is the longest time from
+    a record's first fetch to such a change. Rows with a null in the key are left out.
     """
-    compared = [column for column in rows.columns if column not in (*key, "fetched_at")]
-    version = F.struct("fetched_at", *compared)
-    changed = [
-        (~F.col("first")[column].eqNullSafe(F.col("last")[column])).alias(column)
-        for column in compared
-    ]
-    delay = F.expr(f"{_hours_between('first.fetched_at', 'last.fetched_at')} DIV 24 AS delay")
+    key, rows = list(key), rows.dropna(subset=key)
+    kinds = {name: kind for name, kind in rows.dtypes if name not in (*key, "fetched_at")}
+    fetches = rows.groupBy(key).agg(
+        F.min("fetched_at").alias("first_fetch"), F.max("fetched_at").alias("last_fetch")
+    )
+    refetched = materialize(fetches.where("first_fetch < last_fetch").drop("last_fetch"))
+    narrow = rows.select(*key, "fetched_at", *(_comparable(*column) for column in kinds.items()))
+    versions = latest(narrow.join(broadcast_if_small(refetched), key), [*key, "fetched_at"])
+
+    in_order = f"OVER (PARTITION BY {', '.join(key)} ORDER BY fetched_at)"
+    delays = (
+        f"""if(fetched_at > first_fetch AND {name} IS DISTINCT FROM lag({name}) {in_order},
+               {_hours_between('first_fetch', 'fetched_at')} DIV 24, NULL) AS {name}"""
+        for name in kinds
+    )
     return (
-        rows.dropna(subset=key)
-        .groupBy(*key)
-        .agg(F.min(version).alias("first"), F.max(version).alias("last"))
-        .where("first.fetched_at < last.fetched_at")
-        .select(delay, *changed)
-        .unpivot("delay", compared, "column_name", "changed")
+        versions.selectExpr(*key, *delays)
+        .groupBy(key)
+        .agg(*(F.max(name).alias(name) for name in kinds))
+        .unpivot([], list(kinds), "column_name", "delay")
         .groupBy("column_name")
         .agg(
             F.count("*").alias("refetched_keys"),
-            F.count_if("changed").alias("corrected_keys"),
-            F.max(F.when(F.col("changed"), F.col("delay"))).alias("max_delay_days"),
+            F.count("delay").alias("corrected_keys"),
+            F.max("delay").alias("max_delay_days"),
         )
     )
 
 
-def season_volumes(rows: DataFrame, by: str, min_ratio: float, max_ratio: float) -> DataFrame:
-    """Per group and season: whether the row count is plausible beside the group's median one."""
-    ratio = F.col("row_count") / F.col("median_rows")
+def season_volumes(
+    rows: DataFrame, by: str, groups: Collection[str], min_ratio: float, max_ratio: float
+) -> DataFrame:
+    """Per group and season: whether the row count is plausible beside the group's median one.
+
+    Each of ``groups`` is expected in every season from the first to the last that two of them
+    have, and is ``low`` where it has no row. The median is that of the seasons with rows.
+    """
+    counted = rows.where(F.col(by).isin(*groups)).groupBy(by, "season").count().dropna().collect()
+    sizes = {(group, season): size for group, season, size in counted}
+    shared = [season for season, seen in Counter(season for _, season in sizes).items() if seen > 1]
+    expected = range(min(shared), max(shared) + 1) if shared else ()
+    grid = dict.fromkeys(product(groups, expected), 0) | sizes
+    cells = ((*cell, size) for cell, size in grid.items())
+    ratio = F.zeroifnull(F.col("row_count") / F.col("median_rows"))
     status = F.when(ratio < min_ratio, "low").when(ratio > max_ratio, "high").otherwise("ok")
     return (
-        rows.groupBy(by, "season")
-        .agg(F.count("*").alias("row_count"))
-        .where("season IS NOT NULL")
-        .withColumn("median_rows", F.median("row_count").over(Window.partitionBy(by)))
+        report_frame(rows.sparkSession, cells, f"{by} STRING, season INT, row_count BIGINT")
+        .withColumn("median_rows", F.median(F.nullifzero("row_count")).over(Window.partitionBy(by)))
         .withColumn("status", status)
     )
 
@@ -175,6 +196,13 @@ def freshness(
     )
 
 
+def _comparable(name: str, kind: str) -> Column:
+    """A column as it is or, if its values can be long, their hashes."""
+    if kind.startswith(("string", "struct", "array")):
+        return F.xxhash64(F.to_json(F.struct(name))).alias(name)
+    return F.col(name)
+
+
 def _hours_between(start: str, end: str) -> str:
     """Whole elapsed hours. Interval arithmetic would follow the session zone's summer time."""
     return f"(unix_micros({end}) - unix_micros({start})) DIV {_MICROSECONDS_PER_HOUR}"

@@ -5,6 +5,7 @@ from scorelake.nba import duckdb_sql as nba
 from scorelake.nfl import duckdb_sql as nfl
 from scorelake.nhl import duckdb_sql as nhl
 from scorelake.sources.duckdb_sql import DATASETS_WITH_VERSIONS, union
+from scorelake.sources.schemas import ENDPOINTS
 
 _REQUIRED = {
     "mlb_statcast": "game_pk game_date batter pitcher pitch_type release_speed",
@@ -55,32 +56,50 @@ def _corrections(table: str) -> str:
         WITH cells AS (
             FROM (SELECT {key}, fetched_at, {others}::VARCHAR FROM {table} WHERE {keyed})
             UNPIVOT INCLUDE NULLS (cell FOR column_name IN ({others}))),
-        records AS (
-            SELECT column_name,
-                   first(same ORDER BY fetched_at) IS DISTINCT FROM last(same ORDER BY fetched_at)
-                       AS changed,
-                   (max(epoch_us(fetched_at)) - min(epoch_us(fetched_at))) // 86400000000 AS days
+        versions AS (
+            SELECT *, fetched_at > lag(fetched_at) OVER record
+                          AND same IS DISTINCT FROM lag(same) OVER record AS changed,
+                   epoch_us(fetched_at) - epoch_us(first(fetched_at) OVER record) AS delay
             FROM (SELECT *, if(cell = '-0.0', '0.0', cell) AS same FROM cells)
-            GROUP BY {key}, column_name HAVING count(DISTINCT fetched_at) > 1)
+            WINDOW record AS (PARTITION BY {key}, column_name ORDER BY fetched_at)),
+        records AS (
+            SELECT column_name, max(delay) FILTER (changed) // 86400000000 AS days
+            FROM versions GROUP BY {key}, column_name HAVING max(delay) > 0)
         SELECT '{table}' AS table_name, column_name, count(*) AS refetched_keys,
-               count(*) FILTER (changed) AS corrected_keys,
-               max(days) FILTER (changed) AS max_delay_days
+               count(days) AS corrected_keys, max(days) AS max_delay_days
         FROM records GROUP BY column_name"""
 
 
-FEED_CORRECTIONS_SQL = union([_corrections(table) for table in _KEYED.split()])
+FEED_CORRECTIONS_SQL = union([_corrections(table) for table in DATASETS_WITH_VERSIONS])
 
-_WITH_SEASONS = {name: name for name in DATASETS_WITH_VERSIONS} | {"mlb_statcast": BRONZE_PITCHES}
-FEED_VOLUMES_SQL = union(
+_WITH_SEASONS = (
+    {name: name for name in DATASETS_WITH_VERSIONS}
+    | {"mlb_statcast": BRONZE_PITCHES}
+    | {
+        f"api_responses.{name}": (
+            f"(FROM api_responses WHERE endpoint = '{name}' AND http_status = 200)"
+        )
+        for name in ENDPOINTS
+    }
+)
+_SEASON_SIZES = union(
     [
-        f"""SELECT '{table}' AS table_name, season, count(*) AS row_count,
-                   median(count(*)) OVER () AS median_rows,
-                   CASE WHEN 2 * row_count < median_rows THEN 'low'
-                        WHEN row_count > 2 * median_rows THEN 'high' ELSE 'ok' END AS status
+        f"""SELECT '{table}' AS table_name, season, count(*) AS n
             FROM {rows} WHERE season IS NOT NULL GROUP BY season"""
         for table, rows in _WITH_SEASONS.items()
     ]
 )
+FEED_VOLUMES_SQL = f"""
+    WITH sizes AS ({_SEASON_SIZES}),
+    seasons AS (
+        SELECT unnest(generate_series(min(season), max(season)))::INT AS season
+        FROM (SELECT season FROM sizes GROUP BY season HAVING count(*) > 1)),
+    grid AS (SELECT unnest({list(_WITH_SEASONS)}) AS table_name, season FROM seasons)
+    SELECT table_name, season, coalesce(n, 0) AS row_count,
+           median(n) OVER (PARTITION BY table_name) AS median_rows,
+           CASE WHEN n IS NULL OR 2 * n < median_rows THEN 'low'
+                WHEN n > 2 * median_rows THEN 'high' ELSE 'ok' END AS status
+    FROM grid FULL JOIN sizes USING (table_name, season)"""
 
 _CLUBS = "SELECT abbrev FROM mlb_teams"
 UNKNOWN_CODES_SQL = union(
@@ -142,12 +161,15 @@ GAME_COVERAGE_SQL = union(
 
 BOX_SCORE_GAPS_SQL = union(
     [
-        f"""SELECT '{sport}' AS sport, game.game_id, team, game.season,
+        f"""WITH line AS ({lines})
+            SELECT '{sport}' AS sport, game.game_id, {side}_team AS team, game.season,
                    {side}_score::BIGINT AS final_score,
-                   coalesce(sum({scored}), 0)::BIGINT AS summed_score, count(*) AS players
-            FROM ({games}) game JOIN ({lines}) line USING (game_id)
-            WHERE team = {side}_team AND result IS NOT NULL AND home_team || away_team IS NOT NULL
-            GROUP BY ALL HAVING summed_score != final_score"""
+                   coalesce(sum({scored}), 0)::BIGINT AS summed_score, count(line.team) AS players
+            FROM ({games}) game
+            LEFT JOIN line ON line.game_id = game.game_id AND line.team = {side}_team
+            WHERE result IS NOT NULL AND home_team || away_team IS NOT NULL
+                  AND game.game_id IN (SELECT game_id FROM line)
+            GROUP BY ALL HAVING summed_score != final_score OR players = 0"""
         for sport, games, lines, scored in [
             ("NBA", nba.STAGED_GAMES_SQL, nba.STAGED_GAME_LOGS_SQL, "points"),
             ("NHL", nhl.STAGED_GAMES_SQL, nhl.STAGED_GAME_LINES_SQL, "goals"),

@@ -2,13 +2,13 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorelake.functions.aggregates import total, totals
 from scorelake.lake import Lake
 from scorelake.mlb import feeds as mlb
-from scorelake.mlb.teams import TEAMS, check_team_list
+from scorelake.mlb.teams import TEAMS, team_list_fault
 from scorelake.nba import feeds as nba
 from scorelake.nba import staging as nba_staging
 from scorelake.nfl import feeds as nfl
@@ -17,6 +17,7 @@ from scorelake.nhl import feeds as nhl
 from scorelake.nhl import staging as nhl_staging
 from scorelake.operators.frames import labelled_union, report_frame
 from scorelake.operators.games import completed, team_games
+from scorelake.plans.parallel import side_by_side
 from scorelake.quality.checks import (
     corrected_columns,
     freshness,
@@ -27,6 +28,7 @@ from scorelake.quality.checks import (
     unlisted_values,
 )
 from scorelake.settings import DEFAULTS, Settings
+from scorelake.sources.schemas import ENDPOINTS
 
 REQUIRED_COLUMNS = {
     "mlb_statcast": ["game_pk", "game_date", "batter", "pitcher", "pitch_type", "release_speed"],
@@ -45,6 +47,11 @@ NATURAL_KEYS = {
     "nba_game_logs": nba.LOG_KEY,
     "nhl_game_stats": nhl.BOX_SCORE_KEY,
 }
+RECORD_KEYS = NATURAL_KEYS | {
+    "mlb_schedules": mlb.LISTING_KEY,
+    "nfl_schedules": nfl.GAME_KEY,
+    "nfl_rosters": nfl.PLAYER_WEEK_KEY,
+}
 ACCEPTED_CODES = {
     "mlb_statcast": {
         "pitch_type": ["FF", "SI", "FC", "SL", "CH", "CU"],
@@ -108,11 +115,11 @@ def feed_corrections(
     provisional. A feed of which no record was fetched again gives no rows.
     """
     landing = Lake(spark, landing_dir, settings).landing
-    reports = {
-        dataset: corrected_columns(landing.read(dataset), key)
-        for dataset, key in NATURAL_KEYS.items()
-    }
-    return labelled_union(reports, "table_name")
+
+    def report(dataset: str) -> DataFrame:
+        return corrected_columns(landing.read(dataset), RECORD_KEYS[dataset])
+
+    return labelled_union(side_by_side(spark, report, RECORD_KEYS), "table_name")
 
 
 def feed_volumes(
@@ -126,10 +133,15 @@ def feed_volumes(
     """Flag the seasons in which a feed has far fewer or far more rows than in its median season.
 
     A fetch that was cut short or ran several times passes every row-level check, but not this.
+    A season that a feed lacks is listed with 0 rows. An endpoint counts its successful responses.
     """
     landing = Lake(spark, landing_dir, settings).landing
     seasons = {feed.landed: feed.from_landing(landing).select("season") for feed in ROW_FEEDS}
-    return season_volumes(labelled_union(seasons, "table_name"), "table_name", min_ratio, max_ratio)
+    answered = landing.read("api_responses").where("http_status = 200")
+    pages = answered.selectExpr("'api_responses.' || endpoint AS table_name", "season")
+    rows = labelled_union(seasons, "table_name").union(pages)
+    sources = [*seasons, *(f"api_responses.{endpoint}" for endpoint in ENDPOINTS)]
+    return season_volumes(rows, "table_name", sources, min_ratio, max_ratio)
 
 
 def unknown_codes(
@@ -142,7 +154,8 @@ def unknown_codes(
     """
     lake = Lake(spark, landing_dir, settings)
     teams = TEAMS.from_landing(lake.landing)
-    check_team_list(lake, teams)
+    if fault := team_list_fault(teams):
+        lake.warn(fault)
     reports = {
         dataset: unaccepted_values(lake.landing.read(dataset), accepted)
         for dataset, accepted in ACCEPTED_CODES.items()
@@ -212,8 +225,8 @@ def box_score_totals(
     """Find the basketball and hockey teams whose players' scores don't add up to the final score.
 
     Schedules and box scores come from different endpoints, so each checks the other: a gap means
-    lost player lines or a correction that reached only one. Teams without any line in a finished
-    game are left to :func:`game_coverage`.
+    lost player lines or a correction that reached only one. A team without any line is listed
+    too, unless its whole game has none, which is left to :func:`game_coverage`.
     """
     lake = Lake(spark, landing_dir, settings)
     gaps = {
@@ -230,7 +243,13 @@ def _score_gaps(games: DataFrame, lines: DataFrame, scored: str) -> DataFrame:
     summed = lines.groupBy("game_id", "team").agg(
         total(scored).alias("summed_score"), F.count("*").alias("players")
     )
-    return listed.join(summed, ["game_id", "team"]).where("final_score != summed_score")
+    return (
+        listed.join(summed, ["game_id", "team"], "full")
+        .withColumn("has_lines", F.count("players").over(Window.partitionBy("game_id")) > 0)
+        .where("has_lines AND final_score IS NOT NULL AND NOT final_score <=> summed_score")
+        .drop("has_lines")
+        .fillna(0, ["summed_score", "players"])
+    )
 
 
 def _game_findings(games: DataFrame, detail: DataFrame, seasons: list[int]) -> DataFrame:

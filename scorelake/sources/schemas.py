@@ -57,3 +57,15 @@ LANDED_SCHEMAS = {
         response_id BIGINT, endpoint STRING, season INT, http_status INT, body STRING,
         fetched_at TIMESTAMP""",
 }
+# The sources whose pages land in api_responses.
+ENDPOINTS = (
+    "expected_batter",
+    "expected_pitcher",
+    "custom_batter",
+    "counts_hitting",
+    "counts_pitching",
+    "nba_player_stats",
+    "nba_schedules",
+    "nhl_player_stats",
+    "nhl_schedules",
+)

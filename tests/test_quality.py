@@ -1,5 +1,6 @@
 """Every check finds the fault that it is there for."""
 
+import json
 import math
 from dataclasses import replace
 from datetime import timedelta
@@ -11,14 +12,15 @@ from scorelake.errors import DataQualityError
 from scorelake.mlb import runs
 from scorelake.mlb.audits import audit_responses
 from scorelake.mlb.leaderboards import ingest_batter_leaderboard
-from scorelake.mlb.teams import check_team_list
+from scorelake.mlb.teams import TEAMS, load_team_seed
 from scorelake.operators.lineage import as_bronze
 from scorelake.quality import checks
 from scorelake.quality.bronze import check_bronze_tables, require_bronze_tables
+from scorelake.quality.feeds import box_score_totals
 from scorelake.quality.model_tests import Outcome, run_tests
 from scorelake.quality.reconcile import compare_contents
 from scorelake.quality.stored import audit_bronze, audit_serving
-from tests.rows import JULY, JUNE, MAY, game, land_baseball, listing, response
+from tests.rows import JUNE, MAY, game, land_baseball, listing, response
 from tests.support import frame, land, team_list, tuples, utc
 
 CODES = [team["abbrev"] for team in team_list()]
@@ -47,28 +49,47 @@ def test_repeats_are_told_from_refetches(spark):
     }
 
 
-def test_corrections_compare_the_first_version_with_the_last(spark):
+def test_corrections_are_dated_by_the_fetch_that_brought_them(spark):
     rows = frame(
         spark,
-        "id INT, runs INT, note STRING, fetched_at TIMESTAMP",
-        (1, None, "a", MAY),
-        (1, 2, "changed back later", JUNE),
-        (1, 3, "a", JULY),
-        (2, 5, "b", MAY),
-        (2, 5, "b", MAY),
+        "id INT, runs INT, note STRING, hits INT, fetched_at TIMESTAMP",
+        (1, None, "a", 1, MAY),
+        (1, 2, "changed back later", 1, MAY + timedelta(days=7)),
+        (1, 2, "changed back later", 1, MAY + timedelta(days=7)),
+        (1, 2, "a", 1, MAY + timedelta(days=200)),
+        (2, 5, "b", 3, MAY),
+        (2, 5, "b", 3, MAY),
     )
     corrected = checks.corrected_columns(rows, ["id"])
-    assert tuples(corrected) == [("note", 1, 0, None), ("runs", 1, 1, (JULY - MAY).days)]
+    assert tuples(corrected) == [("hits", 1, 0, None), ("note", 1, 1, 200), ("runs", 1, 1, 7)]
 
 
 def test_seasons_of_implausible_size_are_flagged(spark):
     sizes = {2020: 1, 2021: 2, 2022: 4, 2023: 8, 2024: 9, None: 50}
     rows = [("logs", season) for season, size in sizes.items() for _ in range(size)]
-    volumes = checks.season_volumes(frame(spark, "feed STRING, season INT", *rows), "feed", 0.5, 2)
-    flagged = volumes.where("status != 'ok'")
+    feeds = frame(spark, "feed STRING, season INT", *rows)
+    flagged = checks.season_volumes(feeds, "feed", ["logs"], 0.5, 2).where("status != 'ok'")
     assert tuples(flagged, "season", "status") == [(2020, "low"), (2024, "high")]
 
 
+def test_lost_seasons_and_lost_feeds_are_low(spark):
+    rows = [("a", 2021), ("a", 2022), ("a", 2023), ("b", 2021), ("b", 2023), ("b", 1900)]
+    feeds = frame(spark, "feed STRING, season INT", *rows)
+    low = checks.season_volumes(feeds, "feed", ["a", "b", "c"], 0.5, 2).where("status = 'low'")
+    lost = [("b", 2022, 0), ("c", 2021, 0), ("c", 2022, 0), ("c", 2023, 0)]
+    assert tuples(low, "feed", "season", "row_count") == lost
+
+
+def test_a_team_that_lost_all_its_lines_is_listed(spark, tmp_path, settings):
+    sides = {"homeTeam": {"abbrev": "A", "score": 100}, "awayTeam": {"abbrev": "B", "score": 90}}
+    page = json.dumps({"games": [{"gameId": 1} | sides, {"gameId": 2} | sides]})
+    line = {"player_id": 1, "game_id": 1, "team": "A", "pts": 100, "fetched_at": MAY}
+    land(tmp_path, "api_responses", [response("nba_schedules", page)])
+    land(tmp_path, "nba_game_logs", [line])
+    gaps = box_score_totals(spark, land(tmp_path, "nhl_game_stats", []), settings=settings)
+    assert tuples(gaps) == [("NBA", 1, "B", 2024, 90, 0, 0)]
+
+
 def test_codes_are_compared_exactly(spark):
     rows = frame(spark, "code STRING", ("FF",), ("ff",), ("ff",), ("",), (None,))
     expected = [("code", "", 1), ("code", "ff", 2)]
@@ -144,22 +165,31 @@ def test_audits_find_a_sport_never_ingested_and_an_ingest_never_loaded(spark, tm
 @pytest.mark.parametrize(
     "codes", [CODES[1:], [*CODES, "ZZZ"], [*CODES[1:], CODES[1]], [*CODES[1:], "Aa"]]
 )
-def test_a_faulty_team_list_is_a_warning_that_stops_a_strict_run(spark, lake, caplog, codes):
-    strict = lake.with_settings(strict=True)
-    check_team_list(strict, frame(spark, "abbrev STRING", *zip(CODES)))
-    faulty = frame(spark, "abbrev STRING", *zip(codes))
-    check_team_list(lake, faulty)
-    assert "should have 30" in caplog.text
+def test_a_faulty_team_list_stops_the_transform_and_is_not_stored(spark, lake, tmp_path, codes):
+    zone = land(tmp_path, "mlb_teams", team_list())
+    load_team_seed(lake)
+    land(tmp_path, "mlb_teams", [team_list()[0] | {"abbrev": code} for code in codes])
     with pytest.raises(DataQualityError, match="should have 30"):
-        check_team_list(strict, faulty)
+        runs.rebuild_marts(spark, zone, settings=lake.settings)
+    assert tuples(TEAMS.stored(lake), "abbrev") == list(zip(CODES))
 
 
-def test_a_loaded_sport_must_be_in_the_daily_schedule(spark, tmp_path, settings):
+def test_a_daily_schedule_without_a_loaded_sport_is_not_published(spark, lake, tmp_path, settings):
     land(tmp_path, "mlb_schedules", [listing()])
     land(tmp_path, "api_responses", [])
-    zone = land(tmp_path, "nfl_schedules", [game(gameday="TBD")])
+    zone = land(tmp_path, "nfl_schedules", [game(gameday="2024-09-08")])
+    build_daily_schedule(spark, zone, settings=settings)
+    land(tmp_path, "nfl_schedules", [game(gameday="TBD")])
     with pytest.raises(DataQualityError, match="NFL has loaded games"):
-        build_daily_schedule(spark, zone, settings=replace(settings, strict=True))
+        build_daily_schedule(spark, zone, settings=settings)
+    assert tuples(lake.warehouse.read("marts.fct_daily_schedule"), "sport") == [("MLB",), ("NFL",)]
+
+
+def test_stale_sources_stop_a_strict_transform(spark, tmp_path, settings):
+    zone = land_baseball(tmp_path)
+    runs.weekly_refresh(spark, zone, settings=settings)
+    with pytest.raises(DataQualityError, match="stale.*raw_mlb.batting"):
+        runs.rebuild_marts(spark, zone, settings=replace(settings, strict=True))
 
 
 def test_a_leaderboard_that_lost_a_column_is_not_ingested_by_a_strict_run(spark, lake, tmp_path):

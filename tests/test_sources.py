@@ -13,7 +13,16 @@ from scorelake.mlb.teams import TEAMS, load_team_seed
 from scorelake.sources.landing import Landing
 from scorelake.sources.seeds import read_seed, write_seed
 from tests.rows import stint
-from tests.support import assert_same_rows, duckdb_rows, frame, land, sample_dir, tuples, utc
+from tests.support import (
+    assert_same_rows,
+    duckdb_rows,
+    frame,
+    land,
+    sample_dir,
+    team_list,
+    tuples,
+    utc,
+)
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])
@@ -43,12 +52,15 @@ def test_a_fetch_time_without_a_zone_is_utc(spark, lake, tmp_path, settings):
 
 def test_the_team_list_is_loaded_from_csv_under_its_own_header_only(lake, tmp_path):
     teams_csv = tmp_path / "teams.csv"
-    teams_csv.write_text('abbrev,name,league,division\nAAA,"Éa, the ""A"" Club",North,East\n')
+    codes = [team["abbrev"] for team in team_list()]
+    lines = "".join(f'{code},"Éa, the ""A"" Club",North,East\n' for code in codes)
+    teams_csv.write_text(f"abbrev,name,league,division\n{lines}")
     load_team_seed(lake, str(teams_csv))
     teams_csv.write_text("name,abbrev,league,division\nB Club,BBB,North,East\n")
     with pytest.raises(Py4JJavaError, match="header"):
         load_team_seed(lake, str(teams_csv))
-    assert tuples(TEAMS.stored(lake)) == [("AAA", 'Éa, the "A" Club', "North", "East")]
+    expected = [(code, 'Éa, the "A" Club', "North", "East") for code in codes]
+    assert tuples(TEAMS.stored(lake)) == expected
 
 
 def test_a_seed_keeps_its_text_to_the_letter(spark, tmp_path):
