@@ -66,12 +66,13 @@ def played_between(first_day: str, last_day: str) -> Column:
 
 def fetch_pitches(landing: Landing, first_day: str, last_day: str) -> DataFrame:
     """The landed pitches of a date range, both ends included."""
-    return STATCAST.fetch(landing).where(played_between(first_day, last_day))
+    seasons = range(date.fromisoformat(first_day).year, date.fromisoformat(last_day).year + 1)
+    return STATCAST.fetch(landing, seasons).where(played_between(first_day, last_day))
 
 
 def fetch_season(landing: Landing, feed: Feed, season: int) -> DataFrame:
     """One season of a feed."""
-    return feed.fetch(landing).where(F.col("season") == season)
+    return feed.fetch(landing, [season])
 
 
 def fetch_schedules(landing: Landing, season: int, teams: Sequence[str] | None = None) -> DataFrame:

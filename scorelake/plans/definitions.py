@@ -1,7 +1,7 @@
 """How a sport declares its feeds and models."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -65,9 +65,10 @@ class Feed(Dataset):
     select: Callable[[str], str] = _select_all
     select_served: Callable[[str], str] = _select_all
 
-    def fetch(self, landing: Landing) -> DataFrame:
-        """All rows, including columns that have not been declared yet."""
-        return query(self.select, landing.read_all_columns(self.landed))
+    def fetch(self, landing: Landing, seasons: Collection[int] | None = None) -> DataFrame:
+        """The rows of all or some seasons, including columns that have not been declared yet."""
+        rows = query(self.select, landing.read_all_columns(self.landed, seasons))
+        return rows if seasons is None else rows.where(rows["season"].isin(list(seasons)))
 
     def from_landing(self, landing: Landing) -> DataFrame:
         return query(self.select, landing.read(self.landed))

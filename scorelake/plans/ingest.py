@@ -56,7 +56,8 @@ def ingest_feeds(
     selected = F.lit(True) if season is None else F.col("season") == season
 
     def ingest_feed(feed: Feed) -> DataFrame:
-        rows, table = feed.fetch(lake.landing).where(selected), f"{namespace}.{feed.name}"
+        rows = feed.fetch(lake.landing, None if season is None else [season])
+        table = f"{namespace}.{feed.name}"
         written = ingest(lake, rows, feed.source, table, keep_other_seasons=season is not None)
         if not written.skipped:
             require_bronze_tables(lake.bronze, namespace, [feed.name])

@@ -87,8 +87,9 @@ def _landed(lake: Lake, feed: Feed) -> str:
         table,
         LANDED_SCHEMAS[feed.landed],
         landing.path(feed.landed),
+        partition_by=landing.partition_column(feed.landed),
         file_format=landing.file_format,
-        options=landing.options,
+        options=landing.options_of(feed.landed),
     )
     return f"({feed.select(lake.warehouse.name(table))})"
 

@@ -1,12 +1,22 @@
 """The landing zone: one file or folder per dataset, named ``<dataset>.<format>``."""
 
-from pyspark.errors import AnalysisException
+from collections.abc import Container
+from functools import cache
+from urllib.parse import unquote
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType, TimestampNTZType, TimestampType
 
-from scorelake.folders import absolute
+from scorelake.folders import absolute, on_file_system
+from scorelake.operators.conform import align, common_schema
+from scorelake.operators.frames import report_frame, union_all
 from scorelake.sources.schemas import LANDED_SCHEMAS
 
+FILE_VERSION = "file_path STRING, file_size BIGINT, file_modification_time TIMESTAMP"
+# The reader itself fills in missing nested fields, and takes a time without a zone for UTC.
+_READ_AS_DECLARED = (ArrayType, StructType, TimestampType, TimestampNTZType)
 # RFC 4180 CSV under a header line, which must name the declared columns in their order.
 CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "enforceSchema": "false"}
 _READ_OPTIONS = {
@@ -31,19 +41,42 @@ class Landing:
         """Where ``dataset`` lands."""
         return f"{self.folder}/{dataset}.{self.file_format}"
 
+    def options_of(self, dataset: str) -> dict[str, str]:
+        """Options for reading ``dataset``. Folders name a season only if the dataset has one."""
+        from_folders = "season" in _declared(dataset).names
+        return self.options | {"recursiveFileLookup": str(not from_folders).lower()}
+
+    def partition_column(self, dataset: str) -> str | None:
+        """``season``, if ``dataset`` takes that column from the names of its folders."""
+        by_season = "season" in _declared(dataset).names and self._season_folders(dataset)
+        return "season" if by_season else None
+
     def read(self, dataset: str) -> DataFrame:
         """The declared columns of ``dataset``."""
-        return self._load(dataset, LANDED_SCHEMAS[dataset])
+        return self._load(dataset, [self.path(dataset)], LANDED_SCHEMAS[dataset])
+
+    def files(self, dataset: str) -> DataFrame:
+        """The :data:`FILE_VERSION` of each landed file, without opening any."""
+        found = self.spark.read.load(self.path(dataset), "binaryFile", recursiveFileLookup=True)
+        return found.select("_metadata.*").select(StructType.fromDDL(FILE_VERSION).names)
 
-    def read_all_columns(self, dataset: str) -> DataFrame:
+    def read_all_columns(self, dataset: str, seasons: Container[int] | None = None) -> DataFrame:
         """The declared columns, followed by any others that the files have.
 
-        This way a column that a source adds reaches bronze before anybody has declared it.
+        This way a column that a source adds reaches bronze before anybody has declared it. A column
+        whose type has drifted gets one that holds the values of all files.
+
+        If the dataset lands in ``season=`` folders, only those of ``seasons`` are opened.
         """
-        declared = StructType.fromDDL(LANDED_SCHEMAS[dataset])
-        found = self._found_columns(dataset)
-        extra = [field for field in found if field.name.lower() not in declared.names]
-        return self._load(dataset, StructType([*declared, *extra]))
+        declared, paths = _declared(dataset), [self.path(dataset)]
+        if seasons is not None and (folders := self._season_folders(dataset)):
+            paths = [folder for season, folder in folders.items() if season in seasons]
+        groups = self._by_schema(dataset, paths) if paths else []
+        if not groups:
+            return report_frame(self.spark, [], LANDED_SCHEMAS[dataset])
+        parts = [self._load(dataset, files, _readable(declared, found)) for found, files in groups]
+        schema = common_schema([declared, *(part.schema for part in parts)])
+        return union_all(part if part.schema == schema else align(part, schema) for part in parts)
 
     def stream(self, dataset: str, max_bytes_per_batch: int = 256 * 1024**3) -> DataFrame:
         """The files that arrive in the folder of ``dataset`` or below it, as a stream.
@@ -61,15 +94,57 @@ class Landing:
             **self.options,
         )
 
-    def _load(self, dataset: str, schema: StructType | str) -> DataFrame:
-        return self.spark.read.load(self.path(dataset), self.file_format, schema, **self.options)
-
-    def _found_columns(self, dataset: str) -> StructType:
-        """The columns that the files name themselves; none in text formats or empty folders."""
-        if self.file_format == "parquet":
-            try:
-                return self.spark.read.parquet(self.path(dataset), mergeSchema=True).schema
-            except AnalysisException as error:
-                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                    raise
-        return StructType()
+    def _load(
+        self, dataset: str, paths: list[str], schema: StructType | str | None, **more: object
+    ) -> DataFrame:
+        options = self.options_of(dataset) | more
+        if paths != [self.path(dataset)]:
+            options["basePath"] = self.path(dataset)
+        return self.spark.read.load(paths, self.file_format, schema, **options)
+
+    def _season_folders(self, dataset: str) -> dict[int, str]:
+        files, pattern = on_file_system(self.spark, f"{self.path(dataset)}/season=[0-9]*")
+        folders = (found.getPath().toString() for found in files.globStatus(pattern) or ())
+        return {int(folder.rpartition("=")[2]): folder for folder in folders}
+
+    def _by_schema(self, dataset: str, paths: list[str]) -> list[tuple[StructType, list[str]]]:
+        """``paths`` in groups whose files agree on their types, found by halving where they don't.
+
+        Text formats name no columns themselves, and an empty folder gives no group.
+        """
+        if self.file_format != "parquet":
+            return [(StructType(), paths)]
+        try:
+            return [(self._load(dataset, paths, None, mergeSchema=True).schema, paths)]
+        except (PySparkException, Py4JJavaError) as error:
+            if "UNABLE_TO_INFER_SCHEMA" in str(error):
+                return []
+            if "CANNOT_MERGE_SCHEMAS" not in str(error):
+                raise
+        files = sorted(map(unquote, self._load(dataset, paths, _declared(dataset)).inputFiles()))
+        groups: dict[StructType, list[str]] = {}
+        for half in (files[: len(files) // 2], files[len(files) // 2 :]):
+            for schema, members in self._by_schema(dataset, half):
+                groups.setdefault(schema, []).extend(members)
+        return list(groups.items())
+
+
+@cache
+def _declared(dataset: str) -> StructType:
+    return StructType.fromDDL(LANDED_SCHEMAS[dataset])
+
+
+def _readable(declared: StructType, found: StructType) -> StructType:
+    """The columns to read from files that have ``found``: as declared, unless they have drifted.
+
+    A dataset without a declared season derives it, so one that its files carry is left out.
+    """
+    columns = {field.name: field for field in declared}
+    for field in found:
+        name = field.name.lower()
+        if name not in columns:
+            if name != "season":
+                columns[name] = field
+        elif not all(isinstance(one.dataType, _READ_AS_DECLARED) for one in (field, columns[name])):
+            columns[name] = StructField(name, field.dataType)
+    return StructType(list(columns.values()))

@@ -8,11 +8,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from scorelake.folders import shared_folder
-from scorelake.mlb import duckdb_sql, runs, staging
+from scorelake.mlb import duckdb_sql, feeds, runs, staging
 from scorelake.mlb.teams import TEAMS, load_team_seed
 from scorelake.sources.landing import Landing
 from scorelake.sources.seeds import read_seed, write_seed
-from tests.rows import stint
+from tests.rows import land_baseball, listing, stint
 from tests.support import (
     assert_same_rows,
     duckdb_rows,
@@ -43,6 +43,32 @@ def test_a_column_that_only_some_files_have_reaches_bronze(spark, lake, tmp_path
     assert tuples(stored, "player_id", "bat_speed") == [(1, None), (2, 71.5)]
 
 
+def test_files_whose_types_have_drifted_are_ingested_together(spark, lake, tmp_path, settings):
+    zone = land(tmp_path, "mlb_schedules", [listing(attendance="Unknown", r=3)])
+    schema = "season INT, team STRING, attendance INT, r DOUBLE"
+    for row in [(2024, "AAA", 12480, 2.5), (2024, "AAA", 900, None), (2023, "AAA", 1, 1.0)]:
+        frame(spark, schema, row).write.parquet(lake.landing.path("mlb_schedules"), "append")
+    stored = runs.ingest_schedules(spark, zone, teams=["AAA"], settings=settings)
+    assert tuples(stored, "attendance", "r") == [("12480", 2.5), ("900", None), ("Unknown", 3.0)]
+
+
+def test_feeds_can_land_in_season_folders_of_which_one_is_opened(spark, lake, tmp_path, settings):
+    flat, zone = Landing(spark, land_baseball(tmp_path / "flat")), str(tmp_path)
+    for feed in (feeds.STATCAST, feeds.BATTING):
+        feed.from_landing(flat).write.parquet(lake.landing.path(feed.landed), partitionBy="season")
+    assert staging.stage_statcast(spark, zone, settings=settings).count() == 4
+    staged = staging.stage_batting(spark, zone, settings=settings)
+    assert tuples(staged, "season") == [(2023,), (2024,)]
+
+    for folder in tmp_path.glob("*.parquet/season=2023"):
+        (folder / "broken.parquet").write_text("Deliberately corrupted for the test.")
+    pitches = runs.ingest_statcast(spark, zone, settings=settings)
+    assert tuples(pitches, "game_pk", "season") == [(1, 2024), (2, 2024)]
+    batting = runs.ingest_batting(spark, zone, settings=settings)
+    assert tuples(batting, "season", "hr") == [(2024, 20)]
+    assert runs.ingest_batting(spark, zone, season=1999, settings=settings).isEmpty()
+
+
 def test_a_fetch_time_without_a_zone_is_utc(spark, lake, tmp_path, settings):
     naive = frame(spark, "season INT, fetched_at TIMESTAMP_NTZ", (2024, datetime(2024, 5, 5, 12)))
     naive.write.parquet(lake.landing.path("mlb_batting"))
