@@ -6,35 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake.cross_sport.schedule import build_daily_schedule
-from scorelake.mlb import runs as mlb
-from scorelake.nba import runs as nba
-from scorelake.nfl import runs as nfl
-from scorelake.nhl import runs as nhl
+from scorelake.lake import Lake
+from scorelake.mlb.runs import MLB
+from scorelake.mlb.teams import load_team_seed
+from scorelake.nba.runs import NBA
+from scorelake.nfl.runs import NFL
+from scorelake.nhl.runs import NHL
+from scorelake.plans.definitions import Sport
 from scorelake.plans.parallel import side_by_side
+from scorelake.plans.refresh import refresh_history
+from scorelake.plans.transform import transform
 from scorelake.settings import DEFAULTS, Settings
 
-_REBUILDS = {
-    "mlb": mlb.rebuild_marts,
-    "nfl": nfl.rebuild_marts,
-    "nba": nba.rebuild_marts,
-    "nhl": nhl.rebuild_marts,
-}
-
 
 def refresh_all_sports(
     spark: SparkSession, landing_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rebuild every sport from landing to marts, and then the daily schedule from what they stored.
 
-    The sports run side by side, and one that fails holds back only the daily schedule. The
-    result sums that schedule up by sport and calendar year.
+    Bronze and serving are rewritten only in the seasons whose landed rows have changed, and a feed
+    without rows leaves its tables alone. The sports run side by side, and one that fails holds back
+    only the daily schedule. The result sums that schedule up by sport and calendar year.
     """
+    lake = Lake(spark, landing_dir, replace(settings, from_stored=True))
 
-    def rebuild(sport: str) -> None:
-        _REBUILDS[sport](spark, landing_dir, settings=settings)
+    def rebuild(sport: Sport) -> None:
+        if sport is MLB:
+            load_team_seed(lake)
+        refresh_history(lake, sport)
+        transform(lake, sport, sport.game_marts)
 
-    side_by_side(spark, rebuild, _REBUILDS)
-    games = build_daily_schedule(spark, landing_dir, settings=replace(settings, from_stored=True))
+    side_by_side(spark, rebuild, (MLB, NFL, NBA, NHL))
+    games = build_daily_schedule(spark, landing_dir, settings=lake.settings)
     return games.groupBy("sport", F.year("game_date").alias("calendar_year")).agg(
         F.count("*").alias("games"),
         F.count_distinct("game_date").alias("game_days"),

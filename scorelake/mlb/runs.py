@@ -17,7 +17,8 @@ from scorelake.mlb.teams import TEAMS, load_team_seed
 from scorelake.plans.definitions import Feed, Sport
 from scorelake.plans.ingest import Fetch, ingest_and_read
 from scorelake.plans.load import load_feeds
-from scorelake.plans.refresh import Refresh, rebuild
+from scorelake.plans.refresh import Refresh
+from scorelake.plans.transform import transform
 from scorelake.settings import DEFAULTS, Settings
 from scorelake.sources.landing import Landing
 
@@ -32,6 +33,7 @@ MLB = Sport(
     seeds=[TEAMS],
     views=[staging.STATCAST, staging.BATTING, staging.PITCHING, staging.SCHEDULES],
     marts=[marts.PLAYERS, marts.BATTING_SEASONS, marts.PITCHING_SEASONS],
+    game_marts=[marts.GAMES],
 )
 
 
@@ -168,15 +170,14 @@ def load_serving(
     *,
     namespace: str = MLB.name,
     schema: str = MLB.schema,
-    reload: bool = True,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Copy the four baseball bronze tables into the serving schema and reconcile the counts.
 
-    Each copy replaces its table, and a season whose counts differ fails the run. With ``reload``
-    a second load shows that no row gets duplicated. The result has a row per table and season.
+    Each copy replaces its table, and a season whose counts differ fails the run. Bronze is only
+    read. The result has a row per table and season.
     """
-    return load_feeds(Lake(spark, landing_dir, settings), MLB.feeds, namespace, schema, reload)
+    return load_feeds(Lake(spark, landing_dir, settings), MLB.feeds, namespace, schema)
 
 
 def rebuild_marts(
@@ -188,9 +189,8 @@ def rebuild_marts(
 ) -> DataFrame:
     """Build and test the team list, four staging views and three marts on ``raw_mlb``.
 
-    Unless the run builds on stored layers, all seasons are ingested and served first. The result
-    has a row per model, with totals that have to agree between staging and marts.
+    The result has a row per model, with totals that have to agree between staging and marts.
     """
     lake = Lake(spark, landing_dir, settings)
     load_team_seed(lake, teams_csv)
-    return rebuild(lake, MLB)
+    return transform(lake, MLB)

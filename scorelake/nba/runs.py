@@ -7,7 +7,7 @@ from scorelake.nba import feeds, marts, staging
 from scorelake.plans.definitions import Sport
 from scorelake.plans.ingest import ingest_feeds
 from scorelake.plans.load import load_feeds
-from scorelake.plans.refresh import rebuild
+from scorelake.plans.transform import transform
 from scorelake.settings import DEFAULTS, Settings
 
 NBA = Sport(
@@ -15,6 +15,7 @@ NBA = Sport(
     feeds=feeds.ALL,
     views=[staging.GAME_LOGS, staging.PLAYER_STATS, staging.SCHEDULES],
     marts=[marts.PLAYERS, marts.PLAYER_SEASONS],
+    game_marts=[marts.TEAM_SEASONS],
 )
 
 
@@ -42,15 +43,14 @@ def load_serving(
     *,
     namespace: str = NBA.name,
     schema: str = NBA.schema,
-    reload: bool = True,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Copy the three basketball bronze tables into the serving schema and reconcile the counts.
 
-    Each copy replaces its table, and a season whose counts differ fails the run. With ``reload``
-    a second load shows that no row gets duplicated. The result has a row per table and season.
+    Each copy replaces its table, and a season whose counts differ fails the run. Bronze is only
+    read. The result has a row per table and season.
     """
-    return load_feeds(Lake(spark, landing_dir, settings), NBA.feeds, namespace, schema, reload)
+    return load_feeds(Lake(spark, landing_dir, settings), NBA.feeds, namespace, schema)
 
 
 def rebuild_marts(
@@ -58,7 +58,6 @@ def rebuild_marts(
 ) -> DataFrame:
     """Build and test basketball's three staging views and two marts on ``raw_nba``.
 
-    Unless the run builds on stored layers, all seasons are ingested and served first. The result
-    has a row per model, with totals that have to agree between staging and marts.
+    The result has a row per model, with totals that have to agree between staging and marts.
     """
-    return rebuild(Lake(spark, landing_dir, settings), NBA)
+    return transform(Lake(spark, landing_dir, settings), NBA)

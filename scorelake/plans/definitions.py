@@ -151,12 +151,16 @@ class Mart(Model):
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class Sport:
-    """Everything that a refresh of one sport writes. ``name`` is also its bronze namespace."""
+    """Everything that a refresh of one sport writes. ``name`` is also its bronze namespace.
+
+    ``marts`` are built by every transform, and ``game_marts`` only by the refresh of all sports.
+    """
 
     name: str
     feeds: Sequence[Feed]
     views: Sequence[View]
     marts: Sequence[Mart]
+    game_marts: Sequence[Mart] = ()
     seeds: Sequence[Seed] = ()
 
     def __str__(self) -> str:

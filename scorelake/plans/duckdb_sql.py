@@ -21,8 +21,8 @@ def load_report(tables: dict[str, tuple[str, ...]]) -> str:
     return union(
         [
             f"""SELECT '{name}' AS table_name, season, count(*) AS bronze_rows,
-                       count(*) AS serving_rows, count(*) AS reloaded_rows,
-                       count(*) AS lineage_rows, count(DISTINCT {id_column}) AS distinct_ids
+                       count(*) AS serving_rows, count(*) AS lineage_rows,
+                       count(DISTINCT {id_column}) AS distinct_ids
                 FROM {rows} GROUP BY season"""
             for name, (rows, id_column, *_) in tables.items()
         ]

@@ -1,19 +1,21 @@
 """Landed feeds to season-partitioned bronze tables."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.functions.quoting import quoted
 from scorelake.lake import Lake
+from scorelake.operators.conform import conform
 from scorelake.operators.frames import labelled_union
 from scorelake.operators.lineage import as_bronze
 from scorelake.plans.definitions import Feed
 from scorelake.plans.parallel import side_by_side
 from scorelake.quality.bronze import require_bronze_tables
-from scorelake.sinks.store import Written
+from scorelake.quality.reconcile import changed_seasons
+from scorelake.sinks.store import Written, in_partitions
 
 _LOG = logging.getLogger(__name__)
 
@@ -73,17 +75,18 @@ def ingest_feeds(
     return labelled_union({feed.name: rows for feed, rows in summaries.items()}, "table_name")
 
 
-def mirror_feeds(lake: Lake, feeds: Sequence[Feed], namespace: str) -> None:
-    """Rebuild bronze as an exact copy of the landing zone.
+def ingest_changed_seasons(lake: Lake, feed: Feed, table: str) -> None:
+    """Ingest the landed seasons of ``feed`` that bronze lacks or holds with other rows.
 
-    Unlike a periodic ingest, a rebuild writes an empty feed too, as later layers need its table.
+    A season without landed rows stays as it is. A missing table is created even from an empty
+    feed, as later layers need it.
     """
-
-    def mirror(feed: Feed) -> None:
-        bronze = as_bronze(feed.fetch(lake.landing), feed.source, lake.run_time)
-        lake.bronze.replace(bronze, f"{namespace}.{feed.name}", "season")
-
-    side_by_side(lake.spark, mirror, feeds)
+    rows = feed.fetch(lake.landing)
+    if not lake.bronze.exists(table):
+        lake.bronze.replace(as_bronze(rows, feed.source, lake.run_time), table, "season")
+    elif changed := changed_seasons(conform(rows), lake.bronze.read(table)):
+        fresh = rows.where(in_partitions("season", changed))
+        ingest(lake, fresh, feed.source, table, keep_other_seasons=True)
 
 
 def lineage_rows() -> Column:

@@ -13,7 +13,7 @@ from scorelake.lake import Lake
 from scorelake.operators.frames import report_frame
 from scorelake.operators.lineage import missing_lineage
 from scorelake.plans.definitions import Feed
-from scorelake.plans.ingest import lineage_rows, mirror_feeds
+from scorelake.plans.ingest import lineage_rows
 from scorelake.plans.parallel import side_by_side
 from scorelake.quality.reconcile import compare_counts
 from scorelake.sinks.store import Store, in_partitions
@@ -22,8 +22,8 @@ from scorelake.sinks.warehouse import Warehouse
 _LOG = logging.getLogger(__name__)
 
 _REPORT = """
-    table_name STRING, season INT, bronze_rows BIGINT, serving_rows BIGINT, reloaded_rows BIGINT,
-    lineage_rows BIGINT, distinct_ids BIGINT"""
+    table_name STRING, season INT, bronze_rows BIGINT, serving_rows BIGINT, lineage_rows BIGINT,
+    distinct_ids BIGINT"""
 
 
 @dataclass(frozen=True)
@@ -52,8 +52,7 @@ def load_table(
         rows = bronze.where(in_partitions("season", stale))
         lake.serving.replace_partitions(rows, target, "season", emptied=stale)
     else:
-        # Partitions cost a sort, which pays only where later loads can leave some of them alone.
-        lake.serving.replace(bronze, target, "season" if changed_only else None)
+        lake.serving.replace(bronze, target, "season")
     served = lake.serving.read(target)
     if missing := missing_lineage(served):
         raise DataQualityError(f"{target} lacks the lineage columns {missing}.")
@@ -78,34 +77,17 @@ def load_tables(
     return side_by_side(lake.spark, load, tables)
 
 
-def load_feeds(
-    lake: Lake, feeds: Sequence[Feed], namespace: str, schema: str, reload: bool
-) -> DataFrame:
-    """Load the bronze tables of ``feeds`` side by side and report each table's seasons.
-
-    Unless the run builds on stored layers, bronze is rebuilt first. With ``reload`` every table
-    is loaded a second time, which shows that the store replaces rows and never adds to them.
-    """
-    if not lake.settings.from_stored:
-        mirror_feeds(lake, feeds, namespace)
+def load_feeds(lake: Lake, feeds: Sequence[Feed], namespace: str, schema: str) -> DataFrame:
+    """Load the bronze tables of ``feeds`` side by side and report each table's seasons."""
 
     def load_and_report(feed: Feed) -> list[tuple]:
-        source, target = f"{namespace}.{feed.name}", f"{schema}.{feed.name}"
-        first = load_table(lake, source, target)
-        second = load_table(lake, source, target) if reload else None
+        target = f"{schema}.{feed.name}"
+        loaded = load_table(lake, f"{namespace}.{feed.name}", target)
         served = lake.serving.read(target).groupBy("season")
-        figures = served.agg(lineage_rows(), F.count_distinct(feed.id_column)).collect()
+        seasons = served.agg(lineage_rows(), F.count_distinct(feed.id_column)).collect()
         return [
-            (
-                feed.name,
-                season,
-                first.bronze_rows[season],
-                first.serving_rows[season],
-                second.serving_rows[season] if second else None,
-                with_lineage,
-                distinct_ids,
-            )
-            for season, with_lineage, distinct_ids in figures
+            (feed.name, season, loaded.bronze_rows[season], loaded.serving_rows[season], *figures)
+            for season, *figures in seasons
         ]
 
     reports = side_by_side(lake.spark, load_and_report, feeds).values()

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from scorelake.lake import Lake
 from scorelake.operators.frames import report_frame
 from scorelake.plans.definitions import Feed, Sport
-from scorelake.plans.ingest import Fetch, ingest, mirror_feeds
-from scorelake.plans.load import load_tables
+from scorelake.plans.ingest import Fetch, ingest, ingest_changed_seasons
+from scorelake.plans.load import load_table, load_tables
 from scorelake.plans.parallel import side_by_side
 from scorelake.plans.progress import Progress
-from scorelake.plans.transform import transform
 from scorelake.sinks.store import SKIPPED, Written
 
 _REPORT = "stage STRING, table_name STRING, status STRING, row_count BIGINT"
@@ -87,12 +86,12 @@ class Refresh:
         return {table: Written(loaded.serving_rows.total()) for table, loaded in loads.items()}
 
 
-def rebuild(lake: Lake, sport: Sport) -> DataFrame:
-    """Build and test a sport's models from its serving schema.
+def refresh_history(lake: Lake, sport: Sport) -> None:
+    """Bring all landed seasons into bronze and serving, writing only those that have changed."""
 
-    Unless the run builds on stored layers, all seasons first go through bronze into that schema.
-    """
-    if not lake.settings.from_stored:
-        mirror_feeds(lake, sport.feeds, sport.name)
-        load_tables(lake, [feed.name for feed in sport.feeds], sport.name, sport.schema)
-    return transform(lake, sport)
+    def bring_in(feed: Feed) -> None:
+        bronze, served = f"{sport}.{feed.name}", f"{sport.schema}.{feed.name}"
+        ingest_changed_seasons(lake, feed, bronze)
+        load_table(lake, bronze, served, changed_only=True)
+
+    side_by_side(lake.spark, bring_in, sport.feeds)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.functions.quoting import quoted
-from scorelake.operators.conform import align
+from scorelake.operators.conform import align, common_schema
 
 
 def compare_counts(bronze: DataFrame, serving: DataFrame, tolerance: float = 0.0) -> DataFrame:
@@ -41,6 +41,17 @@ def compare_contents(bronze: DataFrame, serving: DataFrame) -> DataFrame:
     )
 
 
+def changed_seasons(fetched: DataFrame, stored: DataFrame) -> set[int | None]:
+    """The fetched seasons whose rows are not just the stored ones, judged by sums of digests."""
+    schema = common_schema([fetched.schema, stored.schema])[: len(fetched.columns)]
+    sums = [F.sum(F.col(half).cast("decimal(20)")) for half in ("digest_high", "digest_low")]
+    new, old = (
+        set(_digests(align(rows, schema)).groupBy("season").agg(*sums).collect())
+        for rows in (fetched, stored)
+    )
+    return {row.season for row in new - old}
+
+
 def _count_both(bronze: DataFrame, serving: DataFrame) -> DataFrame:
     """How often each distinct row occurs on either side."""
     return (

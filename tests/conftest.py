@@ -10,7 +10,7 @@ from scorelake.lake import Lake
 from scorelake.settings import Settings
 from scorelake.sources.schemas import LANDED_SCHEMAS
 from tests.odd_feeds import land_odd_feeds
-from tests.support import land, own_settings, sample_dir
+from tests.support import land, own_settings, sample_dir, team_list
 
 # On a few rows, compiling and bookkeeping take longer than the queries themselves.
 _MANY_SMALL_QUERIES = {
@@ -70,11 +70,11 @@ def odd_zone(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture(scope="session")
 def empty_zone(tmp_path_factory: pytest.TempPathFactory) -> str:
-    """Feeds without rows."""
+    """Feeds without rows, and the team list."""
     folder = tmp_path_factory.mktemp("empty")
     for dataset in LANDED_SCHEMAS:
         land(folder, dataset, [])
-    return str(folder)
+    return land(folder, "mlb_teams", team_list())
 
 
 @pytest.fixture(params=["sample", "odd", "empty"])

@@ -7,6 +7,7 @@ import pytest
 from scorelake.cross_sport import duckdb_sql as cross_sport_sql
 from scorelake.cross_sport import runs as all_runs
 from scorelake.cross_sport import schedule
+from scorelake.lake import Lake
 from scorelake.mlb import (
     audits,
     counts,
@@ -35,6 +36,7 @@ from scorelake.nhl import duckdb_sql as nhl_sql
 from scorelake.nhl import marts as nhl_marts
 from scorelake.nhl import runs as nhl_runs
 from scorelake.nhl import staging as nhl_staging
+from scorelake.plans.refresh import refresh_history
 from scorelake.quality import duckdb_sql as quality_sql
 from scorelake.quality import feeds as feed_quality
 from tests.support import assert_same_rows, duckdb_rows, own_settings
@@ -117,6 +119,15 @@ CASES = [
     (nfl_features.build_game_features, nfl_sql.GAME_FEATURES_SQL),
     (baseline.spread_baseline, nfl_sql.SPREAD_BASELINE_SQL),
 ]
+SPORTS = {
+    mlb_runs: mlb_runs.MLB,
+    nfl_runs: nfl_runs.NFL,
+    nba_runs: nba_runs.NBA,
+    nhl_runs: nhl_runs.NHL,
+}
+ON_STORED_LAYERS = {
+    job: sport for runs, sport in SPORTS.items() for job in (runs.load_serving, runs.rebuild_marts)
+}
 NAMES = [f"{job.__module__.split('.')[1]}.{job.__name__}" for job, _ in CASES]
 
 
@@ -125,7 +136,10 @@ def results(request, spark):
     """The future rows of each selected case. Small jobs mostly wait, so several run at a time."""
 
     def run(job, zone):
-        return job(spark, zone, settings=own_settings()).toArrow()
+        settings = own_settings()
+        if job in ON_STORED_LAYERS:
+            refresh_history(Lake(spark, zone, settings), ON_STORED_LAYERS[job])
+        return job(spark, zone, settings=settings).toArrow()
 
     selected = [test.callspec for test in request.session.items if "results" in test.fixturenames]
     cases = [

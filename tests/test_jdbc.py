@@ -12,6 +12,7 @@ from scorelake.nfl import feeds
 from scorelake.nhl import duckdb_sql, runs
 from scorelake.plans.ingest import ingest
 from scorelake.plans.load import load_table
+from scorelake.plans.refresh import refresh_history
 from tests.support import assert_same_rows, duckdb_rows, failing, physical_plan, sample_dir, tuples
 
 _CATALOG_CLASS = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
@@ -66,6 +67,7 @@ def test_rows_that_a_retried_task_inserted_twice_are_never_served(spark, lake, m
 
 def test_marts_are_built_from_the_database(spark, settings):
     zone = sample_dir("sf0.001")
+    refresh_history(Lake(spark, zone, settings), runs.NHL)
     report = runs.rebuild_marts(spark, zone, settings=settings)
     assert_same_rows(report, duckdb_rows(duckdb_sql.TRANSFORM_REPORT_SQL, zone))
     staged = Lake(spark, zone, settings).warehouse.read("staging.stg_nhl_game_stats")

@@ -18,7 +18,7 @@ from scorelake.plans.refresh import Refresh
 from scorelake.plans.transform import publish_mart
 from scorelake.sources.schemas import LANDED_SCHEMAS
 from tests.rows import land_baseball, stint
-from tests.support import assert_same_rows, failing, frame, land, tuples
+from tests.support import assert_same_rows, failing, frame, land, team_list, tuples
 
 
 def kinds_of_tables(lake, namespace):
@@ -164,11 +164,12 @@ def test_each_layer_can_build_on_the_stored_one_before_it(spark, lake, tmp_path,
     land(tmp_path, "mlb_batting", [stint(player_id=2, hr=99)], part="not_ingested")
 
     stored = replace(settings, from_stored=True)
-    loaded = runs.load_serving(spark, zone, reload=False, settings=stored)
+    loaded = runs.load_serving(spark, zone, settings=stored)
     runs.rebuild_marts(spark, zone, settings=stored)
     leaders = season_reports.batting_leaders(spark, zone, settings=stored)
 
-    assert tuples(loaded.where("table_name = 'batting'")) == [("batting", 2024, 1, 1, None, 1, 1)]
+    assert tuples(loaded.where("table_name = 'batting'")) == [("batting", 2024, 1, 1, 1, 1)]
+    assert lake.serving.partitions("raw_mlb.batting", "season") == {2024}
     assert tuples(leaders.where("category = 'home_runs'"), "player_id", "stat_value") == [(1, 20)]
     assert kinds_of_tables(lake, "staging") == {view.name: "VIEW" for view in runs.MLB.views}
     assert kinds_of_tables(lake, "marts") == {mart.name: "EXTERNAL" for mart in runs.MLB.marts}
@@ -189,7 +190,35 @@ def test_a_mart_that_fails_a_test_keeps_its_earlier_rows(lake, tmp_path):
 
 def test_one_failing_sport_holds_back_only_the_daily_schedule(spark, lake, tmp_path, settings):
     for dataset in LANDED_SCHEMAS.keys() - {"nba_game_logs"}:
-        land(tmp_path, dataset, [])
+        land(tmp_path, dataset, team_list() if dataset == "mlb_teams" else [])
     with pytest.raises(AnalysisException, match="nba failed"):
         refresh_all_sports(spark, str(tmp_path), settings=settings)
     assert {name.split("_")[1] for name in kinds_of_tables(lake, "marts")} == {"mlb", "nfl", "nhl"}
+
+
+def test_the_full_refresh_builds_every_mart_and_an_outage_wipes_nothing(spark, lake, tmp_path):
+    for dataset in LANDED_SCHEMAS:
+        land(tmp_path, dataset, [])
+    zone = land_baseball(tmp_path)
+    refresh_history(lake, runs.MLB)
+    land(tmp_path, "mlb_batting", [])
+    runs.load_serving(spark, zone, settings=lake.settings)
+    refresh_all_sports(spark, zone, settings=lake.settings)
+    for table in ("mlb.batting", "raw_mlb.batting", "marts.fct_mlb_batting_season"):
+        assert lake.warehouse.read(table).count() == 2
+    game_marts = {"fct_mlb_games", "fct_nba_team_season", "fct_nhl_team_season"}
+    assert game_marts < kinds_of_tables(lake, "marts").keys()
+
+
+def test_only_changed_seasons_are_ingested_and_loaded_again(lake, tmp_path):
+    def files():
+        tables = (f"{layer}.{feed}" for layer in ("mlb", "raw_mlb") for feed in runs.MLB.feeds)
+        return {file for table in tables for file in lake.warehouse.read(table).inputFiles()}
+
+    land_baseball(tmp_path)
+    refresh_history(lake, runs.MLB)
+    before = files()
+    land(tmp_path, "mlb_batting", [stint(season=2023, hr=10), stint(hr=21)])
+    refresh_history(lake.with_settings(run_time="2025-01-08T00:00:00"), runs.MLB)
+    assert ["/batting/" in file and "=2024/" in file for file in files() - before] == [True, True]
+    assert tuples(lake.serving.read("raw_mlb.batting"), "hr") == [(10,), (21,)]
