@@ -1,4 +1,4 @@
-"""The run that rebuilds all four sports."""
+"""The run that rebuilds all four sports, and the upkeep of merged tables."""
 
 from dataclasses import replace
 
@@ -12,11 +12,13 @@ from scorelake.mlb.teams import load_team_seed
 from scorelake.nba.runs import NBA
 from scorelake.nfl.runs import NFL
 from scorelake.nhl.runs import NHL
+from scorelake.operators.frames import report_frame
 from scorelake.plans.definitions import Sport
 from scorelake.plans.parallel import side_by_side
 from scorelake.plans.refresh import refresh_history
 from scorelake.plans.transform import transform
 from scorelake.settings import DEFAULTS, Settings
+from scorelake.sinks.merge import compact
 
 
 def refresh_all_sports(
@@ -44,3 +46,14 @@ def refresh_all_sports(
         F.min("game_date").alias("first_date"),
         F.max("game_date").alias("last_date"),
     )
+
+
+def compact_table(
+    spark: SparkSession, landing_dir: str, *, table: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Drop the replaced versions from a table that merges or a stream keep current.
+
+    Its rows stay the same and become quicker to read. Nothing else may write to it meanwhile.
+    """
+    written = compact(Lake(spark, landing_dir, settings).warehouse, table)
+    return report_frame(spark, [(table, written.row_count)], "table_name STRING, row_count BIGINT")

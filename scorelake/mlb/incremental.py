@@ -10,12 +10,13 @@ from scorelake.lake import Lake
 from scorelake.mlb import feeds, staging
 from scorelake.mlb.marts import SEASON_KEY, batting_seasons
 from scorelake.operators.conform import union_drifting
-from scorelake.operators.frames import BROADCAST_ROW_LIMIT, query
+from scorelake.operators.frames import query
 from scorelake.operators.lineage import as_bronze
 from scorelake.operators.scratch import Scratch
 from scorelake.settings import DEFAULTS, Settings
 from scorelake.sinks.journal import Journal
-from scorelake.sinks.merge import CurrentTable, shard_of
+from scorelake.sinks.merge import CurrentTable, same_ids
+from scorelake.sources.landing import FILE_VERSION
 
 CURRENT_PITCHES = "mlb.statcast_current"
 CURRENT_BATTING = "marts.fct_mlb_batting_season_current"
@@ -84,62 +85,34 @@ def refresh_batting_seasons(
     table: str = CURRENT_BATTING,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Recompute the batting facts of the player-seasons that were fetched since the last run."""
-    lake = Lake(spark, landing_dir, settings)
-    return apply_batting(lake, feeds.BATTING.read(lake), table)
-
-
-def merge_pitches(lake: Lake, pitches: DataFrame, table: str = CURRENT_PITCHES) -> DataFrame:
-    """Upsert fetched ``pitches`` and return the table, with this run's ``action`` on each row.
-
-    The table is partitioned by game rather than by season, since a correction may move a date.
-    """
-    current = CurrentTable(lake.warehouse, table, feeds.PITCH_KEY, "shard")
-    rows = as_bronze(pitches, feeds.STATCAST.source, lake.run_time)
-    current.merge(rows.withColumn("shard", shard_of("game_pk")), lake.run_time)
-    return current.read_with_action(lake.run_time).drop("shard")
-
+    """Recompute the batting facts of the player-seasons in the files landed since the last run.
 
-def apply_batting(lake: Lake, batting: DataFrame, table: str = CURRENT_BATTING) -> DataFrame:
-    """Bring the season facts up to the raw ``batting`` rows, which include all earlier ones.
-
-    A stored watermark tells which rows are new. Only the player-seasons that they touch are
-    recomputed, from all of their stints, so the table always equals a full rebuild. That relies
-    on rows landing in the order of their ``fetched_at``. The watermark moves after the upsert,
-    so a run that stops in between is simply applied again.
+    They are recomputed from all of their stints, so the table equals a full rebuild in whatever
+    order the rows have landed. Files are noted as applied only after the upsert, so a run that
+    stops in between is simply applied again.
 
     Returns the table, with this run's ``action`` on each row.
     """
-    facts = CurrentTable(lake.warehouse, table, SEASON_KEY, "season")
-    marks = Journal(lake.spark, lake.warehouse.progress_folder(table), "applied_micros BIGINT")
+    lake = Lake(spark, landing_dir, settings)
+    facts = CurrentTable(lake.warehouse, table, SEASON_KEY, version=())
+    applied = Journal(spark, lake.warehouse.progress_folder(table), FILE_VERSION)
     started = lake.warehouse.exists(table)
-    watermark = marks.read().agg(F.max("applied_micros")).first()[0] if started else None
-
-    arrived = batting
-    if watermark is not None:
-        arrived = batting.where(F.col("fetched_at") > F.timestamp_micros(F.lit(watermark)))
-    with Scratch(lake.spark) as scratch:
-        touched, seen = scratch.keep_measured(
-            arrived.groupBy(*SEASON_KEY).agg(F.max("fetched_at").alias("fetched_at")),
-            rows=F.count("*"),
-            seasons=F.collect_set("season"),
-            newest=F.max(F.unix_micros("fetched_at")),
-        )
-        if seen["rows"] or not started:
-            seasons = set(seen["seasons"])
-            nearby = batting.where(F.col("season").isin(seasons))
-            facts.merge(_recompute(nearby, touched, seen["rows"]), lake.run_time, seasons)
-            marks.add([(seen["newest"],)])
+    landed = lake.landing.files(feeds.BATTING.landed)
+    new_files = (landed.subtract(applied.read()) if started else landed).toArrow()
+    if new_files.num_rows or not started:
+        batting = lake.landing.read(feeds.BATTING.landed)
+        is_new = F.col("_metadata.file_path").isin(new_files["file_path"].to_pylist())
+        with Scratch(spark) as scratch:
+            touched = scratch.keep(batting.where(is_new).select(*SEASON_KEY).distinct())
+            players = same_ids(touched, "player_id")
+            recomputed = batting_seasons(query(staging.select_batting, players(batting)))
+            facts.merge(recomputed.join(touched, list(SEASON_KEY)), lake.run_time, players)
+        applied.add(zip(*new_files.to_pydict().values()))
     return facts.read_with_action(lake.run_time)
 
 
-def _recompute(batting: DataFrame, touched: DataFrame, touched_rows: int) -> DataFrame:
-    """The facts of the ``touched`` player-seasons, with the time of their newest row.
-
-    A few are picked out during the scan. Many are picked only after the aggregation, because a
-    shuffled join of raw rows would bring all copies of a record to one task.
-    """
-    key = list(SEASON_KEY)
-    if touched_rows <= BROADCAST_ROW_LIMIT:
-        batting = batting.join(F.broadcast(touched), key, "left_semi")
-    return batting_seasons(query(staging.select_batting, batting)).join(touched, key)
+def merge_pitches(lake: Lake, pitches: DataFrame, table: str = CURRENT_PITCHES) -> DataFrame:
+    """Upsert fetched ``pitches`` and return the table, with this run's ``action`` on each row."""
+    current = CurrentTable(lake.warehouse, table, feeds.PITCH_KEY)
+    current.merge(as_bronze(pitches, feeds.STATCAST.source, lake.run_time), lake.run_time)
+    return current.read_with_action(lake.run_time)

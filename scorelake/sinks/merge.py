@@ -1,121 +1,110 @@
-"""Upserts into partitioned Parquet tables, safe to stop and to repeat."""
+"""Upserts that write only what changes, and are safe to stop and to repeat.
+
+Each set of changes becomes one more partition of ``<table>_changes``, in a single statement, and
+``<table>`` is a view that shows every record as its last change left it.
+"""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorelake.operators.conform import union_drifting
-from scorelake.operators.frames import BROADCAST_ROW_LIMIT, never_broadcast
+from scorelake.operators.frames import never_broadcast
 from scorelake.operators.ranking import FETCH_ORDER, latest
-from scorelake.operators.scratch import Scratch
-from scorelake.sinks.store import in_partitions
+from scorelake.sinks.store import Written
 from scorelake.sinks.warehouse import Warehouse
 
 _LOG = logging.getLogger(__name__)
 
+MAX_LISTED_IDS = 10_000
+Narrowing = Callable[[DataFrame], DataFrame]
 
-def shard_of(id_column: str, ids_per_block: int = 4096, shards: int = 256) -> Column:
-    """A partition number for a rising id.
-
-    Neighbouring ids share a shard, so a fetch of recent games rewrites few partitions, while
-    the number of partitions stays bounded however the ids are spread.
-    """
-    return F.expr(f"int(pmod({id_column} DIV {ids_per_block}, {shards}))")
 
+def same_ids(incoming: DataFrame, id_column: str) -> Narrowing:
+    """A step that keeps the stored rows whose integer id, such as the game, is in ``incoming``.
 
-@dataclass(frozen=True)
-class Merged:
-    """What a merge did. ``partitions`` are those its input falls into, changed or not."""
-
-    inserted: int
-    updated: int
-    partitions: set[int | None]
+    A few ids become a filter of the scan, which skips the files that hold none. Many are joined.
+    """
+    ids = incoming.select(id_column).dropna().distinct()
+    listed = [str(one) for (one,) in ids.take(MAX_LISTED_IDS + 1)]
+    if len(listed) > MAX_LISTED_IDS:
+        return lambda stored: stored.join(never_broadcast(ids), id_column, "left_semi")
+    return lambda stored: stored.where(f"{id_column} IN ({', '.join(listed) or 'NULL'})")
 
 
 @dataclass(frozen=True)
 class CurrentTable:
     """A table that holds the newest version of each record.
 
-    ``partition_by`` must follow from the key. A record then never changes its partition, and
-    each partition can be swapped on its own: wherever a merge stops, the table holds every
-    record once, and repeating the merge completes it.
-
-    Besides its own columns, each row notes when and how it was last merged.
+    Attributes:
+        key: What names a record, starting with an id for :func:`same_ids`.
+        version: What orders a record's versions. Without any, each merge replaces the record.
+        shown: The rows that readers see. Others only hide the earlier rows of their key.
     """
 
     warehouse: Warehouse
     table: str
     key: Sequence[str]
-    partition_by: str
     version: Sequence[str] = FETCH_ORDER
+    shown: str = "true"
 
-    def merge(self, incoming: DataFrame, run_time: str, reached: set[int] | None = None) -> Merged:
+    def merge(self, incoming: DataFrame, run_time: str, nearby: Narrowing | None = None) -> Written:
         """Insert unknown records and replace stored ones by strictly newer versions.
 
-        Changes are found from the keys and versions of the partitions that ``incoming`` falls
-        into. Unless those are given as ``reached``, finding them takes a pass of its own. Only
-        partitions with a change are rewritten.
+        Only the keys and versions of the stored rows with the same ids are compared. Each written
+        row notes when and how it was merged.
         """
-        newest = latest(incoming, self.key, self.version).withColumn("merged_at", F.lit(run_time))
-        if not self.warehouse.exists(self.table):
-            return self._create(newest)
-
-        if reached is None:
-            reached = {row[0] for row in incoming.select(self.partition_by).distinct().collect()}
-        with Scratch(self.warehouse.spark) as scratch:
-            changes, tally = scratch.keep_measured(
-                self._changes(newest, self.read(reached)),
-                inserted=F.count_if(F.col("merge_action") == "inserted"),
-                updated=F.count_if(F.col("merge_action") == "updated"),
-                partitions=F.collect_set(self.partition_by),
-            )
-            if tally["partitions"]:
-                self._rewrite(set(tally["partitions"]), changes, tally["updated"])
-        _LOG.info("%s: %d inserted, %d updated", self.table, tally["inserted"], tally["updated"])
-        return Merged(tally["inserted"], tally["updated"], reached)
-
-    def read(self, partitions: set[int | None] | None = None) -> DataFrame:
-        """The stored rows, of all partitions or of the given ones."""
-        rows = self.warehouse.read(self.table)
-        if partitions is None:
-            return rows
-        return rows.where(in_partitions(self.partition_by, partitions))
+        changes = latest(incoming, self.key, self.version) if self.version else incoming
+        action = F.lit("inserted")
+        if self.warehouse.exists(self.table):
+            version, held = F.struct(*self.version or [F.lit(0)]), F.col("held")
+            stored = self.read().transform(nearby or same_ids(incoming, self.key[0]))
+            held_versions = never_broadcast(stored.select(*self.key, version.alias("held")))
+            changes = changes.join(held_versions, list(self.key), "left")
+            changes = changes.where(held.isNull() | (version > held)) if self.version else changes
+            action = F.when(held.isNull(), action).otherwise("updated")
+        noted = changes.withColumns({"merged_at": F.lit(run_time), "merge_action": action})
+        return self.put(noted.drop("held"))
+
+    def put(self, rows: DataFrame) -> Written:
+        """Let ``rows`` take the place of all stored rows with their keys."""
+        log = _log_of(self.table)
+        if self.warehouse.exists(log):
+            number = max(self.warehouse.partitions(log, "change"), default=0) + 1
+            numbered = rows.withColumn("change", F.lit(number))
+            written = self.warehouse.replace_partitions(numbered, log, "change")
+        else:
+            written = self.warehouse.replace(rows.withColumn("change", F.lit(0)), log, "change")
+        recency = f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY change DESC)"
+        self.warehouse.create_view(
+            self.table,
+            f"""SELECT * EXCEPT (change, recency)
+                FROM (SELECT *, {recency} AS recency FROM {self.warehouse.name(log)})
+                WHERE recency = 1 AND {self.shown}""",
+        )
+        _LOG.info("%s: %d rows changed", self.table, written.row_count)
+        return written
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.warehouse.read(self.table)
 
     def read_with_action(self, run_time: str) -> DataFrame:
-        """The stored rows with the ``action`` that the run of ``run_time`` took on each."""
+        """The current rows with the ``action`` that the run of ``run_time`` took on each."""
         action = F.when(F.col("merged_at") == run_time, F.col("merge_action"))
         rows = self.read().withColumn("action", action.otherwise("unchanged"))
         return rows.drop("merged_at", "merge_action")
 
-    def _create(self, newest: DataFrame) -> Merged:
-        rows = self._clustered(newest.withColumn("merge_action", F.lit("inserted")))
-        row_count = self.warehouse.replace(rows, self.table, self.partition_by).row_count
-        return Merged(row_count, 0, self.warehouse.partitions(self.table, self.partition_by))
-
-    def _changes(self, newest: DataFrame, stored: DataFrame) -> DataFrame:
-        version, held = F.struct(*self.version), F.col("held")
-        held_versions = never_broadcast(stored.select(*self.key, version.alias("held")))
-        return (
-            newest.join(held_versions, list(self.key), "left")
-            .where(held.isNull() | (version > held))
-            .withColumn("merge_action", F.when(held.isNull(), "inserted").otherwise("updated"))
-            .drop("held")
-        )
 
-    def _rewrite(self, partitions: set[int | None], changes: DataFrame, updated: int) -> None:
-        """With few updates, as is usual, the other rows go from file to file without a shuffle."""
-        stored, key = self.read(partitions), list(self.key)
-        outdated = changes.where("merge_action = 'updated'").select(key)
-        if updated <= BROADCAST_ROW_LIMIT:
-            kept = stored.join(F.broadcast(outdated), key, "left_anti")
-        else:
-            kept = self._clustered(stored.join(never_broadcast(outdated), key, "left_anti"))
-        merged = union_drifting([self._clustered(changes), kept])
-        self.warehouse.replace_partitions(merged, self.table, self.partition_by)
+def compact(warehouse: Warehouse, table: str) -> Written:
+    """Fold all changes of a :class:`CurrentTable` into one, leaving out the replaced rows."""
+    current = warehouse.read(table).withColumn("change", F.lit(0))
+    if not warehouse.exists(_log_of(table)):
+        raise ValueError(f"{table} is not kept by merges.")
+    return warehouse.replace(current, _log_of(table), "change")
+
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Bring a partition's rows together for few, large files; Spark splits a hot one."""
-        return rows.hint("rebalance", self.partition_by)
+def _log_of(table: str) -> str:
+    return f"{table}_changes"

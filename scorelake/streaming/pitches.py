@@ -11,7 +11,7 @@ from scorelake.operators.lineage import as_bronze
 from scorelake.operators.ranking import latest
 from scorelake.plans.parallel import side_by_side
 from scorelake.settings import DEFAULTS, Settings
-from scorelake.sinks.merge import CurrentTable, shard_of
+from scorelake.sinks.merge import CurrentTable, Narrowing, same_ids
 from scorelake.sinks.store import PartitionedStore, in_partitions
 from scorelake.streaming.runner import run_stream
 
@@ -36,9 +36,9 @@ def stream_statcast(
 
     def write_batch(batch: DataFrame, batch_time: str) -> None:
         rows = as_bronze(batch, STATCAST.source, batch_time)
-        undatable, span = F.isnull("season"), _span_of(batch)
+        undatable, nearby = F.isnull("season"), _same_games(batch)
         parts = {table: rows.where(~undatable), quarantine_table: rows.where(undatable)}
-        side_by_side(spark, lambda to: _append_unseen(lake.bronze, parts[to], to, span), parts)
+        side_by_side(spark, lambda to: _append_unseen(lake.bronze, parts[to], to, nearby), parts)
 
     run_stream(lake, pitches, table, write_batch, every)
     stored = {"bronze": lake.bronze.read(table), "quarantine": lake.bronze.read(quarantine_table)}
@@ -56,33 +56,30 @@ def stream_game_lines(
     """Keep each pitcher's line for each game current as pitches and corrections arrive.
 
     A correction can take a pitch away from a pitcher, so lines cannot be added up as they come.
-    The current pitches are kept in a narrow side table, and the lines of every shard of games that
-    a batch reaches are recomputed from it.
+    The current pitches are kept in a narrow side table, and the lines of the games in a batch are
+    recomputed from it.
     """
     lake = Lake(spark, landing_dir, settings)
-    current = CurrentTable(lake.warehouse, f"{table}_pitches", PITCH_KEY, "shard")
-    pitches = lake.landing.stream(STATCAST.landed).select(
-        *_DELIVERY_KEY, "pitcher", "pa_event", "release_speed", shard_of("game_pk").alias("shard")
-    )
+    current = CurrentTable(lake.warehouse, f"{table}_pitches", PITCH_KEY)
+    # The line without a pitcher is stored too, so that a game can lose its last real one.
+    lines = CurrentTable(lake.warehouse, table, ["game_pk"], shown="pitcher IS NOT NULL")
+    landed = lake.landing.stream(STATCAST.landed)
+    pitches = landed.select(*_DELIVERY_KEY, "pitcher", "pa_event", "release_speed")
 
     def write_batch(batch: DataFrame, batch_time: str) -> None:
-        shards = current.merge(batch, batch_time).partitions
-        if lake.warehouse.exists(table):
-            lines = game_lines(current.read(shards))
-            lake.warehouse.replace_partitions(lines, table, "shard", emptied=shards)
-        else:
-            lake.warehouse.replace(game_lines(current.read()), table, "shard")
+        games = same_ids(batch, "game_pk")
+        current.merge(batch, batch_time, games)
+        lines.put(game_lines(games(current.read())))
 
     run_stream(lake, pitches, table, write_batch, every)
-    return lake.warehouse.read(table).drop("shard")
+    return lines.read()
 
 
 def game_lines(pitches: DataFrame) -> DataFrame:
-    """One row per game and pitcher of the current ``pitches``, laid out by shard."""
+    """One row per game and pitcher, known or not, of the current ``pitches``."""
     event = F.col("pa_event")
     return (
-        pitches.where("pitcher IS NOT NULL")
-        .groupBy("shard", "game_pk", "pitcher")
+        pitches.groupBy("game_pk", "pitcher")
         .agg(
             F.count("*").alias("pitches"),
             F.count(event).alias("batters_faced"),
@@ -91,30 +88,20 @@ def game_lines(pitches: DataFrame) -> DataFrame:
             F.count_if(event.isin(HITS)).alias("hits"),
             F.max(plausible_speed("release_speed")).alias("max_speed"),
         )
-        .hint("rebalance", "shard")
     )
 
 
-def _append_unseen(store: PartitionedStore, rows: DataFrame, table: str, span: Column) -> None:
-    """Append the deliveries that ``table`` lacks.
-
-    A repeat is an exact copy, so no stored row outside the ``span`` of ``rows`` needs to be read.
-    """
+def _append_unseen(store: PartitionedStore, rows: DataFrame, table: str, nearby: Narrowing) -> None:
+    """Append the deliveries that ``table`` lacks."""
     unseen = latest(rows, _DELIVERY_KEY)
     if store.exists(table):
-        stored = never_broadcast(store.read(table).where(span))
+        stored = never_broadcast(nearby(store.read(table)))
         unseen = unseen.join(stored, _DELIVERY_KEY, "left_anti")
     store.append(unseen, table, "season")
 
 
-def _span_of(rows: DataFrame) -> Column:
-    """A filter for the games and fetch times of ``rows``, in their seasons or without one."""
-    fetched = F.unix_micros("fetched_at")
-    seasons, first_game, last_game, *fetch_times = rows.agg(
-        F.collect_set("season"), F.min("game_pk"), F.max("game_pk"), F.min(fetched), F.max(fetched)
-    ).first()
-    return (
-        in_partitions("season", [*seasons, None])
-        & F.col("game_pk").between(first_game, last_game)
-        & F.col("fetched_at").between(*(F.timestamp_micros(F.lit(time)) for time in fetch_times))
-    )
+def _same_games(batch: DataFrame) -> Narrowing:
+    """A repeat is an exact copy, so only the seasons and games of ``batch`` can hold one."""
+    seasons = [season for (season,) in batch.select("season").distinct().collect()]
+    games = same_ids(batch, "game_pk")
+    return lambda stored: games(stored.where(in_partitions("season", seasons)))

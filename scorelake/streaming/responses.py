@@ -9,7 +9,7 @@ from scorelake.nhl import feeds as nhl
 from scorelake.operators.frames import labelled_union, query
 from scorelake.operators.scratch import Scratch
 from scorelake.settings import DEFAULTS, Settings
-from scorelake.sinks.merge import CurrentTable, shard_of
+from scorelake.sinks.merge import CurrentTable
 from scorelake.sources.responses import RECORD_ORDER
 from scorelake.sources.schedules import GAME_COLUMNS
 from scorelake.streaming.runner import run_stream
@@ -37,18 +37,16 @@ def stream_schedules(
         labelled_union(listings, "sport")
         .where("game_id IS NOT NULL")
         .selectExpr("sport", *GAME_COLUMNS, *RECORD_ORDER)
-        .withColumn("shard", shard_of("game_id"))
     )
-    schedule = CurrentTable(lake.warehouse, table, ("sport", "game_id"), "shard", RECORD_ORDER)
+    schedule = CurrentTable(lake.warehouse, table, ("game_id", "sport"), RECORD_ORDER)
 
     def write_batch(batch: DataFrame, batch_time: str) -> None:
-        # The shards of a batch are known only once its pages are parsed, which is the costly part.
+        # A merge reads its input twice, and parsing the pages is the costly part.
         with Scratch(spark) as scratch:
-            parsed, seen = scratch.keep_measured(batch, shards=F.collect_set("shard"))
-            schedule.merge(parsed, batch_time, set(seen["shards"]))
+            schedule.merge(scratch.keep(batch), batch_time)
 
     run_stream(lake, games, table, write_batch, every)
-    return schedule.read().select(games.drop(*RECORD_ORDER, "shard").columns)
+    return schedule.read().select(games.drop(*RECORD_ORDER).columns)
 
 
 def stream_fetch_health(

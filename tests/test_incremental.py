@@ -74,13 +74,13 @@ def test_a_merge_can_skip_earlier_fetches(spark, tmp_path, settings):
     assert tuples(merged, "game_pk") == [(2,)]
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 100])
-def test_increments_equal_a_rebuild(spark, tmp_path, settings, monkeypatch, broadcast_limit):
+@pytest.mark.parametrize("listed_ids", [0, 100])
+def test_increments_equal_a_rebuild(spark, tmp_path, settings, monkeypatch, listed_ids):
     def refresh(run_time):
         at_that_time = replace(settings, run_time=run_time)
         return incremental.refresh_batting_seasons(spark, str(tmp_path), settings=at_that_time)
 
-    monkeypatch.setattr(incremental, "BROADCAST_ROW_LIMIT", broadcast_limit)
+    monkeypatch.setattr("scorelake.sinks.merge.MAX_LISTED_IDS", listed_ids)
     land(tmp_path, "mlb_batting", [stint(hr=10), stint(stint=2, hr=1), stint(player_id=2, hr=5)])
     refresh("2024-06-01T00:00:00")
     later = [stint(stint=2, hr=3), stint(stint=2, hr=3), stint(season=2019), stint(player_id=None)]
@@ -96,3 +96,12 @@ def test_increments_equal_a_rebuild(spark, tmp_path, settings, monkeypatch, broa
     assert_same_rows(facts.select(rebuilt.columns), rebuilt)
     files = facts.inputFiles()
     assert refresh("2024-09-01T00:00:00").inputFiles() == files
+
+
+def test_rows_that_land_late_with_an_old_fetch_time_are_applied(spark, tmp_path, settings):
+    zone = land(tmp_path, "mlb_batting", [stint(h=1, fetched_at=JUNE)])
+    incremental.refresh_batting_seasons(spark, zone, settings=settings)
+    late = [stint(stint=2, h=5, fetched_at=JUNE), stint(player_id=2, h=3), stint(h=99)]
+    land(tmp_path, "mlb_batting", late, part="late delivery")
+    facts = incremental.refresh_batting_seasons(spark, zone, settings=settings)
+    assert tuples(facts, "player_id", "hits") == [(1, 6), (2, 3)]

@@ -5,13 +5,14 @@ from itertools import count
 import pytest
 from pyspark.errors import PySparkException
 
+from scorelake.cross_sport.runs import compact_table
 from scorelake.sinks.journal import Journal
-from scorelake.sinks.merge import CurrentTable, Merged
+from scorelake.sinks.merge import CurrentTable
 from tests.support import failing, frame, tuples
 
 TABLE = "league.scores"
 SCORES = "id INT, runs INT, season INT"
-VERSIONS = "id INT, value STRING, version INT, shard INT"
+VERSIONS = "id INT, value STRING, version INT"
 
 
 @pytest.fixture
@@ -27,8 +28,8 @@ def two_seasons(spark, warehouse):
 
 @pytest.fixture
 def current(spark, warehouse):
-    table = CurrentTable(warehouse, TABLE, ["id"], "shard", ["version"])
-    table.merge(frame(spark, VERSIONS, (1, "a", 5, 0), (2, "b", 5, 0), (3, "c", 5, 1)), "monday")
+    table = CurrentTable(warehouse, TABLE, ["id"], ["version"])
+    table.merge(frame(spark, VERSIONS, (1, "a", 5), (2, "b", 5), (3, "c", 5)), "monday")
     return table
 
 
@@ -129,30 +130,45 @@ def test_a_journal_keeps_all_entries(spark, tmp_path):
     assert tuples(journal.read()) == [(1,), (1,), (2,)]
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 100])
-def test_a_merge_takes_only_newer_versions(spark, current, monkeypatch, broadcast_limit):
-    monkeypatch.setattr("scorelake.sinks.merge.BROADCAST_ROW_LIMIT", broadcast_limit)
-    untouched = files_of(current.warehouse, "shard=1")
-    corrections = [(1, "x", 6, 0), (1, None, 7, 0), (1, None, 7, 0)]
-    outdated, repeated, unknown = (2, "old", 4, 0), (3, "c", 5, 1), (4, "d", 1, 2)
+@pytest.mark.parametrize("listed_ids", [0, 100])
+def test_a_merge_takes_only_newer_versions(spark, current, monkeypatch, listed_ids):
+    monkeypatch.setattr("scorelake.sinks.merge.MAX_LISTED_IDS", listed_ids)
+    corrections = [(1, "x", 6), (1, None, 7), (1, None, 7)]
+    outdated, repeated, unknown = (2, "old", 4), (3, "c", 5), (4, "d", 1)
     incoming = frame(spark, VERSIONS, *corrections, outdated, repeated, unknown)
 
-    assert current.merge(incoming, "tuesday") == Merged(1, 1, {0, 1, 2})
-    assert current.merge(incoming, "wednesday") == Merged(0, 0, {0, 1, 2})
+    assert current.merge(incoming, "tuesday").row_count == 2
+    assert current.merge(incoming, "wednesday").skipped
     assert tuples(current.read_with_action("tuesday"), "id", "value", "action") == [
         (1, None, "updated"),
         (2, "b", "unchanged"),
         (3, "c", "unchanged"),
         (4, "d", "inserted"),
     ]
-    assert files_of(current.warehouse, "shard=1") == untouched
 
 
-def test_a_merge_stopped_between_partitions_is_completed_by_the_next(spark, current, monkeypatch):
-    incoming = frame(spark, VERSIONS, (1, "new", 6, 0), (3, "new", 6, 1))
-    stop_at_second("SET LOCATION", spark, monkeypatch)
+def test_a_merge_writes_only_its_changes_until_they_are_compacted(spark, lake, current):
+    def files():
+        return set(current.read().inputFiles())
+
+    current.merge(frame(spark, VERSIONS, *((n, "old", 5) for n in range(5000))), "tuesday")
+    before = files()
+    current.merge(frame(spark, VERSIONS, (1, "new", 6), (4000, "new", 6)), "wednesday")
+    assert before < files() and spark.read.parquet(*files() - before).count() == 2
+
+    rows = tuples(current.read())
+    compact_table(spark, lake.landing.folder, table=TABLE, settings=lake.settings)
+    assert tuples(current.read()) == rows and spark.read.parquet(*files()).count() == 5000
+    current.merge(frame(spark, VERSIONS, (1, "newer", 7)), "thursday")
+    assert tuples(current.read().where("id = 1"), "value") == [("newer",)]
+
+
+def test_a_stopped_merge_leaves_every_earlier_value(spark, current, monkeypatch):
+    stop_at_second("ADD PARTITION", spark, monkeypatch)
+    current.merge(frame(spark, VERSIONS, (2, "new", 6)), "monday")
+    incoming = frame(spark, VERSIONS, (1, "new", 6), (3, "new", 6))
     with pytest.raises(KeyboardInterrupt):
         current.merge(incoming, "tuesday")
-    assert tuples(current.read(), "id") == [(1,), (2,), (3,)]
-    assert current.merge(incoming, "tuesday").updated == 1
-    assert tuples(current.read(), "id", "value") == [(1, "new"), (2, "b"), (3, "new")]
+    assert tuples(current.read(), "id", "value") == [(1, "a"), (2, "new"), (3, "c")]
+    assert current.merge(incoming, "tuesday").row_count == 2
+    assert tuples(current.read(), "id", "value") == [(1, "new"), (2, "new"), (3, "new")]
