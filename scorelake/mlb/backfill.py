@@ -1,7 +1,5 @@
 """Load the whole pitch history into bronze in steps that survive a stop."""
 
-from itertools import batched
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +7,11 @@ from scorelake.lake import Lake
 from scorelake.mlb import feeds
 from scorelake.operators.frames import union_all
 from scorelake.operators.lineage import as_bronze
+from scorelake.operators.scratch import Scratch
 from scorelake.plans.ingest import ingest
 from scorelake.plans.progress import Progress
 from scorelake.settings import DEFAULTS, Settings
+from scorelake.sinks.store import in_partitions
 
 _QUARANTINE_TASK = "quarantine"
 
@@ -22,7 +22,6 @@ def backfill_statcast(
     *,
     run_id: str,
     max_seasons: int | None = None,
-    seasons_per_step: int = 1,
     table: str = "mlb.statcast",
     quarantine_table: str = "quarantine.mlb_statcast",
     settings: Settings = DEFAULTS,
@@ -34,8 +33,7 @@ def backfill_statcast(
     nothing is lost or doubled. ``max_seasons`` ends an attempt early, which spreads a long
     backfill over several quiet hours; the attempt without it completes the run.
 
-    A step reads only the files whose dates can fall into it. If every file holds dates of all
-    seasons, a larger ``seasons_per_step`` saves scans, at the price of redoing more after a stop.
+    An attempt reads the landed files once, into a copy by season from which it then publishes.
 
     The result describes each season done so far and, with a null season, the quarantine.
     """
@@ -46,20 +44,23 @@ def backfill_statcast(
 
     held = lake.bronze.partitions(table, "season") if lake.bronze.exists(table) else set()
     done = {season for season in held if str(season) in progress.finished}
-    sizes = dict(pitches.groupBy("season").count().collect())
-    pending = sorted(sizes.keys() - done - {None})[:max_seasons]
-    for seasons in batched(pending, seasons_per_step):
-        in_range = feeds.played_between(f"{seasons[0]}-01-01", f"{seasons[-1]}-12-31")
-        rows = pitches.where(in_range & F.col("season").isin(*seasons))
-        ingest(lake, rows, source, table, keep_other_seasons=True)
-        for season in seasons:
-            progress.finish(str(season), sizes[season])
-
     quarantined = _QUARANTINE_TASK in progress.finished and lake.bronze.exists(quarantine_table)
-    if max_seasons is None and not quarantined:
-        undatable = as_bronze(pitches.where("season IS NULL"), source, lake.run_time)
-        written = lake.bronze.replace(undatable, quarantine_table)
-        progress.finish(_QUARANTINE_TASK, written.row_count)
+    if quarantined or max_seasons is not None:
+        done.add(None)
+
+    with Scratch(spark) as scratch:
+        folder = f"{scratch.folder}/pitches"
+        pitches.where(~in_partitions("season", done)).write.parquet(folder, partitionBy="season")
+        pending = spark.read.schema(pitches.schema).parquet(folder)
+        seasons = sorted(pending.select("season").dropna().distinct().collect())
+        for (season,) in seasons[:max_seasons]:
+            rows = pending.where(F.col("season") == season)
+            written = ingest(lake, rows, source, table, keep_other_seasons=True)
+            progress.finish(str(season), written.row_count)
+        if None not in done:
+            undatable = as_bronze(pending.where("season IS NULL"), source, lake.run_time)
+            written = lake.bronze.replace(undatable, quarantine_table)
+            progress.finish(_QUARANTINE_TASK, written.row_count)
 
     stored = map(lake.bronze.read, filter(lake.bronze.exists, [table, quarantine_table]))
     parts = (part.select("season", "game_pk", "game_date") for part in [pitches.limit(0), *stored])

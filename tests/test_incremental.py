@@ -29,16 +29,15 @@ def test_a_backfill_goes_on_where_it_stopped(spark, lake, tmp_path, settings):
     assert tuples(lake.bronze.read("quarantine.mlb_statcast"), "game_date") == [("04/03/2024",)]
 
 
-@pytest.mark.parametrize("step", [1, 2])
-def test_an_unrecorded_season_is_not_doubled(spark, tmp_path, settings, monkeypatch, step):
+def test_an_unrecorded_season_is_not_doubled(spark, tmp_path, settings, monkeypatch):
     def stop(*_arguments):
         raise KeyboardInterrupt
 
     zone = land_baseball(tmp_path)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Progress, "finish", stop)
-        backfill_statcast(spark, zone, run_id="all", seasons_per_step=step, settings=settings)
-    seasons = backfill_statcast(spark, zone, run_id="all", seasons_per_step=step, settings=settings)
+        backfill_statcast(spark, zone, run_id="all", settings=settings)
+    seasons = backfill_statcast(spark, zone, run_id="all", settings=settings)
     assert tuples(seasons, "season", "row_count") == [(None, 1), (2023, 1), (2024, 2)]
 
 
