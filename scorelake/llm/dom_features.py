@@ -1,4 +1,4 @@
-"""What the extraction model sees of each node: its markup, its subtree and its place in the page."""
+"""What the extraction model sees of a node: its markup, its subtree and its place in the page."""
 
 import re
 from functools import cached_property

@@ -11,7 +11,6 @@ from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from scorelake.llm.arrays import bounds_of
 from scorelake.llm.batches import map_texts
@@ -60,7 +59,8 @@ def train_extraction_model(
         complete = scratch.keep(labelled.select("html", "text").dropna())
         nodes = map_texts(_labelled_nodes, "binary", "html", "text").alias("nodes")
         sample = bounded_sample(complete, "html", max_pages).select(nodes)
-        pages = sorted(row.nodes for row in within_bytes(sample, "nodes", max_feature_bytes).collect())
+        sample = within_bytes(sample, "nodes", max_feature_bytes)
+        pages = sorted(row.nodes for row in sample.collect())
 
     width = _parse_all([b""]).features().shape[1]
     if not pages:

@@ -233,7 +233,7 @@ def _store_ngrams(model: LanguageModel, length: int, shard: Shard) -> Iterator[B
 def _write_ngrams(
     model: LanguageModel, length: int, shard: Shard
 ) -> tuple[list[np.ndarray], np.ndarray]:
-    """Write one hash array, and return its n-grams but the one of start marks, with their counts."""
+    """Write one hash array, and return the n-grams that are more than contexts, with counts."""
     *words, roles, numbers = _received(shard, length + 2)
     hashes = hash_rows(words)
     order = np.argsort(hashes)

@@ -119,7 +119,7 @@ def quality(text: Column | str, model: QualityModel) -> Column:
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id``, the fields of :func:`quality` and ``good_lines`` for each row, repeated or not."""
+    """``doc_id``, the fields of :func:`quality` and ``good_lines`` per row, repeated or not."""
     good_lines = F.transform("judged.line_scores", lambda chance: chance >= 0.5)
     judged = docs.select("doc_id", quality("text", model).alias("judged"))
     return judged.select("doc_id", "judged.*", good_lines.alias("good_lines"))

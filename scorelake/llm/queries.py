@@ -77,16 +77,17 @@ def near_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def archived_pages(spark: SparkSession, corpus_dir: str, archive_dir: str | None = None) -> DataFrame:
+def archived_pages(
+    spark: SparkSession, corpus_dir: str, archive_dir: str | None = None
+) -> DataFrame:
     """Write the pages as a WARC archive, and list its records as read back from the files.
 
     Without ``archive_dir``, the archive lasts as long as the application.
     """
     folder = archive_dir or Scratch(spark).folder
     write_archive(read_table(spark, corpus_dir, "pages"), folder, captured_at=_UNKNOWN_CAPTURE_TIME)
-    return read_archive(spark, folder).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file", "record_id"
-    )
+    described = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    return read_archive(spark, folder).select(*described, "file", "record_id")
 
 
 def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:

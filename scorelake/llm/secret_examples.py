@@ -105,6 +105,7 @@ def _look_alike(chance: Random, words: list[str]) -> tuple[str, str]:
     phrase = chance.choice(["", "", "", "", "_", "-", ".", "/"]).join(recased)
     labelled = [_assigned(chance, _HARMLESS_NAMES), chance.choice(_HARMLESS_NAMES) + " {}"]
     number = _some(chance, string.digits, chance.randint(12, 22))
+    host = f"{chance.choice(['mail', *parts])}{number[2]}.example.com"
     identifiers = [
         _some(chance, _HEX, chance.choice([32, 40, 64])),
         "-".join(_some(chance, _HEX, size) for size in (8, 4, 4, 4, 12)),
@@ -116,7 +117,7 @@ def _look_alike(chance: Random, words: list[str]) -> tuple[str, str]:
         (chance.choice(["{}", "{}", *labelled]), chance.choice(identifiers)),
         (chance.choice(labelled), _some(chance, _BASE62 + "+/")),
         (_assigned(chance, _SECRET_NAMES), chance.choice(_PLACEHOLDERS)),
-        (f"{parts[0]}.{number[:2]}@{{}}", f"{chance.choice(['mail', *parts])}{number[2]}.example.com"),
+        (f"{parts[0]}.{number[:2]}@{{}}", host),
         ("{}@example.org", f"{phrase}.{number[:2]}"),
         ("https:{}", f"//example.org/{'/'.join(parts)}/{number[:5]}"),
     ]

@@ -61,12 +61,12 @@ def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     Of rows equal in id and text one stays. Rows without an id cannot be told apart, and all stay.
     The texts are shuffled only if too many ids go for a broadcast.
     """
-    verdicts = (
+    fates = (
         group_near_duplicates(docs, **options)
         .groupBy("doc_id")
         .agg(F.expr("any(doc_id = component_id) AS stays"), F.expr("count(*) > 1 AS repeated"))
     )
-    exceptions = materialize(verdicts.where("NOT stays OR repeated"))
+    exceptions = materialize(fates.where("NOT stays OR repeated"))
 
     def joined(ids: DataFrame, how: str) -> DataFrame:
         ids = broadcast_if_small(ids.select("doc_id"), _MAX_BROADCAST_IDS)

@@ -94,7 +94,7 @@ def write_archive(
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ``file`` of a committed archive, with ``shard``, ``records``, ``bytes`` and ``sha256``."""
+    """Each ``file`` of an archive, with its ``shard``, ``records``, ``bytes`` and ``sha256``."""
     return spark.read.json(f"{absolute(folder)}/manifest", _MANIFEST, mode="FAILFAST")
 
 

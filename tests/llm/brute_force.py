@@ -73,7 +73,8 @@ def without_repeats(docs: Rows, length: int) -> list[tuple]:
             if first_rank.setdefault(content[at : at + length], rank) < rank:
                 removed[at : at + length] = b"x" * length
         kept = bytes(byte for byte, gone in zip(content, removed) if not gone)
-        results.append((doc_id, len(content), [m.span() for m in re.finditer(b"x+", removed)], kept))
+        spans = [run.span() for run in re.finditer(b"x+", removed)]
+        results.append((doc_id, len(content), spans, kept))
     return results
 
 

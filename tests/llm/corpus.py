@@ -28,13 +28,13 @@ def prose(seed: int, words: int = 120) -> str:
 
 
 def odd_rows() -> Rows:
-    """Null, blank, tiny, foreign and very long texts, and ids that are null, extreme or repeated."""
+    """Null, blank, tiny, foreign and very long texts, and null, extreme and repeated ids."""
     return [
         (901, None),
         (902, ""),
         (903, " \t\r\n\x0b\x0c"),
         (904, "x"),
-        (905, "ÄÖ \U0001f600 İi\x00nul 中文 字  \u0085 end\r\n" * 9),
+        (905, "ÄÖ \U0001f600 İi\x00nul 中文\u00a0字\u2003 \u0085 end\r\n" * 9),
         (906, prose(906, 40_000)),
         (907, "a" * 30_000),
         (908, prose(908)),

@@ -41,7 +41,8 @@ def test_containment_survives_shifts_and_weighs_by_length(spark):
     ]
     pairs = frame(spark, "part string, whole string, low double, high double", *cases)
     share = containment(fingerprint("part"), fingerprint("whole"))
-    assert all(low <= found <= high for low, found, high in pairs.select("low", share, "high").collect())
+    for low, found, high in pairs.select("low", share, "high").collect():
+        assert low <= found <= high
 
 
 def test_a_fingerprint_reads_as_hex(spark):

@@ -44,7 +44,8 @@ def test_hits_match_a_plain_search(spark, benchmark, options):
 
 def test_spans_point_into_the_original_text(spark, benchmark):
     (found,) = find_contamination(documents(spark, [DOCS[3]]), benchmark).collect()
-    assert [DOCS[3][1][start:end] for start, end in found.spans] == ["CAFé_au\nlait", "café au lait"]
+    quoted = [DOCS[3][1][start:end] for start, end in found.spans]
+    assert quoted == ["CAFé_au\nlait", "café au lait"]
 
 
 def test_no_window_spans_a_question_and_its_answer(spark):

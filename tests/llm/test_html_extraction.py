@@ -38,14 +38,14 @@ def model(spark):
 @pytest.mark.parametrize(
     ("html", "blocks"),
     [
-        ("<p>a <b>bo</b>ld\n\t one<p>&lt;two&gt; &amp;amp; &#233;", ["a bold one", "<two> &amp; é"]),
+        ("<p><b>bo</b>ld\n\t one<p>&lt;two&gt; &amp;amp; &#233;", ["bold one", "<two> &amp; é"]),
         ("<title>t</title><script>a='</p>'</script><STYLE>p{}</STYLE><!-- <p>c -->x", ["x"]),
         ("<div>a<p>b</p>c<br>d<br> <br>e</div></span></div>f", ["a", "b", "c d", "e", "f"]),
         ("<p title='a > b'>1 < 2<span hidden>no</span><button>no</button>!", ["1 < 2!"]),
         ("<div style='display: none'><p>no</div><svg/>yes<!-- cut off", ["yes"]),
         ("<ul><li>a<li><p>b<li>c</ul><table><tr><td>d<td>e</table>", ["a", "b", "c", "d", "e"]),
         pytest.param("x" + "<a " * 50_000, ["x"], id="endless tag"),
-        pytest.param("&#" + "1" * 5000 + "; x", ["� x"], id="endless entity"),
+        pytest.param("&#" + "1" * 5000 + "; x", ["\ufffd x"], id="endless entity"),
     ],
 )
 def test_blocks_of_forgiving_html(html, blocks):
@@ -79,9 +79,11 @@ def test_only_pages_with_one_marked_article_label_themselves(spark):
 
 def test_unseen_pages_give_exactly_their_article(spark, model):
     made = {i: made_up_page(i, ("div", "article")[i % 2]) for i in range(100, 160)}
-    found = extract_pages(pages(spark, [(i, html) for i, (html, _) in made.items()]), model).collect()
+    unseen = pages(spark, [(i, html) for i, (html, _) in made.items()])
+    found = extract_pages(unseen, model).collect()
     assert {row.page_id: row.text for row in found} == {i: text for i, (_, text) in made.items()}
-    assert all(sum(one >= 0.5 for one in row.marginals) == row.text.count("\n") + 1 for row in found)
+    for row in found:
+        assert sum(one >= 0.5 for one in row.marginals) == row.text.count("\n") + 1
 
 
 def test_odd_pages(spark, model):

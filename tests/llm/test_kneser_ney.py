@@ -37,7 +37,8 @@ def test_the_textbook_recursion_is_a_distribution():
 
 
 def test_the_sample_corpus_is_scored_without_its_held_out_fifth(spark):
-    docs = [(i, zlib.crc32(b"%d" % i) % 5 == 1, t) for i, t in sample_rows("documents", "doc_id", "text")]
+    texts = sample_rows("documents", "doc_id", "text")
+    docs = [(i, zlib.crc32(b"%d" % i) % 5 == 1, text) for i, text in texts]
     plain = KneserNey([text for _, held_out, text in docs if not held_out], order=3)
     columns = "doc_id", "held_out", "train_tokens", "n_tokens", "n_known", "base_score", "score"
     expected = [(i, held_out, plain.seen.total(), *plain.score(text)) for i, held_out, text in docs]

@@ -81,5 +81,6 @@ def test_empty_tables(spark):
 def test_accuracy_on_the_held_out_sample_labels(spark):
     known = dict(sample_rows("labels", "doc_id", "quality", scale="sf0.01"))
     rows = quality_scores(spark, sample_dir("sf0.01")).collect()
-    right = [row.predicted == known[row.doc_id] for row in rows if row.held_out and row.doc_id in known]
+    held_out = [row for row in rows if row.held_out and row.doc_id in known]
+    right = [row.predicted == known[row.doc_id] for row in held_out]
     assert len(rows) == 1000 and len(right) > 50 and np.mean(right) > 0.97

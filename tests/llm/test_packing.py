@@ -21,7 +21,9 @@ from tests.support import sample_dir
 TOKENIZER_FILE = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 TOKENIZER = Tokenizer.from_file(str(TOKENIZER_FILE))
 SMALL_CACHE = WordEncoder(TOKENIZER_FILE.read_text(), max_cache_bytes=500)
-AWKWARD = [*"  \n\n\t\r\x1f\x85\xa0  　é中\U0001f600'.1", "'s", "word", "<|endoftext|>"]
+SPACES = "  \n\n\t\r\x1f\x85\xa0\N{EM SPACE}\N{LINE SEPARATOR}\N{IDEOGRAPHIC SPACE}"
+AWKWARD = [*SPACES, *"é中\U0001f600'.1", "'s", "word", "<|endoftext|>"]
+AWKWARD_TEXTS = st.lists(st.sampled_from(AWKWARD), max_size=40).map("".join)
 
 
 def plain_ids(text, tokenizer=TOKENIZER):
@@ -38,7 +40,7 @@ def numbers(content):
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=40).map("".join) | st.text(), max_size=4))
+@given(st.lists(AWKWARD_TEXTS | st.text(), max_size=4))
 def test_encoding_word_by_word_changes_no_id(texts):
     assert encoded(SMALL_CACHE, texts) == list(map(plain_ids, texts))
 
@@ -84,7 +86,8 @@ def test_checksums_of_the_sample_corpus(spark):
     for doc_id, own in groupby(pieces, lambda piece: piece.doc_id):
         ids, end = np.array([*plain_ids(texts.pop(doc_id)), 1], "<u4"), 0
         for piece in own:
-            assert (piece.start, piece.ids_crc32) == (end, zlib.crc32(ids[end : end + piece.length]))
+            assert piece.start == end
+            assert piece.ids_crc32 == zlib.crc32(ids[end : end + piece.length])
             end += piece.length
         assert end == len(ids)
     assert not texts and max(piece.offset + piece.length for piece in pieces) == 2048

@@ -35,7 +35,7 @@ DOCS = [
 
 
 def as_plain(rows):
-    return [(i, size, list(map(tuple, spans)), bytes(kept)) for i, size, spans, kept in rows.collect()]
+    return [(*row[:2], list(map(tuple, row.spans)), bytes(row.kept)) for row in rows.collect()]
 
 
 @settings(deadline=None, max_examples=300)

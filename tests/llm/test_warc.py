@@ -47,7 +47,7 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path):
     stored = {record.record_id: record.payload for record in records}
     assert len(stored) == len(ODD_PAGES)
     read = [
-        (r.page_id, bytes(stored[r.refers_to_record or r.record_id]), r.payload_bytes, r.payload_digest)
+        (r.page_id, stored[r.refers_to_record or r.record_id], r.payload_bytes, r.payload_digest)
         for r in records
     ]
     payloads = [(page_id, (html or "").encode(), digest(html)) for page_id, _, html in ODD_PAGES]
@@ -64,8 +64,8 @@ def test_small_payloads_can_be_exempt_from_revisits(spark, tmp_path):
 
 def test_files_are_sorted_rolled_and_independent_of_partitioning(spark, tmp_path):
     one, other = (
-        sorted(write(pages(spark, rows, parts), tmp_path / str(parts), max_file_bytes=20_000).collect())
-        for rows, parts in [(MANY_PAGES, 1), (MANY_PAGES[::-1], 5)]
+        sorted(write(pages(spark, rows, n), tmp_path / str(n), max_file_bytes=20_000).collect())
+        for rows, n in [(MANY_PAGES, 1), (MANY_PAGES[::-1], 5)]
     )
     assert one == other and len(one) > len({listed.shard for listed in one}) > 2
     addresses = []
@@ -109,7 +109,8 @@ def test_a_failed_attempt_leaves_the_published_file_alone(tmp_path):
 
 
 def test_no_pages(spark, tmp_path):
-    assert write(pages(spark, []), tmp_path).count() == read_archive(spark, str(tmp_path)).count() == 0
+    assert write(pages(spark, []), tmp_path).count() == 0
+    assert read_archive(spark, str(tmp_path)).count() == 0
 
 
 def test_the_sample_pages(spark):
