@@ -14,6 +14,7 @@ from pyspark.sql.types import DataType
 from scorelake.llm.arrays import run_starts, unpack_binary
 
 _IMPORT_ROOT = str(Path(__file__).resolve().parents[2])
+_BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def utf8(text: Column | str) -> Column:
@@ -37,7 +38,7 @@ def map_texts(
 
     ``compute`` gets a list of bytes for each of ``texts``, and returns one value per row.
     """
-    _share_import_root(SparkSession.active())
+    _prepare_workers(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
@@ -55,7 +56,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], returns: str
 ) -> DataFrame:
     """Rows with the columns ``returns``, which ``compute`` yields as a sequence of columns."""
-    _share_import_root(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     spark_schema = DataType.fromDDL(returns)
     schema = to_arrow_schema(spark_schema)
 
@@ -66,8 +67,13 @@ def map_batches(
     return rows.mapInArrow(over_partition, spark_schema)
 
 
-def _share_import_root(spark: SparkSession) -> None:
-    """Let Python workers look for this package where the application has found it."""
+def _prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers find this package, and keep their batches small unless told otherwise.
+
+    Both the JVM and the worker hold a batch several times over, outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_OPTION, None) is None:
+        spark.conf.set(_BATCH_BYTES_OPTION, 8_000_000)
     environment = spark.sparkContext.environment
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if _IMPORT_ROOT not in paths:

@@ -13,7 +13,7 @@ import json
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import partial
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pandas as pd
@@ -194,8 +194,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
 
 
 def _count_tokens(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[Blocks]:
-    for batch in batches:
-        counted = [np.unique_counts(_tokens(texts, 0)) for texts in _runs([batch])]
+    for counted in batched((np.unique_counts(_tokens(texts, 0)) for texts in _runs(batches)), 6):
         yield _send(model.vocabulary, [np.concatenate(column) for column in zip(*counted)], 1)
 
 

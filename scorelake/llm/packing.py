@@ -25,7 +25,7 @@ from scorelake.operators.scratch import materialize
 _ENCODED = "part int, doc_id long, before long, doc_tokens long, ids binary"
 _PIECES = """doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,
     ids binary"""
-_BYTES_AT_ONCE = 6 * 2**20
+_BYTES_AT_ONCE = 3 * 2**20
 
 
 def pack_documents(
@@ -45,7 +45,8 @@ def pack_documents(
     """
     if sequence_length < 1:
         raise ValueError("A sequence must hold at least one token.")
-    texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
+    text = utf8(F.make_valid_utf8("text")).alias("text")
+    texts = docs.select(F.col("doc_id").cast("long"), text)
     encode = partial(_encode, tokenizer_file=absolute(tokenizer_file), separator_id=separator_id)
     encoded = materialize(map_batches(texts, encode, _ENCODED))
 
@@ -91,6 +92,7 @@ def _encode(
             partitions = np.full(len(lengths), partition, np.int32)
             yield partitions, doc_ids, before + bounds[:-1], lengths, pack_binary(ids, bounds)
             before += len(ids)
+    pa.default_memory_pool().release_unused()
 
 
 def _cut(batches: Iterator[pa.RecordBatch], sequence_length: int) -> Iterator[tuple]:

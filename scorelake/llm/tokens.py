@@ -1,4 +1,4 @@
-"""Token ids from a ``tokenizers`` file, with each distinct word encoded only once per worker."""
+"""Token ids from a ``tokenizers`` file, with frequent words encoded only once per worker."""
 
 import json
 import os
@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from scorelake.llm.arrays import pack_binary, unpack_binary
+from scorelake.llm.arrays import bounds_of, pack_binary, unpack_binary
 from scorelake.llm.batches import slices
 from scorelake.llm.files import open_file
 
@@ -26,11 +27,11 @@ class WordEncoder:
     gets the texts whole.
     """
 
-    def __init__(self, definition: str, max_cache_bytes: int = 2**26):
+    def __init__(self, definition: str, max_cache_bytes: int = 2**24):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._splits_words = _splits_at_spaces(json.loads(definition))
+        self._token_bytes = _token_bytes(json.loads(definition))
         self._max_cache_bytes = max_cache_bytes
         self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], _IDS)
 
@@ -39,7 +40,7 @@ class WordEncoder:
         content, bounds = unpack_binary(texts)
         is_cut = np.zeros(len(content) + 1, bool)
         is_cut[bounds] = True
-        if self._splits_words:
+        if self._token_bytes is not None:
             is_cut[_word_starts(content)] = True
         cuts = np.flatnonzero(is_cut)
         words = pack_binary(content, cuts).dictionary_encode()
@@ -52,7 +53,7 @@ class WordEncoder:
         places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        encoded = [self._encoded(new[part]) for part in slices(new, 2**14)]
+        encoded = [self._encoded(new[part]) for part in slices(new, 2**16)]
         self._words = pa.concat_arrays([self._words, new])
         self._ids = pa.concat_arrays([self._ids, *encoded])
         found = self._ids.take(places)
@@ -63,8 +64,19 @@ class WordEncoder:
         return found
 
     def _encoded(self, words: pa.Array) -> pa.Array:
-        texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        """Words go to the tokenizer many to a text, which takes half as long as one by one."""
+        if self._token_bytes is None:
+            return self._tokenized(words)
+        content, bounds = unpack_binary(words)
+        joins = np.isin(bounds, _word_starts(content))
+        joins[::64] = False
+        ids = self._tokenized(pack_binary(content, bounds[~joins])).values
+        token_bounds = bounds_of(self._token_bytes[ids.to_numpy()])
+        return pa.LargeListArray.from_arrays(np.searchsorted(token_bounds, bounds), ids)
+
+    def _tokenized(self, texts: pa.Array) -> pa.Array:
+        decoded = texts.cast(pa.large_string()).to_pylist()
+        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], _IDS)
 
 
@@ -76,14 +88,25 @@ def word_encoder(tokenizer_file: str) -> WordEncoder:
         return WordEncoder(source.read().decode())
 
 
+def _token_bytes(definition: dict) -> np.ndarray | None:
+    """How many bytes of text each id stands for, if the tokenizer lets texts be cut at spaces."""
+    if not _splits_at_spaces(definition):
+        return None
+    sizes = {number: len(token) for token, number in definition["model"]["vocab"].items()}
+    sizes |= {added["id"]: len(added["content"].encode()) for added in definition["added_tokens"]}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
+
 def _splits_at_spaces(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition["normalizer"]
-        and not definition["model"].get("dropout")
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and all(
             added["content"].split() == [added["content"]]
             and not (added["lstrip"] or added["rstrip"])
