@@ -1,7 +1,7 @@
 """The rules of the marts and reports, each on a few rows whose result is worked out by hand."""
 
 import json
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -156,3 +156,95 @@ def test_a_corrected_box_score_replaces_all_its_players(run):
     box_scores = [box_score(1, MAY, 1), box_score(1, JUNE), box_score(2, MAY, 3, 2)]
     lines = run(nhl_staging.stage_game_stats, {"nhl_game_stats": box_scores})
     assert tuples(lines, "game_id", "goals") == [(2, 2)]
+
+
+def test_equal_records_share_a_rank_and_a_tie_is_neither_won_nor_lost(run):
+    # These three clubs play in one division.
+    scores = {"AAA": [(5, 1), (2, 0), (0, 1)], "AAG": [(1, 0), (1, 0), (0, 3), (2, 2)]}
+    scores["ABC"] = [(0, 4)]
+    listings = [
+        listing(team=club, home_team=club, game_number=number, r=scored, ra=allowed)
+        for club, games in scores.items()
+        for number, (scored, allowed) in enumerate([*games, (None, None)])
+    ]
+    table = run(season_reports.standings, {"mlb_schedules": listings})
+    columns = "team", "wins", "losses", "ties", "run_diff", "division_rank", "games_back"
+    assert tuples(table, *columns) == [
+        ("AAA", 2, 1, 0, 5, 1, 0.0),
+        ("AAG", 2, 1, 1, -1, 1, 0.0),
+        ("ABC", 0, 1, 0, -4, 3, 1.0),
+    ]
+
+
+def test_runs_are_expected_from_the_first_pitch_to_the_end_of_the_half_inning(run):
+    def seen(at_bat, inning, outs, before, after, **more):
+        state = {"inning": inning, "inning_topbot": "Top", "outs_when_up": outs}
+        return pitch(at_bat_number=at_bat, bat_score=before, post_bat_score=after, **state, **more)
+
+    pitches = [
+        seen(1, 1, 0, 0, 0),
+        seen(2, 1, 0, 0, 0, on_1b=7),
+        seen(2, 1, 0, 0, 2, on_2b=7, pitch_number=2),
+        seen(3, 1, 0, 2, 2),
+        seen(4, 1, 1, 2, 3),
+        seen(5, 2, 0, 3, 3),
+        seen(6, 9, 0, 3, 9),
+    ]
+    assert tuples(run(pitch_reports.run_expectancy, {"mlb_statcast": pitches})) == [
+        (0, "---", 3, pytest.approx((3 + 1 + 0) / 3), pytest.approx(2 / 3)),
+        (0, "1--", 1, 3.0, 1.0),
+        (1, "---", 1, 1.0, 1.0),
+    ]
+
+
+def test_workload_windows_count_calendar_days_and_rest_starts_anew_each_year(run):
+    outings = [("2023-12-31", 90.0), ("2024-01-06", 96.0), ("2024-01-07", 0.0)]
+    pitches = [
+        pitch(game_pk=number, game_date=day, pitch_type="FF", release_speed=speed)
+        for number, (day, speed) in enumerate([*outings, ("2024-01-28", 100.0)])
+    ]
+    days = run(pitch_reports.pitcher_workload, {"mlb_statcast": pitches})
+    columns = "game_date", "rest_days", "pitches_7d", "pitches_28d", "fastball_speed_28d"
+    assert tuples(days, *columns) == [
+        (date(2023, 12, 31), None, 1, 1, 90.0),
+        (date(2024, 1, 6), None, 2, 2, 93.0),
+        (date(2024, 1, 7), 0, 2, 3, 93.0),
+        (date(2024, 1, 28), 20, 1, 3, 98.0),
+    ]
+
+
+def test_a_drive_counts_only_its_passes_and_runs_and_ends_with_its_last_play(run):
+    def play(number, drive, kind, yards, **more):
+        at = {"played_at": MAY + timedelta(seconds=10.5 * number), "fetched_at": MAY}
+        what = {"drive": drive, "play_type": kind, "yards_gained": yards}
+        return {"game_id": 1, "play_id": number} | what | at | more
+
+    plays = [
+        play(1, 1, "no_play", 5.0),
+        play(2, 1, " Pass", 12.0, posteam="A", yardline_100=75),
+        play(3, 1, "run", float("nan"), posteam="A", yardline_100=63),
+        play(4, 1, "punt", 40.0),
+        play(5, 2, "run", -3.0, posteam="B", turnover=True, touchdown=True),
+        play(6, None, "run", 9.0),
+    ]
+    assert tuples(run(nfl_reports.drive_summary, {"nfl_play_by_play": plays})) == [
+        (1, 1, "A", 75, 2, 12.0, "punt", 31),
+        (1, 2, "B", None, 1, -3.0, "touchdown", 0),
+    ]
+
+
+def test_only_qualified_batters_are_ranked_by_their_hard_hits(run):
+    speeds = {1: [95.0, 80.0], 2: [98.0, 94.9], 3: [70.0, 60.0], 4: [110.0]}
+    contact = {"description": "hit_into_play", "launch_angle": 26.0}
+    pitches = [
+        pitch(game_pk=batter, at_bat_number=number, batter=batter, launch_speed=speed, **contact)
+        for batter, own in speeds.items()
+        for number, speed in enumerate(own)
+    ]
+    profiles = run(pitch_reports.batted_ball_profile, {"mlb_statcast": pitches}, min_batted_balls=2)
+    assert tuples(profiles, "batter", "hard_hit_rate", "barrel_rate", "hard_hit_percentile") == [
+        (1, 0.5, 0.0, 1.0),
+        (2, 0.5, 0.5, 1.0),
+        (3, 0.0, 0.0, pytest.approx(1 / 3)),
+        (4, 1.0, 1.0, None),
+    ]

@@ -14,7 +14,7 @@ from scorelake.nhl import runs as nhl_runs
 from scorelake.plans.ingest import ingest
 from scorelake.plans.load import load_table
 from scorelake.plans.parallel import side_by_side
-from scorelake.plans.refresh import Refresh
+from scorelake.plans.refresh import Refresh, refresh_history
 from scorelake.plans.transform import publish_mart
 from scorelake.sources.schemas import LANDED_SCHEMAS
 from tests.rows import land_baseball, stint
