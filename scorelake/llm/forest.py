@@ -42,7 +42,10 @@ def train_forest(
     examples = zip(map(float, labels), features.tolist())
     # MLlib seeds its bootstrap by partition, so the sample is kept in one.
     rows = report_frame(spark, examples, "label double, features array<double>").coalesce(1)
-    trainer = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=0)
+    # With fewer features to choose from, most trees would miss those that tell only rare cases.
+    trainer = RandomForestClassifier(
+        numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.4", seed=0
+    )
     model = trainer.fit(rows.withColumn("features", array_to_vector("features")))
     with Scratch(spark) as scratch:
         model.save(f"{scratch.folder}/forest")

@@ -92,9 +92,9 @@ def _credential(chance: Random) -> tuple[str, str]:
         (assigned, opaque),
         (assigned, password),
         ("Authorization: Bearer {}", opaque),
-        (chance.choice(["postgres", "https", "amqp"]) + "://app:{}@db.example.com/main", password),
+        (_address(chance), password),
     ]
-    return chance.choices(options, weights=[8, 7, 3, 1, 1])[0]
+    return chance.choices(options, weights=[8, 7, 4, 1, 3])[0]
 
 
 def _look_alike(chance: Random, words: list[str]) -> tuple[str, str]:
@@ -129,5 +129,11 @@ def _assigned(chance: Random, names: list[str]) -> str:
     return chance.choice(_ASSIGNMENTS).format(chance.choice([name, name, name.upper()]), "{}")
 
 
+def _address(chance: Random) -> str:
+    scheme = chance.choice(["postgres", "https", "amqp", "redis", "ftp"])
+    user, host, path = chance.sample(_CODE_WORDS, 3)
+    return f"{scheme}://{user}:{{}}@{host}.{chance.choice(['example.com', 'test'])}/{path}"
+
+
 def _some(chance: Random, alphabet: str, size: int | None = None) -> str:
     return "".join(chance.choices(alphabet, k=size or chance.randint(16, 64)))
