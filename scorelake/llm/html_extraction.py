@@ -11,6 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from scorelake.llm.arrays import bounds_of
 from scorelake.llm.batches import map_texts
@@ -36,8 +37,9 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
     The text is that of a page's one ``<article>``, or else its one ``<main>``, without what the
     markup declares a menu, an advert or the like. Other pages, and null ones, are left out.
     """
-    text = map_texts(_marked_texts, "string", "html").alias("text")
-    return pages.select("html", text).where("text != ''")
+    # A filter on the text would make Spark parse each page a second time for it.
+    found = F.array_remove(F.array(map_texts(_marked_texts, "string", "html")), "")
+    return pages.select("html", F.explode(found).alias("text"))
 
 
 def train_extraction_model(

@@ -21,8 +21,10 @@ def bounded_sample(rows: DataFrame, key: Column | str, max_rows: int) -> DataFra
 def within_bytes(sample: DataFrame, content: str, max_bytes: int) -> DataFrame:
     """As many rows of a bounded sample as fit ``max_bytes``, none of them over an eighth of it."""
     size = F.octet_length(content)
-    so_far = Window.orderBy(draw(content)).rowsBetween(Window.unboundedPreceding, 0)
-    measured = sample.where(size <= max_bytes // 8).withColumn("so_far", F.sum(size).over(so_far))
+    counted = F.when(size <= max_bytes // 8, size)
+    earlier = Window.orderBy(draw(content)).rowsBetween(Window.unboundedPreceding, -1)
+    # A filter below the window would make Spark compute ``content`` a second time for it.
+    measured = sample.withColumn("so_far", F.zeroifnull(F.sum(counted).over(earlier)) + counted)
     return measured.where(F.col("so_far") <= max_bytes).drop("so_far")
 
 

@@ -4,10 +4,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from scorelake.llm.batches import map_batches
+from scorelake.llm.batches import map_batches, map_texts
 from scorelake.llm.exchange import BLOCKS, Exchange
 from scorelake.llm.sampling import bounded_sample, range_of, range_starts, within_bytes
 from tests.llm.corpus import in_order
+from tests.support import physical_plan
 
 
 @pytest.mark.parametrize("fan_out_bits", [1, 8])
@@ -34,6 +35,11 @@ def test_samples_are_bounded_and_repeatable(spark):
     assert within_bytes(one.selectExpr("lpad(id, 10) AS text"), "text", 255).count() == 25
 
 
+def test_a_computed_sample_takes_one_python_worker(spark):
+    computed = spark.range(9).select(map_texts(list, "binary", "id").alias("content")).distinct()
+    assert physical_plan(within_bytes(computed, "content", 99)).count(") ArrowEvalPython") == 1
+
+
 def test_ranges_are_ordered_and_even_for_bunched_keys(spark):
     rows, key = spark.range(20_000).selectExpr("id * id * id AS id"), F.struct("id")
     number = range_of(key, range_starts(rows, key, F.lit(1 / 20_000), 10), 10)
