@@ -1,28 +1,34 @@
 """Find benchmark passages in documents with an Aho-Corasick automaton.
 
-Items and documents are normalised alike: A-Z in lower case, and one space for every run of ASCII
-characters that are neither letters nor digits. The automaton holds every window of consecutive
-words of every item, and reads each document once. Documents are never shuffled.
+Items and documents are normalised alike: A-Z in lower case, and words apart wherever an ASCII
+character is neither a letter nor a digit. The automaton's symbols are the benchmark's words, and
+its patterns every window of consecutive words of every item. It is built once and stored in the
+shared folder, the workers of a machine map it together, and it reads each document once.
+Documents are never shuffled.
 """
 
 import string
-from collections.abc import Sequence
-from functools import lru_cache, partial
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property, partial
 
-import ahocorasick
 import numpy as np
-import pyarrow.parquet as pq
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorelake.llm.arrays import merge_spans
-from scorelake.llm.batches import map_texts, utf8
-from scorelake.llm.files import open_file
+from scorelake.folders import unique_name
+from scorelake.llm.arrays import bounds_of, merge_spans, pack_binary, places_by_value, ranges
+from scorelake.llm.automaton import Automaton, windows
+from scorelake.llm.batches import map_batches, map_texts, utf8
+from scorelake.llm.files import make_mappable, map_arrays, write_arrays
 from scorelake.operators.scratch import Scratch
 
 _SPACE = ord(" ")
 _WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(128, 256))
 _FOLDING = bytes(byte if byte in _WORD_BYTES else _SPACE for byte in range(256)).lower()
+_BYTES_AT_ONCE = 2**22
 _HITS = """struct<n_words: bigint, n_hit: bigint, item_ids: array<string>,
     spans: array<struct<start: bigint, end: bigint>>>"""
 
@@ -33,7 +39,7 @@ def benchmark_hits(
     *,
     fields: Sequence[str] = ("text",),
     window: int = 10,
-    max_automaton_bytes: int = 2**19,
+    max_automaton_bytes: int = 2**24,
 ) -> Column:
     """A struct that tells where a text quotes the benchmark.
 
@@ -46,8 +52,8 @@ def benchmark_hits(
         benchmark: ``item_id`` and ``fields``, such as a question and its answer. No window spans
             two fields.
         window: Words in a window. A shorter field is one window.
-        max_automaton_bytes: The item text that goes into one automaton, which takes some 400
-            times as much memory. Workers go through a larger benchmark part by part.
+        max_automaton_bytes: The item text that one task compiles, in some 60 times as much memory.
+            A larger benchmark is compiled in parts, which each read the normalised words.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
@@ -56,8 +62,11 @@ def benchmark_hits(
     )
     (size,) = passages.agg(F.sum(F.length("passage"))).first()
     parts = passages.repartition((size or 0) // max_automaton_bytes + 1)
-    files = Scratch(benchmark.sparkSession).keep_files(parts)
-    return map_texts(partial(_scan, files=files, window=window), _HITS, text, max_bytes=2**25)
+    folder = Scratch(benchmark.sparkSession).folder
+    compiled = map_batches(parts, partial(_compile, folder, window), "file string").collect()
+    make_mappable(benchmark.sparkSession, folder)
+    scan = partial(_scan, folder, [part.file for part in compiled])
+    return map_texts(scan, _HITS, text, max_bytes=_BYTES_AT_ONCE)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, **options: object) -> DataFrame:
@@ -71,58 +80,89 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: object)
     return docs.where(benchmark_hits("text", benchmark, **options)["n_hit"] == 0)
 
 
-def _normalise(text: bytes) -> tuple[str, np.ndarray]:
-    """The words with a space on either side, and which bytes of the padded text these are."""
-    folded = np.frombuffer(b" %b " % text.translate(_FOLDING), np.uint8)
-    in_word = folded != _SPACE
-    kept = np.ones(len(folded), bool)
-    kept[1:] = in_word[1:] | in_word[:-1]
-    return folded[kept].tobytes().decode("latin-1"), kept
-
-
-@lru_cache(maxsize=1)
-def _automaton(file: str, window: int) -> ahocorasick.Automaton:
-    """Maps each window to its number of words and the items that have it."""
-    with open_file(file) as source:
-        passages = pq.ParquetFile(source).read(use_threads=False).to_pylist()
-    items_of: dict[str, set[str | None]] = {}
-    for item in passages:
-        words = _normalise(item["passage"])[0].split(" ")[1:-1]
-        for first in range(max(len(words) - window + 1, bool(words))):
-            pattern = " ".join(["", *words[first : first + window], ""])
-            items_of.setdefault(pattern, set()).add(item["item_id"])
-    automaton = ahocorasick.Automaton()
-    for pattern, items in items_of.items():
-        automaton.add_word(pattern, (pattern.count(" ") - 1, frozenset(items - {None})))
-    automaton.make_automaton()
-    return automaton
-
-
-def _scan(texts: list[bytes], files: list[str], window: int) -> list[tuple]:
-    normalised = [_normalise(text)[0] for text in texts]
-    matches = [[] for _ in texts]
+class _Words:
+    """The normalised words of several texts, end to end, and where they stand in the originals."""
+
+    def __init__(self, texts: list[bytes]):
+        self._joined = b" ".join(texts)
+        folded = np.frombuffer(self._joined.translate(_FOLDING), np.uint8)
+        in_word = folded != _SPACE
+        edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
+        self._starts, self._ends = edges[::2], edges[1::2]
+        self._text_starts = bounds_of([len(text) + 1 for text in texts])
+        self.values = pack_binary(folded[in_word], bounds_of(self._ends - self._starts))
+        self.bounds = np.searchsorted(self._starts, self._text_starts)
+
+    def text_of(self, words: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.bounds, words, side="right") - 1
+
+    def spans(self, text: int, firsts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
+        """Runs of words of one text as spans of its code points."""
+        offsets = np.array([self._starts[firsts], self._ends[ends - 1]])
+        spans = self._code_points(offsets) - self._code_points(self._text_starts[text])
+        return list(zip(*spans.tolist()))
+
+    def _code_points(self, offsets: np.ndarray) -> np.ndarray:
+        return offsets - np.searchsorted(self._continuation_bytes, offsets)
+
+    @cached_property
+    def _continuation_bytes(self) -> np.ndarray:
+        return np.flatnonzero(np.frombuffer(self._joined, np.uint8) & 0xC0 == 0x80)
+
+
+@dataclass(frozen=True)
+class _Quotes:
+    """The windows that one text has, as runs of its words, and the items they are from."""
+
+    firsts: np.ndarray
+    ends: np.ndarray
+    item_ids: list[str]
+
+
+def _compile(folder: str, window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """Store the automaton of a task's passages, their words, and the passages of each pattern."""
+    if not (batches := list(batches)):
+        return
+    passages = pa.Table.from_batches(batches)
+    words = _Words(passages["passage"].to_pylist())
+    coded = words.values.dictionary_encode()
+    owners, starts, sizes = windows(words.bounds, window)
+    automaton, patterns = Automaton.build(coded.indices.to_numpy() + 1, starts, sizes)
+    order, file = np.argsort(patterns), f"{unique_name()}.arrow"
+    arrays = automaton._asdict() | {
+        "vocabulary": coded.dictionary,
+        "patterns": patterns[order].astype(np.uint32),
+        "owners": owners[order].astype(np.uint32),
+        "item_ids": passages["item_id"].combine_chunks(),
+    }
+    write_arrays(folder, file, arrays)
+    yield [[file]]
+
+
+def _quotes(compiled: dict[str, pa.Array], words: _Words) -> Iterator[tuple[int, _Quotes]]:
+    automaton = Automaton(*(compiled[name].to_numpy() for name in Automaton._fields))
+    patterns, owners = compiled["patterns"].to_numpy(), compiled["owners"].to_numpy()
+    symbols = pc.index_in(words.values, value_set=compiled["vocabulary"]).fill_null(-1)
+    firsts, ends, found = automaton.search(symbols.to_numpy() + 1)
+    texts = words.text_of(firsts)
+    in_one_text = np.flatnonzero(texts == words.text_of(ends - 1))
+    for text, places in places_by_value(texts[in_one_text]):
+        matches = in_one_text[places]
+        distinct = np.unique(found[matches])
+        low, high = (np.searchsorted(patterns, distinct, side) for side in ("left", "right"))
+        items = compiled["item_ids"].take(np.unique(owners[ranges(low, high - low)]))
+        yield text, _Quotes(firsts[matches], ends[matches], items.drop_null().to_pylist())
+
+
+def _scan(folder: str, files: list[str], texts: list[bytes]) -> list[tuple]:
+    words, quoted = _Words(texts), {}
     for file in files:
-        if automaton := _automaton(file, window):
-            for words, found in zip(normalised, matches):
-                found.extend(automaton.iter(words))
-    return [
-        (words.count(" ") - 1, *(_locate(text, found) if found else (0, [], [])))
-        for text, words, found in zip(texts, normalised, matches)
-    ]
-
-
-def _locate(text: bytes, matches: list[tuple]) -> tuple[int, list[str], list[tuple[int, int]]]:
-    """Hit words, items and spans in the original, from matches in the normalised text."""
-    words, kept = _normalise(text)
-    spaces = np.flatnonzero(np.frombuffer(words.encode("latin-1"), np.uint8) == _SPACE)
-    last_spaces, windows = zip(*matches)
-    sizes, item_sets = zip(*windows)
-    end_words = np.searchsorted(spaces, last_spaces)
-    first_words, end_words = merge_spans(end_words - sizes, end_words)
-
-    byte_at = np.flatnonzero(kept) - 1
-    code_points = np.flatnonzero(np.frombuffer(text, np.uint8) & 0xC0 != 0x80)
-    starts = np.searchsorted(code_points, byte_at[spaces[first_words] + 1]).tolist()
-    ends = np.searchsorted(code_points, byte_at[spaces[end_words]]).tolist()
-    items = sorted(frozenset().union(*set(item_sets)))
-    return int((end_words - first_words).sum()), items, list(zip(starts, ends))
+        for text, quotes in _quotes(map_arrays(folder, file), words):
+            quoted.setdefault(text, []).append(quotes)
+
+    hits = [(0, [], [])] * len(texts)
+    for text, parts in quoted.items():
+        firsts, ends = merge_spans(*np.hstack([(part.firsts, part.ends) for part in parts]))
+        item_ids = sorted({item for part in parts for item in part.item_ids})
+        hits[text] = int((ends - firsts).sum()), item_ids, words.spans(text, firsts, ends)
+    return [(size, *hit) for size, hit in zip(np.diff(words.bounds).tolist(), hits)]

@@ -1,12 +1,15 @@
 """Shared files as tasks see them: a folder that all machines mount, HDFS or an object store."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
 from urllib.parse import urlparse
 
+import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
+from pyspark import SparkFiles
+from pyspark.sql import SparkSession
 
 from scorelake.folders import unique_name
 
@@ -41,6 +44,29 @@ def publishing(uri: str) -> Iterator[pa.NativeFile]:
         raise
 
 
+def write_arrays(folder: str, file: str, arrays: Mapping[str, np.ndarray | pa.Array]) -> None:
+    """Store arrays of any lengths in one file, for :func:`map_arrays`."""
+    record = pa.record_batch(
+        {name: pa.LargeListArray.from_arrays([0, len(one)], one) for name, one in arrays.items()}
+    )
+    with publishing(f"{folder}/{file}") as sink, pa.ipc.new_file(sink, record.schema) as writer:
+        writer.write(record)
+
+
+def make_mappable(spark: SparkSession, folder: str) -> None:
+    """Have Spark copy a finished folder to the executors, if they do not mount it."""
+    if not mounted_path(folder):
+        spark.sparkContext.addFile(folder, recursive=True)
+
+
+def map_arrays(folder: str, file: str) -> dict[str, pa.Array]:
+    """The arrays of a file, memory-mapped, so that the workers of a machine share their pages."""
+    local = mounted_path(folder) or SparkFiles.get(folder.rpartition("/")[2])
+    with pa.memory_map(f"{local}/{file}") as source:
+        record = pa.ipc.open_file(source).get_batch(0)
+    return {name: record[name].values for name in record.schema.names}
+
+
 def _locate(uri: str) -> tuple[FileSystem, str]:
     if path := mounted_path(uri):
         return LocalFileSystem(), path

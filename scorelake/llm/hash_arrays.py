@@ -9,12 +9,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-from pyspark import SparkFiles
-from pyspark.sql import SparkSession
 
 from scorelake.llm.arrays import bounds_of, hash_rows, places_by_value
-from scorelake.llm.files import mounted_path, publishing
+from scorelake.llm.files import map_arrays, write_arrays
 
 _BUCKET_ENTRIES = 16
 
@@ -53,12 +50,7 @@ class HashArrays:
             "values": _narrow(values.ravel()),
             "uses": _narrow(np.bincount(codes, minlength=len(values))),
         }
-        record = pa.record_batch(
-            {name: pa.ListArray.from_arrays([0, len(one)], one) for name, one in arrays.items()}
-        )
-        with publishing(f"{self.folder}/{self.name}-{shard}.arrow") as sink:
-            with pa.ipc.new_file(sink, record.schema) as writer:
-                writer.write(record)
+        write_arrays(self.folder, f"{self.name}-{shard}.arrow", arrays)
 
     def split(self, hashes: np.ndarray, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
         """The bucket of each hash within its shard, and the bits that its entry stores."""
@@ -101,22 +93,13 @@ class MappedArrays:
 
     def _mapped(self, shard: int) -> dict[str, np.ndarray]:
         if shard not in self._shards:
-            folder = self._layout.folder
-            local = mounted_path(folder) or SparkFiles.get(folder.rpartition("/")[2])
-            with pa.memory_map(f"{local}/{self._layout.name}-{shard}.arrow") as source:
-                record = pa.ipc.open_file(source).get_batch(0)
-            arrays = {name: record[name].values.to_numpy() for name in record.schema.names}
+            stored = map_arrays(self._layout.folder, f"{self._layout.name}-{shard}.arrow")
+            arrays = {name: values.to_numpy() for name, values in stored.items()}
             arrays["values"] = arrays["values"].reshape(len(arrays["uses"]), -1)
             self._shards[shard] = arrays
         return self._shards[shard]
 
 
-def make_mappable(spark: SparkSession, folder: str) -> None:
-    """Have Spark copy a finished folder to the executors, if they do not mount it."""
-    if not mounted_path(folder):
-        spark.sparkContext.addFile(folder, recursive=True)
-
-
 def _narrow(numbers: np.ndarray) -> np.ndarray:
     largest = numbers.max(initial=0)
     return numbers.astype(np.min_scalar_type(largest) if largest < 2**32 else np.int64)

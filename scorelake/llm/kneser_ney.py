@@ -26,8 +26,8 @@ from scorelake.folders import absolute, on_file_system
 from scorelake.llm.arrays import extend_hashes, hash_rows, run_starts
 from scorelake.llm.batches import map_batches, map_texts, slices, utf8
 from scorelake.llm.exchange import BLOCKS, Blocks, Exchange, Shard
-from scorelake.llm.files import open_file, publishing
-from scorelake.llm.hash_arrays import HashArrays, MappedArrays, make_mappable
+from scorelake.llm.files import make_mappable, open_file, publishing
+from scorelake.llm.hash_arrays import HashArrays, MappedArrays
 from scorelake.operators.scratch import Scratch
 
 # No word holds white space, so these marks cannot clash with one.

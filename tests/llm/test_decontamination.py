@@ -55,6 +55,23 @@ def test_no_window_spans_a_question_and_its_answer(spark):
     assert in_order(found.select("doc_id", "n_hit")) == [(1, 0), (2, 2), (3, 2)]
 
 
+def test_texts_of_one_batch_stay_apart(spark):
+    items = frame(spark, "item_id long, text string", (1, "b c"), (2, "c"))
+    docs = documents(spark, [(1, "é b"), (2, None), (3, "c ü"), (4, "ö b, c")]).coalesce(1)
+    found = find_contamination(docs.sortWithinPartitions("doc_id"), items).collect()
+    assert [(row.item_ids, list(map(tuple, row.spans))) for row in found] == [
+        ([], []),
+        ([], []),
+        (["2"], [(0, 1)]),
+        (["1", "2"], [(2, 6)]),
+    ]
+
+
+def test_a_benchmark_without_words_matches_nothing(spark, benchmark):
+    wordless = benchmark.where("item_id IN (12, 13)")
+    assert drop_contaminated(documents(spark, DOCS), wordless).count() == len(DOCS)
+
+
 def test_clean_rows_stay_whole(spark, benchmark):
     docs = documents(spark, DOCS)
     clean = docs.where("doc_id IS NULL OR doc_id NOT IN (1, 3, 4, 5, 6)")
