@@ -46,6 +46,17 @@ HINTS = tuple(_WORDS_BY_HINT)
 _HINT_BIT = {
     word: 1 << bit for bit, words in enumerate(_WORDS_BY_HINT.values()) for word in words.split()
 }
+FURNITURE_HINTS = ("menu", "foot", "side", "advert", "notice", "social", "comment")
+_FURNITURE_BITS = sum(1 << HINTS.index(hint) for hint in FURNITURE_HINTS)
+# Words that hint at nothing, but that authors run together with those that do.
+_FILLERS = """area bar block bottom box container form inner left links list page right section site
+    slot sub top unit user wrap wrapper""".split()
+_COMPOUND = re.compile("({0})({0})".format("|".join([*_HINT_BIT, *_FILLERS])))
+# Class names that give an element's topic or state, not what it is.
+_MODIFIER = re.compile(
+    r"^(?:category|tag|topic)-|(?:^|[-_])(?:has|with|without|no)[-_]|-(?:en|dis)abled$"
+)
+_CONTAINER_ROLES = {"article", "main", "box"}
 _EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
 _CONTROLS = {"button", "input", "label", "select"}
 _UNREAD = {"audio", "canvas", "object", "svg", "template", "video", *_CONTROLS}
@@ -98,7 +109,8 @@ def parse(html: str) -> list[Node]:
     """The nodes of a page in document order, starting with its body.
 
     Scripts, styles, controls and hidden elements give no text. One ``<br>`` is a space and two in
-    a row end a block. Stray end tags are ignored, and missing ones are implied.
+    a row end a block. An inline element that stands between blocks and is named as an advert or
+    the like is a block too. Stray end tags are ignored, and missing ones are implied.
     """
     tree, end = _Builder(), int(html.startswith("\ufeff"))
     for markup in _MARKUP.finditer(html):
@@ -143,7 +155,8 @@ class _Builder:
         if tag in _EMPTY or tag in ("html", "head", "body"):
             return
         hints, hidden, childless = _read_attributes(attributes)
-        if role := _ROLE_OF.get(tag) or "-" in tag and "box":
+        is_box = "-" in tag or hints & _FURNITURE_BITS and self._between_blocks()
+        if role := _ROLE_OF.get(tag, "box" if is_box else None):
             while top.block_tag in _RUNNING_TEXT or top.block_tag in _ENDED_BY.get(tag, ()):
                 self.close(top.block_tag)
                 top = self._stack[-1]
@@ -173,13 +186,24 @@ class _Builder:
             self.nodes[-1].linked_chars = min(self._linked_chars, len(text))
         self._parts, self._linked_chars, self._after_break = [], 0, False
 
+    def _between_blocks(self) -> bool:
+        in_container = self.nodes[self._stack[-1].node].role in _CONTAINER_ROLES
+        return in_container and not any(map(str.strip, reversed(self._parts)))
+
 
 @lru_cache(maxsize=1024)
 def _read_attributes(source: str) -> tuple[int, bool, bool]:
     """The hints of a start tag, whether it hides its element, and whether it closes it at once."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    names = " ".join(name for name in names.split() if not _MODIFIER.search(name))
     words = re.findall("[A-Z]?[a-z]+|[A-Z]+(?![a-z])", names)
-    hints = sum({_HINT_BIT.get(word.lower(), 0) for word in words})
+    hints = sum({_HINT_BIT.get(part, 0) for word in words for part in _halves(word.lower())})
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     return hints, hidden, source == "/" or source.endswith((" /", '"/', "'/"))
+
+
+def _halves(word: str) -> tuple[str, ...]:
+    """The two words of a name such as ``commentlist``; any other word stays whole."""
+    compound = word not in _HINT_BIT and _COMPOUND.fullmatch(word)
+    return compound.groups() if compound else (word,)

@@ -6,11 +6,10 @@ from functools import cached_property
 import numpy as np
 
 from scorelake.llm.arrays import bounds_of
-from scorelake.llm.dom import HINTS, ROLES, Node
+from scorelake.llm.dom import FURNITURE_HINTS, HINTS, ROLES, Node
 from scorelake.llm.tree_model import Trees
 
 _FURNITURE_ROLES = ("navigation", "footer", "aside")
-_FURNITURE_HINTS = ("menu", "foot", "side", "advert", "notice", "social", "comment")
 # Phrases that give away a short block as a notice or a prompt.
 _STOCK_PHRASES = re.compile(
     "©|copyright|rights reserved|cookie|privacy|subscribe|newsletter|sign up|log in|advertis"
@@ -41,7 +40,7 @@ class Pages:
 
         An element around the headline or the main element does not count, whatever its class.
         """
-        marks = [*map(self.role.get, _FURNITURE_ROLES), *map(self.hint.get, _FURNITURE_HINTS)]
+        marks = [*map(self.role.get, _FURNITURE_ROLES), *map(self.hint.get, FURNITURE_HINTS)]
         around_story = self.trees.sum_below(self.role["headline"] | self.role["main"]) > 0
         return self.trees.sum_above(np.any(marks, axis=0) & ~around_story) > 0
 

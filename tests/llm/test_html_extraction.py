@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from scorelake.llm.dom import parse
+from scorelake.llm.dom import HINTS, parse
 from scorelake.llm.html_extraction import extract_pages, label_by_markup, train_extraction_model
 from scorelake.llm.tree_model import Trees
 from tests.llm.corpus import in_order, prose, with_clashing_columns
@@ -44,6 +44,8 @@ def model(spark):
         ("<p title='a > b'>1 < 2<span hidden>no</span><button>no</button>!", ["1 < 2!"]),
         ("<div style='display: none'><p>no</div><svg/>yes<!-- cut off", ["yes"]),
         ("<ul><li>a<li><p>b<li>c</ul><table><tr><td>d<td>e</table>", ["a", "b", "c", "d", "e"]),
+        ("<p>a</p><span class=ad>b</span>c<p>d <span class=ad>e</span>", ["a", "b", "c", "d e"]),
+        ("<pre><span class=comment># a</span> b</pre>", ["# a b"]),
         pytest.param("x" + "<a " * 50_000, ["x"], id="endless tag"),
         pytest.param("&#" + "1" * 5000 + "; x", ["\ufffd x"], id="endless entity"),
     ],
@@ -52,6 +54,21 @@ def test_blocks_of_forgiving_html(html, blocks):
     assert [node.text for node in parse(html) if node.text] == blocks
 
 
+@pytest.mark.parametrize(
+    ("names", "hints"),
+    [
+        ("commentlist", {"comment"}),
+        ("mainmenu", {"content", "menu"}),
+        ("download reader commentary address", set()),
+        ("post category-social tag-search", {"story"}),
+        ("content has-sidebar layout-with-ads comments-enabled", {"content"}),
+    ],
+)
+def test_class_names_hint_at_what_an_element_is(names, hints):
+    _, box = parse(f"<div class='{names}'>a</div>")
+    assert {hint for bit, hint in enumerate(HINTS) if box.hints >> bit & 1} == hints
+
+
 def test_missing_end_tags_do_not_deepen_the_tree():
     nodes = parse("<ul><li><b>a<li><p>b<li>c</ul><p>d<p>e")
     assert [node.depth for node in nodes] == [0, 1, 2, 2, 3, 2, 1, 1]
