@@ -99,17 +99,20 @@ def _leaderboard(role: str, metrics: str) -> str:
         FROM {last_record(_csv_lines(f'expected_{role}', metrics), 'player_id, season')}"""
 
 
-def _counts(group: str, integers: dict[str, str], rates: dict[str, str]) -> str:
+def _splits(group: str, integers: dict[str, str], rates: dict[str, str]) -> str:
     def stat(field: str, sql_type: str) -> str:
         return member("entry", f"'$.stat.{field}'", sql_type)
 
     values = [f"{stat(field, 'INT')} AS {name}" for name, field in integers.items()]
     values += [f"{fraction(stat(field, 'VARCHAR'))} AS {name}" for name, field in rates.items()]
-    splits = f"""(
+    return f"""(
         SELECT '{group}' AS stat_group, {member('entry', "'$.player.id'", 'BIGINT')} AS player_id,
                season, {member('entry', "'$.player.fullName'", 'VARCHAR')} AS player_name,
                {', '.join(values)}, fetched_at, response_id, place
         FROM {entries(f'counts_{group}', '$.stats[*].splits[*]')})"""
+
+
+def _counts(splits: str) -> str:
     return f"SELECT * FROM {last_record(splits, 'player_id, season')} WHERE player_id IS NOT NULL"
 
 
@@ -124,15 +127,22 @@ CUSTOM_LEADERBOARD_SQL = f"""
            count(*) AS line_count
     FROM {_csv_lines('custom_batter', _CHOSEN)} GROUP BY player_id, season"""
 
-_HITTING = _counts(
+_HITTING = _splits(
     "hitting",
     {"at_bats": "atBats", "hits": "hits", "home_runs": "homeRuns", "rbi": "rbi"},
     {"batting_avg": "avg", "obp": "obp", "slg": "slg"},
 )
-_PITCHING = _counts(
+_PITCHING = _splits(
     "pitching", {"wins": "wins", "losses": "losses", "strikeouts": "strikeOuts"}, {"era": "era"}
 )
-OFFICIAL_COUNTS_SQL = f"({_HITTING}) UNION ALL BY NAME ({_PITCHING})"
+OFFICIAL_COUNTS_SQL = f"({_counts(_HITTING)}) UNION ALL BY NAME ({_counts(_PITCHING)})"
+RECORDS_BY_ENDPOINT = {
+    "expected_batter": _csv_lines("expected_batter", f"{_CONTACT} sprint_speed"),
+    "expected_pitcher": _csv_lines("expected_pitcher", _CONTACT),
+    "custom_batter": _csv_lines("custom_batter", f"{_CONTACT} sprint_speed"),
+    "counts_hitting": f"(SELECT * EXCLUDE (stat_group) FROM {_HITTING})",
+    "counts_pitching": f"(SELECT * EXCLUDE (stat_group) FROM {_PITCHING})",
+}
 
 LEADERBOARDS_WITH_COUNTS_SQL = f"""
     SELECT 'batter' AS role, player_id, season, xba, xwoba, stat_group IS NOT NULL AS has_counts,

@@ -25,6 +25,7 @@ from scorelake.settings import DEFAULTS, Settings
 from scorelake.sources.responses import RECORD_ORDER, csv_records
 
 CONTACT_METRICS = ("xba", "xslg", "xwoba", "barrel_pct", "hard_hit_pct")
+CUSTOM_ENDPOINT = "custom_batter"
 _NAME_HEADER = "last_name, first_name"
 
 
@@ -52,9 +53,27 @@ PITCHERS = Leaderboard(
 )
 
 
+def typed_lines(responses: DataFrame, endpoint: str, metrics: Sequence[str]) -> DataFrame:
+    """The typed lines of a CSV endpoint that name a player."""
+    columns = {"player_id": "player_id", "player_name": _NAME_HEADER, "pa": "pa"}
+    columns |= {identifier(metric): metric for metric in metrics}
+    typed = {
+        "player_id": integer("player_id", "BIGINT"),
+        "season": "season",
+        "player_name": "nullif(player_name, '')",
+        "pa": integer("pa"),
+        **{metric: decimal(metric) for metric in metrics},
+    }
+    return (
+        query(lambda relation: csv_records(relation, endpoint, columns), responses)
+        .selectExpr(*(f"{value} AS {column}" for column, value in typed.items()), *RECORD_ORDER)
+        .where("player_id IS NOT NULL")
+    )
+
+
 def leaderboard(responses: DataFrame, board: Leaderboard) -> DataFrame:
     """One row per player and season, from the last line that lists them."""
-    lines = _lines(responses, board.endpoint, board.metrics)
+    lines = typed_lines(responses, board.endpoint, board.metrics)
     return latest(lines, SEASON_KEY, RECORD_ORDER).drop(*RECORD_ORDER)
 
 
@@ -64,7 +83,7 @@ def custom_leaderboard(responses: DataFrame, metrics: Sequence[str]) -> DataFram
     Each metric is the last readable value, so a page without it never erases one.
     """
     return (
-        _lines(responses, "custom_batter", metrics)
+        typed_lines(responses, CUSTOM_ENDPOINT, metrics)
         .groupBy(*SEASON_KEY)
         .agg(
             *(last_known(metric, *RECORD_ORDER) for metric in metrics),
@@ -163,21 +182,3 @@ def _ingest_board(
         elif never_given := [column for column, values in filled.items() if not values]:
             lake.warn(f"No page of {board.endpoint} has the expected columns {never_given}.")
         return ingest_and_read(lake, rows, board.source, table)
-
-
-def _lines(responses: DataFrame, endpoint: str, metrics: Sequence[str]) -> DataFrame:
-    """The typed lines of a CSV endpoint that name a player."""
-    columns = {"player_id": "player_id", "player_name": _NAME_HEADER, "pa": "pa"}
-    columns |= {identifier(metric): metric for metric in metrics}
-    typed = {
-        "player_id": integer("player_id", "BIGINT"),
-        "season": "season",
-        "player_name": "nullif(player_name, '')",
-        "pa": integer("pa"),
-        **{metric: decimal(metric) for metric in metrics},
-    }
-    return (
-        query(lambda relation: csv_records(relation, endpoint, columns), responses)
-        .selectExpr(*(f"{value} AS {column}" for column, value in typed.items()), *RECORD_ORDER)
-        .where("player_id IS NOT NULL")
-    )

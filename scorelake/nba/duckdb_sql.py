@@ -21,12 +21,13 @@ def _under(header: str, sql_type: str) -> str:
     return member("entry", f"'$[' || ({at}) || ']'", sql_type)
 
 
-_STAT_RECORDS = f"""(
+RAW_STAT_RECORDS = f"""(
     SELECT {_under('PLAYER_ID', 'BIGINT')} AS player_id, season,
-           {tidy(_under('PLAYER_NAME', 'VARCHAR'))} AS player_name,
+           {_under('PLAYER_NAME', 'VARCHAR')} AS player_name,
            {_under('POSITION', 'VARCHAR')} AS "position", {_under('AGE', 'INT')} AS age,
            {_under('USG_PCT', 'DOUBLE')} AS usage_pct, fetched_at, response_id, place
     FROM {entries('nba_player_stats', '$.rowSet[*]')})"""
+_STAT_RECORDS = f"(SELECT * REPLACE ({tidy('player_name')} AS player_name) FROM {RAW_STAT_RECORDS})"
 
 _TABLES = {
     "game_logs": ("nba_game_logs", "game_id", "game_id"),

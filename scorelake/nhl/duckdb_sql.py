@@ -15,14 +15,15 @@ from scorelake.sources.duckdb_sql import (
     tidy,
 )
 
-_STAT_RECORDS = f"""(
+RAW_STAT_RECORDS = f"""(
     SELECT {member('entry', "'$.playerId'", 'BIGINT')} AS player_id, season,
-           {tidy(member('entry', "'$.name.default'", 'VARCHAR'))} AS player_name,
+           {member('entry', "'$.name.default'", 'VARCHAR')} AS player_name,
            {member('entry', "'$.position'", 'VARCHAR')} AS "position",
            {member('entry', "'$.age'", 'INT')} AS age,
            {member('entry', "'$.faceoffPct'", 'DOUBLE')} AS faceoff_pct,
            fetched_at, response_id, place
     FROM {entries('nhl_player_stats', '$.data[*]')})"""
+_STAT_RECORDS = f"(SELECT * REPLACE ({tidy('player_name')} AS player_name) FROM {RAW_STAT_RECORDS})"
 
 _TABLES = {
     "game_stats": ("nhl_game_stats", "game_id", "game_id"),

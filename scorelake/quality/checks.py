@@ -61,11 +61,13 @@ def key_profile(rows: DataFrame, key: Sequence[str], version: str = "fetched_at"
     ).withColumn("passed", F.col("duplicate_keys") == 0)
 
 
-def corrected_columns(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def corrected_columns(rows: DataFrame, key: Sequence[str], sparse: bool = False) -> DataFrame:
     """One row per column outside ``key``: in how many records a later fetch changed it.
 
     Each version is compared with the one before, and ``max_delay_days`` is the longest time from
     a record's first fetch to such a change. Rows with a null in the key are left out.
+
+    In ``sparse`` rows a null is a value that was not asked for, so only known values are compared.
     """
     key, rows = list(key), rows.dropna(subset=key)
     kinds = {name: kind for name, kind in rows.dtypes if name not in (*key, "fetched_at")}
@@ -77,8 +79,9 @@ def corrected_columns(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     versions = latest(narrow.join(broadcast_if_small(refetched), key), [*key, "fetched_at"])
 
     in_order = f"OVER (PARTITION BY {', '.join(key)} ORDER BY fetched_at)"
+    changed = "{0} != lag({0}) IGNORE NULLS" if sparse else "{0} IS DISTINCT FROM lag({0})"
     delays = (
-        f"""if(fetched_at > first_fetch AND {name} IS DISTINCT FROM lag({name}) {in_order},
+        f"""if(fetched_at > first_fetch AND {changed.format(name)} {in_order},
                {_hours_between('first_fetch', 'fetched_at')} DIV 24, NULL) AS {name}"""
         for name in kinds
     )
@@ -199,7 +202,7 @@ def freshness(
 def _comparable(name: str, kind: str) -> Column:
     """A column as it is or, if its values can be long, their hashes."""
     if kind.startswith(("string", "struct", "array")):
-        return F.xxhash64(F.to_json(F.struct(name))).alias(name)
+        return F.when(F.isnotnull(name), F.xxhash64(F.to_json(F.struct(name)))).alias(name)
     return F.col(name)
 
 

@@ -1,10 +1,10 @@
 """What the feed profiles return, stated in DuckDB SQL for the tests."""
 
-from scorelake.mlb.duckdb_sql import BRONZE_PITCHES
+from scorelake.mlb.duckdb_sql import BRONZE_PITCHES, RECORDS_BY_ENDPOINT
 from scorelake.nba import duckdb_sql as nba
 from scorelake.nfl import duckdb_sql as nfl
 from scorelake.nhl import duckdb_sql as nhl
-from scorelake.sources.duckdb_sql import DATASETS_WITH_VERSIONS, union
+from scorelake.sources.duckdb_sql import DATASETS_WITH_VERSIONS, raw_listings, union
 from scorelake.sources.schemas import ENDPOINTS
 
 _REQUIRED = {
@@ -48,17 +48,17 @@ _KEYED = """
 KEY_UNIQUENESS_SQL = union([_key_profile(table) for table in _KEYED.split()])
 
 
-def _corrections(table: str) -> str:
-    key = DATASETS_WITH_VERSIONS[table]
+def _corrections(table: str, rows: str, key: str, sparse: bool = False) -> str:
+    differs = "!= lag(same IGNORE NULLS)" if sparse else "IS DISTINCT FROM lag(same)"
     keyed = " AND ".join(f"{column} IS NOT NULL" for column in key.split(", "))
     others = f"COLUMNS(* EXCLUDE ({key}, fetched_at))"
     return f"""
         WITH cells AS (
-            FROM (SELECT {key}, fetched_at, {others}::VARCHAR FROM {table} WHERE {keyed})
+            FROM (SELECT {key}, fetched_at, {others}::VARCHAR FROM {rows} WHERE {keyed})
             UNPIVOT INCLUDE NULLS (cell FOR column_name IN ({others}))),
         versions AS (
             SELECT *, fetched_at > lag(fetched_at) OVER record
-                          AND same IS DISTINCT FROM lag(same) OVER record AS changed,
+                          AND same {differs} OVER record AS changed,
                    epoch_us(fetched_at) - epoch_us(first(fetched_at) OVER record) AS delay
             FROM (SELECT *, if(cell = '-0.0', '0.0', cell) AS same FROM cells)
             WINDOW record AS (PARTITION BY {key}, column_name ORDER BY fetched_at)),
@@ -70,7 +70,28 @@ def _corrections(table: str) -> str:
         FROM records GROUP BY column_name"""
 
 
-FEED_CORRECTIONS_SQL = union([_corrections(table) for table in DATASETS_WITH_VERSIONS])
+def _page_corrections(endpoint: str, records: str) -> str:
+    key = "game_id" if endpoint.endswith("schedules") else "player_id, season"
+    sparse = endpoint == "custom_batter"
+    last = "arg_max" if sparse else "arg_max_null"
+    versions = f"""(
+        SELECT {key}, fetched_at,
+               {last}(COLUMNS(* EXCLUDE ({key}, fetched_at, response_id, place, arrival)), arrival)
+        FROM (SELECT *, row_number() OVER (ORDER BY response_id, place) AS arrival FROM {records})
+        GROUP BY {key}, fetched_at)"""
+    return _corrections(f"api_responses.{endpoint}", versions, key, sparse)
+
+
+_PAGE_RECORDS = RECORDS_BY_ENDPOINT | {
+    "nba_player_stats": nba.RAW_STAT_RECORDS,
+    "nhl_player_stats": nhl.RAW_STAT_RECORDS,
+    "nba_schedules": raw_listings("nba_schedules"),
+    "nhl_schedules": raw_listings("nhl_schedules"),
+}
+FEED_CORRECTIONS_SQL = union(
+    [_corrections(table, table, key) for table, key in DATASETS_WITH_VERSIONS.items()]
+    + [_page_corrections(endpoint, records) for endpoint, records in _PAGE_RECORDS.items()]
+)
 
 _WITH_SEASONS = (
     {name: name for name in DATASETS_WITH_VERSIONS}

@@ -17,6 +17,7 @@ from scorelake.nhl import feeds as nhl
 from scorelake.nhl import staging as nhl_staging
 from scorelake.operators.frames import labelled_union, report_frame
 from scorelake.operators.games import completed, team_games
+from scorelake.operators.scratch import materialize
 from scorelake.plans.parallel import side_by_side
 from scorelake.quality.checks import (
     corrected_columns,
@@ -27,6 +28,7 @@ from scorelake.quality.checks import (
     unaccepted_values,
     unlisted_values,
 )
+from scorelake.quality.page_records import records_by_endpoint
 from scorelake.settings import DEFAULTS, Settings
 from scorelake.sources.schemas import ENDPOINTS
 
@@ -112,14 +114,19 @@ def feed_corrections(
     """Show which columns of each feed get corrected after the first fetch, and how much later.
 
     That tells how far back a periodic fetch has to reach, and which figures to treat as
-    provisional. A feed of which no record was fetched again gives no rows.
+    provisional. The records in an endpoint's pages are listed as ``api_responses.<endpoint>``.
+    A feed of which no record was fetched again gives no rows.
     """
     landing = Lake(spark, landing_dir, settings).landing
+    by_endpoint = records_by_endpoint(landing.read("api_responses"))
+    pages = {f"api_responses.{endpoint}": records for endpoint, records in by_endpoint.items()}
 
-    def report(dataset: str) -> DataFrame:
-        return corrected_columns(landing.read(dataset), RECORD_KEYS[dataset])
+    def report(feed: str) -> DataFrame:
+        if records := pages.get(feed):
+            return corrected_columns(materialize(records.versions()), records.key, records.sparse)
+        return corrected_columns(landing.read(feed), RECORD_KEYS[feed])
 
-    return labelled_union(side_by_side(spark, report, RECORD_KEYS), "table_name")
+    return labelled_union(side_by_side(spark, report, [*RECORD_KEYS, *pages]), "table_name")
 
 
 def feed_volumes(

@@ -96,10 +96,15 @@ def entries(endpoint: str, path: str) -> str:
 
 
 def listings(endpoint: str) -> str:
-    """Every game entry of a schedule endpoint."""
+    """Every game entry of a schedule endpoint, with a typed date."""
+    return f"(SELECT * REPLACE ({day('game_date')} AS game_date) FROM {raw_listings(endpoint)})"
+
+
+def raw_listings(endpoint: str) -> str:
+    """Every game entry of a schedule endpoint, as it is written."""
     return f"""(
         SELECT {member('entry', "'$.gameId'", 'BIGINT')} AS game_id, season,
-               {day(member('entry', "'$.gameDate'", 'VARCHAR'))} AS game_date,
+               {member('entry', "'$.gameDate'", 'VARCHAR')} AS game_date,
                {member('entry', "'$.homeTeam.abbrev'", 'VARCHAR')} AS home_team,
                {member('entry', "'$.awayTeam.abbrev'", 'VARCHAR')} AS away_team,
                {member('entry', "'$.homeTeam.score'", 'INT')} AS home_score,

@@ -16,10 +16,11 @@ from scorelake.mlb.teams import TEAMS, load_team_seed
 from scorelake.operators.lineage import as_bronze
 from scorelake.quality import checks
 from scorelake.quality.bronze import check_bronze_tables, require_bronze_tables
-from scorelake.quality.feeds import box_score_totals
+from scorelake.quality.feeds import box_score_totals, feed_corrections
 from scorelake.quality.model_tests import Outcome, run_tests
 from scorelake.quality.reconcile import compare_contents
 from scorelake.quality.stored import audit_bronze, audit_serving
+from scorelake.sources.schemas import LANDED_SCHEMAS
 from tests.rows import JUNE, MAY, game, land_baseball, listing, response
 from tests.support import frame, land, team_list, tuples, utc
 
@@ -64,6 +65,33 @@ def test_corrections_are_dated_by_the_fetch_that_brought_them(spark):
     assert tuples(corrected) == [("hits", 1, 0, None), ("note", 1, 1, 200), ("runs", 1, 1, 7)]
 
 
+def test_corrections_inside_web_pages_are_found(spark, tmp_path):
+    def schedule(score):
+        return json.dumps({"games": [{"gameId": 1, "homeTeam": {"score": score}}]})
+
+    pages = [
+        ("nba_schedules", 0, schedule(7)),
+        ("nba_schedules", 0, schedule(100)),
+        ("nba_schedules", 7, schedule(102)),
+        ("nba_schedules", 200, schedule(102)),
+        ("custom_batter", 0, "player_id,xba\n1,.250"),
+        ("custom_batter", 3, "player_id,xwoba\n1,.400"),
+        ("custom_batter", 9, "player_id,xba\n1,.260"),
+        ("custom_batter", 30, "player_id,xwoba\n1,.400"),
+    ]
+    responses = [
+        response(endpoint, body, response_id=number, fetched_at=MAY + timedelta(days=day))
+        for number, (endpoint, day, body) in enumerate(pages)
+    ]
+    for dataset in LANDED_SCHEMAS:
+        zone = land(tmp_path, dataset, responses if dataset == "api_responses" else [])
+    corrected = feed_corrections(spark, zone).where("corrected_keys > 0")
+    assert tuples(corrected, "table_name", "column_name", "max_delay_days") == [
+        ("api_responses.custom_batter", "xba", 9),
+        ("api_responses.nba_schedules", "home_score", 7),
+    ]
+
+
 def test_seasons_of_implausible_size_are_flagged(spark):
     sizes = {2020: 1, 2021: 2, 2022: 4, 2023: 8, 2024: 9, None: 50}
     rows = [("logs", season) for season, size in sizes.items() for _ in range(size)]
