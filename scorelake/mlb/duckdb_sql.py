@@ -127,21 +127,22 @@ CUSTOM_LEADERBOARD_SQL = f"""
            count(*) AS line_count
     FROM {_csv_lines('custom_batter', _CHOSEN)} GROUP BY player_id, season"""
 
-_HITTING = _splits(
+_HITTING_SPLITS = _splits(
     "hitting",
     {"at_bats": "atBats", "hits": "hits", "home_runs": "homeRuns", "rbi": "rbi"},
     {"batting_avg": "avg", "obp": "obp", "slg": "slg"},
 )
-_PITCHING = _splits(
+_PITCHING_SPLITS = _splits(
     "pitching", {"wins": "wins", "losses": "losses", "strikeouts": "strikeOuts"}, {"era": "era"}
 )
-OFFICIAL_COUNTS_SQL = f"({_counts(_HITTING)}) UNION ALL BY NAME ({_counts(_PITCHING)})"
+_HITTING, _PITCHING = _counts(_HITTING_SPLITS), _counts(_PITCHING_SPLITS)
+OFFICIAL_COUNTS_SQL = f"({_HITTING}) UNION ALL BY NAME ({_PITCHING})"
 RECORDS_BY_ENDPOINT = {
     "expected_batter": _csv_lines("expected_batter", f"{_CONTACT} sprint_speed"),
     "expected_pitcher": _csv_lines("expected_pitcher", _CONTACT),
     "custom_batter": _csv_lines("custom_batter", f"{_CONTACT} sprint_speed"),
-    "counts_hitting": f"(SELECT * EXCLUDE (stat_group) FROM {_HITTING})",
-    "counts_pitching": f"(SELECT * EXCLUDE (stat_group) FROM {_PITCHING})",
+    "counts_hitting": f"(SELECT * EXCLUDE (stat_group) FROM {_HITTING_SPLITS})",
+    "counts_pitching": f"(SELECT * EXCLUDE (stat_group) FROM {_PITCHING_SPLITS})",
 }
 
 LEADERBOARDS_WITH_COUNTS_SQL = f"""
