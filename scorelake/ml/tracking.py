@@ -5,13 +5,14 @@ from dataclasses import asdict, dataclass
 from typing import Self
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from scorelake.folders import unique_name
 from scorelake.lake import Lake
 from scorelake.ml.boosting import Boosting
 from scorelake.ml.splits import Split
+from scorelake.settings import utc_now
 from scorelake.sinks.journal import Journal
 
 _LOG = logging.getLogger(__name__)
@@ -19,7 +20,7 @@ _LOG = logging.getLogger(__name__)
 _RUN = """
     experiment STRING, run_id STRING, run_time STRING, model_path STRING,
     params MAP<STRING, STRING>, test_season INT, train_rows BIGINT, test_rows BIGINT,
-    metrics MAP<STRING, DOUBLE>, quality STRING"""
+    metrics MAP<STRING, DOUBLE>, quality STRING, logged_at STRING"""
 
 
 @dataclass(frozen=True)
@@ -66,9 +67,18 @@ class Experiment:
         params = {name: str(value) for name, value in asdict(boosting).items()}
         identity = (self.name, run_id, self._run_time, self.save_model(model))
         examples = (split.season, split.train_rows, split.test_rows)
-        self._log.add([(*identity, params, *examples, evaluation.metrics, evaluation.quality)])
+        outcome = (evaluation.metrics, evaluation.quality)
+        self._log.add([(*identity, params, *examples, *outcome, utc_now())])
         return run_id
 
     def runs(self) -> DataFrame:
         """All logged runs."""
         return self._log.read()
+
+    def find_run(self, run_id: str | None = None) -> Row:
+        """The log's entry for ``run_id``, by default the one that was logged last."""
+        runs = self.runs() if run_id is None else self.runs().where(F.col("run_id") == run_id)
+        run = runs.orderBy(F.desc("logged_at"), F.desc("run_time"), "run_id").first()
+        if run is None:
+            raise LookupError(f"The log of {self.name} has no run {run_id or 'yet'}.")
+        return run

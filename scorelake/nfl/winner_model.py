@@ -4,6 +4,8 @@ It learns from decided games. The betting line is never among its inputs, so tha
 a fair yardstick.
 """
 
+from typing import NamedTuple
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from scorelake.settings import DEFAULTS, Settings
 
 EXPERIMENT = "nfl_winner"
 BOOSTING = Boosting(max_depth=3, trees=10)
+MIN_AUC = 0.6
 
 _HELD_OUT = """
     game_id BIGINT, season INT, home_win BOOLEAN, home_win_prob DOUBLE, predicted_home_win BOOLEAN,
@@ -29,6 +32,14 @@ _HELD_OUT = """
 _PREDICTIONS = """
     game_id BIGINT, season INT, week INT, home_team STRING, away_team STRING,
     home_win_prob DOUBLE, predicted_winner STRING"""
+_SCORES = """
+    game_id BIGINT, season INT, week INT, home_win BOOLEAN, home_win_prob DOUBLE,
+    predicted_home_win BOOLEAN, logged_accuracy DOUBLE, logged_auc DOUBLE"""
+
+
+class _Run(NamedTuple):
+    run_id: str
+    held_out: DataFrame
 
 
 def run_winner_model(
@@ -36,7 +47,7 @@ def run_winner_model(
     landing_dir: str,
     *,
     boosting: Boosting = BOOSTING,
-    min_auc: float = 0.6,
+    min_auc: float = MIN_AUC,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Build features, train on all but the last season, evaluate on that one and log the run.
@@ -44,25 +55,54 @@ def run_winner_model(
     The result has a row per held-out game, with the run's metrics and quality tag on each. It
     is empty if the earlier seasons lack home wins or away wins.
     """
+    run = _run(Lake(spark, landing_dir, settings), boosting, min_auc)
+    return run.held_out if run else report_frame(spark, [], _HELD_OUT)
+
+
+def score_logged_model(
+    spark: SparkSession,
+    landing_dir: str,
+    *,
+    run_id: str | None = None,
+    table: str = "marts.nfl_game_scores",
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Score games with the model of a logged run, by default the newest, without any training.
+
+    It covers all games, played or not, from the last season with a decided game onwards. Each row
+    carries the accuracy and AUC that the log gives for the run, and in ``table`` also its id.
+    """
     lake = Lake(spark, landing_dir, settings)
-    features = home_advantages(staging.SCHEDULES.read(lake), marts.TEAM_SEASONS.read(lake))
-    examples = lake.warehouse.store(features, "features.nfl_winner").dropna(subset="home_win")
-    split = last_season_split(examples)
-    if split is None or not _has_both_outcomes(split.train):
-        return report_frame(spark, [], _HELD_OUT)
+    run = Experiment(lake, EXPERIMENT).find_run(run_id)
+    logged = [
+        F.lit(run.metrics[metric]).cast("double").alias(f"logged_{metric}")
+        for metric in ("accuracy", "auc")
+    ]
+    with Scratch(spark) as scratch:
+        features = scratch.keep(_features(lake))
+        (last_decided,) = features.dropna(subset="home_win").agg(F.max("season")).first()
+        games = features.where(F.col("season") >= F.lit(last_decided))
+        scored = _score(PipelineModel.load(run.model_path), games)
+        named = scored.select("*", *logged, F.lit(run.run_id).alias("run_id"))
+        return lake.warehouse.store(named, table).drop("run_id")
 
-    model = _train(split.train, boosting)
-    scored = (
-        probabilities(model, split.test, "home_win_prob")
-        .select("game_id", "season", "home_win", "home_win_prob")
-        .withColumn("predicted_home_win", F.col("home_win_prob") >= 0.5)
-    )
-    measured = classification_metrics(
-        scored, "home_win", "home_win_prob", "predicted_home_win", by=["season"]
-    )
-    evaluation = Evaluation.of(measured.drop("season"), quality_tag("auc", min_auc))
-    Experiment(lake, EXPERIMENT).log_run(model, boosting, split, evaluation)
-    return evaluation.attach_to(scored)
+
+def train_and_score(
+    spark: SparkSession,
+    landing_dir: str,
+    *,
+    boosting: Boosting = BOOSTING,
+    min_auc: float = MIN_AUC,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Log a new run of the winner model, then score the latest games with what that run stored.
+
+    If there is too little to train on, the result is empty; no older model stands in.
+    """
+    run = _run(Lake(spark, landing_dir, settings), boosting, min_auc)
+    if run is None:
+        return report_frame(spark, [], _SCORES)
+    return score_logged_model(spark, landing_dir, run_id=run.run_id, settings=settings)
 
 
 def predict_open_games(
@@ -102,6 +142,34 @@ def predict_open_games(
         return lake.warehouse.store(picks, table)
 
 
+def _run(lake: Lake, boosting: Boosting, min_auc: float) -> _Run | None:
+    features = lake.warehouse.store(_features(lake), "features.nfl_winner")
+    split = last_season_split(features.dropna(subset="home_win"))
+    if split is None or not _has_both_outcomes(split.train):
+        return None
+
+    model = _train(split.train, boosting)
+    scored = _score(model, split.test).drop("week")
+    measured = classification_metrics(
+        scored, "home_win", "home_win_prob", "predicted_home_win", by=["season"]
+    )
+    evaluation = Evaluation.of(measured.drop("season"), quality_tag("auc", min_auc))
+    run_id = Experiment(lake, EXPERIMENT).log_run(model, boosting, split, evaluation)
+    return _Run(run_id, evaluation.attach_to(scored))
+
+
+def _features(lake: Lake) -> DataFrame:
+    return home_advantages(staging.SCHEDULES.read(lake), marts.TEAM_SEASONS.read(lake))
+
+
+def _score(model: PipelineModel, games: DataFrame) -> DataFrame:
+    return (
+        probabilities(model, games, "home_win_prob")
+        .select("game_id", "season", "week", "home_win", "home_win_prob")
+        .withColumn("predicted_home_win", F.col("home_win_prob") >= 0.5)
+    )
+
+
 def _has_both_outcomes(examples: DataFrame) -> bool:
     return bool(examples.agg(F.min("home_win") != F.max("home_win")).first()[0])
 

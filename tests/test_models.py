@@ -183,6 +183,32 @@ def test_the_logged_winner_model_predicts_open_games(spark, lake, sample_zone, s
     assert picks.home_win_prob.between(0, 1).all() and picks.home_win_prob.nunique() > 1
 
 
+def test_scoring_finds_its_run_in_the_log_and_reproduces_it(spark, lake, sample_zone, settings):
+    def score(**options):
+        return winner_model.score_logged_model(spark, sample_zone, settings=settings, **options)
+
+    with pytest.raises(LookupError):
+        score()
+    first = winner_model.train_and_score(spark, sample_zone, boosting=QUICK, settings=settings)
+    first = first.toArrow()
+    ((first_run,),) = set(tuples(lake.warehouse.read("marts.nfl_game_scores"), "run_id"))
+    decided = first.drop_null().to_pandas()
+    assert 0 < len(decided) < first.num_rows
+    accuracy = (decided.home_win == decided.predicted_home_win).mean()
+    assert np.allclose(decided.logged_accuracy, accuracy)
+    assert np.allclose(decided.logged_auc, auc_by_pairs(decided.home_win, decided.home_win_prob))
+
+    stump = Boosting(max_depth=1, trees=1)
+    newest = winner_model.run_winner_model(spark, sample_zone, boosting=stump, settings=settings)
+    shown = ("game_id", "home_win_prob")
+    assert tuples(score().dropna(subset="home_win"), *shown) == tuples(newest, *shown)
+    assert_same_rows(score(run_id=first_run), first)
+
+
+def test_nothing_is_scored_if_nothing_could_be_trained(spark, empty_zone, settings):
+    assert winner_model.train_and_score(spark, empty_zone, settings=settings).isEmpty()
+
+
 def test_the_winner_model_beats_last_seasons_wins(spark, lake, large_zone, settings):
     result = winner_model.run_winner_model(spark, large_zone, settings=settings).toPandas()
     games = duckdb_rows(nfl_sql.STAGED_GAMES_SQL, large_zone).to_pandas()
