@@ -14,6 +14,7 @@ from scorelake.sources.duckdb_sql import (
     real,
     sums,
     tidy,
+    union,
     whole,
 )
 
@@ -465,3 +466,27 @@ STRIKEOUT_BASELINE_SQL = f"""
                  strikeouts - avg(strikeouts) OVER (PARTITION BY season) AS deviation
           FROM ({LAG_FEATURES_SQL}) WHERE prev_strikeouts IS NOT NULL)
     GROUP BY season"""
+
+_COMPARED = {
+    ("hitting", "mlb_batting"): {"ab": "at_bats", "h": "hits", "hr": "home_runs", "rbi": "rbi"},
+    ("pitching", "mlb_pitching"): {"w": "wins", "l": "losses", "so": "strikeouts"},
+}
+_FIGURES = union(
+    [
+        f"""SELECT '{group}' AS stat_group, season, '{stat}' AS stat, scraped, official
+            FROM (SELECT player_id, season, sum({stat}) AS scraped FROM {current(dataset)}
+                  WHERE player_id IS NOT NULL GROUP BY ALL)
+            FULL JOIN (SELECT player_id, season, {column} AS official FROM official_counts
+                       WHERE stat_group = '{group}') USING (player_id, season)"""
+        for (group, dataset), stats in _COMPARED.items()
+        for stat, column in stats.items()
+    ]
+)
+SOURCE_COMPARISON_SQL = f"""
+    WITH official_counts AS MATERIALIZED ({OFFICIAL_COUNTS_SQL})
+    SELECT stat_group, season, stat,
+           count(*) - count(official) AS only_scraped, count(*) - count(scraped) AS only_official,
+           count(*) FILTER (scraped = official) AS agreeing,
+           count(*) FILTER (scraped != official) AS differing,
+           avg(abs(scraped - official)) AS mean_abs_diff
+    FROM ({_FIGURES}) WHERE coalesce(scraped, official) IS NOT NULL GROUP BY ALL"""

@@ -156,3 +156,27 @@ SPREAD_BASELINE_SQL = f"""
                / nullif(count(*) FILTER (NOT won), 0) AS auc,
            if(auc >= 0.6, 'pass', 'fail') AS quality
     FROM ranked GROUP BY season"""
+
+EXPECTED_POINTS_SQL = f"""
+    WITH changes AS (
+        SELECT play.*, qtr <= 2 AS first_half, if(posteam = home_team, 1, -1) AS side,
+               home_points::BIGINT - away_points - lag(home_points::BIGINT - away_points, 1, 0)
+                   OVER (PARTITION BY game_id ORDER BY play_id) AS change
+        FROM {current('nfl_play_by_play')} play JOIN {current('nfl_schedules')} USING (game_id)
+        WHERE qtr::BIGINT + down + ydstogo + yardline_100 + home_points + away_points IS NOT NULL
+          AND coalesce(posteam = home_team, false) != coalesce(posteam = away_team, false)),
+    scores AS (
+        SELECT *, side * coalesce(first_value(nullif(change, 0) IGNORE NULLS) OVER (
+                      PARTITION BY game_id, first_half ORDER BY play_id
+                      ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING), 0) AS next_score
+        FROM changes),
+    valued AS (
+        SELECT *, avg(next_score) OVER (
+                      PARTITION BY down, least(ydstogo, 10), floor(yardline_100 / 10))
+                      AS expected_points
+        FROM scores)
+    SELECT game_id, play_id, season, posteam, next_score, expected_points,
+           if(change != 0, side * change,
+              coalesce(if(lead(posteam) OVER half = posteam, 1, -1)
+                       * lead(expected_points) OVER half, 0)) - expected_points AS points_added
+    FROM valued WINDOW half AS (PARTITION BY game_id, first_half ORDER BY play_id)"""

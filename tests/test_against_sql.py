@@ -14,6 +14,7 @@ from scorelake.mlb import (
     leaderboards,
     pitch_reports,
     season_reports,
+    source_comparison,
     strikeout_model,
 )
 from scorelake.mlb import duckdb_sql as mlb_sql
@@ -25,7 +26,7 @@ from scorelake.nba import duckdb_sql as nba_sql
 from scorelake.nba import marts as nba_marts
 from scorelake.nba import runs as nba_runs
 from scorelake.nba import staging as nba_staging
-from scorelake.nfl import baseline
+from scorelake.nfl import baseline, expected_points
 from scorelake.nfl import duckdb_sql as nfl_sql
 from scorelake.nfl import features as nfl_features
 from scorelake.nfl import marts as nfl_marts
@@ -103,6 +104,7 @@ CASES = [
     (feed_quality.box_score_totals, quality_sql.BOX_SCORE_GAPS_SQL),
     (audits.audit_responses, mlb_sql.RESPONSE_AUDIT_SQL),
     (audits.audit_schedule_listings, mlb_sql.LISTING_PROBLEMS_SQL),
+    (source_comparison.compare_sources, mlb_sql.SOURCE_COMPARISON_SQL),
     (season_reports.batting_leaders, mlb_sql.BATTING_LEADERS_SQL),
     (season_reports.pitching_leaders, mlb_sql.PITCHING_LEADERS_SQL),
     (season_reports.division_batting, mlb_sql.DIVISION_BATTING_SQL),
@@ -113,6 +115,7 @@ CASES = [
     (pitch_reports.pitcher_workload, mlb_sql.WORKLOAD_SQL),
     (pitch_reports.run_expectancy, mlb_sql.RUN_EXPECTANCY_SQL),
     (nfl_reports.drive_summary, nfl_sql.DRIVES_SQL),
+    (expected_points.expected_points_added, nfl_sql.EXPECTED_POINTS_SQL),
     (nfl_reports.player_team_history, nfl_sql.TEAM_HISTORY_SQL),
     (mlb_features.build_lag_features, mlb_sql.LAG_FEATURES_SQL),
     (strikeout_model.strikeout_baseline, mlb_sql.STRIKEOUT_BASELINE_SQL),

@@ -7,10 +7,12 @@ import pytest
 
 from scorelake.cross_sport.schedule import build_daily_schedule
 from scorelake.mlb import features, leaderboards, marts, pitch_reports, season_reports
+from scorelake.mlb.source_comparison import compare_sources
 from scorelake.nba import staging as nba_staging
 from scorelake.nfl import features as nfl_features
 from scorelake.nfl import marts as nfl_marts
 from scorelake.nfl import reports as nfl_reports
+from scorelake.nfl.expected_points import expected_points_added
 from scorelake.nhl import staging as nhl_staging
 from tests.rows import JUNE, MAY, game, listing, pitch, response, stint
 from tests.support import land, team_list, tuples
@@ -248,3 +250,42 @@ def test_only_qualified_batters_are_ranked_by_their_hard_hits(run):
         (3, 0.0, 0.0, pytest.approx(1 / 3)),
         (4, 1.0, 1.0, None),
     ]
+
+
+def test_sources_are_compared_figure_by_figure(run, lake):
+    stints = [stint(hr=1), stint(hr=4, fetched_at=JUNE), stint(stint=2, hr=6)]
+    stints += [stint(player_id=2, hr=7), stint(player_id=3, hr=0), stint(player_id=4)]
+    official = {1: 10, 2: 4, 3: "n/a", 4: 2}
+    splits = [{"player": {"id": id_}, "stat": {"homeRuns": n}} for id_, n in official.items()]
+    page = response("counts_hitting", json.dumps({"stats": [{"splits": splits}]}))
+    landed = {"mlb_batting": stints, "mlb_pitching": [], "api_responses": [page]}
+    assert tuples(run(compare_sources, landed)) == [("hitting", 2024, "hr", 1, 1, 1, 1, 1.5)]
+    differences = lake.warehouse.read("ops.mlb_source_differences")
+    assert tuples(differences, "player_id", "scraped", "official") == [
+        (2, 7, 4),
+        (3, 0, None),
+        (4, None, 2),
+    ]
+
+
+def test_a_play_is_worth_its_score_or_the_next_situation_of_its_half(run):
+    def play(play_id, posteam, qtr, yards_to_goal, home_points):
+        situation = {"qtr": qtr, "down": 1, "ydstogo": 10 + qtr, "yardline_100": yards_to_goal}
+        score = {"home_points": home_points, "away_points": 0}
+        key = {"game_id": 1, "play_id": play_id, "season": 2024, "fetched_at": MAY}
+        return key | situation | score | {"posteam": posteam}
+
+    plays = [
+        play(1, "B", 1, 75, 0),
+        play(2, "C", 1, 75, 3),
+        play(100_000, "A", 2, 25, 6),
+        play(200_000, "B", 2, 79, 6),
+        play(300_000, "A", 3, 20, 6),
+    ]
+    valued = run(expected_points_added, {"nfl_play_by_play": plays, "nfl_schedules": [game()]})
+    assert tuples(valued, "play_id", "next_score", "expected_points", "points_added") == [
+        (1, -6, -3.0, 0.0),
+        (100_000, 6, 3.0, 3.0),
+        (200_000, 0, -3.0, 3.0),
+        (300_000, 0, 3.0, -3.0),
+    ]
