@@ -26,3 +26,21 @@ SCHEDULE_SUMMARY_SQL = f"""
            count(DISTINCT game_date) AS game_days,
            min(game_date) AS first_date, max(game_date) AS last_date
     FROM ({DAILY_SCHEDULE_SQL}) GROUP BY ALL"""
+
+_SCORES = union(
+    [
+        f"""SELECT '{sport}' AS sport, season, home_team, away_team, home_score, away_score
+            FROM ({games})"""
+        for sport, games in _GAMES.items()
+    ]
+)
+GAME_MARTS_SUMMARY_SQL = f"""
+    SELECT sport, season, count(*) AS games, count(*) FILTER (done) AS completed,
+           coalesce(list_unique(flatten(list([home_team, away_team]) FILTER (done))), 0)::BIGINT
+               AS teams,
+           count(*) FILTER (done AND home_score != away_score) AS wins,
+           coalesce(sum(home_score::BIGINT + away_score) FILTER (done), 0)::BIGINT AS points
+    FROM (SELECT *, home_team IS NOT NULL AND away_team IS NOT NULL
+                    AND home_score IS NOT NULL AND away_score IS NOT NULL AS done
+          FROM ({_SCORES}))
+    GROUP BY sport, season"""

@@ -1,17 +1,16 @@
 """The run that rebuilds all four sports, and the upkeep of merged tables."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelake.cross_sport.schedule import build_daily_schedule
+from scorelake.cross_sport.games import SPORTS, publish_games_and_records, refresh_game_marts
+from scorelake.cross_sport.schedule import DAILY_SCHEDULE
 from scorelake.lake import Lake
 from scorelake.mlb.runs import MLB
 from scorelake.mlb.teams import load_team_seed
-from scorelake.nba.runs import NBA
-from scorelake.nfl.runs import NFL
-from scorelake.nhl.runs import NHL
 from scorelake.operators.frames import report_frame
 from scorelake.plans.definitions import Sport
 from scorelake.plans.parallel import side_by_side
@@ -31,15 +30,24 @@ def refresh_all_sports(
     only the daily schedule. The result sums that schedule up by sport and calendar year.
     """
     lake = Lake(spark, landing_dir, replace(settings, from_stored=True))
+    rebuilt: list[Sport] = []
 
     def rebuild(sport: Sport) -> None:
         if sport is MLB:
             load_team_seed(lake)
         refresh_history(lake, sport)
-        transform(lake, sport, sport.game_marts)
+        # Team records are built with the game marts.
+        marts = [mart for mart in sport.marts if mart is not sport.team_seasons]
+        transform(lake, replace(sport, marts=marts))
+        rebuilt.append(sport)
 
-    side_by_side(spark, rebuild, (MLB, NFL, NBA, NHL))
-    games = build_daily_schedule(spark, landing_dir, settings=lake.settings)
+    try:
+        side_by_side(spark, rebuild, SPORTS)
+    except Exception:
+        side_by_side(spark, partial(publish_games_and_records, lake), rebuilt)
+        raise
+    refresh_game_marts(spark, landing_dir, settings=lake.settings)
+    games = DAILY_SCHEDULE.stored(lake)
     return games.groupBy("sport", F.year("game_date").alias("calendar_year")).agg(
         F.count("*").alias("games"),
         F.count_distinct("game_date").alias("game_days"),

@@ -24,11 +24,11 @@ SCHEDULES = {
 _REQUIRED = ("game_date", "sport", "home_team", "away_team")
 
 
-def daily_schedule(
-    mlb_listings: DataFrame, nfl_games: DataFrame, nba_games: DataFrame, nhl_games: DataFrame
-) -> DataFrame:
-    """One row per game that has a date and both teams. A doubleheader can give equal rows."""
-    schedules = (mlb_marts.games(mlb_listings), nfl_games, nba_games, nhl_games)
+def daily_schedule(*schedules: DataFrame) -> DataFrame:
+    """One row per game that has a date and both teams, given the games of each sport in turn.
+
+    A doubleheader can give equal rows.
+    """
     games = {
         sport: schedule.select("game_date", "home_team", "away_team", "result")
         for sport, schedule in zip(SCHEDULES, schedules, strict=True)
@@ -36,9 +36,13 @@ def daily_schedule(
     return labelled_union(games, "sport").select(*_REQUIRED, "result").dropna(subset=_REQUIRED)
 
 
+def _from_listings(mlb_listings: DataFrame, *other_games: DataFrame) -> DataFrame:
+    return daily_schedule(mlb_marts.games(mlb_listings), *other_games)
+
+
 DAILY_SCHEDULE = Mart(
     name="fct_daily_schedule",
-    build=daily_schedule,
+    build=_from_listings,
     inputs=list(SCHEDULES.values()),
     not_null=_REQUIRED,
     accepted={"sport": list(SCHEDULES)},
@@ -53,11 +57,15 @@ def build_daily_schedule(
     It answers "what is on today" without knowing how each league publishes its schedule. Every
     sport with loaded data has to be in it, or else the earlier table stays and the job fails.
     """
-    lake = Lake(spark, landing_dir, settings)
+    return publish_daily_schedule(Lake(spark, landing_dir, settings), DAILY_SCHEDULE)
+
+
+def publish_daily_schedule(lake: Lake, mart: Mart) -> DataFrame:
+    """Publish the schedule that ``mart`` derives, unless it lacks a sport with loaded data."""
 
     def require_loaded_sports(schedule: DataFrame) -> None:
         for sport in absent_values(schedule, "sport", list(SCHEDULES)):
             if not SCHEDULES[sport].read(lake).isEmpty():
                 raise DataQualityError(f"{sport} has loaded games, but none with date and teams.")
 
-    return publish_mart(lake, DAILY_SCHEDULE, require_loaded_sports)
+    return publish_mart(lake, mart, require_loaded_sports)

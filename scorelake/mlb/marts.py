@@ -10,6 +10,7 @@ from scorelake.lake import Lake
 from scorelake.mlb import feeds, staging
 from scorelake.mlb.teams import TEAMS
 from scorelake.operators.frames import broadcast_if_small
+from scorelake.operators.games import team_records
 from scorelake.plans.definitions import Mart
 from scorelake.plans.transform import publish_mart
 from scorelake.settings import DEFAULTS, Settings
@@ -183,6 +184,14 @@ GAMES = Mart(
     inputs=[feeds.SCHEDULES, TEAMS],
     key=feeds.GAME_KEY,
     not_null=["season"],
+    control_total="home_score",
+)
+TEAM_SEASONS = Mart(
+    name="fct_mlb_team_season",
+    build=team_records,
+    inputs=[GAMES],
+    key=["team", "season"],
+    not_null=["games", "points_for", "win_pct"],
 )
 
 

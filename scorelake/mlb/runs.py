@@ -15,11 +15,13 @@ from scorelake.lake import Lake
 from scorelake.mlb import feeds, marts, staging
 from scorelake.mlb.teams import TEAMS, load_team_seed
 from scorelake.plans.definitions import Feed, Sport
+from scorelake.plans.gate import publish_if_fresh
 from scorelake.plans.ingest import Fetch, ingest_and_read
 from scorelake.plans.load import load_feeds
 from scorelake.plans.refresh import Refresh
 from scorelake.plans.transform import transform
 from scorelake.settings import DEFAULTS, Settings
+from scorelake.sinks.compaction import TARGET_FILE_BYTES, compact_versions
 from scorelake.sources.landing import Landing
 
 # The season that runs cover by default, with its opening and closing day.
@@ -33,8 +35,14 @@ MLB = Sport(
     seeds=[TEAMS],
     views=[staging.STATCAST, staging.BATTING, staging.PITCHING, staging.SCHEDULES],
     marts=[marts.PLAYERS, marts.BATTING_SEASONS, marts.PITCHING_SEASONS],
-    game_marts=[marts.GAMES],
+    games=marts.GAMES,
+    team_seasons=marts.TEAM_SEASONS,
 )
+_MART_OF_FEED = {
+    feeds.BATTING: marts.BATTING_SEASONS,
+    feeds.PITCHING: marts.PITCHING_SEASONS,
+    feeds.SCHEDULES: marts.GAMES,
+}
 
 
 def ingest_statcast(
@@ -194,3 +202,45 @@ def rebuild_marts(
     lake = Lake(spark, landing_dir, settings)
     load_team_seed(lake, teams_csv)
     return transform(lake, MLB)
+
+
+def rebuild_fresh_marts(
+    spark: SparkSession,
+    landing_dir: str,
+    *,
+    as_of: str | None = None,
+    warn_after_hours: int = 7 * 24,
+    error_after_hours: int = 14 * 24,
+    alert_table: str = "ops.mlb_freshness_alerts",
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Rebuild the batting, pitching and game marts, each only if its ``raw_mlb`` source is fresh.
+
+    Ages are measured ``as_of`` a UTC time, by default that of the run. A source past either limit
+    is logged and added to ``alert_table``; past the second, its mart also stays as it was. The
+    result has a row per source.
+    """
+    lake = Lake(spark, landing_dir, settings)
+    as_of = as_of or lake.run_time
+    return publish_if_fresh(
+        lake, _MART_OF_FEED, as_of, warn_after_hours, error_after_hours, alert_table
+    )
+
+
+def compact_statcast(
+    spark: SparkSession,
+    landing_dir: str,
+    *,
+    retention_cut: str,
+    table: str = "mlb.statcast",
+    target_file_bytes: int = TARGET_FILE_BYTES,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Rewrite the bronze pitches into large files, without versions replaced up to a UTC time.
+
+    The table still shows every pitch as it was known at any moment from ``retention_cut`` on.
+    Nothing else may write to it meanwhile, and its replaced files are left to the retention job.
+    The result has the files and rows of each season, before and after.
+    """
+    warehouse = Lake(spark, landing_dir, settings).warehouse
+    return compact_versions(warehouse, table, feeds.PITCH_KEY, retention_cut, target_file_bytes)

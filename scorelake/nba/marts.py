@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scorelake.functions.aggregates import total, totals
 from scorelake.lake import Lake
 from scorelake.nba import staging
-from scorelake.operators.games import team_records
+from scorelake.operators.games import game_facts, team_records
 from scorelake.operators.players import player_dimension
 from scorelake.plans.definitions import Mart
 from scorelake.plans.transform import publish_mart
@@ -46,6 +46,13 @@ PLAYER_SEASONS = Mart(
     not_null=["games_played", "points"],
     control_total="points",
 )
+GAMES = Mart(
+    name="fct_nba_games",
+    build=game_facts,
+    inputs=[staging.SCHEDULES],
+    key=["game_id"],
+    not_null=["season"],
+)
 TEAM_SEASONS = Mart(
     name="fct_nba_team_season",
     build=team_records,

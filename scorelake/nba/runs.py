@@ -15,7 +15,8 @@ NBA = Sport(
     feeds=feeds.ALL,
     views=[staging.GAME_LOGS, staging.PLAYER_STATS, staging.SCHEDULES],
     marts=[marts.PLAYERS, marts.PLAYER_SEASONS],
-    game_marts=[marts.TEAM_SEASONS],
+    games=marts.GAMES,
+    team_seasons=marts.TEAM_SEASONS,
 )
 
 

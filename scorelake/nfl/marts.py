@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scorelake.functions.aggregates import last_known, totals
 from scorelake.lake import Lake
 from scorelake.nfl import feeds, staging
-from scorelake.operators.games import team_records
+from scorelake.operators.games import game_facts, team_records
 from scorelake.plans.definitions import Mart
 from scorelake.plans.transform import publish_mart
 from scorelake.settings import DEFAULTS, Settings
@@ -73,6 +73,13 @@ PLAYERS = Mart(
     key=["player_id"],
     not_null=["first_season", "last_season"],
 )
+GAMES = Mart(
+    name="fct_nfl_games",
+    build=game_facts,
+    inputs=[staging.SCHEDULES],
+    key=["game_id"],
+    not_null=["season"],
+)
 TEAM_SEASONS = Mart(
     name="fct_nfl_team_season",
     build=team_seasons,

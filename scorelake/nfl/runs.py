@@ -15,6 +15,8 @@ NFL = Sport(
     feeds=feeds.ALL,
     views=[staging.PLAY_BY_PLAY, staging.WEEKLY_STATS, staging.ROSTERS, staging.SCHEDULES],
     marts=[marts.PLAYERS, marts.TEAM_SEASONS, marts.PLAYER_WEEKS],
+    games=marts.GAMES,
+    team_seasons=marts.TEAM_SEASONS,
 )
 
 _MAIN_MEASURES = {

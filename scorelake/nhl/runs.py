@@ -16,7 +16,8 @@ NHL = Sport(
     feeds=feeds.ALL,
     views=[staging.GAME_STATS, staging.PLAYER_STATS, staging.SCHEDULES],
     marts=[marts.PLAYERS, marts.PLAYER_SEASONS],
-    game_marts=[marts.TEAM_SEASONS],
+    games=marts.GAMES,
+    team_seasons=marts.TEAM_SEASONS,
 )
 
 

@@ -6,6 +6,12 @@ from pyspark.sql import functions as F
 from scorelake.functions.aggregates import totals
 
 
+def game_facts(games: DataFrame) -> DataFrame:
+    """What every sport records about a game, played or not."""
+    sides = ("home_team", "away_team", "home_score", "away_score")
+    return games.select("game_id", "season", "game_date", *sides, "result")
+
+
 def pairings(games: DataFrame) -> DataFrame:
     """The games of which both teams are known, played or not."""
     return games.dropna(subset=["home_team", "away_team"])

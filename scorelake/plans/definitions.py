@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
+from scorelake.functions.quoting import utc_timestamp
 from scorelake.lake import Lake
 from scorelake.operators.frames import query
 from scorelake.sources.landing import Landing
@@ -44,6 +45,10 @@ class Dataset(ABC):
     def from_landing(self, landing: Landing) -> DataFrame:
         """The rows as the landed files give them, without storing anything."""
 
+    @abstractmethod
+    def as_of(self, lake: Lake, moment: str) -> DataFrame:
+        """The rows that follow from the served rows fetched up to a UTC time."""
+
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class Feed(Dataset):
@@ -81,6 +86,9 @@ class Feed(Dataset):
     def stored(self, lake: Lake) -> DataFrame:
         return lake.spark.sql(self.served(lake))
 
+    def as_of(self, lake: Lake, moment: str) -> DataFrame:
+        return self.stored(lake).where(f"fetched_at <= {utc_timestamp(moment)}")
+
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class Model(Dataset):
@@ -118,6 +126,9 @@ class Seed(Model):
     def from_landing(self, landing: Landing) -> DataFrame:
         return landing.read(self.name)
 
+    def as_of(self, lake: Lake, moment: str) -> DataFrame:
+        return self.stored(lake)
+
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class View(Model):
@@ -131,6 +142,9 @@ class View(Model):
     def from_landing(self, landing: Landing) -> DataFrame:
         return query(self.select, *(feed.from_landing(landing) for feed in self.feeds))
 
+    def as_of(self, lake: Lake, moment: str) -> DataFrame:
+        return query(self.select, *(feed.as_of(lake, moment) for feed in self.feeds))
+
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class Mart(Model):
@@ -144,6 +158,9 @@ class Mart(Model):
     def from_landing(self, landing: Landing) -> DataFrame:
         return self.build(*(source.from_landing(landing) for source in self.inputs))
 
+    def as_of(self, lake: Lake, moment: str) -> DataFrame:
+        return self.build(*(source.as_of(lake, moment) for source in self.inputs))
+
     def derive(self, lake: Lake) -> DataFrame:
         """The rows that the mart should hold, given its inputs as they are now."""
         return self.build(*(source.read(lake) for source in self.inputs))
@@ -153,14 +170,18 @@ class Mart(Model):
 class Sport:
     """Everything that a refresh of one sport writes. ``name`` is also its bronze namespace.
 
-    ``marts`` are built by every transform, and ``game_marts`` only by the refresh of all sports.
+    Attributes:
+        marts: What the sport's transform builds.
+        games: The mart with one row per game.
+        team_seasons: The mart of team records, whose first input has one row per game.
     """
 
     name: str
     feeds: Sequence[Feed]
     views: Sequence[View]
     marts: Sequence[Mart]
-    game_marts: Sequence[Mart] = ()
+    games: Mart
+    team_seasons: Mart
     seeds: Sequence[Seed] = ()
 
     def __str__(self) -> str:

@@ -1,6 +1,6 @@
 """Serving schema to staging views and tested marts."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,17 +17,17 @@ from scorelake.sources.schemas import LANDED_SCHEMAS
 _REPORT = "model STRING, layer STRING, row_count BIGINT, total BIGINT, failed_tests BIGINT"
 
 
-def transform(lake: Lake, sport: Sport, more_marts: Sequence[Mart] = ()) -> DataFrame:
+def transform(lake: Lake, sport: Sport) -> DataFrame:
     """Build a sport's staging views over its serving schema and then its marts, testing each.
 
     A step that fails stops the run. How fresh the sources were is left in table
     ``ops.<sport>_source_freshness``, and stale ones draw a warning. The result has one row per
     model, with its row count and its control total.
     """
-    lake, marts = lake.with_settings(from_stored=True), [*sport.marts, *more_marts]
+    lake = lake.with_settings(from_stored=True)
     _report_freshness(lake, sport)
     side_by_side(lake.spark, partial(_create_view, lake), sport.views)
-    inputs = {source: source.stored(lake) for mart in marts for source in mart.inputs}
+    inputs = {source: source.stored(lake) for mart in sport.marts for source in mart.inputs}
 
     with Scratch(lake.spark) as scratch:
 
@@ -38,12 +38,10 @@ def transform(lake: Lake, sport: Sport, more_marts: Sequence[Mart] = ()) -> Data
             return _test(model, inputs[model] if model in inputs else model.stored(lake))
 
         def write_mart(mart: Mart) -> Outcome:
-            built = mart.build(*map(inputs.get, mart.inputs))
-            with lake.warehouse.replacing(built, mart.table) as written:
-                return _test(mart, written)
+            return publish_tested(lake, mart, mart.build(*map(inputs.get, mart.inputs)))
 
         outcomes = side_by_side(lake.spark, test_input, [*sport.seeds, *sport.views])
-        outcomes |= side_by_side(lake.spark, write_mart, marts)
+        outcomes |= side_by_side(lake.spark, write_mart, sport.marts)
     rows = [
         (model.name, model.layer, outcome.row_count, outcome.control_total, len(outcome.failures))
         for model, outcome in outcomes.items()
@@ -61,15 +59,20 @@ def publish_view(lake: Lake, view: View) -> DataFrame:
 
 
 def publish_mart(lake: Lake, mart: Mart, *more_tests: Callable[[DataFrame], None]) -> DataFrame:
-    """Build, test and store one mart, and return it as read back.
+    """Build, test and store one mart, and return it as read back."""
+    publish_tested(lake, mart, mart.derive(lake), *more_tests)
+    return mart.stored(lake)
 
-    The new rows are tested before they are published, so readers never see a faulty mart.
-    """
-    with lake.warehouse.replacing(mart.derive(lake), mart.table) as written:
-        _test(mart, written)
+
+def publish_tested(
+    lake: Lake, mart: Mart, rows: DataFrame, *more_tests: Callable[[DataFrame], None]
+) -> Outcome:
+    """Replace a mart with ``rows`` once they pass its tests, so readers never see a faulty one."""
+    with lake.warehouse.replacing(rows, mart.table) as written:
+        outcome = _test(mart, written)
         for test in more_tests:
             test(written)
-    return mart.stored(lake)
+    return outcome
 
 
 def _create_view(lake: Lake, view: View) -> None:

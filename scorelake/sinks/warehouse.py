@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from scorelake.folders import absolute, unique_name
+from scorelake.folders import absolute, on_file_system, unique_name
 from scorelake.functions.quoting import identifier, literal
 from scorelake.operators.conform import align, common_schema
 from scorelake.sinks.store import (
@@ -46,6 +46,7 @@ class Warehouse(PartitionedStore):
     def __init__(self, spark: SparkSession, root: str, environment: str | None = None):
         super().__init__(spark, "spark_catalog", environment)
         self.root = absolute(root)
+        self._own_versions: dict[str, list[str]] = {}
 
     def folder(self, table: str) -> str:
         """The folder that holds everything stored under the name ``table``."""
@@ -167,12 +168,22 @@ class Warehouse(PartitionedStore):
     def unused_files(self, table: str) -> list[str]:
         """The files in the folder of ``table`` that it doesn't read: old and unpublished versions.
 
-        Nothing here deletes them, as only the operator knows how long readers and writers run.
+        They are only listed, as the operator alone knows how long readers and writers run.
         """
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         stored = reader.load(self.folder(table)).inputFiles()
         return sorted(set(stored) - set(self.read(table).inputFiles()))
 
+    def discard_own_versions(self, table: str) -> None:
+        """Remove the versions of ``table`` that this object wrote and the table no longer reads."""
+        in_use = {part for file in self.read(table).inputFiles() for part in file.split("/")}
+        in_use.update(self._describe(table)["location"].split("/"))
+        versions = self._own_versions.get(table, [])
+        for folder in [one for one in versions if one.rpartition("/")[2] not in in_use]:
+            files, path = on_file_system(self.spark, folder)
+            files.delete(path, True)
+            versions.remove(folder)
+
     def _describe(self, table: str) -> dict:
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)} AS JSON")
         return json.loads(described.first()[0])
@@ -188,6 +199,7 @@ class Warehouse(PartitionedStore):
             measures.append(F.collect_set(F.struct(partition_by)).alias("partitions"))
         observation = Observation()
         rows.observe(observation, *measures).write.parquet(folder, partitionBy=partition_by)
+        self._own_versions.setdefault(table, []).append(folder)
         seen = observation.get
         partitions = frozenset(value for (value,) in seen.get("partitions", ()))
         return _Files(folder, seen["row_count"], partitions)
