@@ -1,6 +1,6 @@
 """The landing zone: one file or folder per dataset, named ``<dataset>.<format>``."""
 
-from collections.abc import Container
+from collections.abc import Container, Iterator
 from functools import cache
 from urllib.parse import unquote
 
@@ -57,8 +57,7 @@ class Landing:
 
     def files(self, dataset: str) -> DataFrame:
         """The :data:`FILE_VERSION` of each landed file, without opening any."""
-        found = self.spark.read.load(self.path(dataset), "binaryFile", recursiveFileLookup=True)
-        return found.select("_metadata.*").select(StructType.fromDDL(FILE_VERSION).names)
+        return self._files([self.path(dataset)])
 
     def read_all_columns(self, dataset: str, seasons: Container[int] | None = None) -> DataFrame:
         """The declared columns, followed by any others that the files have.
@@ -102,31 +101,49 @@ class Landing:
             options["basePath"] = self.path(dataset)
         return self.spark.read.load(paths, self.file_format, schema, **options)
 
+    def _files(self, paths: list[str]) -> DataFrame:
+        found = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        return found.select("_metadata.*").select(StructType.fromDDL(FILE_VERSION).names)
+
     def _season_folders(self, dataset: str) -> dict[int, str]:
         files, pattern = on_file_system(self.spark, f"{self.path(dataset)}/season=[0-9]*")
         folders = (found.getPath().toString() for found in files.globStatus(pattern) or ())
         return {int(folder.rpartition("=")[2]): folder for folder in folders}
 
     def _by_schema(self, dataset: str, paths: list[str]) -> list[tuple[StructType, list[str]]]:
-        """``paths`` in groups whose files agree on their types, found by halving where they don't.
+        """``paths`` in groups whose files agree on their types.
 
         Text formats name no columns themselves, and an empty folder gives no group.
         """
         if self.file_format != "parquet":
             return [(StructType(), paths)]
+        if (merged := self._merged_schema(dataset, paths)) is not None:
+            return [(merged, paths)] if merged else []
+        # Types drift over time, so in the order of landing a few cuts set the groups apart.
+        landed = self._files(paths).select("file_modification_time", "file_path").collect()
+        groups: dict[StructType, list[str]] = {}
+        for schema, files in self._halved(dataset, [unquote(path) for _, path in sorted(landed)]):
+            groups.setdefault(schema, []).extend(files)
+        return list(groups.items())
+
+    def _halved(self, dataset: str, files: list[str]) -> Iterator[tuple[StructType, list[str]]]:
+        """Cut ``files``, whose types conflict, in halves until each part has one schema."""
+        for half in (files[: len(files) // 2], files[len(files) // 2 :]):
+            if (merged := self._merged_schema(dataset, half)) is None:
+                yield from self._halved(dataset, half)
+            else:
+                yield merged, half
+
+    def _merged_schema(self, dataset: str, paths: list[str]) -> StructType | None:
+        """The columns of all files under ``paths``, or None if their types conflict."""
         try:
-            return [(self._load(dataset, paths, None, mergeSchema=True).schema, paths)]
+            return self._load(dataset, paths, None, mergeSchema=True).schema
         except (PySparkException, Py4JJavaError) as error:
             if "UNABLE_TO_INFER_SCHEMA" in str(error):
-                return []
-            if "CANNOT_MERGE_SCHEMAS" not in str(error):
-                raise
-        files = sorted(map(unquote, self._load(dataset, paths, _declared(dataset)).inputFiles()))
-        groups: dict[StructType, list[str]] = {}
-        for half in (files[: len(files) // 2], files[len(files) // 2 :]):
-            for schema, members in self._by_schema(dataset, half):
-                groups.setdefault(schema, []).extend(members)
-        return list(groups.items())
+                return StructType()
+            if "CANNOT_MERGE_SCHEMAS" in str(error):
+                return None
+            raise
 
 
 @cache
