@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from scorelake.functions.quoting import utc_timestamp
 from scorelake.operators.frames import report_frame
+from scorelake.operators.partitioning import sorting_tasks
 from scorelake.operators.ranking import latest
 from scorelake.sinks.warehouse import Warehouse
 
@@ -39,7 +40,10 @@ def compact_versions(
     retention_cut: str,
     target_file_bytes: int = TARGET_FILE_BYTES,
 ) -> DataFrame:
-    """Rewrite a season-partitioned table as its :func:`retained_versions`, in files sorted by key.
+    """Rewrite a season-partitioned table as its :func:`retained_versions`, a key range to a file.
+
+    A file holds far more rows than a task can sort. Small ranges of keys are therefore sorted on
+    their own, and each file is put together from such sorted runs.
 
     A correction can move a record to another season, so all seasons are rewritten and published
     together; a stop before that leaves the earlier table. The number of files follows from the
@@ -51,9 +55,11 @@ def compact_versions(
         raise ValueError("The target file size must be positive.")
     before = _sizes(warehouse.read(table))
     files = ceil(sum(size.stored_bytes for size in before.values()) / target_file_bytes)
-    order = ["season", *key, "fetched_at"]
-    kept = retained_versions(warehouse.read(table), key, retention_cut)
-    clustered = kept.repartitionByRange(max(files, 1), *order).sortWithinPartitions(*order)
+    rows = warehouse.read(table)
+    if tasks := sorting_tasks(rows, key):
+        rows = rows.repartitionByRange(tasks, *key)
+    kept = retained_versions(rows, key, retention_cut)
+    clustered = kept.repartitionByRange(max(files, 1), "season", *key, "fetched_at")
     warehouse.replace(clustered, table, "season")
     warehouse.discard_own_versions(table)
 

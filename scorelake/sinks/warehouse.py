@@ -18,6 +18,7 @@ from pyspark.sql.types import StructField, StructType
 from scorelake.folders import absolute, on_file_system, unique_name
 from scorelake.functions.quoting import identifier, literal
 from scorelake.operators.conform import align, common_schema
+from scorelake.operators.partitioning import partitioned_writer
 from scorelake.sinks.store import (
     SKIPPED,
     PartitionedStore,
@@ -198,7 +199,7 @@ class Warehouse(PartitionedStore):
         if partition_by:
             measures.append(F.collect_set(F.struct(partition_by)).alias("partitions"))
         observation = Observation()
-        rows.observe(observation, *measures).write.parquet(folder, partitionBy=partition_by)
+        partitioned_writer(rows.observe(observation, *measures), partition_by).parquet(folder)
         self._own_versions.setdefault(table, []).append(folder)
         seen = observation.get
         partitions = frozenset(value for (value,) in seen.get("partitions", ()))
