@@ -4,14 +4,20 @@ import pytest
 
 from scorelake.mlb import feeds, runs
 from scorelake.operators import partitioning
+from scorelake.plans.refresh import refresh_history
 from tests.events import recorded
-from tests.rows import JUNE, MAY, pitch
+from tests.rows import JUNE, MAY, land_baseball, pitch
 from tests.support import land, tuples
 
 GAMES = 1500
 ROWS_PER_SORT = 100
 
 
+@pytest.fixture
+def baseball(tmp_path):
+    return land_baseball(tmp_path)
+
+
 @pytest.fixture
 def refetched(tmp_path, monkeypatch):
     """A zone with one file of two versions a pitch, which is thirty times what a task may sort."""
@@ -38,3 +44,12 @@ def test_the_copies_of_a_hot_record_are_not_gathered_in_one_task(spark, monkeypa
     hot = even.selectExpr("if(id % 3 = 0, 0, id) AS id")
     assert partitioning.sorting_tasks(even, ["id"]) == 30
     assert partitioning.spread(hot, ["id"]) is hot
+
+
+def test_the_serving_load_has_no_sort_that_could_spill(spark, lake, baseball):
+    refresh_history(lake, runs.MLB)
+    with recorded(spark) as events:
+        report = runs.load_serving(spark, baseball, settings=lake.settings)
+    pitches = tuples(report.where("table_name = 'statcast'"), "season", "serving_rows")
+    assert pitches == [(None, 1), (2023, 1), (2024, 2)]
+    assert not events.sorts_by("season")
