@@ -38,7 +38,6 @@ class _Files:
 
     folder: str
     row_count: int
-    partitions: frozenset[int | None]
 
 
 class Warehouse(PartitionedStore):
@@ -163,8 +162,7 @@ class Warehouse(PartitionedStore):
         if self._describe(table).get("partition_columns") != [column]:
             return set()
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
-        values = (row.partition.removeprefix(f"{column}=") for row in listed)
-        return {None if value == _NULL_PARTITION else int(value) for value in values}
+        return {_partition_value(row.partition) for row in listed}
 
     def unused_files(self, table: str) -> list[str]:
         """The files in the folder of ``table`` that it doesn't read: old and unpublished versions.
@@ -193,17 +191,18 @@ class Warehouse(PartitionedStore):
         return f"{self.root}/{identifier(namespace)}{self._suffix}"
 
     def _write(self, rows: DataFrame, table: str, partition_by: str | None) -> _Files:
-        """Write a new version, counting its rows and noting its partitions on the way."""
+        """Write a new version, counting its rows on the way."""
         folder = f"{self.folder(table)}/{unique_name()}"
-        measures = [F.count("*").alias("row_count")]
-        if partition_by:
-            measures.append(F.collect_set(F.struct(partition_by)).alias("partitions"))
         observation = Observation()
-        partitioned_writer(rows.observe(observation, *measures), partition_by).parquet(folder)
+        counted = rows.observe(observation, F.count("*").alias("row_count"))
+        partitioned_writer(counted, partition_by).parquet(folder)
         self._own_versions.setdefault(table, []).append(folder)
-        seen = observation.get
-        partitions = frozenset(value for (value,) in seen.get("partitions", ()))
-        return _Files(folder, seen["row_count"], partitions)
+        return _Files(folder, observation.get["row_count"])
+
+    def _partitions_in(self, folder: str) -> frozenset[int | None]:
+        files, path = on_file_system(self.spark, folder)
+        names = (found.getPath().getName() for found in files.listStatus(path))
+        return frozenset(_partition_value(name) for name in names if "=" in name)
 
     def _publish(
         self, files: _Files, table: str, schema: StructType, partition_by: str | None
@@ -226,10 +225,11 @@ class Warehouse(PartitionedStore):
         self, files: _Files, table: str, partition_by: str, emptied: Collection[int]
     ) -> None:
         alter, held = f"ALTER TABLE {self.name(table)}", self.partitions(table, partition_by)
-        for value in files.partitions | held.intersection(emptied):
+        written = self._partitions_in(files.folder)
+        for value in written | held.intersection(emptied):
             partition = f"PARTITION ({partition_by} = {literal(value)})"
             path = f"{files.folder}/{partition_by}={_NULL_PARTITION if value is None else value}"
-            if value not in files.partitions:
+            if value not in written:
                 self.spark.sql(f"{alter} DROP {partition}")
             elif value in held:
                 self.spark.sql(f"{alter} {partition} SET LOCATION {literal(path)}")
@@ -253,5 +253,10 @@ class Warehouse(PartitionedStore):
         return Written(sum(counts.values()))
 
 
+def _partition_value(name: str) -> int | None:
+    value = name.partition("=")[2]
+    return None if value == _NULL_PARTITION else int(value)
+
+
 def _nullable_ddl(schema: StructType) -> str:
     return StructType([StructField(field.name, field.dataType) for field in schema]).toDDL()

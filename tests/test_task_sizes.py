@@ -53,3 +53,12 @@ def test_the_serving_load_has_no_sort_that_could_spill(spark, lake, baseball):
     pitches = tuples(report.where("table_name = 'statcast'"), "season", "serving_rows")
     assert pitches == [(None, 1), (2023, 1), (2024, 2)]
     assert not events.sorts_by("season")
+
+
+def test_a_refresh_of_all_seasons_only_counts_the_rows_that_it_writes(spark, lake, baseball):
+    with recorded(spark) as events:
+        refresh_history(lake, runs.MLB)
+    assert lake.serving.partitions("raw_mlb.statcast", "season") == {None, 2023, 2024}
+    assert not events.sorts_by("season")
+    measures = [node["simpleString"] for node in events.operators("CollectMetrics")]
+    assert measures and not any("collect_set" in measure for measure in measures)
