@@ -2,7 +2,7 @@
 
 import pytest
 
-from scorelake.mlb import feeds, runs
+from scorelake.mlb import feeds, incremental, runs
 from scorelake.operators import partitioning
 from scorelake.plans.refresh import refresh_history
 from tests.events import recorded
@@ -62,3 +62,13 @@ def test_a_refresh_of_all_seasons_only_counts_the_rows_that_it_writes(spark, lak
     assert not events.sorts_by("season")
     measures = [node["simpleString"] for node in events.operators("CollectMetrics")]
     assert measures and not any("collect_set" in measure for measure in measures)
+
+
+def test_days_are_ingested_again_without_sorting_their_season(spark, settings, baseball):
+    runs.ingest_statcast(spark, baseball, settings=settings)
+    with recorded(spark) as events:
+        report = incremental.reingest_days(
+            spark, baseball, first_day="2024-04-02", last_day="2024-04-30", settings=settings
+        )
+    assert tuples(report, "season", "row_count") == [(2024, 2)]
+    assert not events.sorts_by("season")
