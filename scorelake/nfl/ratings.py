@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from scorelake.lake import Lake
 from scorelake.nfl import staging
+from scorelake.operators.frames import never_broadcast
 from scorelake.operators.games import ratable, team_games
 from scorelake.operators.scratch import Scratch, materialize
 from scorelake.settings import DEFAULTS, Settings
@@ -81,12 +82,12 @@ def _with_correction(teams: DataFrame, meetings: DataFrame) -> DataFrame:
     teams = teams.withColumn("correction", F.col("residual") / (F.col("games") + _EXTRA_GAMES))
     opponents = teams.selectExpr("season", "team AS opponent", "correction")
     pull = (
-        meetings.join(opponents, ["season", "opponent"])
+        meetings.join(never_broadcast(opponents), ["season", "opponent"])
         .groupBy("team", "season")
         .agg(F.sum(F.col("games") * F.col("correction")).alias("pull"))
     )
     return (
-        teams.join(pull, ["team", "season"])
+        teams.join(never_broadcast(pull), ["team", "season"])
         .withColumn("correction_effect", F.col("residual") - F.col("pull"))
         .drop("pull")
     )

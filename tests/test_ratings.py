@@ -7,7 +7,8 @@ import pytest
 
 from scorelake.nfl import duckdb_sql
 from scorelake.nfl.elo import elo_ratings, rating_history
-from scorelake.nfl.ratings import team_ratings
+from scorelake.nfl.ratings import rate_by_margin, team_ratings
+from tests.events import recorded
 from tests.support import assert_same_rows, duckdb_rows, frame, tuples
 
 GAMES = "season INT, week INT, home_team STRING, away_team STRING, home_score INT, away_score INT"
@@ -66,3 +67,10 @@ def test_margin_ratings_solve_their_equations(spark, zone, settings):
     exact = ratings_by_matrix(rated_games(zone))
     assert [row[:-1] for row in found] == [row[:-1] for row in exact]
     assert [row[-1] for row in found] == pytest.approx([row[-1] for row in exact], abs=0.0005)
+
+
+def test_margin_ratings_send_no_vector_through_the_driver(spark):
+    with recorded(spark) as events:
+        ratings = rate_by_margin(frame(spark, GAMES, (2024, 1, "A", "B", 7, 3)), tolerance=0.0005)
+    assert dict(tuples(ratings, "team", "rating")) == pytest.approx({"A": 101, "B": 99})
+    assert events.operators("SortMergeJoin") and not events.operators("BroadcastExchange")
