@@ -154,7 +154,7 @@ class Warehouse(PartitionedStore):
         if not self.exists(table):
             self.replace(rows, table, partition_by)
             return
-        rows.write.saveAsTable(self.name(table), "parquet", "append", partition_by)
+        partitioned_writer(rows, partition_by).saveAsTable(self.name(table), "parquet", "append")
         # The rows may belong to a stream's session, whose writes this one doesn't notice.
         self.spark.catalog.refreshTable(self.name(table))
 

@@ -8,6 +8,7 @@ from scorelake.mlb.feeds import PITCH_KEY, STATCAST
 from scorelake.mlb.pitches import HITS, plausible_speed
 from scorelake.operators.frames import labelled_union, never_broadcast, query
 from scorelake.operators.lineage import as_bronze
+from scorelake.operators.partitioning import spread
 from scorelake.operators.ranking import latest
 from scorelake.plans.parallel import side_by_side
 from scorelake.settings import DEFAULTS, Settings
@@ -93,7 +94,7 @@ def game_lines(pitches: DataFrame) -> DataFrame:
 
 def _append_unseen(store: PartitionedStore, rows: DataFrame, table: str, nearby: Narrowing) -> None:
     """Append the deliveries that ``table`` lacks."""
-    unseen = latest(rows, _DELIVERY_KEY)
+    unseen = latest(spread(rows, _DELIVERY_KEY), _DELIVERY_KEY)
     if store.exists(table):
         stored = never_broadcast(nearby(store.read(table)))
         unseen = unseen.join(stored, _DELIVERY_KEY, "left_anti")

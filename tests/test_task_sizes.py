@@ -5,6 +5,7 @@ import pytest
 from scorelake.mlb import feeds, incremental, runs
 from scorelake.operators import partitioning
 from scorelake.plans.refresh import refresh_history
+from scorelake.streaming.pitches import stream_statcast
 from tests.events import recorded
 from tests.rows import JUNE, MAY, land_baseball, pitch
 from tests.support import land, tuples
@@ -72,3 +73,11 @@ def test_days_are_ingested_again_without_sorting_their_season(spark, settings, b
         )
     assert tuples(report, "season", "row_count") == [(2024, 2)]
     assert not events.sorts_by("season")
+
+
+def test_a_large_batch_of_the_stream_is_sorted_in_small_parts(spark, settings, refetched):
+    with recorded(spark) as events:
+        stored = stream_statcast(spark, refetched, settings=settings)
+    assert stored.count() == 2 * GAMES
+    assert events.largest_sort() <= 2 * ROWS_PER_SORT
+    assert not events.sorts_by("season")
