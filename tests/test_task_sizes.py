@@ -81,3 +81,10 @@ def test_a_large_batch_of_the_stream_is_sorted_in_small_parts(spark, settings, r
     assert stored.count() == 2 * GAMES
     assert events.largest_sort() <= 2 * ROWS_PER_SORT
     assert not events.sorts_by("season")
+
+
+def test_an_ingest_sorts_nothing(spark, settings, baseball):
+    with recorded(spark) as events:
+        stored = runs.ingest_statcast(spark, baseball, first_day="2023-01-01", settings=settings)
+    assert tuples(stored, "game_pk", "season") == [(0, 2023), (1, 2024), (2, 2024)]
+    assert events.operators("WriteFiles") and not events.operators("Sort")
