@@ -88,3 +88,10 @@ def test_an_ingest_sorts_nothing(spark, settings, baseball):
         stored = runs.ingest_statcast(spark, baseball, first_day="2023-01-01", settings=settings)
     assert tuples(stored, "game_pk", "season") == [(0, 2023), (1, 2024), (2, 2024)]
     assert events.operators("WriteFiles") and not events.operators("Sort")
+
+
+def test_the_weekly_refresh_sorts_no_table_by_season(spark, settings, baseball):
+    with recorded(spark) as events:
+        report = runs.weekly_refresh(spark, baseball, settings=settings)
+    assert tuples(report, "status") == [("written",)] * 8
+    assert not events.sorts_by("season")
