@@ -8,7 +8,7 @@ from scorelake.plans.refresh import refresh_history
 from scorelake.streaming.pitches import stream_statcast
 from tests.events import recorded
 from tests.rows import JUNE, MAY, land_baseball, pitch
-from tests.support import land, tuples
+from tests.support import frame, land, tuples
 
 GAMES = 1500
 ROWS_PER_SORT = 100
@@ -95,3 +95,12 @@ def test_the_weekly_refresh_sorts_no_table_by_season(spark, settings, baseball):
         report = runs.weekly_refresh(spark, baseball, settings=settings)
     assert tuples(report, "status") == [("written",)] * 8
     assert not events.sorts_by("season")
+
+
+def test_a_changed_type_rewrites_the_table_without_a_sort(spark, lake):
+    lake.bronze.replace(frame(spark, "balls INT, season INT", (3, 2023)), "mlb.counts", "season")
+    retyped = frame(spark, "balls STRING, season INT", ("2", 2024))
+    with recorded(spark) as events:
+        lake.bronze.replace_partitions(retyped, "mlb.counts", "season")
+    assert tuples(lake.bronze.read("mlb.counts")) == [("2", 2024), ("3", 2023)]
+    assert not events.sorts_by("season")
