@@ -104,3 +104,10 @@ def test_a_changed_type_rewrites_the_table_without_a_sort(spark, lake):
         lake.bronze.replace_partitions(retyped, "mlb.counts", "season")
     assert tuples(lake.bronze.read("mlb.counts")) == [("2", 2024), ("3", 2023)]
     assert not events.sorts_by("season")
+
+
+def test_the_resumable_refresh_sorts_no_table_by_season(spark, settings, baseball):
+    with recorded(spark) as events:
+        report = runs.resumable_refresh(spark, baseball, run_id="weekly", settings=settings)
+    assert tuples(report.where("task = 'load'"), "row_count") == [(6,)]
+    assert not events.sorts_by("season")
