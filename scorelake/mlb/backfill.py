@@ -7,6 +7,7 @@ from scorelake.lake import Lake
 from scorelake.mlb import feeds
 from scorelake.operators.frames import union_all
 from scorelake.operators.lineage import as_bronze
+from scorelake.operators.partitioning import partitioned_writer
 from scorelake.operators.scratch import Scratch
 from scorelake.plans.ingest import ingest
 from scorelake.plans.progress import Progress
@@ -50,7 +51,7 @@ def backfill_statcast(
 
     with Scratch(spark) as scratch:
         folder = f"{scratch.folder}/pitches"
-        pitches.where(~in_partitions("season", done)).write.parquet(folder, partitionBy="season")
+        partitioned_writer(pitches.where(~in_partitions("season", done)), "season").parquet(folder)
         pending = spark.read.schema(pitches.schema).parquet(folder)
         seasons = sorted(pending.select("season").dropna().distinct().collect())
         for (season,) in seasons[:max_seasons]:

@@ -3,6 +3,7 @@
 import pytest
 
 from scorelake.mlb import feeds, incremental, runs
+from scorelake.mlb.backfill import backfill_statcast
 from scorelake.operators import partitioning
 from scorelake.plans.refresh import refresh_history
 from scorelake.streaming.pitches import stream_statcast
@@ -111,3 +112,10 @@ def test_the_resumable_refresh_sorts_no_table_by_season(spark, settings, basebal
         report = runs.resumable_refresh(spark, baseball, run_id="weekly", settings=settings)
     assert tuples(report.where("task = 'load'"), "row_count") == [(6,)]
     assert not events.sorts_by("season")
+
+
+def test_the_backfill_sets_the_seasons_apart_without_a_sort(spark, settings, baseball):
+    with recorded(spark) as events:
+        report = backfill_statcast(spark, baseball, run_id="history", settings=settings)
+    assert tuples(report, "season", "row_count") == [(None, 1), (2023, 1), (2024, 2)]
+    assert not events.sorts_by("season")
