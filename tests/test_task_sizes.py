@@ -119,3 +119,11 @@ def test_the_backfill_sets_the_seasons_apart_without_a_sort(spark, settings, bas
         report = backfill_statcast(spark, baseball, run_id="history", settings=settings)
     assert tuples(report, "season", "row_count") == [(None, 1), (2023, 1), (2024, 2)]
     assert not events.sorts_by("season")
+
+
+def test_marts_and_their_sources_are_built_without_a_sort_by_season(spark, lake, baseball):
+    with recorded(spark) as events:
+        refresh_history(lake, runs.MLB)
+        report = runs.rebuild_marts(spark, baseball, settings=lake.settings)
+    assert tuples(report.where("model = 'stg_mlb_statcast'"), "row_count") == [(4,)]
+    assert not events.sorts_by("season")
