@@ -114,5 +114,5 @@ def refresh_batting_seasons(
 def merge_pitches(lake: Lake, pitches: DataFrame, table: str = CURRENT_PITCHES) -> DataFrame:
     """Upsert fetched ``pitches`` and return the table, with this run's ``action`` on each row."""
     current = CurrentTable(lake.warehouse, table, feeds.PITCH_KEY)
-    current.merge(as_bronze(pitches, feeds.STATCAST.source, lake.run_time), lake.run_time)
+    current.merge_refetch(as_bronze(pitches, feeds.STATCAST.source, lake.run_time), lake.run_time)
     return current.read_with_action(lake.run_time)

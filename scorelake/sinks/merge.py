@@ -8,17 +8,20 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.operators.frames import never_broadcast
+from scorelake.operators.partitioning import spread
 from scorelake.operators.ranking import FETCH_ORDER, latest
+from scorelake.operators.scratch import Scratch
 from scorelake.sinks.store import Written
 from scorelake.sinks.warehouse import Warehouse
 
 _LOG = logging.getLogger(__name__)
 
 MAX_LISTED_IDS = 10_000
+_ID_BUCKETS = 2**20
 Narrowing = Callable[[DataFrame], DataFrame]
 
 
@@ -59,15 +62,30 @@ class CurrentTable:
         changes = latest(incoming, self.key, self.version) if self.version else incoming
         action = F.lit("inserted")
         if self.warehouse.exists(self.table):
-            version, held = F.struct(*self.version or [F.lit(0)]), F.col("held")
-            stored = self.read().transform(nearby or same_ids(incoming, self.key[0]))
-            held_versions = never_broadcast(stored.select(*self.key, version.alias("held")))
-            changes = changes.join(held_versions, list(self.key), "left")
-            changes = changes.where(held.isNull() | (version > held)) if self.version else changes
-            action = F.when(held.isNull(), action).otherwise("updated")
+            changes = self._newer(changes, nearby or same_ids(incoming, self.key[0]))
+            action = F.when(F.isnull("held"), action).otherwise("updated")
         noted = changes.withColumns({"merged_at": F.lit(run_time), "merge_action": action})
         return self.put(noted.drop("held"))
 
+    def merge_refetch(self, incoming: DataFrame, run_time: str) -> Written:
+        """:meth:`merge` for wide rows that are cheap to read again, and may be stored already.
+
+        Keys and versions are compared first, and whole rows are shuffled only for the ids that have
+        a change. Ids are hashed into a fixed number of buckets, so that their list stays small
+        enough to broadcast. An id that shares the bucket of a changed one is just compared again.
+        """
+        if not self.warehouse.exists(self.table):
+            return self.merge(spread(incoming, self.key), run_time)
+        bucket = _bucket_of(self.key[0])
+        newer = self._newer(incoming, same_ids(incoming, self.key[0]))
+        with Scratch(incoming.sparkSession) as scratch:
+            buckets = scratch.keep(newer.select(bucket.alias("changed_bucket")).distinct())
+
+            def changed(rows: DataFrame) -> DataFrame:
+                return rows.join(F.broadcast(buckets), bucket == F.col("changed_bucket"), "semi")
+
+            return self.merge(spread(changed(incoming), self.key), run_time, changed)
+
     def put(self, rows: DataFrame) -> Written:
         """Let ``rows`` take the place of all stored rows with their keys."""
         log = _log_of(self.table)
@@ -97,6 +115,13 @@ class CurrentTable:
         rows = self.read().withColumn("action", action.otherwise("unchanged"))
         return rows.drop("merged_at", "merge_action")
 
+    def _newer(self, rows: DataFrame, nearby: Narrowing) -> DataFrame:
+        """The ``rows`` that would change the table, with the version that it has ``held``."""
+        version, held = F.struct(*self.version or [F.lit(0)]), F.col("held")
+        stored = nearby(self.read()).select(*self.key, version.alias("held"))
+        rows = rows.join(never_broadcast(stored), list(self.key), "left")
+        return rows.where(held.isNull() | (version > held)) if self.version else rows
+
 
 def compact(warehouse: Warehouse, table: str) -> Written:
     """Fold all changes of a :class:`CurrentTable` into one, leaving out the replaced rows."""
@@ -106,5 +131,9 @@ def compact(warehouse: Warehouse, table: str) -> Written:
     return warehouse.replace(current, _log_of(table), "change")
 
 
+def _bucket_of(id_column: str) -> Column:
+    return F.pmod(F.xxhash64(F.col(id_column).try_cast("bigint")), F.lit(_ID_BUCKETS))
+
+
 def _log_of(table: str) -> str:
     return f"{table}_changes"

@@ -1,5 +1,7 @@
 """No task sorts a share of the table that grows with it, and wide rows move only if they must."""
 
+from random import Random
+
 import pytest
 
 from scorelake.mlb import feeds, incremental, runs
@@ -127,3 +129,17 @@ def test_marts_and_their_sources_are_built_without_a_sort_by_season(spark, lake,
         report = runs.rebuild_marts(spark, baseball, settings=lake.settings)
     assert tuples(report.where("model = 'stg_mlb_statcast'"), "row_count") == [(4,)]
     assert not events.sorts_by("season")
+
+
+def test_a_merge_shuffles_whole_pitches_only_of_changed_games(spark, settings, tmp_path):
+    # The texts are made up for the test: random digits, which no shuffle can compress.
+    texts = [Random(n).randbytes(5000).hex() for n in range(200)]
+    zone = land(tmp_path, "mlb_statcast", [pitch(game_pk=n, des=s) for n, s in enumerate(texts)])
+    incremental.merge_statcast(spark, zone, settings=settings)
+    late = [pitch(game_pk=0, des="corrected", fetched_at=JUNE), pitch(game_pk=None, des="no game")]
+    land(tmp_path, "mlb_statcast", late * 2, part="june")
+    with recorded(spark) as events:
+        merged = incremental.merge_statcast(spark, zone, settings=settings)
+    expected = [(None, "no game"), *enumerate(["corrected", *texts[1:]])]
+    assert tuples(merged, "game_pk", "des") == expected
+    assert events.shuffled_bytes() < sum(map(len, texts)) / 10
