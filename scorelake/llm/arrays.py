@@ -24,6 +24,31 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(opens)
 
 
+def ascending(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Some integers in ascending order, and the places they came from.
+
+    NumPy sorts values several times faster than places, so each place rides in the low bits of its
+    number. Numbers too long for that lose their last bits, and a second pass settles their ties.
+    """
+    if not len(numbers):
+        return numbers, np.zeros(0, np.int64)
+    place_bits, lowest = len(numbers).bit_length(), int(numbers.min())
+    lost_bits = max(0, (int(numbers.max()) - lowest).bit_length() + place_bits - 64)
+    packed = numbers.astype(np.uint64)
+    packed -= lowest % 2**64
+    packed >>= lost_bits
+    packed <<= place_bits
+    packed |= np.arange(len(numbers), dtype=np.uint64)
+    packed.sort()
+    packed &= 2**place_bits - 1
+    places = packed.view(np.int64)
+    numbers = numbers.take(places)
+    if lost_bits and (numbers[1:] < numbers[:-1]).any():
+        settled = np.argsort(numbers, kind="stable")
+        return numbers.take(settled), places.take(settled)
+    return numbers, places
+
+
 def places_by_value(numbers: np.ndarray) -> Iterable[tuple[int, np.ndarray]]:
     """Each distinct one of some small natural numbers, with the places that hold it."""
     order = np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")

@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from scorelake.llm.arrays import places_by_value
+from scorelake.llm.arrays import ascending, places_by_value
 from scorelake.llm.batches import map_batches
 from scorelake.operators.frames import report_frame
 
@@ -92,12 +92,13 @@ class Exchange:
         routes, blocks = [], []
         for prefix, places in places_by_value(settled):
             routes.append(prefix << open_bits | spread)
-            blocks.append(_packed(records.take(places[np.argsort(leading[places])])))
+            blocks.append(_packed(records.take(places[ascending(leading[places])[1]])))
         return routes, blocks
 
     def _relay(self, batches: Iterator[pa.RecordBatch], hop: int) -> Iterator[Blocks]:
         for batch in batches:
-            yield self._deal(pa.concat_tables(Shard(0, "", batch["block"]).tables()), hop)
+            tables = Shard(0, "", batch["block"]).tables()
+            yield self._deal(pa.concat_tables(tables, promote_options="permissive"), hop)
 
 
 def _packed(records: pa.Table) -> bytes:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
-from scorelake.llm.arrays import bounds_of, hash_rows, places_by_value
+from scorelake.llm.arrays import ascending, bounds_of, extend_hashes, run_starts
 from scorelake.llm.files import map_arrays, write_arrays
 
 _BUCKET_ENTRIES = 16
@@ -36,7 +36,8 @@ class HashArrays:
 
     def write(self, shard: int, hashes: np.ndarray, rows: np.ndarray) -> None:
         """Store all ``hashes`` of a shard, ascending and distinct, with one of ``rows`` each."""
-        codes, distinct = pd.factorize(hash_rows(rows.T))
+        factors = extend_hashes(0, np.arange(rows.shape[1])) | 1
+        codes, distinct = pd.factorize(rows @ factors.view(np.int64))
         codes += 1
         values = np.zeros((len(distinct) + 1, rows.shape[1]), np.int64)
         values[codes] = rows
@@ -68,10 +69,15 @@ class MappedArrays:
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """The row of each of one or more hashes; zeros if it is absent."""
-        by_shard = dict(places_by_value(self._layout.shard_of(hashes)))
-        rows = np.concatenate([self._search(shard, hashes[at]) for shard, at in by_shard.items()])
-        back = np.empty(len(hashes), np.int64)
-        back[np.concatenate(list(by_shard.values()))] = np.arange(len(hashes))
+        # Each hash is sought once, and in the order of the files, whose pages are slow to reach.
+        hashes, places = ascending(hashes)
+        opens = np.append(True, hashes[1:] != hashes[:-1])
+        distinct = hashes[opens]
+        shards = self._layout.shard_of(distinct)
+        starts = run_starts(shards)
+        found = map(self._search, shards[starts].tolist(), np.split(distinct, starts[1:]))
+        rows, back = np.concatenate(list(found)), np.empty(len(hashes), np.int64)
+        back[places] = np.cumsum(opens) - 1
         return rows.take(back, axis=0)
 
     def histogram(self, shard: int) -> tuple[np.ndarray, np.ndarray]:

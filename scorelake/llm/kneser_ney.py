@@ -16,14 +16,14 @@ from functools import partial
 from itertools import batched, chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
 from scorelake.folders import absolute, on_file_system
-from scorelake.llm.arrays import extend_hashes, hash_rows, run_starts
+from scorelake.llm.arrays import ascending, extend_hashes, hash_rows, run_starts
 from scorelake.llm.batches import map_batches, map_texts, slices, utf8
 from scorelake.llm.exchange import BLOCKS, Blocks, Exchange, Shard
 from scorelake.llm.files import make_mappable, open_file, publishing
@@ -140,45 +140,73 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*", perplexity)
 
 
-def _tokens(texts: Iterable[bytes], start_marks: int) -> np.ndarray:
-    """The hashes of the tokens of all ``texts``, end to end."""
-    padded = (chain([_START] * start_marks, text.lower().split(), [_END]) for text in texts)
-    return np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(padded)), np.uint64)
+def _tokens(texts: Iterable[bytes], start_marks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the distinct tokens of ``texts``, and all tokens as places among those."""
+    # Capitals stand in for the marks while the text is split, as no word has any left.
+    padded = b" ".join(b"S " * start_marks + text.lower() + b" E" for text in texts).lstrip()
+    words = pc.ascii_split_whitespace(pa.array([padded], pa.large_binary()).view(pa.large_string()))
+    encoded = words.values.view(pa.large_binary()).dictionary_encode()
+    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+    digests = np.fromiter(map(xxh3_64_digest, distinct), "S8", len(distinct))
+    hashes = digests.view(">u8").astype(np.uint64)
+    for stand_in, mark in ((b"S", _START), (b"E", _END)):
+        hashes[hashes == xxh3_64_intdigest(stand_in)] = xxh3_64_intdigest(mark)
+    return hashes, encoded.indices.to_numpy().astype(np.int64)
 
 
 def _ids_and_counts(vocabulary: MappedArrays, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Both are 0 for an unknown token."""
-    codes, distinct = pd.factorize(tokens)
-    ids, counts = vocabulary.look_up(hash_rows([distinct])).T
-    ids[distinct == xxh3_64_intdigest(_START)] = _START_ID
-    return ids.take(codes), counts.take(codes)
+    ids, counts = vocabulary.look_up(hash_rows([tokens])).T
+    ids[tokens == xxh3_64_intdigest(_START)] = _START_ID
+    return ids, counts
 
 
 def _add_up(records: list[np.ndarray]) -> list[np.ndarray]:
     """Sum the last column over records that agree in the others, ordered by the hash of those."""
     *key, weights = records
-    hashes = hash_rows(key)
-    order = np.argsort(hashes)
-    starts = run_starts(hashes[order])
-    firsts = order[starts]
-    return [*(column[firsts] for column in key), _sums(weights[order], starts)]
+    firsts, sums = _totals(hash_rows(key), weights)
+    return [*(column.take(firsts) for column in key), sums]
+
+
+def _totals(hashes: np.ndarray, weights: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct hash, and the sum of its weights, which are 1 unless given."""
+    hashes, order = ascending(hashes)
+    starts = run_starts(hashes)
+    if weights is None:
+        return order.take(starts), np.diff(starts, append=len(order))
+    return order.take(starts), _sums(weights.take(order), starts)
 
 
 def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The sum of ``values`` from each start to the next."""
-    return np.diff((np.cumsum(values) - values)[starts], append=values.sum())
+    running = np.zeros(len(values) + 1, np.int64)
+    np.cumsum(values, out=running[1:])
+    return np.diff(running.take(starts), append=running[-1])
+
+
+def _send(
+    target: HashArrays,
+    key: list[np.ndarray],
+    roles: np.ndarray | None = None,
+    weights: np.ndarray | None = None,
+) -> Blocks:
+    """Add up the records of each key and role, and address them to the shard of the key."""
+    hashes = hash_rows(key)
+    # A role moves a hash too little to change its order, so each shard's records stay together.
+    firsts, sums = _totals(hashes if roles is None else hashes + roles.astype(np.uint64), weights)
+    columns = [column.take(firsts) for column in (key if roles is None else [*key, roles])]
+    table = pa.table({f"c{at}": _signed(column) for at, column in enumerate([*columns, sums])})
+    return Exchange(2**target.shard_bits).send(target.shard_of(hashes).take(firsts), table)
 
 
-def _send(target: HashArrays, records: list[np.ndarray], key_columns: int) -> Blocks:
-    records = _add_up(records)
-    table = pa.table({f"c{at}": column.astype(np.int64) for at, column in enumerate(records)})
-    shards = target.shard_of(hash_rows(records[:key_columns]))
-    return Exchange(2**target.shard_bits).send(shards, table)
+def _signed(numbers: np.ndarray) -> np.ndarray:
+    """Natural numbers in 32 bits where they fit, which halves the work of packing them."""
+    return numbers.astype(np.int32 if numbers.max(initial=0) < 2**31 else np.int64, copy=False)
 
 
 def _received(shard: Shard, columns: int) -> list[np.ndarray]:
     """A shard's records, added up whenever many have come in."""
-    parts, waiting = [[np.zeros(0, np.int64)] * columns], 0
+    parts, waiting = [[np.zeros(0, np.int32)] * columns], 0
     for table in shard.tables():
         parts.append([column.to_numpy() for column in table.columns])
         waiting += len(table)
@@ -194,8 +222,10 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
 
 
 def _count_tokens(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[Blocks]:
-    for counted in batched((np.unique_counts(_tokens(texts, 0)) for texts in _runs(batches)), 6):
-        yield _send(model.vocabulary, [np.concatenate(column) for column in zip(*counted)], 1)
+    runs = (_tokens(texts, 0) for texts in _runs(batches))
+    for counted in batched(((tokens, np.bincount(places)) for tokens, places in runs), 6):
+        tokens, counts = map(np.concatenate, zip(*counted))
+        yield _send(model.vocabulary, [tokens], weights=counts)
 
 
 def _store_tokens(model: LanguageModel, shard: Shard) -> Iterator[tuple[list, list]]:
@@ -214,19 +244,18 @@ def _count_ngrams(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> It
     """
     vocabulary = MappedArrays(model.vocabulary)
     for texts in _runs(batches):
-        ids, _ = _ids_and_counts(vocabulary, _tokens(texts, model.order - 1))
+        tokens, places = _tokens(texts, model.order - 1)
+        ids = _ids_and_counts(vocabulary, tokens)[0].take(places)
         ends = np.flatnonzero(ids != _START_ID)
         words = [ids[ends - back] for back in reversed(range(model.order))]
-        records = [*words, np.zeros(len(ends), np.uint8), np.ones(len(ends), np.int64)]
-        yield _send(model.ngrams(model.order), records, model.order)
+        yield _send(model.ngrams(model.order), words, np.zeros(len(ends), np.uint8))
 
 
 def _store_ngrams(model: LanguageModel, length: int, shard: Shard) -> Iterator[Blocks]:
     words, counts = _write_ngrams(model, length, shard)
     if length > 1:
-        shorter, ones = model.ngrams(length - 1), np.ones_like(counts)
-        yield _send(shorter, [*words[1:], np.zeros_like(counts), ones], length - 1)
-        yield _send(shorter, [*words[:-1], counts, ones], length - 1)
+        yield _send(model.ngrams(length - 1), words[1:], np.zeros(len(counts), np.uint8))
+        yield _send(model.ngrams(length - 1), words[:-1], _signed(counts))
 
 
 def _write_ngrams(
@@ -234,16 +263,15 @@ def _write_ngrams(
 ) -> tuple[list[np.ndarray], np.ndarray]:
     """Write one hash array, and return the n-grams that are more than contexts, with counts."""
     *words, roles, numbers = _received(shard, length + 2)
-    hashes = hash_rows(words)
-    order = np.argsort(hashes)
-    hashes, roles, numbers = hashes[order], roles[order], numbers[order]
+    hashes, order = ascending(hash_rows(words))
+    roles, numbers = roles.take(order), numbers.take(order).astype(np.int64, copy=False)
     starts = run_starts(hashes)
-    words = [column[order[starts]] for column in words]
     as_context = [roles, roles == 1, roles == 2, roles >= 3] if length < model.order else []
     rows = np.column_stack([_sums(numbers * part, starts) for part in [roles == 0, *as_context]])
     model.ngrams(length).write(shard.number, hashes[starts], rows)
-    counted = rows[:, 0] > 0
-    return [column[counted] for column in words], rows[counted, 0]
+    counted = np.flatnonzero(rows[:, 0])
+    firsts = order.take(starts.take(counted))
+    return [column.take(firsts) for column in words], rows[:, 0].take(counted)
 
 
 def _with_discounts(spark: SparkSession, model: LanguageModel) -> LanguageModel:
@@ -279,25 +307,30 @@ def _discounts(*seen: int) -> list[float]:
 def _score(
     model: LanguageModel, vocabulary: MappedArrays, ngrams: list[MappedArrays], texts: list[bytes]
 ) -> list[tuple]:
-    tokens = _tokens(texts, model.order - 1)
+    tokens, places = _tokens(texts, model.order - 1)
     ids, seen = _ids_and_counts(vocabulary, tokens)
+    hashes = hash_rows([ids])
+    rows = ngrams[0].look_up(hashes).take(places, axis=0)
+    ids, hashes = ids.take(places), hashes.take(places)
     scored = np.flatnonzero(ids != _START_ID)
 
     chances = np.full(len(scored), 1 / (model.words + 1))
-    hashes, contexts = np.zeros(len(ids), np.uint64), np.array([model.empty_context])
+    contexts = np.array([model.empty_context])
     for table, discounts in zip(ngrams, map(np.array, model.discounts)):
-        hashes = extend_hashes(np.roll(hashes, 1), ids)
-        rows = table.look_up(hashes)
+        if table is not ngrams[0]:
+            hashes = extend_hashes(np.roll(hashes, 1), ids)
+            rows = table.look_up(hashes)
         counts, totals = rows[:, 0].take(scored), contexts[:, 0]
         mass = counts - discounts.take(counts, mode="clip")
         mass += contexts[:, 1:] @ discounts[1:] * chances
         np.divide(mass, totals, out=chances, where=totals > 0)
         contexts = rows.take(scored - 1, axis=0)[:, 1:]
 
-    seen = seen[scored]
+    places = places.take(scored)
     base_chances = (seen + 0.5) / (model.tokens + 0.5 * (model.words + 1))
-    ends = np.flatnonzero(tokens[scored] == xxh3_64_intdigest(_END)) + 1
+    ends = np.flatnonzero((tokens == xxh3_64_intdigest(_END)).take(places)) + 1
     starts = np.concatenate([[0], ends[:-1]])
-    per_token = (seen > 0).astype(np.int64), np.log10(base_chances), np.log10(chances)
+    per_word = (seen > 0).astype(np.int64), np.log10(base_chances)
+    per_token = *(values.take(places) for values in per_word), np.log10(chances)
     sums = (np.add.reduceat(values, starts).tolist() for values in per_token)
     return list(zip((ends - starts).tolist(), *sums))

@@ -4,7 +4,10 @@ import zlib
 
 import numpy as np
 import pytest
+from xxhash import xxh3_64_intdigest
 
+from scorelake.llm import kneser_ney
+from scorelake.llm.arrays import ascending
 from scorelake.llm.hash_arrays import HashArrays, MappedArrays
 from scorelake.llm.kneser_ney import load_language_model, score_documents, train_language_model
 from scorelake.llm.queries import perplexities
@@ -66,3 +69,24 @@ def test_hash_arrays_return_what_was_stored(tmp_path, size, stored_bits):
         own = order[layout.shard_of(hashes[order]) == shard]
         layout.write(shard, hashes[own], rows[own])
     assert (MappedArrays(layout).look_up(hashes) == rows).all()
+
+
+def test_each_distinct_word_is_hashed_once_and_as_stored_models_know_it():
+    # The stray bytes are made up for the test.
+    texts = [b"", b" E s\x0bS\x0ce\r\n" * 100, b"\x1c\xff \x00 \xc2\xa0\xc2\x85", b" \t"]
+    for start_marks in (0, 2):
+        padded = ([b"\t"] * start_marks + text.lower().split() + [b"\n"] for text in texts)
+        expected = [xxh3_64_intdigest(word) for words in padded for word in words]
+        hashes, places = kneser_ney._tokens(texts, start_marks)
+        assert hashes[places].tolist() == expected and len(hashes) == len(set(expected))
+
+
+@pytest.mark.parametrize("kind", [np.uint8, np.int32, np.int64, np.uint64])
+@pytest.mark.parametrize("size", [0, 1, 4096])
+def test_numbers_that_differ_only_in_their_last_bits_are_sorted(kind, size):
+    low, high = np.iinfo(kind).min, np.iinfo(kind).max
+    extremes = np.array([low, low + 1, 0, 1, 2, high - 1, high], kind)
+    numbers = np.random.default_rng(size).choice(extremes, size)
+    ordered, places = ascending(numbers)
+    assert ordered.tolist() == sorted(numbers.tolist())
+    assert places.tolist() == np.argsort(numbers, kind="stable").tolist()
