@@ -30,8 +30,6 @@ SESSION_CONFIG = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has statistics, so filters on fetched_at skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A task may write a few seasons at once, which spares it sorting its rows by season.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 

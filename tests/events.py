@@ -37,6 +37,12 @@ class Events(list):
         writes = (task["Task Metrics"]["Shuffle Write Metrics"] for task in self._tasks())
         return sum(write["Shuffle Bytes Written"] for write in writes)
 
+    def memory_of_writes(self) -> int:
+        """The most execution memory of a writing task, which also shows sorts that plans omit."""
+        tasks = (task["Task Metrics"] for task in self._tasks())
+        writers = (task for task in tasks if task["Output Metrics"]["Records Written"])
+        return max(task["Peak On Heap Execution Memory"] for task in writers)
+
     def _tasks(self) -> list[dict]:
         return [event for event in self if "Task Metrics" in event]
 

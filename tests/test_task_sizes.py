@@ -4,6 +4,7 @@ from random import Random
 
 import pytest
 
+from scorelake.cli import SESSION_CONFIG
 from scorelake.mlb import feeds, incremental, runs
 from scorelake.mlb.backfill import backfill_statcast
 from scorelake.operators import partitioning
@@ -59,6 +60,24 @@ def test_the_serving_load_has_no_sort_that_could_spill(spark, lake, baseball):
     assert not events.sorts_by("season")
 
 
+def test_the_command_line_loads_a_long_history_without_a_sort(spark, lake, baseball):
+    seasons = range(2005, 2025)
+    refresh_history(lake, runs.MLB)
+    pitches = lake.bronze.read("mlb.statcast").drop("season")
+    history = pitches.crossJoin(frame(spark, "season INT", *zip(seasons)))
+    lake.bronze.replace(history, "mlb.statcast", "season")
+    session = spark.newSession()
+    one_scan_task = {"spark.sql.files.minPartitionNum": "1"}
+    for option, value in (SESSION_CONFIG | one_scan_task).items():
+        if session.conf.isModifiable(option):
+            session.conf.set(option, value)
+    with recorded(session) as events:
+        report = runs.load_serving(session, baseball, settings=lake.settings)
+    served = tuples(report.where("table_name = 'statcast'"), "season", "serving_rows")
+    assert served == [(season, 4) for season in seasons]
+    assert events.memory_of_writes() == 0
+
+
 def test_a_refresh_of_all_seasons_only_counts_the_rows_that_it_writes(spark, lake, baseball):
     with recorded(spark) as events:
         refresh_history(lake, runs.MLB)
