@@ -45,14 +45,16 @@ def reingest_days(
     lake.bronze.replace_partitions(rows, table, "season")
 
     years = (date.fromisoformat(day).year for day in (first_day, last_day))
+    # For the extremes of a text, unlike those of a date, Spark sorts all rows of a task.
+    played_on = F.col("game_date").try_cast("date")
     return (
         lake.bronze.read(table)
         .where(F.col("season").between(*years))
         .groupBy("season", "ingested_at")
         .agg(
             F.count("*").alias("row_count"),
-            F.min("game_date").cast("date").alias("first_date"),
-            F.max("game_date").cast("date").alias("last_date"),
+            F.min(played_on).alias("first_date"),
+            F.max(played_on).alias("last_date"),
         )
     )
 

@@ -1,5 +1,6 @@
 """No task sorts a share of the table that grows with it, and wide rows move only if they must."""
 
+from datetime import date
 from random import Random
 
 import pytest
@@ -97,6 +98,22 @@ def test_days_are_ingested_again_without_sorting_their_season(spark, settings, b
     assert not events.sorts_by("season")
 
 
+def test_the_days_of_each_ingest_are_reported_without_a_sort(spark, lake, baseball, tmp_path):
+    days = ["2024-09-29", "2024-04-30", "2024-04-31", "2024-04-10", "2024-03-28"]
+    land(tmp_path, "mlb_statcast", [pitch(game_date=day) for day in days], part="more")
+    earlier = lake.with_settings(run_time="2024-10-01T00:00:00")
+    runs.ingest_statcast(spark, baseball, settings=earlier.settings)
+    with recorded(spark) as events:
+        report = incremental.reingest_days(
+            spark, baseball, first_day="2024-04-02", last_day="2024-05-31", settings=lake.settings
+        )
+        assert tuples(report) == [
+            (2024, earlier.run_time, 3, date(2024, 3, 28), date(2024, 9, 29)),
+            (2024, lake.run_time, 3, date(2024, 4, 2), date(2024, 4, 30)),
+        ]
+    assert not events.operators("Sort")
+
+
 def test_a_large_batch_of_the_stream_is_sorted_in_small_parts(spark, settings, refetched):
     with recorded(spark) as events:
         stored = stream_statcast(spark, refetched, settings=settings)
