@@ -4,9 +4,11 @@ Spark sizes tasks by compressed bytes, and a pitch takes some thirty times as ma
 """
 
 from collections.abc import Sequence
+from contextlib import suppress
 from math import ceil
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 ROWS_PER_SORT = 250_000
@@ -20,12 +22,13 @@ def partitioned_writer(rows: DataFrame, column: str | None) -> DataFrameWriter:
 
     By default Spark first sorts all rows of a task by that column. Unless the session says
     otherwise, its tasks from now on keep a file open per value, and sort only if there are many.
+    Later scans cannot split a row group, so none gets more rows than a task can sort.
     """
     if not column:
         return rows.write
     if rows.sparkSession.conf.get(_OPEN_FILES_OPTION, None) is None:
         rows.sparkSession.conf.set(_OPEN_FILES_OPTION, _OPEN_FILES)
-    return rows.write.partitionBy(column)
+    return rows.write.partitionBy(column).option("parquet.block.row.count.limit", ROWS_PER_SORT)
 
 
 def sorting_tasks(rows: DataFrame, key: Sequence[str]) -> int | None:
@@ -52,3 +55,23 @@ def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     if tasks <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
         return rows.repartition(*key)
     return rows.repartition(tasks, *key)
+
+
+def session_sized_for(spark: SparkSession, row_count: int) -> SparkSession:
+    """A session like ``spark`` that scans and shuffles ``row_count`` rows in small enough tasks.
+
+    This serves stored views, whose shuffles a reader cannot :func:`spread`. Use it only to read:
+    ``spark`` would not notice that another session has replaced a table.
+    """
+    tasks = ceil(row_count / ROWS_PER_SORT)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return spark
+    session = spark.newSession()
+    for option, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # A builder may have left options of the cluster behind, which no session can change.
+        with suppress(AnalysisException):
+            session.conf.set(option, value)
+    for option in ("spark.sql.files.minPartitionNum", "spark.sql.shuffle.partitions"):
+        session.conf.set(option, max(tasks, int(spark.conf.get(option) or 0)))
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from scorelake.lake import Lake
 from scorelake.operators.frames import labelled_union, report_frame
+from scorelake.operators.partitioning import session_sized_for
 from scorelake.operators.scratch import Scratch
 from scorelake.plans.definitions import Feed, Mart, Model, Sport, View
 from scorelake.plans.parallel import side_by_side
@@ -32,10 +33,15 @@ def transform(lake: Lake, sport: Sport) -> DataFrame:
     with Scratch(lake.spark) as scratch:
 
         def test_input(model: Model) -> Outcome:
+            if not isinstance(model, View):
+                return _test(model, model.stored(lake))
+            rows = _read_in_small_tasks(lake, model)
             # A view that marts build on is resolved once, for its test and for all of them.
-            if model in inputs and isinstance(model, View):
-                inputs[model] = scratch.keep(inputs[model])
-            return _test(model, inputs[model] if model in inputs else model.stored(lake))
+            if model in inputs:
+                files = scratch.keep_files(rows)
+                inputs[model] = lake.spark.read.schema(rows.schema).parquet(*files)
+                rows = rows.sparkSession.read.schema(rows.schema).parquet(*files)
+            return _test(model, rows)
 
         def write_mart(mart: Mart) -> Outcome:
             return publish_tested(lake, mart, mart.build(*map(inputs.get, mart.inputs)))
@@ -97,6 +103,12 @@ def _landed(lake: Lake, feed: Feed) -> str:
     return f"({feed.select(lake.warehouse.name(table))})"
 
 
+def _read_in_small_tasks(lake: Lake, view: View) -> DataFrame:
+    """A stored view, in a session whose number of tasks follows the rows of the view's feeds."""
+    session = session_sized_for(lake.spark, sum(feed.stored(lake).count() for feed in view.feeds))
+    return session.table(lake.warehouse.name(view.table))
+
+
 def _test(model: Model, rows: DataFrame) -> Outcome:
     outcome = run_tests(rows, model.key, model.not_null, model.accepted, model.control_total)
     require_passed(model.name, outcome)

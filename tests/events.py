@@ -32,6 +32,11 @@ class Events(list):
             if any(one["ID"] in sorts for one in task["Task Info"]["Accumulables"])
         )
 
+    def largest_shuffle_read(self) -> int:
+        """The most rows that a task read from shuffles."""
+        reads = (task["Task Metrics"]["Shuffle Read Metrics"] for task in self._tasks())
+        return max(read["Total Records Read"] for read in reads)
+
     def shuffled_bytes(self) -> int:
         """The bytes that all tasks wrote to shuffles."""
         writes = (task["Task Metrics"]["Shuffle Write Metrics"] for task in self._tasks())

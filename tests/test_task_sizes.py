@@ -3,7 +3,9 @@
 from datetime import date
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
 
 from scorelake.cli import SESSION_CONFIG
 from scorelake.mlb import feeds, incremental, runs
@@ -12,7 +14,7 @@ from scorelake.operators import partitioning
 from scorelake.plans.refresh import refresh_history
 from scorelake.streaming.pitches import stream_statcast
 from tests.events import recorded
-from tests.rows import JUNE, MAY, land_baseball, pitch
+from tests.rows import JUNE, MAY, land_baseball, pitch, stint
 from tests.support import frame, land, tuples
 
 GAMES = 1500
@@ -167,6 +169,37 @@ def test_marts_and_their_sources_are_built_without_a_sort_by_season(spark, lake,
     assert not events.sorts_by("season")
 
 
+def test_a_large_view_is_tested_in_small_tasks(spark, lake, baseball, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_SORT", ROWS_PER_SORT)
+    games = 3 * ROWS_PER_SORT * spark.sparkContext.defaultParallelism
+    land(tmp_path, "mlb_statcast", [pitch(game_pk=n) for n in range(4, games)], part="more")
+    land(tmp_path, "mlb_batting", [stint(hr=25, fetched_at=JUNE)] * games, part="copies")
+    refresh_history(lake, runs.MLB)
+    with recorded(spark) as events:
+        report = runs.rebuild_marts(spark, baseball, settings=lake.settings)
+    found = {model: rest for model, *rest in tuples(report, "model", "row_count", "total")}
+    assert found["stg_mlb_statcast"] == [games, None]
+    assert found["stg_mlb_batting"] == found["fct_mlb_batting_season"] == [2, 35]
+    assert events.largest_shuffle_read() <= 2 * ROWS_PER_SORT
+
+
+def test_a_large_season_is_stored_in_row_groups_that_a_task_can_sort(spark, settings, refetched):
+    (file,) = runs.ingest_statcast(spark, refetched, settings=settings).inputFiles()
+    groups = pq.read_metadata(file).to_dict()["row_groups"]
+    assert [group["num_rows"] for group in groups] == [ROWS_PER_SORT] * 30
+
+
+def test_a_sized_session_takes_over_the_options_and_leaves_them_alone(spark):
+    tasks = 100 * spark.sparkContext.defaultParallelism
+    options = {"spark.sql.session.timeZone": "Asia/Tokyo", "spark.executor.memory": "7g"}
+    given = SparkSession(spark.sparkContext, spark.newSession()._jsparkSession, options)
+    before = given.conf.getAll
+    sized = partitioning.session_sized_for(given, tasks * partitioning.ROWS_PER_SORT)
+    assert given.conf.getAll == before | options
+    assert sized.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    assert sized.conf.get("spark.sql.shuffle.partitions") == str(tasks)
+
+
 def test_a_merge_shuffles_whole_pitches_only_of_changed_games(spark, settings, tmp_path):
     # The texts are made up for the test: random digits, which no shuffle can compress.
     texts = [Random(n).randbytes(5000).hex() for n in range(200)]
