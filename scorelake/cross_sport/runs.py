@@ -35,10 +35,10 @@ def refresh_all_sports(
     def rebuild(sport: Sport) -> None:
         if sport is MLB:
             load_team_seed(lake)
-        refresh_history(lake, sport)
+        loads = refresh_history(lake, sport)
         # Team records are built with the game marts.
         marts = [mart for mart in sport.marts if mart is not sport.team_seasons]
-        transform(lake, replace(sport, marts=marts))
+        transform(lake, replace(sport, marts=marts), loads)
         rebuilt.append(sport)
 
     try:

@@ -75,18 +75,20 @@ def ingest_feeds(
     return labelled_union({feed.name: rows for feed, rows in summaries.items()}, "table_name")
 
 
-def ingest_changed_seasons(lake: Lake, feed: Feed, table: str) -> None:
+def ingest_changed_seasons(lake: Lake, feed: Feed, table: str) -> set[int | None]:
     """Ingest the landed seasons of ``feed`` that bronze lacks or holds with other rows.
 
     A season without landed rows stays as it is. A missing table is created even from an empty
-    feed, as later layers need it.
+    feed, as later layers need it. Returns the seasons that were written.
     """
     rows = feed.fetch(lake.landing)
     if not lake.bronze.exists(table):
         lake.bronze.replace(as_bronze(rows, feed.source, lake.run_time), table, "season")
-    elif changed := changed_seasons(conform(rows), lake.bronze.read(table)):
+        return lake.bronze.partitions(table, "season")
+    if changed := changed_seasons(conform(rows), lake.bronze.read(table)):
         fresh = rows.where(in_partitions("season", changed))
         ingest(lake, fresh, feed.source, table, keep_other_seasons=True)
+    return changed
 
 
 def lineage_rows() -> Column:

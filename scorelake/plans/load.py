@@ -2,10 +2,11 @@
 
 import logging
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from scorelake.errors import DataQualityError
@@ -28,19 +29,33 @@ _REPORT = """
 
 @dataclass(frozen=True)
 class Loaded:
-    """Rows per season, counted on both sides after a load."""
+    """Rows per season, counted on both sides after a load.
+
+    Attributes:
+        seasons: A row per season with both counts and any further measures.
+    """
 
     bronze_rows: Counter[int | None]
     serving_rows: Counter[int | None]
+    seasons: pa.Table
 
 
 def load_table(
-    lake: Lake, source: str, target: str, changed_only: bool = False, tolerance: float = 0.0
+    lake: Lake,
+    source: str,
+    target: str,
+    changed_only: bool = False,
+    tolerance: float = 0.0,
+    ingested: Collection[int | None] = (),
+    measures: Sequence[Column] = (),
 ) -> Loaded:
     """Replace serving table ``target`` with bronze table ``source``; the executors do the copy.
 
     With ``changed_only``, seasons that have not been ingested since they were served stay as they
-    are. A database has no season partitions and always gets the whole table.
+    are. Those that the caller has just ``ingested`` are copied without being examined first. A
+    database has no season partitions and always gets the whole table.
+
+    The scan that reconciles the counts also takes the ``measures`` of each served season.
 
     Raises:
         DataQualityError: The copy lacks a lineage column, or a season's row count is off by
@@ -48,7 +63,7 @@ def load_table(
     """
     bronze = lake.bronze.read(source)
     if changed_only and _has_season_partitions(lake.serving, target):
-        stale = _stale_seasons(bronze, lake.serving.read(target), lake.run_time)
+        stale = _stale_seasons(bronze, lake.serving.read(target), lake.run_time, ingested)
         rows = bronze.where(in_partitions("season", stale))
         lake.serving.replace_partitions(rows, target, "season", emptied=stale)
     else:
@@ -56,13 +71,15 @@ def load_table(
     served = lake.serving.read(target)
     if missing := missing_lineage(served):
         raise DataQualityError(f"{target} lacks the lineage columns {missing}.")
-    seasons = compare_counts(bronze, served, tolerance).collect()
-    if mismatches := [season.asDict() for season in seasons if not season.counts_match]:
+    compared = compare_counts(bronze, served, tolerance, measures).toArrow()
+    seasons = compared.to_pylist()
+    if mismatches := [season for season in seasons if not season["counts_match"]]:
         raise DataQualityError(f"{target} does not match {source}: {mismatches}")
-    _LOG.info("Load of %s: %d rows", target, sum(season.serving_rows for season in seasons))
+    _LOG.info("Load of %s: %d rows", target, sum(season["serving_rows"] for season in seasons))
     return Loaded(
-        Counter({row.season: row.bronze_rows for row in seasons}),
-        Counter({row.season: row.serving_rows for row in seasons}),
+        Counter({row["season"]: row["bronze_rows"] for row in seasons}),
+        Counter({row["season"]: row["serving_rows"] for row in seasons}),
+        compared,
     )
 
 
@@ -99,10 +116,15 @@ def _has_season_partitions(store: Store, table: str) -> bool:
     return in_warehouse and bool(store.partitions(table, "season"))
 
 
-def _stale_seasons(bronze: DataFrame, served: DataFrame, run_time: str) -> set[int | None]:
+def _stale_seasons(
+    bronze: DataFrame, served: DataFrame, run_time: str, ingested: Collection[int | None]
+) -> set[int | None]:
     """The seasons that this run ingested, or whose rows per ingest differ between the tables."""
-    ours, theirs = (
-        set(rows.groupBy("season", "ingested_at").count().collect()) for rows in (bronze, served)
-    )
-    just_ingested = {ingest for ingest in ours if ingest.ingested_at == run_time}
-    return {ingest.season for ingest in (ours ^ theirs) | just_ingested}
+
+    def ingests(rows: DataFrame, known_stale: Collection[int | None]) -> set[Row]:
+        undecided = rows.where(~in_partitions("season", known_stale))
+        return set(undecided.groupBy("season", "ingested_at").count().collect())
+
+    ours = ingests(bronze, ingested)
+    stale = {*ingested, *(ingest.season for ingest in ours if ingest.ingested_at == run_time)}
+    return stale | {ingest.season for ingest in ours ^ ingests(served, stale)}

@@ -9,9 +9,10 @@ from scorelake.lake import Lake
 from scorelake.operators.frames import report_frame
 from scorelake.plans.definitions import Feed, Sport
 from scorelake.plans.ingest import Fetch, ingest, ingest_changed_seasons
-from scorelake.plans.load import load_table, load_tables
+from scorelake.plans.load import Loaded, load_table, load_tables
 from scorelake.plans.parallel import side_by_side
 from scorelake.plans.progress import Progress
+from scorelake.quality.checks import freshness_measures
 from scorelake.sinks.store import SKIPPED, Written
 
 _REPORT = "stage STRING, table_name STRING, status STRING, row_count BIGINT"
@@ -86,12 +87,16 @@ class Refresh:
         return {table: Written(loaded.serving_rows.total()) for table, loaded in loads.items()}
 
 
-def refresh_history(lake: Lake, sport: Sport) -> None:
-    """Bring all landed seasons into bronze and serving, writing only those that have changed."""
+def refresh_history(lake: Lake, sport: Sport) -> dict[Feed, Loaded]:
+    """Bring all landed seasons into bronze and serving, writing only those that have changed.
 
-    def bring_in(feed: Feed) -> None:
+    Returns each feed's load, which has measured the size and freshness of its serving table.
+    """
+    ages = freshness_measures(lake.run_time)
+
+    def bring_in(feed: Feed) -> Loaded:
         bronze, served = f"{sport}.{feed.name}", f"{sport.schema}.{feed.name}"
-        ingest_changed_seasons(lake, feed, bronze)
-        load_table(lake, bronze, served, changed_only=True)
+        ingested = ingest_changed_seasons(lake, feed, bronze)
+        return load_table(lake, bronze, served, changed_only=True, ingested=ingested, measures=ages)
 
-    side_by_side(lake.spark, bring_in, sport.feeds)
+    return side_by_side(lake.spark, bring_in, sport.feeds)

@@ -1,6 +1,6 @@
 """Serving schema to staging views and tested marts."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from scorelake.operators.frames import labelled_union, report_frame
 from scorelake.operators.partitioning import session_sized_for
 from scorelake.operators.scratch import Scratch
 from scorelake.plans.definitions import Feed, Mart, Model, Sport, View
+from scorelake.plans.load import Loaded
 from scorelake.plans.parallel import side_by_side
 from scorelake.quality.checks import freshness
 from scorelake.quality.model_tests import Outcome, require_passed, run_tests
@@ -18,30 +19,32 @@ from scorelake.sources.schemas import LANDED_SCHEMAS
 _REPORT = "model STRING, layer STRING, row_count BIGINT, total BIGINT, failed_tests BIGINT"
 
 
-def transform(lake: Lake, sport: Sport) -> DataFrame:
+def transform(lake: Lake, sport: Sport, loads: Mapping[Feed, Loaded] | None = None) -> DataFrame:
     """Build a sport's staging views over its serving schema and then its marts, testing each.
 
     A step that fails stops the run. How fresh the sources were is left in table
     ``ops.<sport>_source_freshness``, and stale ones draw a warning. The result has one row per
     model, with its row count and its control total.
+
+    The serving tables are scanned for their size and freshness, unless ``loads`` of the same run
+    have measured both.
     """
     lake = lake.with_settings(from_stored=True)
-    _report_freshness(lake, sport)
+    _report_freshness(lake, sport, loads)
     side_by_side(lake.spark, partial(_create_view, lake), sport.views)
     inputs = {source: source.stored(lake) for mart in sport.marts for source in mart.inputs}
 
     with Scratch(lake.spark) as scratch:
 
+        def keep(view: View, rows: DataFrame) -> None:
+            inputs[view] = lake.spark.read.schema(rows.schema).parquet(*scratch.keep_files(rows))
+
         def test_input(model: Model) -> Outcome:
             if not isinstance(model, View):
                 return _test(model, model.stored(lake))
-            rows = _read_in_small_tasks(lake, model)
+            rows = _read_in_small_tasks(lake, model, loads)
             # A view that marts build on is resolved once, for its test and for all of them.
-            if model in inputs:
-                files = scratch.keep_files(rows)
-                inputs[model] = lake.spark.read.schema(rows.schema).parquet(*files)
-                rows = rows.sparkSession.read.schema(rows.schema).parquet(*files)
-            return _test(model, rows)
+            return _test(model, rows, partial(keep, model) if model in inputs else None)
 
         def write_mart(mart: Mart) -> Outcome:
             return publish_tested(lake, mart, mart.build(*map(inputs.get, mart.inputs)))
@@ -103,23 +106,32 @@ def _landed(lake: Lake, feed: Feed) -> str:
     return f"({feed.select(lake.warehouse.name(table))})"
 
 
-def _read_in_small_tasks(lake: Lake, view: View) -> DataFrame:
+def _read_in_small_tasks(lake: Lake, view: View, loads: Mapping[Feed, Loaded] | None) -> DataFrame:
     """A stored view, in a session whose number of tasks follows the rows of the view's feeds."""
-    session = session_sized_for(lake.spark, sum(feed.stored(lake).count() for feed in view.feeds))
+
+    def size(feed: Feed) -> int:
+        return loads[feed].serving_rows.total() if loads else feed.stored(lake).count()
+
+    session = session_sized_for(lake.spark, sum(map(size, view.feeds)))
     return session.table(lake.warehouse.name(view.table))
 
 
-def _test(model: Model, rows: DataFrame) -> Outcome:
-    outcome = run_tests(rows, model.key, model.not_null, model.accepted, model.control_total)
+def _test(
+    model: Model, rows: DataFrame, write: Callable[[DataFrame], None] | None = None
+) -> Outcome:
+    outcome = run_tests(rows, model.key, model.not_null, model.accepted, model.control_total, write)
     require_passed(model.name, outcome)
     return outcome
 
 
-def _report_freshness(lake: Lake, sport: Sport) -> None:
-    ages = {
-        f"{sport.schema}.{feed.name}": freshness(feed.stored(lake), lake.run_time)
-        for feed in sport.feeds
-    }
+def _report_freshness(lake: Lake, sport: Sport, loads: Mapping[Feed, Loaded] | None) -> None:
+    def age(feed: Feed) -> DataFrame:
+        if not loads:
+            return freshness(feed.stored(lake), lake.run_time)
+        seasons = lake.spark.createDataFrame(loads[feed].seasons).coalesce(1)
+        return freshness(seasons, lake.run_time, measured=True)
+
+    ages = {f"{sport.schema}.{feed.name}": age(feed) for feed in sport.feeds}
     table = f"ops.{sport}_source_freshness"
     report = lake.warehouse.store(labelled_union(ages, "source_name"), table).collect()
     if stale := {row.source_name: row.age_hours for row in report if row.status != "pass"}:

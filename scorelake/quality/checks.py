@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorelake.functions.aggregates import total
+from scorelake.functions.aggregates import total, totals
 from scorelake.functions.quoting import utc_timestamp
 from scorelake.operators.frames import broadcast_if_small, report_frame
 from scorelake.operators.ranking import latest
@@ -164,6 +164,16 @@ def absent_values(rows: DataFrame, column: str, expected: Sequence) -> list:
     return [value for value in expected if (value,) not in found]
 
 
+def freshness_measures(as_of: str, loaded_at: str = "fetched_at") -> list[Column]:
+    """The aggregates behind :func:`freshness`, for a step that scans the rows anyway."""
+    now = utc_timestamp(as_of)
+    in_last_week = f"{loaded_at} <= {now} AND {_hours_between(loaded_at, now)} < 7 * 24"
+    return [
+        F.expr(f"max({loaded_at}) FILTER (WHERE {loaded_at} <= {now}) AS last_loaded_at"),
+        F.expr(f"count_if({in_last_week}) AS rows_last_week"),
+    ]
+
+
 def freshness(
     rows: DataFrame,
     as_of: str,
@@ -172,21 +182,23 @@ def freshness(
     by: Sequence[str] = (),
     warn_after_hours: int = 7 * 24,
     error_after_hours: int = 14 * 24,
+    measured: bool = False,
 ) -> DataFrame:
     """The age of the newest row as of a UTC time, for the table or for each group ``by``.
 
     Later rows are ignored, so a past moment can be replayed. The defaults suit weekly feeds:
     one missed delivery is a warning and two are an error.
+
+    Rows that are already ``measured`` each hold the :func:`freshness_measures` of a table's part.
     """
-    now = utc_timestamp(as_of)
-    age = _hours_between("last_loaded_at", now)
-    in_last_week = f"{loaded_at} <= {now} AND {_hours_between(loaded_at, now)} < 7 * 24"
+    age = _hours_between("last_loaded_at", utc_timestamp(as_of))
+    if measured:
+        measures = [F.max("last_loaded_at").alias("last_loaded_at"), *totals("rows_last_week")]
+    else:
+        measures = freshness_measures(as_of, loaded_at)
     return (
         rows.groupBy(*by)
-        .agg(
-            F.expr(f"max({loaded_at}) FILTER (WHERE {loaded_at} <= {now}) AS last_loaded_at"),
-            F.expr(f"count_if({in_last_week}) AS rows_last_week"),
-        )
+        .agg(*measures)
         .selectExpr(
             *by,
             "last_loaded_at",

@@ -1,9 +1,9 @@
 """The tests that guard a staging view or a mart."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from scorelake.errors import DataQualityError
@@ -25,20 +25,35 @@ def run_tests(
     not_null: Sequence[str] = (),
     accepted: Mapping[str, Sequence[str]] | None = None,
     control_total: str | None = None,
+    write: Callable[[DataFrame], None] | None = None,
 ) -> Outcome:
-    """Test for nulls, a unique key and accepted values, all in one scan."""
+    """Test for nulls, a unique key and accepted values, all in one scan.
+
+    With ``write``, the rows are tested on their way into that write, and need no scan of their own.
+    This suits rows that come from a window over ``key``; others would be shuffled and sorted whole.
+    """
     violations = {f"{column}_not_null": F.isnull(column) for column in (*key, *not_null)}
     for column, values in (accepted or {}).items():
         violations[f"{column}_accepted"] = ~F.col(column).isin(*values)
     measures = {test: F.count_if(violated) for test, violated in violations.items()}
     measures["row_count"] = F.count("*")
-    if key:
+    if key and write:
+        so_far = Window.partitionBy(*key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        rows = rows.withColumn("repeats_key", F.count("*").over(so_far) > 1)
+        measures["unique_key"] = F.count_if("repeats_key")
+    elif key:
         measures["unique_key"] = F.count("*") - 1
     if control_total:
         measures["control_total"] = total(control_total)
 
-    per_key = rows.groupBy(*key).agg(*(measure.alias(name) for name, measure in measures.items()))
-    (found,) = (row.asDict() for row in per_key.agg(*totals(*measures)).collect())
+    named = [measure.alias(name) for name, measure in measures.items()]
+    if write:
+        observation = Observation()
+        write(rows.observe(observation, *named).drop("repeats_key"))
+        found = observation.get
+    else:
+        per_key = rows.groupBy(*key).agg(*named)
+        (found,) = (row.asDict() for row in per_key.agg(*totals(*measures)).collect())
     row_count, summed = found.pop("row_count"), found.pop("control_total", None)
     return Outcome(row_count, summed, {test: count for test, count in found.items() if count})
 

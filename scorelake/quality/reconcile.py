@@ -1,15 +1,22 @@
 """Compare a serving table with the bronze table it was loaded from, season by season."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.functions.quoting import quoted
 from scorelake.operators.conform import align, common_schema
 
 
-def compare_counts(bronze: DataFrame, serving: DataFrame, tolerance: float = 0.0) -> DataFrame:
-    """Both row counts, and whether they differ by at most the fraction ``tolerance``."""
-    counts = _count_both(bronze.select("season"), serving.select("season"))
+def compare_counts(
+    bronze: DataFrame, serving: DataFrame, tolerance: float = 0.0, measures: Sequence[Column] = ()
+) -> DataFrame:
+    """Both row counts, and whether they differ by at most the fraction ``tolerance``.
+
+    ``measures`` of the served rows are taken in the same scan. They must ignore nulls.
+    """
+    counts = _count_both(bronze.select("season"), serving, *measures)
     gap = F.abs(F.col("bronze_rows") - F.col("serving_rows"))
     return counts.withColumn("counts_match", gap <= F.col("bronze_rows") * tolerance)
 
@@ -52,15 +59,16 @@ def changed_seasons(fetched: DataFrame, stored: DataFrame) -> set[int | None]:
     return {row.season for row in new - old}
 
 
-def _count_both(bronze: DataFrame, serving: DataFrame) -> DataFrame:
-    """How often each distinct row occurs on either side."""
+def _count_both(bronze: DataFrame, serving: DataFrame, *measures: Column) -> DataFrame:
+    """How often each distinct row, in the columns of ``bronze``, occurs on either side."""
     return (
         bronze.withColumn("served", F.lit(False))
-        .unionByName(serving.withColumn("served", F.lit(True)))
+        .unionByName(serving.withColumn("served", F.lit(True)), allowMissingColumns=True)
         .groupBy(*bronze.columns)
         .agg(
             F.count_if(~F.col("served")).alias("bronze_rows"),
             F.count_if("served").alias("serving_rows"),
+            *measures,
         )
     )
 

@@ -37,6 +37,13 @@ class Events(list):
         reads = (task["Task Metrics"]["Shuffle Read Metrics"] for task in self._tasks())
         return max(read["Total Records Read"] for read in reads)
 
+    def scanned_rows(self, scan: str) -> int:
+        """The rows that all nodes called ``scan`` read."""
+        metrics = (one for node in self.operators(scan) for one in node["metrics"])
+        counts = {one["accumulatorId"] for one in metrics if one["name"] == "number of output rows"}
+        updates = (one for task in self._tasks() for one in task["Task Info"]["Accumulables"])
+        return sum(int(one["Update"]) for one in updates if one["ID"] in counts)
+
     def shuffled_bytes(self) -> int:
         """The bytes that all tasks wrote to shuffles."""
         writes = (task["Task Metrics"]["Shuffle Write Metrics"] for task in self._tasks())

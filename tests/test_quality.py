@@ -245,3 +245,13 @@ def test_unusable_responses_are_quarantined_with_their_bodies(spark, lake, tmp_p
     ]
     quarantined = tuples(lake.warehouse.read("quarantine.mlb_responses"), "response_id", "body")
     assert quarantined == [(page["response_id"], page["body"]) for page in pages[:2]]
+
+
+@pytest.mark.parametrize("copies", [0, 1, 3])
+def test_rows_are_tested_on_their_way_into_a_write(spark, tmp_path, copies):
+    odd = [(1, "MLB", 2), (1, None, None), (None, "XFL", 3), (2, "MLB", 4)]
+    rows = frame(spark, "id INT, sport STRING, runs INT", *odd * copies)
+    tests, folder = (["id"], ["sport"], {"sport": ["MLB"]}, "runs"), str(tmp_path / "rows")
+    outcome = run_tests(rows, *tests, write=lambda tested: tested.write.parquet(folder))
+    assert outcome == run_tests(rows, *tests)
+    assert tuples(spark.read.parquet(folder)) == tuples(rows)

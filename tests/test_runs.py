@@ -11,14 +11,15 @@ from scorelake.errors import DataQualityError
 from scorelake.lake import Lake
 from scorelake.mlb import feeds, marts, runs, season_reports
 from scorelake.nhl import runs as nhl_runs
-from scorelake.plans.ingest import ingest
+from scorelake.plans.ingest import ingest, ingest_changed_seasons
 from scorelake.plans.load import load_table
 from scorelake.plans.parallel import side_by_side
 from scorelake.plans.refresh import Refresh, refresh_history
-from scorelake.plans.transform import publish_mart
+from scorelake.plans.transform import publish_mart, transform
 from scorelake.sources.schemas import LANDED_SCHEMAS
-from tests.rows import land_baseball, stint
-from tests.support import assert_same_rows, failing, frame, land, team_list, tuples
+from tests.events import recorded
+from tests.rows import land_baseball, pitch, stint
+from tests.support import assert_same_rows, failing, frame, land, team_list, tuples, utc
 
 
 def kinds_of_tables(lake, namespace):
@@ -222,3 +223,54 @@ def test_only_changed_seasons_are_ingested_and_loaded_again(lake, tmp_path):
     refresh_history(lake.with_settings(run_time="2025-01-08T00:00:00"), runs.MLB)
     assert ["/batting/" in file and "=2024/" in file for file in files() - before] == [True, True]
     assert tuples(lake.serving.read("raw_mlb.batting"), "hr") == [(10,), (21,)]
+
+
+def test_the_full_refresh_counts_a_changed_season_only_to_reconcile_it(spark, lake, tmp_path):
+    for dataset in LANDED_SCHEMAS:
+        land(tmp_path, dataset, [])
+    zone = land_baseball(tmp_path)
+    refresh_history(lake, runs.MLB)
+    odd = [pitch(game_pk=9, game_date=day) for day in ("2023-06-01", "2024-04-01", None)]
+    land(tmp_path, "mlb_statcast", odd * 2, part="odd")
+    with recorded(spark) as events:
+        refresh_all_sports(spark, zone, settings=lake.settings)
+
+    def rows_read(table):
+        return events.scanned_rows(f"Scan parquet {lake.warehouse.name(table)}")
+
+    assert lake.serving.read("raw_mlb.statcast").count() == 10
+    # The four earlier pitches are compared, and then all ten are copied and reconciled.
+    assert rows_read("mlb.statcast") == 4 + 2 * 10
+    # Serving is read by the reconciliation and by the staging view.
+    assert rows_read("raw_mlb.statcast") == 2 * 10
+
+
+def test_a_refresh_also_loads_the_seasons_that_an_earlier_run_only_ingested(lake, tmp_path):
+    land_baseball(tmp_path)
+    land(tmp_path, "mlb_pitching", [])
+    refresh_history(lake, runs.MLB)
+    land(tmp_path, "mlb_batting", [stint(season=2023, hr=11), stint(season=None, hr=5)])
+    earlier = lake.with_settings(run_time="2025-01-08T00:00:00")
+    ingest_changed_seasons(earlier, feeds.BATTING, "mlb.batting")
+    land(tmp_path, "mlb_batting", [stint(hr=21)] * 2, part="later")
+    loads = refresh_history(lake.with_settings(run_time="2025-01-15T00:00:00"), runs.MLB)
+    served = tuples(lake.serving.read("raw_mlb.batting"), "season", "hr")
+    assert served == [(None, 5), (2023, 11), (2024, 21), (2024, 21)]
+    assert [load.serving_rows.total() for load in loads.values()] == [4, 4, 0, 2]
+
+
+def test_freshness_measured_by_the_load_is_that_of_the_serving_table(lake, tmp_path):
+    land_baseball(tmp_path)
+    land(tmp_path, "mlb_pitching", [])
+    times = ["2024-12-25", "2024-12-25T00:00:00.000001", "2024-12-31T21:30", "2025-01-02"]
+    fetches = zip([2023, 2023, None, 2024, 2024], [*map(utc, times), None])
+    land(tmp_path, "mlb_batting", [stint(season=year, fetched_at=at) for year, at in fetches] * 2)
+    loads, reports = refresh_history(lake, runs.MLB), []
+    for known in (loads, None):
+        transform(lake, replace(runs.MLB, seeds=[], views=[], marts=[]), known)
+        reports.append(lake.warehouse.read("ops.mlb_source_freshness").toArrow())
+    assert_same_rows(*reports)
+    assert tuples(reports[0])[:2] == [
+        ("raw_mlb.batting", utc("2024-12-31T21:30"), 2, "pass", 4),
+        ("raw_mlb.pitching", None, None, "error", 0),
+    ]

@@ -1,5 +1,6 @@
 """No task sorts a share of the table that grows with it, and wide rows move only if they must."""
 
+from dataclasses import replace
 from datetime import date
 from random import Random
 
@@ -8,10 +9,12 @@ import pytest
 from pyspark.sql import SparkSession
 
 from scorelake.cli import SESSION_CONFIG
-from scorelake.mlb import feeds, incremental, runs
+from scorelake.mlb import feeds, incremental, runs, staging
 from scorelake.mlb.backfill import backfill_statcast
 from scorelake.operators import partitioning
+from scorelake.plans.definitions import Mart
 from scorelake.plans.refresh import refresh_history
+from scorelake.plans.transform import transform
 from scorelake.streaming.pitches import stream_statcast
 from tests.events import recorded
 from tests.rows import JUNE, MAY, land_baseball, pitch, stint
@@ -212,3 +215,14 @@ def test_a_merge_shuffles_whole_pitches_only_of_changed_games(spark, settings, t
     expected = [(None, "no game"), *enumerate(["corrected", *texts[1:]])]
     assert tuples(merged, "game_pk", "des") == expected
     assert events.shuffled_bytes() < sum(map(len, texts)) / 10
+
+
+def test_a_view_that_marts_build_on_is_tested_in_the_pass_that_resolves_it(spark, lake, baseball):
+    loads = refresh_history(lake, runs.MLB)
+    copy = Mart(name="stints", build=lambda stints: stints, inputs=[staging.BATTING])
+    batting = replace(runs.MLB, seeds=[], views=[staging.BATTING], marts=[copy])
+    with recorded(spark) as events:
+        report = transform(lake, batting, loads)
+    assert tuples(report.where("layer = 'staging'"), "row_count", "total") == [(2, 30)]
+    # Only the mart reads the kept view's files, and then its test reads the mart's.
+    assert events.scanned_rows("Scan parquet ") == 2 + 2
