Read each batch of the pitch stream half as often

Symptom: stream_statcast_bronze read every batch six times with all its columns: for its seasons, for its games, and to size and to write each of its two tables.
Evidence: On 2.45 million pitches it read 22,042,620 rows in 25 scans and 42 stages, with 56.6 MB in the largest task.
Fix: Count the batch once per season and game, and take seasons, games and task counts from that summary. Only an outsized game still needs the scan for hot keys, and a table that gets no rows is not written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1196 -> 1044 s, shuffle 3.60 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 2.46 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 5635 -> 5023 s, shuffle 22.29 -> 22.31 GB, spill 0.00 -> 0.00 GB, read 30.81 -> 17.41 GB, longest task 34 -> 38 s, peak JVM execution memory of a task 405 -> 405 MB; with hot keys, at 1 GB of input CPU 1185 -> 1083 s, shuffle 3.59 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 2.49 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -5,6 +5,7 @@ Spark sizes tasks by compressed bytes, and a pitch takes some thirty times as ma
 
 from collections.abc import Sequence
 from contextlib import suppress
+from dataclasses import dataclass
 from math import ceil
 
 from pyspark.errors import AnalysisException
@@ -17,6 +18,14 @@ _OPEN_FILES_OPTION = "spark.sql.maxConcurrentOutputFileWriters"
 _OPEN_FILES = 32
 
 
+@dataclass(frozen=True)
+class Size:
+    """What an earlier pass has found: how many rows there are, and at most how many a key has."""
+
+    rows: int
+    most_per_key: int
+
+
 def partitioned_writer(rows: DataFrame, column: str | None) -> DataFrameWriter:
     """A writer that passes each row straight on to the folder of its value in ``column``, if any.
 
@@ -31,25 +40,28 @@ def partitioned_writer(rows: DataFrame, column: str | None) -> DataFrameWriter:
     return rows.write.partitionBy(column).option("parquet.block.row.count.limit", ROWS_PER_SORT)
 
 
-def sorting_tasks(rows: DataFrame, key: Sequence[str]) -> int | None:
+def sorting_tasks(rows: DataFrame, key: Sequence[str], size: Size | None = None) -> int | None:
     """How many tasks it takes to sort wide ``rows`` that are dealt out by ``key``.
 
     None if one key would swamp its task. Such rows must lose their copies before any shuffle.
+    The rows are scanned for this, unless their known ``size`` rules out such a key.
     """
+    if size and size.most_per_key <= ROWS_PER_SORT:
+        return max(ceil(size.rows / ROWS_PER_SORT), 1)
     buckets = rows.groupBy(F.pmod(F.xxhash64(*key), F.lit(_KEY_BUCKETS))).count()
-    sizes = [size for _, size in buckets.collect()]
+    sizes = [count for _, count in buckets.collect()]
     if max(sizes, default=0) > ROWS_PER_SORT + 2 * sum(sizes) / _KEY_BUCKETS:
         return None
     return max(ceil(sum(sizes) / ROWS_PER_SORT), 1)
 
 
-def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def spread(rows: DataFrame, key: Sequence[str], size: Size | None = None) -> DataFrame:
     """Shuffle ``rows`` by ``key`` to enough tasks for a window over it, unless a key is hot.
 
     Left to itself, a window that keeps first rows also sorts each scan task's input, which pays
     only where rows are narrow or most of them are dropped.
     """
-    tasks = sorting_tasks(rows, key)
+    tasks = sorting_tasks(rows, key, size)
     if tasks is None:
         return rows
     if tasks <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):

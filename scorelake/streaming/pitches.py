@@ -1,15 +1,17 @@
 """Streams over the pitch feed: bronze ingest and live pitching lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorelake.functions.aggregates import total
 from scorelake.lake import Lake
 from scorelake.mlb.feeds import PITCH_KEY, STATCAST
 from scorelake.mlb.pitches import HITS, plausible_speed
 from scorelake.operators.frames import labelled_union, never_broadcast, query
 from scorelake.operators.lineage import as_bronze
-from scorelake.operators.partitioning import spread
+from scorelake.operators.partitioning import Size, spread
 from scorelake.operators.ranking import latest
+from scorelake.operators.scratch import Scratch
 from scorelake.plans.parallel import side_by_side
 from scorelake.settings import DEFAULTS, Settings
 from scorelake.sinks.merge import CurrentTable, Narrowing, same_ids
@@ -34,15 +36,28 @@ def stream_statcast(
     """
     lake = Lake(spark, landing_dir, settings)
     pitches = query(STATCAST.select, lake.landing.stream(STATCAST.landed))
+    tables = {"bronze": table, "quarantine": quarantine_table}
+    goes_to = {"bronze": F.isnotnull("season"), "quarantine": F.isnull("season")}
 
     def write_batch(batch: DataFrame, batch_time: str) -> None:
         rows = as_bronze(batch, STATCAST.source, batch_time)
-        undatable, nearby = F.isnull("season"), _same_games(batch)
-        parts = {table: rows.where(~undatable), quarantine_table: rows.where(undatable)}
-        side_by_side(spark, lambda to: _append_unseen(lake.bronze, parts[to], to, nearby), parts)
+        with Scratch(spark) as scratch:
+            # Every action reads all columns of the batch anew, so both writes share one summary.
+            games, found = scratch.keep_measured(
+                batch.groupBy("season", "game_pk").count(),
+                seasons=F.collect_set("season"),
+                **{to: _size_of(part) for to, part in goes_to.items()},
+            )
+            nearby = _same_games(games, found["seasons"])
+
+            def append(to: str) -> None:
+                part, size = rows.where(goes_to[to]), Size(*found[to])
+                _append_unseen(lake.bronze, part, tables[to], nearby, size)
+
+            side_by_side(spark, append, tables)
 
     run_stream(lake, pitches, table, write_batch, every)
-    stored = {"bronze": lake.bronze.read(table), "quarantine": lake.bronze.read(quarantine_table)}
+    stored = {to: lake.bronze.read(name) for to, name in tables.items()}
     return labelled_union(stored, "destination")
 
 
@@ -92,17 +107,26 @@ def game_lines(pitches: DataFrame) -> DataFrame:
     )
 
 
-def _append_unseen(store: PartitionedStore, rows: DataFrame, table: str, nearby: Narrowing) -> None:
+def _append_unseen(
+    store: PartitionedStore, rows: DataFrame, table: str, nearby: Narrowing, size: Size
+) -> None:
     """Append the deliveries that ``table`` lacks."""
-    unseen = latest(spread(rows, _DELIVERY_KEY), _DELIVERY_KEY)
+    unseen = latest(spread(rows, _DELIVERY_KEY, size), _DELIVERY_KEY)
     if store.exists(table):
+        if not size.rows:
+            return
         stored = never_broadcast(nearby(store.read(table)))
         unseen = unseen.join(stored, _DELIVERY_KEY, "left_anti")
     store.append(unseen, table, "season")
 
 
-def _same_games(batch: DataFrame) -> Narrowing:
-    """A repeat is an exact copy, so only the seasons and games of ``batch`` can hold one."""
-    seasons = [season for (season,) in batch.select("season").distinct().collect()]
-    games = same_ids(batch, "game_pk")
-    return lambda stored: games(stored.where(in_partitions("season", seasons)))
+def _size_of(part: Column) -> Column:
+    """The :class:`Size` of a batch's ``part``, from counts per game; no pitch has more copies."""
+    pitches = F.when(part, F.col("count"))
+    return F.struct(total(pitches), F.zeroifnull(F.max(pitches)))
+
+
+def _same_games(games: DataFrame, seasons: list[int]) -> Narrowing:
+    """A repeat is an exact copy, so it is in a batch's ``games``, undated or in its ``seasons``."""
+    in_games = same_ids(games, "game_pk")
+    return lambda stored: in_games(stored.where(in_partitions("season", [*seasons, None])))

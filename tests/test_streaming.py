@@ -8,7 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from scorelake.errors import DataQualityError
+from scorelake.operators import partitioning
 from scorelake.streaming import pitches, responses, runner
+from tests.events import recorded
 from tests.rows import JULY, JUNE, MAY, pitch, response
 from tests.support import land, tuples, utc
 
@@ -70,6 +72,38 @@ def test_each_version_of_a_pitch_reaches_bronze_once(follow):
     ]
 
 
+@pytest.mark.parametrize("listed_ids", [0, 100])
+def test_a_batch_is_read_for_its_summary_and_for_each_table_that_gets_rows(
+    spark, tmp_path, settings, monkeypatch, listed_ids
+):
+    monkeypatch.setattr("scorelake.sinks.merge.MAX_LISTED_IDS", listed_ids)
+    datable = [pitch(), pitch(), pitch(game_pk=None), pitch(game_pk=None)]
+    mixed = [*datable, pitch(game_pk=2, game_date=None), pitch(game_pk=3, game_date="soon")]
+    for number, (delivery, passes) in enumerate([(mixed, 3), (mixed, 3), (datable, 2), ([], 1)]):
+        zone = land(tmp_path, "mlb_statcast", delivery, part=f"delivery{number}")
+        with recorded(spark) as events:
+            stored = pitches.stream_statcast(spark, zone, settings=settings)
+        assert events.scanned_rows("Scan ExistingRDD") == passes * len(delivery)
+    # A pitch without a game matches no stored one, so each delivery adds it once.
+    assert tuples(stored, "game_pk", "destination") == [
+        *[(None, "bronze")] * 3,
+        (1, "bronze"),
+        (2, "quarantine"),
+        (3, "quarantine"),
+    ]
+
+
+def test_the_copies_of_a_hot_pitch_are_dropped_before_the_shuffle(
+    spark, tmp_path, settings, monkeypatch
+):
+    monkeypatch.setattr(partitioning, "ROWS_PER_SORT", 100)
+    zone = land(tmp_path, "mlb_statcast", [pitch()] * 500 + [pitch(game_pk=n) for n in range(50)])
+    with recorded(spark) as events:
+        stored = pitches.stream_statcast(spark, zone, settings=settings)
+    assert stored.count() == 50
+    assert events.largest_shuffle_read() <= 100
+
+
 def test_a_correction_moves_a_pitch_to_another_line_or_to_none(follow):
     first = [pitch(pa_event="walk"), pitch(game_pk=9000), pitch(game_pk=20_000, release_speed=0.0)]
     corrections = [
