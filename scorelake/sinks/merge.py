Shuffle fewer whole pitches in a merge

Symptom: mlb_statcast_merge_corrections shuffled every whole row of a game with any change, and shuffled the stored keys a second time even when nothing had changed.
Evidence: On 33 MB of pitches it wrote 559 MB of shuffle and read 539 MB; 1,889,072 whole rows moved for 499,454 changes. The largest task took 143 MB.
Fix: Let one comparison of keys decide which whole rows move: those from a game's oldest change on or, for a new table, those of games with a repeated pitch. Its outcome is reused, and stored keys are no longer joined to long lists of games first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1124 -> 996 s, shuffle 8.51 -> 5.69 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.34 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 5722 -> 5133 s, shuffle 71.98 -> 38.77 GB, spill 27.70 -> 12.02 GB, read 15.14 -> 11.59 GB, longest task 20 -> 29 s, peak JVM execution memory of a task 1476 -> 1544 MB; with hot keys, at 1 GB of input CPU 1103 -> 1071 s, shuffle 8.51 -> 5.68 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.38 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -6,14 +6,16 @@ Each set of changes becomes one more partition of ``<table>_changes``, in a sing
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorelake.operators.frames import never_broadcast
 from scorelake.operators.partitioning import spread
-from scorelake.operators.ranking import FETCH_ORDER, latest
+from scorelake.operators.ranking import FETCH_ORDER, latest, top
 from scorelake.operators.scratch import Scratch
 from scorelake.sinks.store import Written
 from scorelake.sinks.warehouse import Warehouse
@@ -25,16 +27,19 @@ _ID_BUCKETS = 2**20
 Narrowing = Callable[[DataFrame], DataFrame]
 
 
-def same_ids(incoming: DataFrame, id_column: str) -> Narrowing:
+def same_ids(incoming: DataFrame, id_column: str, exact: bool = True) -> Narrowing:
     """A step that keeps the stored rows whose integer id, such as the game, is in ``incoming``.
 
     A few ids become a filter of the scan, which skips the files that hold none. Many are joined.
+    That shuffles all stored rows, so it is left out unless the step has to be ``exact``.
     """
     ids = incoming.select(id_column).dropna().distinct()
     listed = [str(one) for (one,) in ids.take(MAX_LISTED_IDS + 1)]
-    if len(listed) > MAX_LISTED_IDS:
+    if len(listed) <= MAX_LISTED_IDS:
+        return lambda stored: stored.where(f"{id_column} IN ({', '.join(listed) or 'NULL'})")
+    if exact:
         return lambda stored: stored.join(never_broadcast(ids), id_column, "left_semi")
-    return lambda stored: stored.where(f"{id_column} IN ({', '.join(listed) or 'NULL'})")
+    return lambda stored: stored
 
 
 @dataclass(frozen=True)
@@ -59,32 +64,25 @@ class CurrentTable:
         Only the keys and versions of the stored rows with the same ids are compared. Each written
         row notes when and how it was merged.
         """
-        changes = latest(incoming, self.key, self.version) if self.version else incoming
-        action = F.lit("inserted")
+        changes = self._latest(incoming)
         if self.warehouse.exists(self.table):
             changes = self._newer(changes, nearby or same_ids(incoming, self.key[0]))
-            action = F.when(F.isnull("held"), action).otherwise("updated")
-        noted = changes.withColumns({"merged_at": F.lit(run_time), "merge_action": action})
-        return self.put(noted.drop("held"))
+        else:
+            changes = changes.withColumn("replaces_held", F.lit(False))
+        return self._put_noted(changes, run_time)
 
     def merge_refetch(self, incoming: DataFrame, run_time: str) -> Written:
         """:meth:`merge` for wide rows that are cheap to read again, and may be stored already.
 
-        Keys and versions are compared first, and whole rows are shuffled only for the ids that have
-        a change. Ids are hashed into a fixed number of buckets, so that their list stays small
-        enough to broadcast. An id that shares the bucket of a changed one is just compared again.
+        Keys and versions are compared first, to tell which whole rows need a shuffle at all. Those
+        are picked by their ids, which are hashed into a fixed number of buckets so that their list
+        stays small enough to broadcast. Ids that share a bucket only make more rows move.
         """
-        if not self.warehouse.exists(self.table):
-            return self.merge(spread(incoming, self.key), run_time)
-        bucket = _bucket_of(self.key[0])
-        newer = self._newer(incoming, same_ids(incoming, self.key[0]))
         with Scratch(incoming.sparkSession) as scratch:
-            buckets = scratch.keep(newer.select(bucket.alias("changed_bucket")).distinct())
-
-            def changed(rows: DataFrame) -> DataFrame:
-                return rows.join(F.broadcast(buckets), bucket == F.col("changed_bucket"), "semi")
-
-            return self.merge(spread(changed(incoming), self.key), run_time, changed)
+            if not self.warehouse.exists(self.table):
+                records = self._one_per_key(incoming, scratch)
+                return replace(self, version=()).merge(records, run_time)
+            return self._put_noted(self._changes(incoming, scratch), run_time)
 
     def put(self, rows: DataFrame) -> Written:
         """Let ``rows`` take the place of all stored rows with their keys."""
@@ -115,12 +113,59 @@ class CurrentTable:
         rows = self.read().withColumn("action", action.otherwise("unchanged"))
         return rows.drop("merged_at", "merge_action")
 
+    def _put_noted(self, changes: DataFrame, run_time: str) -> Written:
+        action = F.when(F.col("replaces_held"), "updated").otherwise("inserted")
+        noted = changes.withColumns({"merged_at": F.lit(run_time), "merge_action": action})
+        return self.put(noted.drop("replaces_held"))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest(rows, self.key, self.version) if self.version else rows
+
+    def _one_per_key(self, incoming: DataFrame, scratch: Scratch) -> DataFrame:
+        """The latest row of each record. Ids in which no key occurs twice are not shuffled."""
+        bucket = _bucket_of(self.key[0])
+        keys = spread(incoming.select(*self.key), self.key)
+        repeats = top(keys, self.key, [F.col(self.key[0])], 2).where("place = 2")
+        listed = repeats.select(bucket.alias("listed_bucket")).distinct()
+        buckets, found = scratch.keep_measured(listed, buckets=F.count("*"))
+        if not found["buckets"]:
+            return incoming
+        single, repeated = (
+            incoming.join(F.broadcast(buckets), bucket == F.col("listed_bucket"), how)
+            for how in ("anti", "semi")
+        )
+        return single.unionByName(self._latest(spread(repeated, self.key)))
+
+    def _changes(self, incoming: DataFrame, scratch: Scratch) -> DataFrame:
+        """The latest row of each record that changes, and whether it ``replaces_held`` ones.
+
+        A row that is older than all changes of its id cannot be one, and is dropped in the scan.
+        """
+        key, bucket = list(self.key), _bucket_of(self.key[0])
+        newer = self._newer(incoming, same_ids(incoming, key[0], exact=False))
+        newer = scratch.keep(newer.select(*key, *self.version, "replaces_held"))
+
+        version = F.col(self.version[0]) if self.version else F.lit(0)
+        per_bucket = newer.groupBy(bucket.alias("listed_bucket"))
+        buckets = scratch.keep(per_bucket.agg(F.min(version).alias("oldest_change")))
+        recent = version.isNull() | (version >= F.col("oldest_change"))
+        listed = (bucket == F.col("listed_bucket")) & recent
+        candidates = self._latest(spread(incoming.join(F.broadcast(buckets), listed, "semi"), key))
+
+        changed = latest(spread(newer.drop(*self.version), key), key, order=key)
+        # A record with a null in its key matches no other, and so is always inserted.
+        unkeyed = reduce(or_, map(F.isnull, key))
+        rows = candidates.join(never_broadcast(changed), key, "left")
+        return rows.where(F.isnotnull("replaces_held") | unkeyed)
+
     def _newer(self, rows: DataFrame, nearby: Narrowing) -> DataFrame:
-        """The ``rows`` that would change the table, with the version that it has ``held``."""
+        """The ``rows`` that would change the table, and whether each ``replaces_held`` ones."""
         version, held = F.struct(*self.version or [F.lit(0)]), F.col("held")
         stored = nearby(self.read()).select(*self.key, version.alias("held"))
         rows = rows.join(never_broadcast(stored), list(self.key), "left")
-        return rows.where(held.isNull() | (version > held)) if self.version else rows
+        if self.version:
+            rows = rows.where(held.isNull() | (version > held))
+        return rows.withColumn("replaces_held", held.isNotNull()).drop("held")
 
 
 def compact(warehouse: Warehouse, table: str) -> Written:

@@ -172,3 +172,27 @@ def test_a_stopped_merge_leaves_every_earlier_value(spark, current, monkeypatch)
     assert tuples(current.read(), "id", "value") == [(1, "a"), (2, "new"), (3, "c")]
     assert current.merge(incoming, "tuesday").row_count == 2
     assert tuples(current.read(), "id", "value") == [(1, "new"), (2, "new"), (3, "new")]
+
+
+def test_a_refetch_of_odd_rows_changes_what_a_plain_merge_would(spark, warehouse):
+    schema = "id INT, part INT, value STRING, version INT"
+    start = [(1, 1, "a", 5), (1, 1, "b", 4), (1, 2, "c", 9), (2, 1, "d", None), (None, 1, "e", 5)]
+    refetch = [(1, 1, "f", 6), (1, 1, "g", 7), (1, 2, "outdated", 8), (1, 3, "lost", 1)]
+    odd = [(1, 4, "h", None), (1, None, "i", 2), (2, 1, "j", 3), (3, 1, "k", None)]
+    plain, wide = (
+        CurrentTable(warehouse, f"{TABLE}_{name}", ["id", "part"], ["version"]) for name in "ab"
+    )
+    for day, rows in enumerate([start, (start + refetch + odd) * 2, refetch, []]):
+        incoming = frame(spark, schema, *rows)
+        assert wide.merge_refetch(incoming, str(day)) == plain.merge(incoming, str(day))
+        assert tuples(wide.read()) == tuples(plain.read())
+    assert tuples(wide.read_with_action("1"), "value", "action") == [
+        ("c", "unchanged"),
+        ("e", "inserted"),
+        ("g", "updated"),
+        ("h", "inserted"),
+        ("i", "inserted"),
+        ("j", "updated"),
+        ("k", "inserted"),
+        ("lost", "inserted"),
+    ]

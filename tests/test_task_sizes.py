@@ -226,3 +226,23 @@ def test_a_view_that_marts_build_on_is_tested_in_the_pass_that_resolves_it(spark
     assert tuples(report.where("layer = 'staging'"), "row_count", "total") == [(2, 30)]
     # Only the mart reads the kept view's files, and then its test reads the mart's.
     assert events.scanned_rows("Scan parquet ") == 2 + 2
+
+
+@pytest.mark.parametrize("listed_ids", [0, 100])
+def test_a_merge_shuffles_whole_pitches_only_if_they_are_repeated_or_recent(
+    spark, settings, tmp_path, monkeypatch, listed_ids
+):
+    monkeypatch.setattr("scorelake.sinks.merge.MAX_LISTED_IDS", listed_ids)
+    # The texts are made up for the test: random digits, which no shuffle can compress.
+    texts = [Random(n).randbytes(5000).hex() for n in range(200)]
+    first = [pitch(game_pk=n % 50, pitch_number=n, des=text) for n, text in enumerate(texts)]
+    corrections = [row | {"des": "corrected", "fetched_at": JUNE} for row in first[:50]]
+    for part, rows in (("may", [*first, first[0]]), ("june", corrections)):
+        zone = land(tmp_path, "mlb_statcast", rows, part)
+        with recorded(spark) as events:
+            merged = incremental.merge_statcast(spark, zone, settings=settings)
+        assert merged.count() == len(texts)
+        assert events.shuffled_bytes() < sum(map(len, texts)) / 10
+        joins = (node["simpleString"] for node in events.operators("SortMergeJoin"))
+        assert not any("LeftSemi" in join for join in joins)
+    assert tuples(merged, "pitch_number", "des") == [*enumerate(["corrected"] * 50 + texts[50:])]
